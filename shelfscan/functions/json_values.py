@@ -1,7 +1,7 @@
 """Strict, typed access to JSON text with open keys.
 
-An object is held as `map<string,variant>`, which keeps the JSON type of every value. Nothing is coerced: `"7"` is
-not a number and `true` is not 1.
+Values are held as variants, which keep their JSON type. Nothing is coerced: `"7"` is not a number and `true` is
+not 1.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OBJECT = "map<string,variant>"
 _END_MARK = "end of document"
 
 # How Spark describes a JSON integer; one beyond 64 bits is a decimal of 19 digits or more.
@@ -24,20 +23,39 @@ _SHIELD = r"\\u0000number:"
 _TYPE_BY_FIRST_CHARACTER = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add the members of a JSON object as column `name`; null if `text` is anything but one whole object.
+def with_document(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add `text`, parsed, as column `name`, for `value_at` and its kin; null unless it is one whole JSON value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the head of a list that must
     go on with an end mark. The two steps keep Spark from parsing once for each use.
     """
     parsed = rows.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
     whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return parsed.withColumn(name, F.when(whole, F.try_variant_get(name, "$[0]", _OBJECT)))
+    return parsed.withColumn(name, F.when(whole, F.col(name)))
 
 
-def as_object(value: Column) -> Column:
-    """The members of an object; null for any other value."""
-    return F.try_variant_get(value, "$", _OBJECT)
+def _extract(document: str, keys: tuple[str, ...], as_type: str) -> Column:
+    return F.expr(f"try_variant_get({document}, '{'.'.join(('$[0]', *keys))}', '{as_type}')")
+
+
+def value_at(document: str, *keys: str) -> Column:
+    """The value under a chain of keys, JSON null included; null if there is none."""
+    return _extract(document, keys, "variant")
+
+
+def object_at(document: str, *keys: str) -> Column:
+    """The members of the object under a chain of keys, as a map; null if no object is there."""
+    return _extract(document, keys, "map<string,variant>")
+
+
+def has_object(document: str, *keys: str) -> Column:
+    """Whether an object lies under a chain of keys. Unlike `object_at`, this copies none of its members."""
+    return _extract(document, keys, "struct<_:int>").isNotNull()
+
+
+def filled_object_text(document: str, text: str) -> Column:
+    """The `text` of a document if it is an object with members; otherwise null."""
+    return F.when(has_object(document) & F.col(text).contains(":"), F.col(text))
 
 
 def as_list(value: Column) -> Column:
@@ -52,9 +70,8 @@ def as_number(value: Column) -> Column:
 
 def as_whole_number(value: Column) -> Column:
     """A number without a fraction, however it is spelt (12, 12.0, 1.2e1), as a bigint; otherwise null."""
-    text = F.to_json(value)
-    exact = text.try_cast("decimal(38,19)")
-    return F.coalesce(text.try_cast("bigint"), F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+    exact = F.to_json(value).try_cast("decimal(38,19)")
+    return F.coalesce(as_integer(value), F.when(exact == F.floor(exact), exact.try_cast("bigint")))
 
 
 def as_integer(value: Column) -> Column:
@@ -73,13 +90,14 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
 
 
-def shield_numbers(text: Column | str) -> Column:
-    """JSON text in which fractions, exponents and long integers are marked strings, so that parsing cannot round them.
+def shield_numbers(text: Column) -> Column:
+    """JSON text with fractions, exponents and long integers as marked strings, which parsing cannot alter.
 
     `exact_json` turns them back. Text that is not valid JSON stays invalid.
     """
     up_to_next_number = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*:)'
-    return F.regexp_replace(text, up_to_next_number, f'$1"{_SHIELD}$2"')
+    shielded = F.regexp_replace(text, up_to_next_number, f'$1"{_SHIELD}$2"')
+    return F.when(text.rlike("[0-9](?:[.eE]|[0-9]{18})"), shielded).otherwise(text)
 
 
 def exact_json(value: Column) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.id_lists import stripped
-from shelfscan.functions.json_values import as_label, as_object, shield_numbers, with_json_object
+from shelfscan.functions.json_values import (
+    as_label,
+    has_object,
+    object_at,
+    shield_numbers,
+    value_at,
+    with_document,
+)
 
 # A mapped copy keeps the planogram assignment. An auto copy strips it, so the target must recognise the shelf.
 MAPPED, AUTO = "mapped", "auto"
@@ -28,24 +35,23 @@ def with_request_body(scans: DataFrame, exact_numbers: bool = False) -> DataFram
     `body_source`, and `mapped_problem` and `auto_problem`, which say why that mode cannot use the request.
     With `exact_numbers` the values of `body` are meant for `exact_json`.
     """
-    text, envelope, body = F.col("provided_values"), F.col("_envelope"), F.col("body")
-    wrapped = F.map_contains_key(envelope, WRAPPER_KEY)
-    problem = (
-        F.when(text.isNull() | (stripped(text) == "null"), "no_payload")
-        .when(envelope.isNull(), "invalid_payload")
-        .when(body.isNull(), "invalid_raw_data")
+    text, shape = F.col("provided_values"), F.col("_shape")
+    shapes = (
+        F.when(has_object("_document", WRAPPER_KEY), "raw_data")
+        .when(value_at("_document", WRAPPER_KEY).isNotNull(), "invalid_raw_data")
+        .when(has_object("_document"), "top_level")
+        .when(text.isNull() | (stripped(text) == "null"), "no_payload")
+        .otherwise("invalid_payload")
     )
+    wrapped, unwrapped = shape == "raw_data", shape == "top_level"
     findings = {
-        "body_source": F.when(body.isNotNull(), F.when(wrapped, "raw_data").otherwise("top_level")),
-        "mapped_problem": problem,
-        "auto_problem": problem.when(~wrapped, "invalid_raw_data"),
+        "body": F.when(wrapped, object_at("_document", WRAPPER_KEY)).when(unwrapped, object_at("_document")),
+        "body_source": F.when(wrapped | unwrapped, shape),
+        "mapped_problem": F.when(~(wrapped | unwrapped), shape),
+        "auto_problem": F.when(unwrapped, "invalid_raw_data").when(~wrapped, shape),
     }
-    return (
-        with_json_object(scans, "_envelope", shield_numbers(text) if exact_numbers else text)
-        .withColumn("body", F.when(wrapped, as_object(envelope[WRAPPER_KEY])).otherwise(envelope))
-        .withColumns(findings)
-        .drop("_envelope")
-    )
+    parsed = with_document(scans, "_document", shield_numbers(text) if exact_numbers else text)
+    return parsed.withColumn("_shape", shapes).withColumns(findings).drop("_document", "_shape")
 
 
 def is_dropped(key: Column, copy_mode: Column) -> Column:
@@ -68,11 +74,11 @@ def key_treatment(key: Column) -> Column:
     )
 
 
-def rewritten_body(body: Column, copy_mode: Column, store: Column, files: Column, captured_at: Column) -> Column:
-    """The request of a copy: the kept members of `body`, with the new store, file ids and capture time."""
-    new_values = F.struct(*(value.alias(key) for key, value in zip(SET_KEYS, (store, files, captured_at))))
-    kept = F.map_filter(body, lambda key, _: is_kept(key, copy_mode))
-    return F.map_concat(kept, as_object(F.to_variant_object(new_values)))
+def new_request(kept_json: Column, store: Column, files: Column, captured_at: Column) -> Column:
+    """The request of a copy: the new store, file ids and capture time, then the members of the object `kept_json`."""
+    new_json = F.to_json(F.struct(*(value.alias(key) for key, value in zip(SET_KEYS, (store, files, captured_at)))))
+    both = F.concat(F.rtrim(new_json, F.lit("}")), F.lit(","), F.ltrim(kept_json, F.lit("{")))
+    return F.when(kept_json == "{}", new_json).otherwise(both)
 
 
 def with_store_pog_id(scans: DataFrame) -> DataFrame:
@@ -80,15 +86,16 @@ def with_store_pog_id(scans: DataFrame) -> DataFrame:
 
     An unwrapped request counts only if it has the key `store_planogram`. Zero and empty text name nothing.
     """
-    envelope, request = F.col("_envelope"), F.col("_request")
-    top_level = F.when(F.map_contains_key(envelope, "store_planogram"), envelope)
-    named = (
-        F.when(~F.to_json(request[key]).isin("0", '""'), as_label(request[key]))
-        for key in ("store_planogram", "store_planogram_id")
-    )
+    keys = ("store_planogram", "store_planogram_id")
+    wrapped, unwrapped = has_object("_document", WRAPPER_KEY), value_at("_document", keys[0]).isNotNull()
+    values = {
+        f"_{key}": F.when(wrapped, value_at("_document", WRAPPER_KEY, key)).when(unwrapped, value_at("_document", key))
+        for key in keys
+    }
+    named = (F.when(~F.to_json(value).isin("0", '""'), as_label(F.col(value))) for value in values)
     return (
-        with_json_object(scans, "_envelope", "provided_values")
-        .withColumn("_request", F.coalesce(as_object(envelope[WRAPPER_KEY]), top_level))
+        with_document(scans, "_document", "provided_values")
+        .withColumns(values)
         .withColumn("store_pog_id", F.coalesce(*named))
-        .drop("_envelope", "_request")
+        .drop("_document", *values)
     )

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from shelfscan.functions.measures import measured
 from shelfscan.functions.payloads import COPY_MODES
 from shelfscan.models.linear import LinearScore, clipped
-from shelfscan.operators.comparison import first_sections
+from shelfscan.operators.comparison import first_sections, paired
 from shelfscan.operators.files import file_links
-from shelfscan.operators.joins import lookup
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
@@ -27,24 +26,29 @@ _MAX_LOG_ODDS = 12.0
 
 
 def scan_inputs(instance: Instance) -> DataFrame:
-    """Per `source_scan_id`: its `file_count`, and the `RATES` and planogram name of its lowest-id report."""
+    """Per `scan_id`: its `file_count`, and the `RATES` and planogram name of its lowest-id report."""
     counts = file_links(instance).groupBy("scan_id").count()
     return (
         first_sections(instance)
         .join(counts, "scan_id", "left")
-        .selectExpr("scan_id AS source_scan_id", "coalesce(count, 0) AS file_count", *RATES, "planogram_name")
+        .selectExpr("scan_id", "coalesce(count, 0) AS file_count", *RATES, "planogram_name")
     )
 
 
 def past_outcomes(pairs: DataFrame, runs: DataFrame, source: Instance, target: Instance) -> DataFrame:
-    """The inputs of each pair in which both scans have a planogram name, and whether the copy got it `wrong`."""
-    found = first_sections(target).selectExpr("scan_id AS target_scan_id", "planogram_name AS found_name")
+    """The source's inputs for each pair with two planogram names, and whether the copy got the name `wrong`."""
     return (
-        pairs.join(runs.select("run_id", "started_at", "copy_mode"), "run_id")
-        .transform(lookup, scan_inputs(source), "source_scan_id", "inner")
-        .transform(lookup, found, "target_scan_id", "inner")
-        .where("planogram_name != '' AND found_name != ''")
-        .selectExpr("* EXCEPT (planogram_name, found_name)", "planogram_name != found_name AS wrong")
+        paired(pairs, source, target, scan_inputs)
+        .where("source_planogram_name != '' AND target_planogram_name != ''")
+        .join(runs, "run_id")
+        .selectExpr(
+            "run_id",
+            "source_scan_id",
+            "started_at",
+            "copy_mode",
+            *(f"source_{name} AS {name}" for name in ("file_count", *RATES)),
+            "source_planogram_name != target_planogram_name AS wrong",
+        )
     )
 
 

@@ -7,34 +7,27 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.json_values import exact_json, same_json
 from shelfscan.functions.payloads import COPY_MODES, is_dropped, is_kept, with_request_body
-from shelfscan.operators.comparison import side_by_side
-from shelfscan.operators.files import scan_images
+from shelfscan.operators.comparison import build_sides, paired
+from shelfscan.operators.files import only_linked_images, scan_images
 from shelfscan.operators.graphs import trace_to_roots
 from shelfscan.operators.joins import lookup
-from shelfscan.operators.mappings import PAIR, existing_pairs
+from shelfscan.operators.mappings import PAIR
 from shelfscan.operators.overlap import set_overlap
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
 
-def _request_members(scans: DataFrame, scan_ids: DataFrame) -> DataFrame:
-    """The `members` of the request bodies of some scans, as JSON text by key."""
-    bodies = with_request_body(scans.join(scan_ids.toDF("id"), "id", "left_semi"), exact_numbers=True)
+def _request_members(instance: Instance) -> DataFrame:
+    """The `members` of each scan's request body, as JSON text by key; null without a body."""
+    bodies = with_request_body(instance.scans, exact_numbers=True)
     members = F.transform_values("body", lambda _, value: exact_json(value))
-    # Stored before it is filtered, because Spark would parse every request a second time for the filter.
-    stored = materialize(bodies.select(F.col("id").alias("scan_id"), members.alias("members")), "requests")
-    return stored.where("members IS NOT NULL")
+    return bodies.select(F.col("id").alias("scan_id"), members.alias("members"))
 
 
 def payload_audit(pairs: DataFrame, runs: DataFrame, source: Instance, target: Instance) -> DataFrame:
     """Per pair whose scans both have a request: the keys that its copy leaked, lost or changed, and its store."""
     settings = runs.where(F.col("copy_mode").isin(*COPY_MODES)).select("run_id", "copy_mode", "target_store_id")
-    copies = materialize(pairs.join(settings, "run_id"), "copies")
-    rows = side_by_side(
-        copies,
-        _request_members(source.scans, copies.select("source_scan_id")),
-        _request_members(target.scans, copies.select("target_scan_id")),
-    )
+    rows = paired(pairs, source, target, _request_members).dropna().join(settings, "run_id")
     mode, original, copied = F.col("copy_mode"), F.col("source_members"), F.col("target_members")
     kept_keys = F.filter(F.sort_array(F.map_keys(original)), lambda key: is_kept(key, mode))
     store_ok = same_json(copied["store"], F.col("target_store_id").cast("string"))
@@ -49,8 +42,12 @@ def payload_audit(pairs: DataFrame, runs: DataFrame, source: Instance, target: I
 
 def image_audit(pairs: DataFrame, source: Instance, target: Instance) -> DataFrame:
     """Per pair of existing scans: their distinct images, those that the copy lost, and those that are foreign."""
-    images = (scan_images(side).selectExpr("scan_id", "digest AS item") for side in (source, target))
-    return set_overlap(existing_pairs(pairs, source.scans, target.scans), *images).selectExpr(
+
+    def images(instance: Instance) -> DataFrame:
+        digests = scan_images(only_linked_images(instance)).selectExpr("scan_id", "digest AS item")
+        return instance.scans.selectExpr("id AS scan_id").join(digests, "scan_id", "left")
+
+    return set_overlap(pairs, *build_sides(pairs, source, target, images)).selectExpr(
         *PAIR,
         "shared + only_source AS source_images",
         "shared + only_target AS target_images",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.json_values import as_integer, as_list, as_whole_number, with_json_object
+from shelfscan.functions.json_values import as_integer, as_list, as_whole_number, has_object, value_at, with_document
 from shelfscan.operators.joins import with_flag
 
 
@@ -14,13 +14,13 @@ def read_checkpoints(runs: DataFrame) -> DataFrame:
 
     An unreadable checkpoint and an absent key give no list. What is not two integers is not a pair.
     """
-    checkpoint = F.col("checkpoint")
-    entries = F.transform(as_list(checkpoint["scan_mapping"]), lambda entry: F.transform(as_list(entry), as_integer))
+    batches, mapping = (as_list(value_at("checkpoint", key)) for key in ("completed_batches", "scan_mapping"))
+    entries = F.transform(mapping, lambda entry: F.transform(as_list(entry), as_integer))
     pairs = F.filter(entries, lambda ids: (F.size(ids) == 2) & F.forall(ids, lambda value: value.isNotNull()))
-    return with_json_object(runs, "checkpoint", "checkpoint_json").select(
+    return with_document(runs, "checkpoint", "checkpoint_json").select(
         "run_id",
-        checkpoint.isNotNull().alias("readable"),
-        F.transform(as_list(checkpoint["completed_batches"]), as_whole_number).alias("completed_batches"),
+        has_object("checkpoint").alias("readable"),
+        F.transform(batches, as_whole_number).alias("completed_batches"),
         pairs.alias("pairs"),
     )
 

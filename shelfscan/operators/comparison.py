@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +14,14 @@ from shelfscan.operators.joins import lookup, with_flag
 from shelfscan.operators.mappings import PAIR
 from shelfscan.operators.ranking import first_per_group
 from shelfscan.operators.reports import LAYOUT_COUNTS, METRICS, SECTION_COLUMNS
+from shelfscan.operators.selection import select_scans
+from shelfscan.session import run_together
 from shelfscan.sources.instance import Instance
+from shelfscan.sources.scratch import materialize
 
 SIDES = ("source", "target")
 COMPARED_COLUMNS = ("scan_id", *SECTION_COLUMNS, "is_additional_section", *METRICS)
+ROW_ORDER = ("compliance_report_id", "realogram_bay_id", *facts.DAILY_PERCENTAGES)
 VERDICT_INPUTS = ("scan_id", "planogram_name", "section_name", "is_additional_section", "pre_pog_percentage")
 
 
@@ -25,17 +30,41 @@ def both_sides(columns: Sequence[str]) -> list[str]:
     return [f"{side}_{column}" for column in columns for side in SIDES]
 
 
-def side_by_side(pairs: DataFrame, source_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
-    """Join pairs to the rows of their two scans, as `source_*` and `target_*`. A pair that lacks either is left out."""
-    for side, rows in zip(SIDES, (source_rows, target_rows)):
-        pairs = lookup(pairs, rows.toDF(*(f"{side}_{column}" for column in rows.columns)), f"{side}_scan_id", "inner")
+def build_sides(
+    pairs: DataFrame, source: Instance, target: Instance, build: Callable[[Instance], DataFrame]
+) -> list[DataFrame]:
+    """Store `build(instance)` for the paired scans of the source and for those of the target.
+
+    If one instance is both sides, its tables are read once, and one result serves as both.
+    """
+
+    def stored(instance: Instance, *sides: str) -> DataFrame:
+        scan_ids = pairs.select(F.explode(F.array(*(f"{side}_scan_id" for side in sides))).alias("id"))
+        return materialize(build(select_scans(instance, scan_ids)), "side")
+
+    if source is target:
+        return [stored(source, *SIDES)] * 2
+    return run_together(source.spark, partial(stored, source, "source"), partial(stored, target, "target"))
+
+
+def side_by_side(pairs: DataFrame, source_rows: DataFrame, target_rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join pairs to the rows of their two scans, as `source_*` and `target_*`.
+
+    A pair without source rows is left out, and so is one without target rows unless `how` is "left".
+    """
+    for side, rows, join in zip(SIDES, (source_rows, target_rows), ("inner", how)):
+        pairs = lookup(pairs, rows.toDF(*(f"{side}_{column}" for column in rows.columns)), f"{side}_scan_id", join)
     return pairs
 
 
+def paired(pairs: DataFrame, source: Instance, target: Instance, build: Callable[[Instance], DataFrame]) -> DataFrame:
+    """Each pair of existing scans with what `build`, which gives rows with a `scan_id`, says about the two."""
+    return side_by_side(pairs, *build_sides(pairs, source, target, build))
+
+
 def first_rows(details: DataFrame) -> DataFrame:
     """The row of `detailed_facts` that stands for each scan: that of its lowest report, bay and percentages."""
-    order = ["compliance_report_id", "realogram_bay_id", *facts.DAILY_PERCENTAGES]
-    return first_per_group(details, ["scan_id"], [F.asc_nulls_last(column) for column in order])
+    return first_per_group(details, ["scan_id"], [F.asc_nulls_last(column) for column in ROW_ORDER])
 
 
 def first_sections(instance: Instance) -> DataFrame:
@@ -49,34 +78,47 @@ def first_figures(instance: Instance) -> DataFrame:
     return facts.with_daily(flagged, instance, lowest_only=True)
 
 
-def with_stand_in(mapping: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Add `matched`, and put the run's lowest existing target in place of each target that does not exist.
+def verdict_inputs(instance: Instance) -> DataFrame:
+    """Only the `VERDICT_INPUTS` of `first_figures`."""
+    return first_figures(instance).selectExpr(*VERDICT_INPUTS)
 
-    A run without any existing target is left out.
-    """
-    flagged = with_flag(mapping, "matched", target_ids.toDF("target_scan_id"))
-    lowest = flagged.groupBy("run_id").agg(F.expr("min(if(matched, target_scan_id, NULL)) AS stand_in")).dropna()
-    return lookup(flagged, lowest, "run_id", "inner").selectExpr(
+
+def with_matched(mapping: DataFrame, target_rows: DataFrame) -> DataFrame:
+    """The pairs of a mapping, with `matched` for those whose target is among `target_rows`."""
+    return with_flag(mapping.select(*PAIR), "matched", target_rows.selectExpr("scan_id AS target_scan_id"))
+
+
+def with_stand_in(pairs: DataFrame) -> DataFrame:
+    """Give each pair that is not `matched` the lowest matched target of its run. A run without any is left out."""
+    lowest = pairs.groupBy("run_id").agg(F.expr("min(if(matched, target_scan_id, NULL)) AS stand_in")).dropna()
+    return lookup(pairs, lowest, "run_id", "inner").selectExpr(
         "run_id", "source_scan_id", "if(matched, target_scan_id, stand_in) AS target_scan_id", "matched"
     )
 
 
 def compare(
-    mapping: DataFrame, source_details: DataFrame, target_details: DataFrame, extended: bool = False
+    mapping: DataFrame,
+    source_details: DataFrame,
+    target_details: DataFrame,
+    extended: bool = False,
+    stand_in: bool = True,
 ) -> DataFrame:
-    """Set every report row of each mapped source scan beside the first row of its target, with a verdict.
+    """Set every report row of each source scan in a mapping beside the first row of its target, with a verdict.
 
-    The details are `detailed_facts` of the two sides. Where `matched` is false the target is only a stand-in.
-    `extended` also pairs the planogram and realogram counts and gives the four-way verdict.
+    The details are `detailed_facts` of the two sides. Where `matched` is false the target is only a stand-in, or,
+    without `stand_in`, null like the verdict. `extended` also pairs the planogram and realogram counts, and gives
+    the four-way verdict.
     """
     shown = COMPARED_COLUMNS + LAYOUT_COUNTS if extended else COMPARED_COLUMNS
+    pairs = with_matched(mapping, target_details)
     rows = side_by_side(
-        with_stand_in(mapping, target_details.select("scan_id")),
+        with_stand_in(pairs) if stand_in else pairs,
         source_details.selectExpr(*shown),
         first_rows(target_details).selectExpr(*shown, "map_by_value"),
+        "left",
     )
     verdict = verdicts.four_way_verdict() if extended else verdicts.five_way_verdict()
-    return rows.withColumn("comment", verdict).selectExpr(
+    return rows.withColumn("comment", verdict if stand_in else F.when(F.col("matched"), verdict)).selectExpr(
         "run_id", *both_sides(shown), "comment", "target_map_by_value AS mav2_map_by", "matched"
     )
 
@@ -99,33 +141,35 @@ def verdict_summary(comparison: DataFrame) -> DataFrame:
     )
 
 
-def judge_pairs(pairs: DataFrame, source_figures: DataFrame, target_figures: DataFrame) -> DataFrame:
-    """Give each pair of existing scans the five-way verdict on their `first_figures`, as `comment`."""
-    sides = (figures.selectExpr(*VERDICT_INPUTS) for figures in (source_figures, target_figures))
-    return side_by_side(pairs, *sides).select(*pairs.columns, verdicts.five_way_verdict().alias("comment"))
+def judge_pairs(pairs: DataFrame, source_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
+    """Add the five-way verdict, as `comment`, from rows of the two sides that have the `VERDICT_INPUTS`."""
+    rows = side_by_side(pairs, source_rows, target_rows)
+    return rows.select(*pairs.columns, verdicts.five_way_verdict().alias("comment"))
 
 
 def row_verdicts(mapping: DataFrame, source: Instance, target: Instance) -> DataFrame:
     """The ids, `matched` and `comment` of the rows of `compare`, from only the joins that bear on the verdict."""
-    source_rows = (
-        facts.scan_bay_reports(source)
-        .transform(facts.with_section_flag, source)
-        .transform(facts.with_daily, source)
-        .transform(facts.with_planogram, source)
-    )
-    return judge_pairs(with_stand_in(mapping, target.scans.select("id")), source_rows, first_figures(target))
+
+    def judged_rows(instance: Instance) -> DataFrame:
+        return (
+            facts.scan_bay_reports(instance)
+            .transform(facts.with_section_flag, instance)
+            .transform(facts.with_daily, instance)
+            .transform(facts.with_planogram, instance)
+            .selectExpr(*dict.fromkeys(VERDICT_INPUTS + ROW_ORDER))
+        )
+
+    mapping = materialize(mapping, "mapping")
+    source_rows, target_rows = build_sides(mapping, source, target, judged_rows)
+    return judge_pairs(with_stand_in(with_matched(mapping, target_rows)), source_rows, first_rows(target_rows))
 
 
 def pair_verdicts(pairs: DataFrame, source: Instance, target: Instance) -> DataFrame:
     """One verdict per pair of existing scans, with the two first reports and how the target was assigned."""
-    target_figures = logs.with_map_by(first_figures(target), target.majority_logs)
-    rows = side_by_side(pairs, first_figures(source), target_figures)
-    return rows.withColumn("comment", verdicts.five_way_verdict()).selectExpr(
-        *PAIR,
-        "source_compliance_report_id AS source_report_id",
-        "target_compliance_report_id AS target_report_id",
-        "source_planogram_name",
-        "target_planogram_name",
-        "target_map_by_value AS target_map_by",
-        "comment",
-    )
+
+    def figures(instance: Instance) -> DataFrame:
+        rows = logs.with_map_by(first_figures(instance), instance.majority_logs)
+        return rows.selectExpr(*VERDICT_INPUTS, "compliance_report_id AS report_id", "map_by_value AS map_by")
+
+    rows = paired(pairs, source, target, figures).withColumn("comment", verdicts.five_way_verdict())
+    return rows.select(*PAIR, *both_sides(["report_id", "planogram_name"]), "target_map_by", "comment")

@@ -1,6 +1,6 @@
 """Deciding which scans a copy creates, and building their new requests.
 
-The *work* of a copy has one row per scan to copy: the `COPY` columns, its `batch` and the new `captured_at`.
+The *work* of a copy has one row per scan to copy: its run, its id, its batch and its new capture time.
 """
 
 from __future__ import annotations
@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.json_values import exact_json, json_type
-from shelfscan.functions.payloads import AUTO, COPY_MODES, key_treatment, rewritten_body, with_request_body
+from shelfscan.functions.payloads import (
+    AUTO,
+    COPY_MODES,
+    SET_KEYS,
+    is_kept,
+    key_treatment,
+    new_request,
+    with_request_body,
+)
 from shelfscan.operators.calls import GATE_PERCENT
 from shelfscan.operators.files import file_links, with_availability
 from shelfscan.operators.joins import with_flag
@@ -20,6 +28,7 @@ from shelfscan.sources.instance import Instance
 RUN = ("run_id", "copy_mode", "store_id")
 COPY = (*RUN, "source_scan_id")
 BATCH = (*RUN, "batch")
+WORK = (*COPY, "batch", "captured_at")
 
 
 def work_for_scans(scans: DataFrame, copy_mode: str, store_id: int, captured_at: int, run_id: int) -> DataFrame:
@@ -82,42 +91,48 @@ def batches_under_gate(files: DataFrame, stage: str = "fetch") -> DataFrame:
     return shares.where(F.col("percent") < GATE_PERCENT[stage]).select(*BATCH)
 
 
-def with_outcome(work: DataFrame, files: DataFrame, gated: DataFrame, scans: DataFrame) -> DataFrame:
-    """Add `status` (created, skipped or failed) and its `reason`.
+def with_kept_request(work: DataFrame, scans: DataFrame) -> DataFrame:
+    """Add what each copy keeps of its scan's request, as `kept_keys` and `kept_json`, or the `problem` with it."""
+    requests = work.join(scans.selectExpr("id AS source_scan_id", "provided_values"), "source_scan_id")
+    kept = F.map_filter("body", lambda key, _: is_kept(key, F.col("copy_mode")))
+    return (
+        with_request_body(requests, exact_numbers=True)
+        .withColumn("kept", kept)
+        .select(
+            *work.columns,
+            F.expr(f"if(copy_mode = '{AUTO}', auto_problem, mapped_problem) AS problem"),
+            F.map_keys("kept").alias("kept_keys"),
+            exact_json(F.col("kept")).alias("kept_json"),
+        )
+    )
+
 
-    All scans of a `gated` batch fail. Otherwise a request that the mode cannot use skips a mapped copy and fails
-    an auto copy, and a scan without any available file is skipped.
+def with_outcome(requests: DataFrame, files: DataFrame, gated: DataFrame) -> DataFrame:
+    """The work in `requests`, as `with_kept_request` gives them, with a `status` and its `reason`.
+
+    All scans of a `gated` batch have failed. Otherwise a problem with the request skips a mapped copy and fails an
+    auto copy, a scan without any available file is skipped, and the rest are created.
     """
-    problems = with_request_body(scans).selectExpr("id AS source_scan_id", "mapped_problem", "auto_problem")
-    known = (
-        work.join(problems, "source_scan_id")
-        .transform(with_flag, "has_files", files.where("available").select(*COPY))
-        .transform(with_flag, "gated", gated)
-    )
-    is_auto, is_gated = F.col("copy_mode") == AUTO, F.col("gated")
-    problem = F.when(is_auto, F.col("auto_problem")).otherwise(F.col("mapped_problem"))
-    reason = F.coalesce(F.when(is_gated, "fetch_gate"), problem, F.when(~F.col("has_files"), "no_files"))
-    status = (
-        F.when(is_gated | (is_auto & problem.isNotNull()), "failed")
-        .when(reason.isNotNull(), "skipped")
-        .otherwise("created")
+    has_files = with_flag(requests, "has_files", files.where("available").select(*COPY))
+    return with_flag(has_files, "gated", gated).selectExpr(
+        *WORK,
+        f"""CASE WHEN gated OR (problem IS NOT NULL AND copy_mode = '{AUTO}') THEN 'failed'
+                 WHEN problem IS NOT NULL OR NOT has_files THEN 'skipped' ELSE 'created' END AS status""",
+        "coalesce(if(gated, 'fetch_gate', NULL), problem, if(has_files, NULL, 'no_files')) AS reason",
     )
-    return known.select(*work.columns, status.alias("status"), reason.alias("reason"))
 
 
-def with_new_request(copies: DataFrame, uploaded_files: DataFrame, scans: DataFrame) -> DataFrame:
+def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: DataFrame) -> DataFrame:
     """Add each copy's rewritten `payload` and its `payload_keys`, with the old and the new ids of its files.
 
     `uploaded_files` has one row per copy and file, with the `upload_id` that the file has in the target.
     """
     lists = uploaded_files.groupBy(*COPY).agg(F.expr("sort_array(collect_list(struct(file_id, upload_id))) AS files"))
-    requests = scans.selectExpr("id AS source_scan_id", "provided_values")
-    rows = with_request_body(copies.join(lists, list(COPY)).join(requests, "source_scan_id"), exact_numbers=True)
-    body = rewritten_body(*map(F.col, ("body", "copy_mode", "store_id", "files.upload_id", "captured_at")))
-    return rows.withColumn("body", body).select(
+    rows = copies.join(lists, list(COPY)).join(requests.select(*COPY, "kept_keys", "kept_json"), list(COPY))
+    return rows.select(
         *copies.columns,
         F.expr("files.file_id AS source_file_ids"),
         F.expr("files.upload_id AS upload_ids"),
-        F.expr("sort_array(map_keys(body)) AS payload_keys"),
-        exact_json(F.col("body")).alias("payload"),
+        F.sort_array(F.concat("kept_keys", F.lit(list(SET_KEYS)))).alias("payload_keys"),
+        new_request(*map(F.col, ("kept_json", "store_id", "files.upload_id", "captured_at"))).alias("payload"),
     )

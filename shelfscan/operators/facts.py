@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.json_values import as_number, as_whole_number, with_json_object
+from shelfscan.functions.json_values import as_number, as_whole_number, filled_object_text, value_at, with_document
 from shelfscan.operators.joins import lookup, with_flag
 from shelfscan.operators.ranking import first_per_group
 from shelfscan.sources.instance import Instance
 
 # Report column -> key of the facing count in a report's rates document.
 SHELF_COUNTS = {"ok_count": "correct", "wandering_count": "wandering", "oos_count": "missing", "hole_count": "empty"}
+_RATE_KEYS = {"osa_percentage": "osa", **SHELF_COUNTS}
 
 # Report column -> column of daily_compliance, before and after shelf work.
 DAILY_PERCENTAGES = {
@@ -36,8 +37,9 @@ def _scans(instance: Instance) -> DataFrame:
     )
 
 
-def _reports(instance: Instance) -> DataFrame:
-    return instance.compliance_reports.withColumnRenamed("id", "compliance_report_id")
+def _reports(instance: Instance, rates: bool = False) -> DataFrame:
+    reports = instance.compliance_reports.withColumnRenamed("id", "compliance_report_id")
+    return with_rates(reports) if rates else reports
 
 
 def _active_reports(instance: Instance, reports: DataFrame) -> DataFrame:
@@ -57,12 +59,19 @@ def scan_first_reports(instance: Instance) -> DataFrame:
     return lookup(_scans(instance), _active_reports(instance, first), "active_realogram_id")
 
 
-def scan_bay_reports(instance: Instance) -> DataFrame:
-    """One row per scan, bay and report. `realogram_id` is null unless the scan's active realogram exists."""
+def scan_bay_reports(instance: Instance, rates: bool = False) -> DataFrame:
+    """One row per scan, bay and report. `realogram_id` is null unless the scan's active realogram exists.
+
+    With `rates`, each report is unpacked as by `with_rates` before the joins repeat it.
+    """
     bays = instance.realogram_bays.selectExpr(
         "realogram_id AS active_realogram_id", "realogram_id", "bay_id AS realogram_bay_id"
     )
-    return _scans(instance).join(bays, "active_realogram_id", "left").join(_reports(instance), "realogram_id", "left")
+    with_bays = _scans(instance).join(bays, "active_realogram_id", "left")
+    rows = with_bays.join(_reports(instance, rates), "realogram_id", "left")
+    if not rates:
+        return rows
+    return rows.withColumns({name: F.expr(f"if(compliance_report_id IS NULL, 0, {name})") for name in _RATE_KEYS})
 
 
 def with_rates(rows: DataFrame) -> DataFrame:
@@ -70,15 +79,13 @@ def with_rates(rows: DataFrame) -> DataFrame:
 
     An absent key or an unusable document gives 0. A key that holds the wrong kind of value gives null.
     """
-    keys = {"osa_percentage": "osa", **SHELF_COUNTS}
-    members = with_json_object(rows, "rates", "compliance_rates").selectExpr(
-        "* EXCEPT (rates, compliance_rates)",
-        "CASE WHEN size(rates) > 0 THEN compliance_rates END AS compliance_rates_json",
-        *(f"rates['{key}'] AS {name}" for name, key in keys.items()),
-    )
     readers = {"osa_percentage": as_number} | dict.fromkeys(SHELF_COUNTS, as_whole_number)
-    return members.withColumns(
-        {name: F.when(F.isnull(name), 0).otherwise(read(F.col(name))) for name, read in readers.items()}
+    values = {name: value_at("rates", key) for name, key in _RATE_KEYS.items()}
+    return (
+        with_document(rows, "rates", "compliance_rates")
+        .withColumns({**values, "compliance_rates_json": filled_object_text("rates", "compliance_rates")})
+        .withColumns({name: F.when(F.isnull(name), 0).otherwise(read(F.col(name))) for name, read in readers.items()})
+        .drop("rates", "compliance_rates")
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import fits_broadcast
+from shelfscan.operators.joins import fits_broadcast, narrowed
 from shelfscan.sources.instance import Instance
+from shelfscan.sources.scratch import materialize
 
 
 def file_links(instance: Instance) -> DataFrame:
@@ -62,3 +63,9 @@ def scan_images(instance: Instance) -> DataFrame:
         "file_id", "octet_length(content) AS byte_count", "unhex(sha2(content, 256)) AS digest"
     )
     return instance.scan_files.join(digests, "file_id").select("scan_id", "byte_count", "digest")
+
+
+def only_linked_images(instance: Instance) -> Instance:
+    """An instance of a few scans with its file store cut down to their files, so that no other image is hashed."""
+    links = materialize(instance.scan_files, "links")
+    return instance.with_tables(scan_files=links, image_files=narrowed(instance.image_files, links.select("file_id")))

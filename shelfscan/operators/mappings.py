@@ -44,12 +44,6 @@ def mapped_pairs(lines: DataFrame) -> DataFrame:
     return current_mapping(lines).where("target_scan_id IS NOT NULL").select(*PAIR)
 
 
-def existing_pairs(pairs: DataFrame, source_scans: DataFrame, target_scans: DataFrame) -> DataFrame:
-    """The pairs whose two scans both exist."""
-    with_source = pairs.join(source_scans.selectExpr("id AS source_scan_id"), "source_scan_id", "left_semi")
-    return with_source.join(target_scans.selectExpr("id AS target_scan_id"), "target_scan_id", "left_semi")
-
-
 def initial_mapping(scans: DataFrame) -> DataFrame:
     """Mapping lines that ask for each `scan_id` and have no target yet."""
     return scans.selectExpr("scan_id AS source_scan_id", "bigint(NULL) AS target_scan_id", "* EXCEPT (scan_id)")

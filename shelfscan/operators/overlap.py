@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import lookup
 from shelfscan.operators.mappings import PAIR
 
 
 def set_overlap(pairs: DataFrame, source_items: DataFrame, target_items: DataFrame) -> DataFrame:
-    """Per pair, count the distinct items that are `shared`, `only_source` and `only_target`.
+    """Per pair of existing scans, count the distinct items that are `shared`, `only_source` and `only_target`.
 
-    Items come as rows of `scan_id` and a non-null `item`. The two sides are stacked and grouped, so no set is ever
-    collected and no item is matched against all the others.
+    Items come as rows of `scan_id` and `item`. A null item only says that the scan exists. The two sides are
+    stacked and grouped, so no set is ever collected and no item is matched against all the others.
     """
 
     def held(side: str, items: DataFrame) -> DataFrame:
         key = f"{side}_scan_id"
-        rows = lookup(pairs.select(*PAIR), items.selectExpr(f"scan_id AS {key}", "item", f"'{side}' AS side"), key)
-        return rows.select(*PAIR, "item", "side")
+        rows = pairs.select(*PAIR).join(items.selectExpr(f"scan_id AS {key}", "item"), key)
+        return rows.selectExpr(*PAIR, "item", f"'{side}' AS side")
 
     presence = (
         held("source", source_items)
         .unionByName(held("target", target_items))
         .groupBy(*PAIR, "item")
-        .agg(F.expr("bool_or(side <=> 'source') AS in_source"), F.expr("bool_or(side <=> 'target') AS in_target"))
+        .agg(F.expr("bool_or(side = 'source') AS in_source"), F.expr("bool_or(side = 'target') AS in_target"))
     )
-    return presence.groupBy(*PAIR).agg(
-        F.expr("count_if(in_source AND in_target) AS shared"),
-        F.expr("count_if(in_source AND NOT in_target) AS only_source"),
-        F.expr("count_if(in_target AND NOT in_source) AS only_target"),
+    counts = presence.groupBy(*PAIR).agg(
+        F.expr("bool_or(in_source) AND bool_or(in_target) AS both_exist"),
+        F.expr("count(item) FILTER (WHERE in_source AND in_target) AS shared"),
+        F.expr("count(item) FILTER (WHERE NOT in_target) AS only_source"),
+        F.expr("count(item) FILTER (WHERE NOT in_source) AS only_target"),
     )
+    return counts.where("both_exist").drop("both_exist")

@@ -38,8 +38,8 @@ def _number_all(rows: DataFrame, name: str, order: Order) -> tuple[DataFrame, in
     """Sort into ranges, number each range on its own, and add the sizes of the ranges before it."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The id counts the rows of a partition in its lower 33 bits.
-    placed = ranges.selectExpr("*", "spark_partition_id() AS _range", f"monotonically_increasing_id() % {2**33} AS _row")
-    placed = materialize(placed, "ranges")
+    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
+    placed = materialize(ranges.withColumns(place), "ranges")
     sizes = dict(placed.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     ordinal = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range] + _row")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import verdicts
 from shelfscan.operators import facts, logs
-from shelfscan.operators.comparison import first_figures, first_sections, judge_pairs, side_by_side
+from shelfscan.operators.comparison import build_sides, first_sections, judge_pairs, paired, verdict_inputs
 from shelfscan.operators.graphs import connected_components
 from shelfscan.operators.joins import lookup
-from shelfscan.operators.mappings import existing_pairs
 from shelfscan.operators.overlap import set_overlap
 from shelfscan.operators.ranking import with_ordinal, with_previous
 from shelfscan.operators.reports import METRICS
@@ -26,11 +25,13 @@ def accuracy_by_method(pairs: DataFrame, runs: DataFrame, source: Instance, targ
 
     Only sources with a planogram name count, since only there the right answer is known.
     """
-    rows = side_by_side(
-        pairs.join(runs.select("run_id", "copy_mode"), "run_id", "left"),
-        first_sections(source).where("planogram_name != ''"),
-        logs.with_map_by(first_sections(target), target.majority_logs),
-    )
+
+    def sections(instance: Instance) -> DataFrame:
+        rows = logs.with_map_by(first_sections(instance), instance.majority_logs)
+        return rows.select("scan_id", "planogram_name", "section_name", "map_by_value")
+
+    known = paired(pairs, source, target, sections).where("source_planogram_name != ''")
+    rows = known.join(runs.select("run_id", "copy_mode"), "run_id", "left")
     error = verdicts.mapping_error()
     return rows.groupBy("copy_mode", F.col("target_map_by_value").alias("map_by")).agg(
         F.count("*").alias("pair_count"),
@@ -42,8 +43,11 @@ def accuracy_by_method(pairs: DataFrame, runs: DataFrame, source: Instance, targ
 
 def _name_pair_counts(pairs: DataFrame, source: Instance, target: Instance) -> DataFrame:
     """How many pairs and runs show each combination of two planogram names, equal names included."""
-    named = (first_sections(side).where("planogram_name != ''") for side in (source, target))
-    combinations = side_by_side(pairs, *named).groupBy(*_NAMES)
+
+    def names(instance: Instance) -> DataFrame:
+        return first_sections(instance).where("planogram_name != ''").select("scan_id", "planogram_name")
+
+    combinations = paired(pairs, source, target, names).groupBy(*_NAMES)
     counts = combinations.agg(F.count("*").alias("pair_count"), F.count_distinct("run_id").alias("run_count"))
     return materialize(counts, "name_pairs")
 
@@ -82,11 +86,12 @@ def section_differences(pairs: DataFrame, source: Instance, target: Instance) ->
     """Per pair of existing scans, how far their sets of (planogram name, section name) overlap."""
 
     def sections(instance: Instance) -> DataFrame:
-        reports = facts.with_planogram(facts.scan_reports(instance, "inner"), instance)
-        named = reports.where("planogram_name != '' AND section_name != ''")
-        return named.selectExpr("scan_id", "struct(planogram_name, section_name) AS item")
+        return facts.with_planogram(facts.scan_reports(instance), instance).selectExpr(
+            "scan_id",
+            "CASE WHEN planogram_name != '' AND section_name != '' THEN struct(planogram_name, section_name) END item",
+        )
 
-    counts = set_overlap(existing_pairs(pairs, source.scans, target.scans), sections(source), sections(target))
+    counts = set_overlap(pairs, *build_sides(pairs, source, target, sections))
     return counts.selectExpr("*", "try_divide(shared, shared + only_source + only_target) AS overlap")
 
 
@@ -94,9 +99,10 @@ def metric_drift(pairs: DataFrame, source: Instance, target: Instance) -> DataFr
     """Per run and metric, how far the figures move between two scans that show the same section."""
 
     def figures(instance: Instance) -> DataFrame:
-        return facts.with_rates(facts.with_daily(first_sections(instance), instance, lowest_only=True))
+        rows = facts.with_rates(facts.with_daily(first_sections(instance), instance, lowest_only=True))
+        return rows.select("scan_id", "planogram_name", "section_name", *METRICS)
 
-    alike = side_by_side(pairs, figures(source), figures(target)).where(verdicts.mapping_error().isNull())
+    alike = paired(pairs, source, target, figures).where(verdicts.mapping_error().isNull())
     metrics = ", ".join(f"'{name}', double(source_{name}), double(target_{name})" for name in METRICS)
     values = alike.selectExpr("run_id", f"stack({len(METRICS)}, {metrics}) AS (metric, source, target)").dropna()
     return values.groupBy("run_id", "metric").agg(
@@ -112,7 +118,7 @@ def metric_drift(pairs: DataFrame, source: Instance, target: Instance) -> DataFr
 def verdict_changes(pairs: DataFrame, runs: DataFrame, source: Instance, target: Instance) -> DataFrame:
     """For each further copy of a scan in the same mode: whether its mapping regressed, was fixed or stayed."""
     dated = pairs.join(runs.select("run_id", "started_at", "copy_mode").dropna(subset="copy_mode"), "run_id")
-    history = materialize(judge_pairs(dated, first_figures(source), first_figures(target)), "verdicts")
+    history = materialize(judge_pairs(dated, *build_sides(pairs, source, target, verdict_inputs)), "verdicts")
     steps = with_previous(history, ["run_id", "comment"], ["started_at", "run_id"], ["source_scan_id", "copy_mode"])
     before, now = F.col("previous_comment"), F.col("comment")
     was_bad, is_bad = verdicts.is_mapping_error(before), verdicts.is_mapping_error(now)

@@ -43,8 +43,7 @@ def detailed_facts(instance: Instance) -> DataFrame:
     The log document, by far the widest column, is joined last, so that no shuffle carries its copies.
     """
     return (
-        facts.scan_bay_reports(instance)
-        .transform(facts.with_rates)
+        facts.scan_bay_reports(instance, rates=True)
         .transform(facts.with_layout_counts, instance)
         .transform(facts.with_section_flag, instance)
         .transform(facts.with_daily, instance)
@@ -133,8 +132,9 @@ def scan_sections(instance: Instance) -> DataFrame:
 
 def scan_categories(instance: Instance) -> DataFrame:
     """Per scan and report: the category that the user selected, and that of the report's store planogram."""
+    planograms = instance.planograms.selectExpr("id AS planogram_id", "category_id")
     planogram_categories = (
-        instance.store_planograms.join(instance.planograms.selectExpr("id AS planogram_id", "category_id"), "planogram_id")
+        instance.store_planograms.join(planograms, "planogram_id")
         .transform(facts.with_master_name, instance, "category")
         .selectExpr("id AS store_planogram_id", "category_name AS pog_category_name")
     )

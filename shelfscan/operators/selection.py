@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +62,8 @@ def scans_between(
     """The scans of a store from one UTC day to another, both included. What is left out restricts nothing."""
     if start is not None:
         scans = scans.where(f"created_at >= TIMESTAMP_NTZ '{start.isoformat()}'")
-    if end is not None and end < date.max:
-        scans = scans.where(f"created_at < TIMESTAMP_NTZ '{(end + timedelta(days=1)).isoformat()}'")
+    if end is not None:
+        scans = scans.where(f"created_at < TIMESTAMP_NTZ '{end.isoformat()}' + INTERVAL 1 DAY")
     if store_id is not None:
         scans = scans.where(F.col("store_id") == store_id)
     return scans

@@ -91,7 +91,8 @@ def approx_coverage(instance: Instance) -> DataFrame:
     """
     counted = {"scan_count": "scan_id", "section_count": "section_id", "store_planogram_count": "store_planogram_id"}
     sketches = (F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items())
-    stores = facts.scan_reports(instance, "inner").groupBy("store_id").agg(F.count("*").alias("report_count"), *sketches)
+    reports = facts.scan_reports(instance, "inner")
+    stores = reports.groupBy("store_id").agg(F.count("*").alias("report_count"), *sketches)
     overall = stores.agg(total("report_count"), *(F.hll_union_agg(name).alias(name) for name in counted))
     return (
         stores.selectExpr("'store' AS level", "*")

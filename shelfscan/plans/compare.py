@@ -9,25 +9,15 @@ from pyspark.sql import DataFrame
 from shelfscan.operators import comparison
 from shelfscan.operators.mappings import current_mapping
 from shelfscan.operators.reports import DETAILED_COLUMNS, detailed_facts
-from shelfscan.operators.selection import select_scans
-from shelfscan.plans.result import JobResult
+from shelfscan.plans.result import JobResult, label_counts
 from shelfscan.session import run_together
 from shelfscan.sources.csv_files import checked_run_stamp, csv_path, write_csv
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
 
-def _details(instance: Instance, scan_ids: DataFrame) -> DataFrame:
-    rows = detailed_facts(select_scans(instance, scan_ids))
-    return materialize(rows.selectExpr(*DETAILED_COLUMNS, "compliance_report_id", "realogram_bay_id"), "details")
-
-
-def _details_of_both(source: Instance, target: Instance, mapping: DataFrame) -> list[DataFrame]:
-    """The report rows of each side's mapped scans. If one instance is both sides, its tables are read once."""
-    source_ids, target_ids = mapping.select("source_scan_id"), mapping.select("target_scan_id")
-    if source is target:
-        return [_details(source, source_ids.union(target_ids))] * 2
-    return run_together(source.spark, partial(_details, source, source_ids), partial(_details, target, target_ids))
+def _details(instance: Instance) -> DataFrame:
+    return detailed_facts(instance).selectExpr(*dict.fromkeys(DETAILED_COLUMNS + comparison.ROW_ORDER))
 
 
 def _side_report(details: DataFrame, mapping: DataFrame, side: str, by_run: bool) -> DataFrame:
@@ -43,6 +33,7 @@ def compare_scans(
     folder: str,
     run_stamp: str | None = None,
     extended: bool = False,
+    stand_in: bool = True,
     details_by_run: bool = False,
 ) -> JobResult:
     """Judge the copies of all runs in `mapping_lines`, a table like `scan_mappings`. The totals count the verdicts.
@@ -50,11 +41,12 @@ def compare_scans(
     Writes `analysis_with_comments`, a highlighted version with each verdict's colour, and the detailed reports
     `source_scandetails` and `target_scandetails`; with `details_by_run` these repeat a scan for each of its runs.
     The `extended` comparison has wider rows and other verdicts, and writes only the analysis.
+    A source scan without a copy is compared with another copy of its run, unless `stand_in` is off.
     """
     run_stamp = checked_run_stamp(run_stamp)
     mapping = materialize(current_mapping(mapping_lines), "mapping")
-    details = _details_of_both(source, target, mapping)
-    rows = materialize(comparison.compare(mapping, *details, extended), "comparison")
+    details = comparison.build_sides(mapping, source, target, _details)
+    rows = materialize(comparison.compare(mapping, *details, extended, stand_in), "comparison")
 
     analysis = rows.orderBy("run_id", "source_scan_id", "source_section_id")
     if extended:
@@ -69,5 +61,5 @@ def compare_scans(
             reports[f"{side}_scandetails"] = _side_report(side_details, mapping, side, details_by_run)
 
     writes = (partial(write_csv, report, csv_path(folder, name, run_stamp)) for name, report in reports.items())
-    verdict_counts, *paths = run_together(source.spark, rows.groupBy("comment").count().collect, *writes)
-    return JobResult(rows, dict(sorted(verdict_counts)), dict(zip(reports, paths))).logged("comparison")
+    totals, *paths = run_together(source.spark, partial(label_counts, rows, "comment"), *writes)
+    return JobResult(rows, totals, dict(zip(reports, paths))).logged("comparison")

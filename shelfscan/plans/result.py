@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, Row
 logger = logging.getLogger("shelfscan")
 
 
+def label_counts(rows: DataFrame, column: str) -> dict[str, int]:
+    """How many rows have each of the few labels, such as statuses or verdicts, that a column can hold."""
+    return dict(sorted(rows.groupBy(column).count().dropna().collect()))
+
+
 @dataclass(frozen=True)
 class JobResult:
     """A job's `rows`, its control `totals`, the paths of its `outputs`, and a `preview` of a few rows."""

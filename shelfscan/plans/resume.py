@@ -13,7 +13,7 @@ from shelfscan.operators.joins import absent_from
 from shelfscan.operators.mappings import UPDATED_MAPPING
 from shelfscan.operators.requests import accepted_runs, requested_scans
 from shelfscan.plans.copy import copy_work
-from shelfscan.plans.result import JobResult, logger
+from shelfscan.plans.result import JobResult, label_counts, logger
 from shelfscan.sources.csv_files import checked_run_stamp, csv_name, write_csv, write_run_mappings
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.paths import unused
@@ -63,5 +63,5 @@ def resume_runs(
         .withColumn("kept_target_id", F.expr("if(status = 'kept', target_scan_id, NULL)"))
         .select("run_id", "source_scan_id", "batch", "status", "kept_target_id", "target_scan_id")
     )
-    totals = dict(sorted(rows.groupBy("status").count().collect()), unreadable_checkpoints=unreadable_count)
+    totals = label_counts(rows, "status") | {"unreadable_checkpoints": unreadable_count}
     return JobResult(rows, totals, outputs).logged("resume")

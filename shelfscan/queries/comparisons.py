@@ -11,12 +11,12 @@ from shelfscan.operators import audits, comparison, recognition
 from shelfscan.operators.mappings import current_mapping, mapped_pairs
 from shelfscan.plans import compare
 from shelfscan.sources.instance import Instance
-from shelfscan.sources.scratch import scratch_path
+from shelfscan.sources.scratch import materialize, scratch_path
 
 
 def _open(spark: SparkSession, location: str) -> tuple[Instance, DataFrame]:
     instance = Instance.open(spark, location)
-    return instance, mapped_pairs(instance.scan_mappings)
+    return instance, materialize(mapped_pairs(instance.scan_mappings), "pairs")
 
 
 def compare_scans(spark: SparkSession, location: str) -> DataFrame:

@@ -85,22 +85,44 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _mapping_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files, with run and name from the path. A wrong header or a cell that is no id is an error."""
+def _mapping_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The two ids of each line, and the `file` that it is in. A wrong header or a cell that is no id is an error."""
     reader = spark.read.schema(", ".join(f"{title} bigint" for title in MAPPING_HEADER.values()))
-    cells = reader.csv(folder, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-    run_id, folder_name, plain_name = (F.regexp_extract("_metadata.file_path", _MAPPING_PATH, n) for n in (1, 2, 3))
+    cells = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
+    return cells.select("*", "_metadata").toDF(*MAPPING_HEADER, "file")
+
+
+def _run_folder_cells(spark: SparkSession, folder: str) -> DataFrame:
+    run_id, folder_name, plain_name = (F.regexp_extract("file.file_path", _MAPPING_PATH, n) for n in (1, 2, 3))
+    # A path is escaped as a URI, and a name in a partition folder once more.
     file_name = (
         F.when(plain_name != "", _unescaped(plain_name))
         .when(folder_name == _EMPTY_PARTITION_VALUE, "")
         .otherwise(_unescaped(_unescaped(folder_name)))
     )
-    return cells.select(
-        run_id.cast("bigint").alias("run_id"),
-        file_name.alias("file_name"),
-        *(F.col(title).alias(name) for name, title in MAPPING_HEADER.items()),
-        F.col("_metadata").alias("file"),
+    stray = F.raise_error(F.concat(F.lit("not in a run folder: "), "file.file_path"))
+    run = F.when(run_id == "", stray).otherwise(run_id.cast("bigint"))
+    return _mapping_cells(spark, folder).select(run.alias("run_id"), file_name.alias("file_name"), "*")
+
+
+def _as_history(cells: DataFrame) -> DataFrame:
+    """Cells in the shape of `scan_mappings`: with each file's time and each line's number."""
+    placed = cells.selectExpr(
+        "* EXCEPT (file)",
+        "convert_timezone('UTC', CAST(file.file_modification_time AS timestamp_ntz)) AS written_at",
+        "file.file_name AS part",
+        "file.file_block_start AS block",
+        "monotonically_increasing_id() AS read_order",
     )
+    stored = materialize(placed.hint("rebalance"), "mapping_cells")
+    numbered = with_ordinal(stored, "line_no", ["part", "block", "read_order"], within=["run_id", "file_name"])
+    return numbered.select("run_id", "file_name", "written_at", "line_no", *MAPPING_HEADER)
+
+
+def read_mapping(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
+    """One mapping CSV, a file or a folder of parts, as the `scan_mappings` rows of a run."""
+    names = {"run_id": F.lit(run_id).cast("bigint"), "file_name": F.lit(posixpath.basename(path.rstrip("/")))}
+    return _as_history(_mapping_cells(spark, path).withColumns(names))
 
 
 def read_run_mappings(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,18 +131,9 @@ def read_run_mappings(spark: SparkSession, folder: str) -> DataFrame:
     A CSV is either `run_id=<id>/file_name=<name>/`, as this library writes it, or a plain file
     `run_id=<id>/<name>`, as someone saves it after editing.
     """
-    return _mapping_cells(spark, folder).drop("file")
+    return _run_folder_cells(spark, folder).drop("file")
 
 
 def read_mapping_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The run folders in the shape of `scan_mappings`: with each file's time and each line's number."""
-    cells = _mapping_cells(spark, folder).selectExpr(
-        "* EXCEPT (file)",
-        "convert_timezone('UTC', CAST(file.file_modification_time AS timestamp_ntz)) AS written_at",
-        "file.file_path AS part",
-        "file.file_block_start AS block",
-        "monotonically_increasing_id() AS read_order",
-    )
-    cells = materialize(cells, "mapping_cells")
-    numbered = with_ordinal(cells, "line_no", ["part", "block", "read_order"], within=["run_id", "file_name"])
-    return numbered.select("run_id", "file_name", "written_at", "line_no", *MAPPING_HEADER)
+    """The run folders as `scan_mappings` rows, from which each run's current mapping can be chosen."""
+    return _as_history(_run_folder_cells(spark, folder))

@@ -6,6 +6,7 @@ Both kinds of table expect one writer at a time.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from shelfscan.sources.instance import conformed, empty_table, read_parquet
 # A keyed table is written out whole at every so many versions, which bounds the folders that a read has to merge.
 SNAPSHOT_INTERVAL = 16
 
+_VERSION_FOLDER = re.compile(r"(?P<number>[0-9]{12})-(?P<kind>change|snapshot)-[0-9a-f]+")
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -95,11 +98,10 @@ class KeyedTable:
         """The finished version folders, back to the newest snapshot."""
         live = {}
         for name in reversed(paths.children(self.spark, self.path)):
-            version, kind, _ = name.split("-")
-            folder = posixpath.join(self.path, name)
-            if paths.is_finished(self.spark, folder):
-                live[int(version)] = folder
-                if kind == "snapshot":
+            version, folder = _VERSION_FOLDER.fullmatch(name), posixpath.join(self.path, name)
+            if version and paths.is_finished(self.spark, folder):
+                live[int(version["number"])] = folder
+                if version["kind"] == "snapshot":
                     break
         return live
 

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscan.operators.comparison import VERDICT_INPUTS, first_figures, judge_pairs
+from shelfscan.operators.comparison import judge_pairs, verdict_inputs
 from shelfscan.operators.mappings import current_mapping
 from shelfscan.plans.copy import copy_requests
 from shelfscan.sources.instance import Instance
@@ -24,7 +24,11 @@ def copy_on_request(
     runs: DataFrame, source: Instance, target: CopyTarget, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Carry out a stream of copy requests. The target's ledger makes an increment that is replayed add nothing."""
-    return start(runs, lambda requests, _: copy_requests(requests, source.reopened(), target), progress, interval)
+
+    def handle(arrived: DataFrame, _: int) -> None:
+        copy_requests(arrived.dropDuplicates(["run_id"]), source.reopened(), target)
+
+    return start(runs, handle, progress, interval)
 
 
 def copy_verdicts(spark: SparkSession, path: str) -> KeyedTable:
@@ -43,7 +47,7 @@ def judge_copies(
     spark = lines.sparkSession
     seen = AppendTable(spark, posixpath.join(progress, "lines"), TABLES["scan_mappings"])
     verdicts = copy_verdicts(spark, path)
-    figures = {side: materialize(first_figures(side).select(*VERDICT_INPUTS), "figures") for side in {source, target}}
+    figures = {side: materialize(verdict_inputs(side), "figures") for side in {source, target}}
 
     def handle(arrived: DataFrame, _: int) -> None:
         seen.append(arrived)

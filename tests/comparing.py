@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -48,3 +49,17 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
+
+
+def csv_lines(folder: str | Path) -> list[list[str]]:
+    """The header and then the data lines of a CSV folder, read by Python's own parser."""
+    parts = []
+    for part in sorted(Path(folder).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as stream:
+            parts.append(list(csv.reader(stream)))
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small result, in a fixed order."""
+    return sorted(map(tuple, rows.select(*(columns or rows.columns)).collect()), key=repr)
