@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscan.functions.payloads import COPY_MODES, MAPPED
 from shelfscan.operators import integrity
@@ -56,6 +57,7 @@ _ARGUMENTS = {
     "report_arrivals": {"help": "folder in which Parquet files of compliance reports arrive"},
     "progress": {"help": "folder in which the stream saves how far it is"},
     "database": {"type": json_file, "help": "JSON file with url, and optionally properties, relations, connections"},
+    "service": {"type": json_file, "help": "JSON file with the addresses and login of the instance's web service"},
     "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "one of %(choices)s"},
     "store": {"type": choose.parse_store, "help": "store id"},
     "day": {"type": choose.parse_day, "help": "UTC day as YYYY-MM-DD"},
@@ -67,6 +69,7 @@ _ARGUMENTS = {
     "--detailed": {"action": "store_true", "help": "write 24 columns instead of 12"},
     "--target": {"help": "folder of the instance that holds the copies (default: the source)"},
     "--mappings": {"help": "a mapping .csv, or a folder of run folders (default: the source's scan_mappings)"},
+    "--picks": {"help": "compare only these targets of each run: positions (1,2) or signed ids (+1001)"},
     "--extended": {"action": "store_true", "help": "the wider layout with four verdicts"},
     "--no-stand-in": {"action": "store_true", "help": "give a scan without a copy no target and no verdict"},
     "--mode": {"choices": COPY_MODES, "default": MAPPED, "help": "auto strips the planogram assignment"},
@@ -121,6 +124,12 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     snapshot.snapshot_database(spark, Database(**args.database), args.output, args.scan_ids)
 
 
+@_command("source", "service", "--scan-ids")
+def _download(spark: SparkSession, args: Namespace) -> None:
+    """Add the images of a snapshot's scans to it, from the instance's web service."""
+    snapshot.download_images(spark, args.source, WebService(**args.service), args.scan_ids)
+
+
 @_command("source", "--start", "--end", "--store")
 def _completed(spark: SparkSession, args: Namespace) -> None:
     """Count the completed scans and show the newest."""
@@ -153,13 +162,16 @@ def _refresh_report(spark: SparkSession, args: Namespace) -> None:
     report.refresh_report(_open(spark, args.source), delivery, args.table)
 
 
-@_command("source", "output", "--target", "--mappings", "--extended", "--no-stand-in", "--run-stamp")
+@_command("source", "output", "--target", "--mappings", "--picks", "--extended", "--no-stand-in", "--run-stamp")
 def _compare(spark: SparkSession, args: Namespace) -> None:
     """Compare source scans with their copies."""
     source = _open(spark, args.source)
     target = CopyTarget(spark, args.target).as_instance() if args.target else source
     lines = _mapping_lines(source, args.mappings)
-    compare.compare_scans(source, target, lines, args.output, args.run_stamp, args.extended, not args.no_stand_in)
+    picking = None if args.picks is None else lines.select("run_id", F.lit(args.picks).alias("picks")).distinct()
+    compare.compare_scans(
+        source, target, lines, args.output, args.run_stamp, args.extended, not args.no_stand_in, picking_runs=picking
+    )
 
 
 @_command(

@@ -44,3 +44,15 @@ def split_work(work: DataFrame, checkpoints: DataFrame) -> tuple[DataFrame, Data
         completed.selectExpr(*work.columns, "if(target_scan_id IS NULL, 'closed', 'kept') AS status", "target_scan_id"),
         flagged.where("NOT completed").select(*work.columns),
     )
+
+
+def checkpoint_progress(work: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Per stopped run with work: what a resume would keep, give up as closed, and still have to copy."""
+    completed, open_work = split_work(work, checkpoints)
+    scans = completed.unionByName(open_work.withColumn("status", F.lit("open")), allowMissingColumns=True)
+    counts = scans.groupBy("run_id").agg(
+        F.max("batch").alias("batch_count"),
+        F.expr("min(if(status = 'open', batch, NULL)) AS next_batch"),
+        *(F.expr(f"count_if(status = '{status}') AS {status}_scans") for status in ("kept", "closed", "open")),
+    )
+    return checkpoints.select("run_id", "readable").join(counts, "run_id")

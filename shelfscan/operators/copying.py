@@ -18,16 +18,18 @@ from shelfscan.functions.payloads import (
     new_request,
     with_request_body,
 )
-from shelfscan.operators.calls import GATE_PERCENT
+from shelfscan.operators.calls import GATE_PERCENT, outcome_counts
 from shelfscan.operators.files import file_links, with_availability
 from shelfscan.operators.joins import with_flag
 from shelfscan.operators.ranking import with_batches
 from shelfscan.sources.instance import Instance
+from shelfscan.sources.scratch import materialize
 
 # A run copies a scan once. The same scan in another run, mode or store is another copy.
 RUN = ("run_id", "copy_mode", "store_id")
-COPY = (*RUN, "source_scan_id")
-BATCH = (*RUN, "batch")
+# The column with the most values leads a key, because Spark sorts fastest on the first column.
+COPY = ("source_scan_id", *RUN)
+BATCH = ("batch", *RUN)
 WORK = (*COPY, "batch", "captured_at")
 
 
@@ -136,3 +138,20 @@ def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: Dat
         F.sort_array(F.concat("kept_keys", F.lit(list(SET_KEYS)))).alias("payload_keys"),
         new_request(*map(F.col, ("kept_json", "store_id", "files.upload_id", "captured_at"))).alias("payload"),
     )
+
+
+def copy_preview(work: DataFrame, source: Instance) -> DataFrame:
+    """Per run with work: the outcomes that a copy would have now, and the files and bytes that its new scans need."""
+    sizes = source.image_files.selectExpr("file_id", "bigint(octet_length(content)) AS byte_count")
+    sized = work_files(work, source.scan_files).join(sizes, "file_id", "left")
+    files = materialize(sized.withColumn("available", F.isnotnull("byte_count")), "files")
+    outcomes = with_outcome(with_kept_request(work, source.scans), files, batches_under_gate(files))
+    outcomes = materialize(outcomes, "outcomes")
+    needed = files.where("available").join(outcomes.where("status = 'created'"), list(COPY), "left_semi")
+    volumes = (
+        needed.dropDuplicates(["run_id", "file_id"])
+        .groupBy("run_id")
+        .agg(F.count("*").alias("file_count"), F.sum("byte_count").alias("byte_count"))
+    )
+    counts = outcomes.groupBy("run_id").agg(*outcome_counts())
+    return counts.join(volumes, "run_id", "left").fillna(0, ["file_count", "byte_count"])

@@ -42,21 +42,29 @@ def _reports(instance: Instance, rates: bool = False) -> DataFrame:
     return with_rates(reports) if rates else reports
 
 
-def _active_reports(instance: Instance, reports: DataFrame) -> DataFrame:
-    """The reports whose realogram exists, under the name by which scans point to it."""
-    existing = reports.join(instance.realogram_bays.select("realogram_id"), "realogram_id", "left_semi")
-    return existing.withColumnRenamed("realogram_id", "active_realogram_id")
+def _scans_with(instance: Instance, realograms: DataFrame) -> DataFrame:
+    """Every scan with the rows of its active realogram. Without any, its `realogram_id` is null."""
+    keyed = realograms.selectExpr("*", "realogram_id AS active_realogram_id")
+    return lookup(_scans(instance), keyed, "active_realogram_id")
 
 
-def scan_reports(instance: Instance, how: str = "left") -> DataFrame:
-    """One row per scan and report of its active realogram. With `how="inner"`, scans without reports are left out."""
-    return lookup(_scans(instance), _active_reports(instance, _reports(instance)), "active_realogram_id", how)
+def scan_reports(instance: Instance) -> DataFrame:
+    """One row per scan and report of its active realogram, if that exists, and one per scan without reports."""
+    scans = _scans_with(instance, instance.realogram_bays.select("realogram_id").distinct())
+    return scans.join(_reports(instance), "realogram_id", "left")
+
+
+def reported_scans(instance: Instance, rates: bool = False) -> DataFrame:
+    """The rows of `scan_reports` that have a report. With `rates` the reports are unpacked as by `with_rates`."""
+    scans = _scans(instance).withColumnRenamed("active_realogram_id", "realogram_id")
+    with_realogram = scans.join(instance.realogram_bays, "realogram_id", "left_semi")
+    return with_realogram.join(_reports(instance, rates), "realogram_id")
 
 
 def scan_first_reports(instance: Instance) -> DataFrame:
     """One row per scan, with its lowest-id report if it has any."""
     first = first_per_group(_reports(instance), ["realogram_id"], ["compliance_report_id"])
-    return lookup(_scans(instance), _active_reports(instance, first), "active_realogram_id")
+    return _scans_with(instance, first.join(instance.realogram_bays, "realogram_id", "left_semi"))
 
 
 def scan_bay_reports(instance: Instance, rates: bool = False) -> DataFrame:
@@ -64,10 +72,7 @@ def scan_bay_reports(instance: Instance, rates: bool = False) -> DataFrame:
 
     With `rates`, each report is unpacked as by `with_rates` before the joins repeat it.
     """
-    bays = instance.realogram_bays.selectExpr(
-        "realogram_id AS active_realogram_id", "realogram_id", "bay_id AS realogram_bay_id"
-    )
-    with_bays = _scans(instance).join(bays, "active_realogram_id", "left")
+    with_bays = _scans_with(instance, instance.realogram_bays.withColumnRenamed("bay_id", "realogram_bay_id"))
     rows = with_bays.join(_reports(instance, rates), "realogram_id", "left")
     if not rates:
         return rows
@@ -135,8 +140,7 @@ def with_section_flag(rows: DataFrame, instance: Instance) -> DataFrame:
     flagged = instance.compliance_reports.join(
         additional_sections(instance), ["store_planogram_id", "section_id"], "left_semi"
     )
-    sections = flagged.selectExpr("realogram_id AS active_realogram_id", "section_id")
-    return with_flag(rows, "is_additional_section", sections)
+    return with_flag(rows, "is_additional_section", flagged.select("realogram_id", "section_id"))
 
 
 def with_layout_counts(rows: DataFrame, instance: Instance) -> DataFrame:

@@ -118,3 +118,24 @@ def pick_targets(runs: DataFrame, lines: DataFrame) -> DataFrame:
                 WHEN kind = 'id' THEN 'not_in_mapping' ELSE 'not_integer' END AS problem""",
         "NOT spoilt AS selection_ok",
     )
+
+
+def picked_pairs(mapping: DataFrame, picks: DataFrame) -> DataFrame:
+    """The rows of a current mapping whose target `pick_targets` chose. A selection with a bad pick chooses none."""
+    chosen = picks.where("selection_ok").select("run_id", "target_scan_id").distinct()
+    return lookup(mapping, chosen, ["run_id", "target_scan_id"], "left_semi")
+
+
+def file_history(lines: DataFrame) -> DataFrame:
+    """One row per mapping file: its time, its lines by kind, and whether it is its run's current file."""
+    return (
+        _with_current_file(lines.distinct())
+        .groupBy("run_id", "file_name")
+        .agg(
+            F.expr("max(written_at) AS written_at"),
+            F.expr("count(target_scan_id) AS mapped_lines"),
+            F.expr("count_if(target_scan_id IS NULL AND source_scan_id IS NOT NULL) AS pending_lines"),
+            F.expr("count_if(target_scan_id IS NULL AND source_scan_id IS NULL) AS blank_lines"),
+            F.expr("bool_or(file_name = current_file) AS is_current"),
+        )
+    )

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from shelfscan.operators.joins import fits_broadcast
 from shelfscan.operators.ranking import top_per_group, with_ordinal
 from shelfscan.sources.instance import Instance
-from shelfscan.sources.scratch import materialize
 
-# A list of ids, a table whose first column holds ids, or None for all scans.
+# A list of ids, a stored table whose first column holds ids, or None for all scans.
 ScanIds = Sequence[int] | DataFrame | None
 
 # A list of up to this many ids becomes a filter, by which Parquet skips row groups.
@@ -35,9 +34,9 @@ def select_scans(instance: Instance, scan_ids: ScanIds) -> Instance:
     else:
         if not isinstance(scan_ids, DataFrame):
             scan_ids = instance.spark.createDataFrame(scan_ids, "bigint")
-        ids = materialize(scan_ids.select(scan_ids.columns[0]).toDF("id").distinct(), "scan_ids")
+        ids = scan_ids.select(scan_ids.columns[0]).toDF("id")
         if not fits_broadcast(ids):
-            return instance.with_tables(scans=instance.scans.join(ids, "id", "left_semi"))
+            return instance.with_tables(scans=instance.scans.join(ids.distinct(), "id", "left_semi"))
         scans = instance.scans.join(F.broadcast(ids), "id", "left_semi")
         links = instance.scan_files.join(F.broadcast(ids.toDF("scan_id")), "scan_id", "left_semi")
 

@@ -19,14 +19,14 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def _completed_reports(instance: Instance) -> DataFrame:
-    return facts.scan_reports(instance.with_tables(scans=instance.scans.where(is_completed())), "inner")
+def _completed_reports(instance: Instance, rates: bool = False) -> DataFrame:
+    return facts.reported_scans(instance.with_tables(scans=instance.scans.where(is_completed())), rates)
 
 
 def category_totals(instance: Instance) -> DataFrame:
     """The facings of completed scans at three levels: per category and `store`, per `category`, and in `all`."""
     scans = (
-        facts.with_rates(_completed_reports(instance))
+        _completed_reports(instance, rates=True)
         .groupBy("scan_id", "category_id", "store_id")
         .agg(F.lit(1).alias("scan_count"), F.count("*").alias("report_count"), *map(total, facts.SHELF_COUNTS))
     )
@@ -50,7 +50,8 @@ def out_of_stock_hotspots(instance: Instance, count: int = 10) -> DataFrame:
     """Each store's shelf sections with the most out-of-stock facings, over its completed scans."""
     section = ["store_planogram_id", "section_id"]
     totals = (
-        facts.with_rates(_completed_reports(instance).dropna(subset=["store_id", *section]))
+        _completed_reports(instance, rates=True)
+        .dropna(subset=["store_id", *section])
         .groupBy("store_id", *section)
         .agg(total("oos_count"), total("hole_count"), F.count("*").alias("report_count"))
     )
@@ -91,7 +92,7 @@ def approx_coverage(instance: Instance) -> DataFrame:
     """
     counted = {"scan_count": "scan_id", "section_count": "section_id", "store_planogram_count": "store_planogram_id"}
     sketches = (F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items())
-    reports = facts.scan_reports(instance, "inner")
+    reports = facts.reported_scans(instance)
     stores = reports.groupBy("store_id").agg(F.count("*").alias("report_count"), *sketches)
     overall = stores.agg(total("report_count"), *(F.hll_union_agg(name).alias(name) for name in counted))
     return (

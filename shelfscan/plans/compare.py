@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfscan.operators import comparison
-from shelfscan.operators.mappings import current_mapping
+from shelfscan.operators.mappings import current_mapping, pick_targets, picked_pairs
 from shelfscan.operators.reports import DETAILED_COLUMNS, detailed_facts
 from shelfscan.plans.result import JobResult, label_counts
 from shelfscan.session import run_together
@@ -35,6 +35,7 @@ def compare_scans(
     extended: bool = False,
     stand_in: bool = True,
     details_by_run: bool = False,
+    picking_runs: DataFrame | None = None,
 ) -> JobResult:
     """Judge the copies of all runs in `mapping_lines`, a table like `scan_mappings`. The totals count the verdicts.
 
@@ -42,9 +43,13 @@ def compare_scans(
     `source_scandetails` and `target_scandetails`; with `details_by_run` these repeat a scan for each of its runs.
     The `extended` comparison has wider rows and other verdicts, and writes only the analysis.
     A source scan without a copy is compared with another copy of its run, unless `stand_in` is off.
+    With `picking_runs`, a table of `run_id` and `picks`, only the picked targets are compared.
     """
     run_stamp = checked_run_stamp(run_stamp)
-    mapping = materialize(current_mapping(mapping_lines), "mapping")
+    mapping = current_mapping(mapping_lines)
+    if picking_runs is not None:
+        mapping = picked_pairs(mapping, pick_targets(picking_runs, mapping_lines))
+    mapping = materialize(mapping, "mapping")
     details = comparison.build_sides(mapping, source, target, _details)
     rows = materialize(comparison.compare(mapping, *details, extended, stand_in), "comparison")
 

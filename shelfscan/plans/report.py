@@ -68,7 +68,8 @@ def refresh_report(instance: Instance, delivery: DataFrame, path: str) -> DataFr
 
     The delivery must already be part of `instance`. Applying it again changes nothing.
     """
-    touched = facts.scan_reports(instance.with_tables(compliance_reports=delivery), "inner").select("scan_id")
+    touched = facts.reported_scans(instance.with_tables(compliance_reports=delivery)).select("scan_id")
+    rows = reports.essential_report(select_scans(instance, materialize(touched, "touched")))
     table = stored_report(instance.spark, path)
-    table.replace(reports.essential_report(select_scans(instance, touched)).withColumn("refreshed", F.lit(True)))
+    table.replace(rows.withColumn("refreshed", F.lit(True)))
     return table.read()

@@ -31,6 +31,14 @@ def compare_scans_extended(spark: SparkSession, location: str) -> DataFrame:
     return compare.compare_scans(instance, instance, instance.scan_mappings, folder, extended=True).rows
 
 
+def compare_picked_targets(spark: SparkSession, location: str) -> DataFrame:
+    """Compare only the existing copies that a run's picks choose."""
+    instance, folder = Instance.open(spark, location), scratch_path(spark, "results")
+    lines, runs = instance.scan_mappings, instance.copy_runs
+    result = compare.compare_scans(instance, instance, lines, folder, stand_in=False, picking_runs=runs)
+    return result.rows.where("matched")
+
+
 def run_verdict_summary(spark: SparkSession, location: str) -> DataFrame:
     """Sum up each run's comparison by verdict, with the verdict's colour."""
     instance = Instance.open(spark, location)

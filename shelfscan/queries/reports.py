@@ -48,4 +48,4 @@ def majority_log_entries(spark: SparkSession, location: str) -> DataFrame:
 def map_by_from_history(spark: SparkSession, location: str) -> DataFrame:
     """Recover each scan's mapping method from all logs, where the report sees only the newest."""
     instance = Instance.open(spark, location)
-    return logs.map_by_history(facts.scan_reports(instance, "inner"), instance.majority_logs)
+    return logs.map_by_history(facts.reported_scans(instance), instance.majority_logs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.operators import calls, mappings, requests
+from shelfscan.operators import calls, checkpoints, copying, mappings, requests
 from shelfscan.plans.workflow import check_requests
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import scratch_path
@@ -31,6 +31,20 @@ def requested_scans(spark: SparkSession, location: str) -> DataFrame:
     return requested.select("run_id", "scan_id", "ordinal", "batch", "batch_count", "store_id", "created_at")
 
 
+def copy_preview(spark: SparkSession, location: str) -> DataFrame:
+    """Tell per request, without copying, how many scans it would create and how many bytes they need."""
+    instance = Instance.open(spark, location)
+    return copying.copy_preview(copying.work_for_requests(_requested(instance)), instance)
+
+
+def checkpoint_progress(spark: SparkSession, location: str) -> DataFrame:
+    """Show how far each stopped run came, to decide between resuming and restarting it."""
+    instance = Instance.open(spark, location)
+    stopped = instance.copy_runs.where("checkpoint_json IS NOT NULL")
+    work = copying.work_for_requests(requests.requested_scans(stopped, instance.scans))
+    return checkpoints.checkpoint_progress(work, checkpoints.read_checkpoints(stopped))
+
+
 def pending_scans(spark: SparkSession, location: str) -> DataFrame:
     """List the requested scans that their run has not copied, as the work for a follow-up run."""
     instance = Instance.open(spark, location)
@@ -64,6 +78,11 @@ def mapping_current(spark: SparkSession, location: str) -> DataFrame:
     return mappings.current_mapping(Instance.open(spark, location).scan_mappings)
 
 
+def mapping_file_history(spark: SparkSession, location: str) -> DataFrame:
+    """List every run's mapping files with their mapped, pending and blank lines, and mark the current one."""
+    return mappings.file_history(Instance.open(spark, location).scan_mappings)
+
+
 def mapping_pick_targets(spark: SparkSession, location: str) -> DataFrame:
     """Resolve each run's picks, positions or target ids, against its current mapping file."""
     instance = Instance.open(spark, location)

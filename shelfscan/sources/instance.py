@@ -28,6 +28,15 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder."""
+    writer = rows.write
+    if any(kind == "binary" for _, kind in rows.dtypes):
+        # Parquet would buffer a hundred photos before it first checks whether a page is full.
+        writer = writer.option("parquet.page.size.row.check.min", 1)
+    writer.parquet(path)
+
+
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns of `rows`, in the declared order and types."""
     fields = StructType.fromDDL(schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.operators.joins import absent_from, lookup
 from shelfscan.sources import paths
-from shelfscan.sources.instance import conformed, empty_table, read_parquet
+from shelfscan.sources.instance import conformed, empty_table, read_parquet, write_parquet
 
 # A keyed table is written out whole at every so many versions, which bounds the folders that a read has to merge.
 SNAPSHOT_INTERVAL = 16
@@ -44,11 +44,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        writer = conformed(rows, self.schema).write
-        if "binary" in dict(rows.dtypes).values():
-            # Parquet would buffer a hundred photos before it first checks whether a page is full.
-            writer = writer.option("parquet.page.size.row.check.min", 1)
-        writer.parquet(posixpath.join(self.path, f"append_id={uuid.uuid4()}"))
+        write_parquet(conformed(rows, self.schema), posixpath.join(self.path, f"append_id={uuid.uuid4()}"))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not there yet. Repeating this, also after a stop half-way, adds nothing twice."""
