@@ -27,6 +27,7 @@ from shelfscan.sources import csv_files
 from shelfscan.sources.database import Database
 from shelfscan.sources.instance import Instance, read_parquet
 from shelfscan.sources.schemas import TABLES
+from shelfscan.sources.scratch import scratch_scope
 from shelfscan.sources.target import CopyTarget
 from shelfscan.sources.web_service import WebService
 from shelfscan.streaming import aggregates, copies, exports, readiness
@@ -299,4 +300,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    spark = spark or build_session()
+    with scratch_scope(spark):
+        args.run(spark, args)

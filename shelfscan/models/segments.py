@@ -20,6 +20,7 @@ Point = Sequence[float]
 
 # The iteration ends when no store would get nearer to a centre by more than this.
 _TOLERANCE = 1e-3
+_MAX_STEPS = 1000
 
 
 def _distances(centres: Sequence[Point]) -> Column:
@@ -63,11 +64,12 @@ def _cluster(stores: DataFrame, count: int) -> tuple[Column, list[Point]]:
     if len(few) <= count:
         return _nearest(few), few
     centres = _centres(stores, _equal_groups(count))
-    while True:
+    for _ in range(_MAX_STEPS):
         group, moved = _assignment(stores, centres, count)
         if all(math.dist(old, new) <= _TOLERANCE / 2 for old, new in zip(centres, moved)):
             return group, moved
         centres = moved
+    raise ArithmeticError(f"the segments did not settle in {_MAX_STEPS} steps")
 
 
 def segment_stores(instance: Instance, count: int = 4) -> DataFrame:

@@ -44,8 +44,9 @@ def image_audit(pairs: DataFrame, source: Instance, target: Instance) -> DataFra
     """Per pair of existing scans: their distinct images, those that the copy lost, and those that are foreign."""
 
     def images(instance: Instance) -> DataFrame:
-        digests = scan_images(only_linked_images(instance)).selectExpr("scan_id", "digest AS item")
-        return instance.scans.selectExpr("id AS scan_id").join(digests, "scan_id", "left")
+        scans = instance.scans.selectExpr("id AS scan_id", "binary(NULL) AS item")
+        digests = scan_images(only_linked_images(instance)).join(scans, "scan_id", "left_semi")
+        return scans.union(digests.select("scan_id", "digest"))
 
     return set_overlap(pairs, *build_sides(pairs, source, target, images)).selectExpr(
         *PAIR,

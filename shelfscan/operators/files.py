@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import fits_broadcast, narrowed
+from shelfscan.operators.joins import fits_broadcast, lookup, narrowed
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
@@ -19,11 +19,10 @@ def file_links(instance: Instance) -> DataFrame:
 
 def file_lists(instance: Instance) -> DataFrame:
     """Each scan with its `files` as a list of id and type, by ascending id; empty if it has none."""
-    links = instance.scans.selectExpr("id AS scan_id").join(file_links(instance), "scan_id", "left")
-    lists = links.groupBy("scan_id").agg(
-        F.expr("sort_array(collect_list(struct(file_id, type)) FILTER (WHERE file_id IS NOT NULL)) AS files")
-    )
-    return lists.selectExpr("*", "bigint(size(files)) AS file_count")
+    lists = file_links(instance).groupBy("scan_id").agg(F.expr("sort_array(collect_list(struct(file_id, type))) files"))
+    scans = instance.scans.selectExpr("id AS scan_id").join(lists, "scan_id", "left")
+    filled = scans.withColumn("files", F.coalesce("files", F.array()))
+    return filled.selectExpr("*", "bigint(size(files)) AS file_count")
 
 
 def file_states(image_files: DataFrame) -> DataFrame:
@@ -44,13 +43,13 @@ def available_ids(image_files: DataFrame) -> DataFrame:
 
 def with_availability(links: DataFrame, image_files: DataFrame) -> DataFrame:
     """Add `available`, which is false for a file that is absent or has no content."""
-    return links.join(file_states(image_files), "file_id", "left").fillna(False, ["available"])
+    return lookup(links, file_states(image_files), "file_id").fillna(False, ["available"])
 
 
 def with_content(wanted: DataFrame, image_files: DataFrame) -> DataFrame:
     """Add `original_filename` and `content` to the rows of a materialized table whose file is available.
 
-    A short table is broadcast, and the images are then not shuffled at all. With a long one they are shuffled
+    A small table is broadcast, and the images are then not shuffled at all. With a large one they are shuffled
     once, but never sorted, and a file that very many rows want is split over several tasks.
     """
     side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("shuffle_hash")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of ids or file names that are ever broadcast on request: some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# The largest table of ids or file names that is ever broadcast on request.
+BROADCAST_BYTES = 64 * 2**20
 
 _ANY_PARTITION_COUNT = 1_000_000
 
@@ -41,8 +41,11 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows is short enough to broadcast. This counts it, so materialize it first."""
-    return rows.count() <= BROADCAST_ROWS
+    """Whether a table of ids and names is small enough to broadcast. This reads it, so materialize it first."""
+    # A row takes a word per column, two more for its null flags and its place in the hash table, and its text.
+    parts = [f"{8 * (len(rows.columns) + 2)}L"]
+    parts += [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def mapping_conflicts(pairs: DataFrame, source_scans: DataFrame, target_scans: D
 def pending_scans(requested: DataFrame, pairs: DataFrame) -> DataFrame:
     """The requested scans for which their run has recorded no copy, and whether another run has."""
     copied = pairs.selectExpr("run_id", "source_scan_id AS scan_id")
-    pending = requested.join(copied, ["run_id", "scan_id"], "left_anti")
+    pending = requested.join(copied, ["scan_id", "run_id"], "left_anti")
     flagged = with_flag(pending, "copied_in_other_run", copied.select("scan_id"))
     return flagged.select("run_id", "scan_id", "batch", "copied_in_other_run")
 

@@ -67,7 +67,7 @@ def copy_and_compare(
 ) -> JobResult:
     """Carry out every accepted request, with all outputs in `run_<run stamp>`. The rows count them per request.
 
-    After a stop, call it again under a new stamp: the outputs are written anew, and nothing is copied twice.
+    After a stop, call it again: the outputs are written anew, to a new folder, and nothing is copied twice.
     """
     spark, run_stamp = source.spark, csv_files.checked_run_stamp(run_stamp)
     run_folder = unused(spark, posixpath.join(results_folder, f"run_{run_stamp}"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscan.operators.ranking import with_ordinal
+from shelfscan.sources.paths import unused
 from shelfscan.sources.scratch import materialize
 
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -56,7 +57,8 @@ def csv_path(folder: str, name: str, run_stamp: str) -> str:
 
 
 def write_csv(rows: DataFrame, path: str) -> str:
-    """Write rows in their order and return the path. Null is an empty cell. An existing CSV is never replaced."""
+    """Write rows in their order, null as an empty cell, and return the path. A name that is taken gets a number."""
+    path = unused(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path)
     return path
 

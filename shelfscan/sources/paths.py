@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import posixpath
+from itertools import chain, count
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     return file_system.exists(located)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, so that it means the same on every machine."""
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is absent."""
-    file_system, located = _resolve(spark, folder)
+    file_system, located = resolve(spark, folder)
     if not file_system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
@@ -38,7 +41,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def unused(spark: SparkSession, path: str) -> str:
-    """The path, after checking that no earlier run has written there."""
-    if exists(spark, path):
-        raise FileExistsError(f"{path} exists already; use another run stamp")
-    return path
+    """The path, or, if an earlier try has written there, the first free one with `_2`, `_3`, ... in its name."""
+    stem, extension = posixpath.splitext(path)
+    candidates = chain([path], (f"{stem}_{number}{extension}" for number in count(2)))
+    return next(candidate for candidate in candidates if not exists(spark, candidate))

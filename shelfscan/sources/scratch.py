@@ -5,10 +5,17 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscan.sources.instance import write_parquet
+from shelfscan.sources.paths import resolve
+
+# The tables that `materialize` has made inside the innermost `scratch_scope`.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,4 +44,22 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
     write_parquet(rows, path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `materialize` made in it, and nothing else.
+
+    DataFrames from inside the block cannot be read afterwards. Outside any scope, scratch tables stay.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, located = resolve(spark, path)
+            file_system.delete(located, True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscan.operators.comparison import judge_pairs, verdict_inputs
+from shelfscan.operators.joins import lookup
 from shelfscan.operators.mappings import current_mapping
 from shelfscan.plans.copy import copy_requests
 from shelfscan.sources.instance import Instance
@@ -52,7 +53,7 @@ def judge_copies(
     def handle(arrived: DataFrame, _: int) -> None:
         seen.append(arrived)
         runs = arrived.select("run_id").distinct()
-        mapping = current_mapping(seen.read().join(runs, "run_id", "left_semi"))
+        mapping = current_mapping(lookup(seen.read(), runs, "run_id", "left_semi"))
         verdicts.replace(judge_pairs(mapping, figures[source], figures[target]), clearing=runs)
 
     return start(lines, handle, posixpath.join(progress, "stream"), interval)

@@ -75,7 +75,7 @@ def test_choosing_scans_changes_none_of_their_rows(spark, awkward, monkeypatch,
     if way in ("broadcast", "shuffle"):
         monkeypatch.setattr(selection, "_FILTER_IDS", 0)
     if way == "shuffle":
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
     report = essential_report(selection.select_scans(Instance.open(spark, awkward), ids))
 

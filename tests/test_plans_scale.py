@@ -76,5 +76,5 @@ def test_images_are_never_broadcast_or_sorted(spark, sample, plan, monkeypatch):
     images = Instance.open(spark, sample).image_files
     wanted = materialize(images.select("file_id"), "wanted")
     assert "Exchange hashpartitioning" not in plan(files.with_content(wanted, images))
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     assert not re.search("Broadcast|Sort", plan(files.with_content(wanted, images)))
