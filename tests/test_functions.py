@@ -43,7 +43,8 @@ def test_only_one_whole_json_value_parses(spark):
 
 def test_numbers_keep_their_spelling(spark):
     numbers = ["6.0", "1.50", "-0.0", "1e400", "1E-2", "9" * 60, "0." + "1" * 60, str(2**63), '"1.5"', '"\\\\"']
-    text = f'{{"n":[{",".join(numbers)}],"s":"{'\\" 2.5 ' * 20_000}"}}'
+    long_string = json.dumps('" 2.5 ' * 20_000)
+    text = f'{{"n":[{",".join(numbers)}],"s":{long_string}}}'
     assert values(with_exact_text(texts(spark, text=[text]), "text"), "text") == [text]
 
 
