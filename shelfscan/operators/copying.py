@@ -1,11 +1,12 @@
 """Deciding which scans a copy creates, and building their new requests.
 
 The *work* of a copy has one row per scan to copy: its run, its id, its batch and its new capture time.
+The steps that carry work out also need a `copy_id`, one number per row, on which they join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions.json_values import exact_json, json_type
@@ -21,7 +22,7 @@ from shelfscan.functions.payloads import (
 from shelfscan.operators.calls import GATE_PERCENT, outcome_counts
 from shelfscan.operators.files import file_links, with_availability
 from shelfscan.operators.joins import with_flag
-from shelfscan.operators.ranking import with_batches
+from shelfscan.operators.ranking import with_batches, with_ordinal
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ RUN = ("run_id", "copy_mode", "store_id")
 # The column with the most values leads a key, because Spark sorts fastest on the first column.
 COPY = ("source_scan_id", *RUN)
 BATCH = ("batch", *RUN)
-WORK = (*COPY, "batch", "captured_at")
+WORK = ("copy_id", *COPY, "batch", "captured_at")
 
 
 def work_for_scans(scans: DataFrame, copy_mode: str, store_id: int, captured_at: int, run_id: int) -> DataFrame:
@@ -80,15 +81,26 @@ def key_census(scans: DataFrame) -> DataFrame:
     )
 
 
+def open_batches(work: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The batches of `work` that a ledger does not have in full, with `is_open` on the rows that it lacks.
+
+    The other rows are needed too, because the gate judges whole batches, also one that a stop left half recorded.
+    """
+    recorded = ledger.select(*COPY).join(work, list(COPY), "left_semi")
+    flagged = with_flag(work, "recorded", recorded).selectExpr("* EXCEPT (recorded)", "NOT recorded AS is_open")
+    any_open = F.bool_or("is_open").over(Window.partitionBy(*BATCH))
+    return flagged.withColumn("any_open", any_open).where("any_open").drop("any_open")
+
+
 def work_files(work: DataFrame, scan_files: DataFrame) -> DataFrame:
     """One row per copy and distinct file of its scan."""
     links = scan_files.selectExpr("scan_id AS source_scan_id", "file_id").dropna()
-    return work.join(links, "source_scan_id").select(*COPY, "batch", "file_id").distinct()
+    return work.join(links, "source_scan_id").select("copy_id", "file_id", *BATCH).distinct()
 
 
 def batches_under_gate(files: DataFrame, stage: str = "fetch") -> DataFrame:
     """The batches of which too small a share of distinct files is `available`. A batch without files passes."""
-    distinct_files = files.select(*BATCH, "file_id", "available").distinct()
+    distinct_files = files.select("file_id", *BATCH, "available").distinct()
     shares = distinct_files.groupBy(*BATCH).agg(F.expr("100 * count_if(available) div count(*) AS percent"))
     return shares.where(F.col("percent") < GATE_PERCENT[stage]).select(*BATCH)
 
@@ -115,7 +127,7 @@ def with_outcome(requests: DataFrame, files: DataFrame, gated: DataFrame) -> Dat
     All scans of a `gated` batch have failed. Otherwise a problem with the request skips a mapped copy and fails an
     auto copy, a scan without any available file is skipped, and the rest are created.
     """
-    has_files = with_flag(requests, "has_files", files.where("available").select(*COPY))
+    has_files = with_flag(requests, "has_files", files.where("available").select("copy_id"))
     return with_flag(has_files, "gated", gated).selectExpr(
         *WORK,
         f"""CASE WHEN gated OR (problem IS NOT NULL AND copy_mode = '{AUTO}') THEN 'failed'
@@ -129,8 +141,9 @@ def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: Dat
 
     `uploaded_files` has one row per copy and file, with the `upload_id` that the file has in the target.
     """
-    lists = uploaded_files.groupBy(*COPY).agg(F.expr("sort_array(collect_list(struct(file_id, upload_id))) AS files"))
-    rows = copies.join(lists, list(COPY)).join(requests.select(*COPY, "kept_keys", "kept_json"), list(COPY))
+    files = F.expr("sort_array(collect_list(struct(file_id, upload_id))) AS files")
+    lists = uploaded_files.groupBy("copy_id").agg(files)
+    rows = copies.join(lists, "copy_id").join(requests.select("copy_id", "kept_keys", "kept_json"), "copy_id")
     return rows.select(
         *copies.columns,
         F.expr("files.file_id AS source_file_ids"),
@@ -142,12 +155,13 @@ def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: Dat
 
 def copy_preview(work: DataFrame, source: Instance) -> DataFrame:
     """Per run with work: the outcomes that a copy would have now, and the files and bytes that its new scans need."""
+    work = with_ordinal(work, "copy_id", COPY)
     sizes = source.image_files.selectExpr("file_id", "bigint(octet_length(content)) AS byte_count")
     sized = work_files(work, source.scan_files).join(sizes, "file_id", "left")
     files = materialize(sized.withColumn("available", F.isnotnull("byte_count")), "files")
     outcomes = with_outcome(with_kept_request(work, source.scans), files, batches_under_gate(files))
     outcomes = materialize(outcomes, "outcomes")
-    needed = files.where("available").join(outcomes.where("status = 'created'"), list(COPY), "left_semi")
+    needed = files.where("available").join(outcomes.where("status = 'created'"), "copy_id", "left_semi")
     volumes = (
         needed.dropDuplicates(["run_id", "file_id"])
         .groupBy("run_id")

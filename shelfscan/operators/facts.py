@@ -128,9 +128,7 @@ def with_master_name(rows: DataFrame, instance: Instance, kind: str) -> DataFram
 def additional_sections(instance: Instance) -> DataFrame:
     """The (`store_planogram_id`, `section_id`) in which some product is an additional placement."""
     sections = instance.planograms.selectExpr("id AS planogram_id", "inline(sections) AS (section_id, products)")
-    additional = sections.where(
-        "exists(products, p -> p.action RLIKE '(?i)additional' OR p.merch_method RLIKE '(?i)additional')"
-    )
+    additional = sections.where("concat_ws(' ', products.action, products.merch_method) RLIKE '(?i)additional'")
     uses = instance.store_planograms.selectExpr("id AS store_planogram_id", "planogram_id")
     return uses.join(additional, "planogram_id").select("store_planogram_id", "section_id")
 

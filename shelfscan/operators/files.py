@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import fits_broadcast, lookup, narrowed
+from shelfscan.operators.joins import fits_broadcast, lookup
+from shelfscan.operators.pruning import around_ids, narrowed
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def file_lists(instance: Instance) -> DataFrame:
 def file_states(image_files: DataFrame) -> DataFrame:
     """Each `file_id` of a file store, and whether it is `available`: whether its content is not null.
 
-    Asking for the null contents lets Parquet skip, by its null counts, every page of images that has none.
+    Asking for the null contents lets Parquet skip, by its null counts, every row group that has none.
     Asking each row whether it has content would read them all.
     """
     unreadable = image_files.where("content IS NULL").selectExpr("file_id", "true AS unreadable")
@@ -36,14 +37,9 @@ def file_states(image_files: DataFrame) -> DataFrame:
     return states.selectExpr("file_id", "unreadable IS NULL AS available")
 
 
-def available_ids(image_files: DataFrame) -> DataFrame:
-    """The ids of the files that have content."""
-    return file_states(image_files).where("available").select("file_id")
-
-
 def with_availability(links: DataFrame, image_files: DataFrame) -> DataFrame:
-    """Add `available`, which is false for a file that is absent or has no content."""
-    return lookup(links, file_states(image_files), "file_id").fillna(False, ["available"])
+    """Add `available`: true for a file with content, false for one without, and null for one that is absent."""
+    return lookup(links, file_states(image_files), "file_id")
 
 
 def with_content(wanted: DataFrame, image_files: DataFrame) -> DataFrame:
@@ -53,7 +49,7 @@ def with_content(wanted: DataFrame, image_files: DataFrame) -> DataFrame:
     once, but never sorted, and a file that very many rows want is split over several tasks.
     """
     side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("shuffle_hash")
-    return image_files.where("content IS NOT NULL").join(side, "file_id")
+    return around_ids(image_files, wanted.select("file_id")).where("content IS NOT NULL").join(side, "file_id")
 
 
 def scan_images(instance: Instance) -> DataFrame:

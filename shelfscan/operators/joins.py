@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The largest table of ids or file names that is ever broadcast on request.
 BROADCAST_BYTES = 64 * 2**20
@@ -46,8 +45,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     parts = [f"{8 * (len(rows.columns) + 2)}L"]
     parts += [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= BROADCAST_BYTES
-
-
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """`table` filtered, as it is read, to materialized `keys` if they can be broadcast; otherwise all of it."""
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table

@@ -39,7 +39,9 @@ def _checked(runs: DataFrame) -> DataFrame:
         "token_count": F.expr("bigint(size(listed))"),
         "ids": F.expr("array_distinct(filter(listed, id -> id > 0))"),
     }
-    return runs.withColumn("listed", F.transform(tokens("scan_ids"), integer_value)).withColumns(findings)
+    # Behind a generator the list is read once. As a plain column, a filter would read it again for each rule.
+    listed = F.explode(F.array(F.transform(tokens("scan_ids"), integer_value)))
+    return runs.withColumn("listed", listed).withColumns(findings)
 
 
 def accepted_runs(runs: DataFrame) -> DataFrame:

@@ -25,12 +25,14 @@ _STORED_REPORT = """
 def _publish(report: DataFrame, path: str) -> JobResult:
     # Stored first, because sorting samples its input and the totals read it again.
     rows = materialize(report, "report")
-    ordered = rows.orderBy("scan_id", "section_id")
+    order = ["scan_id", "section_id"]
+    # The ids alone tell which scans come first, so the preview reads next to nothing of the wide columns.
+    last_shown = rows.select("scan_id").orderBy("scan_id").limit(_PREVIEW_ROWS).agg(F.max("scan_id")).scalar()
     outputs, totals, preview = run_together(
         rows.sparkSession,
-        lambda: {} if rows.isEmpty() else {"report": write_csv(ordered, path)},
+        lambda: {} if rows.isEmpty() else {"report": write_csv(rows.orderBy(*order), path)},
         reports.control_totals(rows).first,
-        lambda: ordered.take(_PREVIEW_ROWS),
+        lambda: rows.where(F.col("scan_id") <= last_shown).orderBy(*order).take(_PREVIEW_ROWS),
     )
     return JobResult(rows, totals.asDict(), outputs, preview)
 

@@ -49,7 +49,7 @@ def resume_runs(
         logger.info("resume: %d runs start afresh because their checkpoint is unreadable", unreadable_count)
 
     completed, open_work = split_work(work_for_requests(requested_scans(unfinished, source.scans)), checkpoints)
-    ledger.append_new(materialize(completed, "completed").unionByName(ledger.read().limit(0), True), COPY)
+    ledger.append_new(materialize(completed, "completed"), COPY)
     copy_work(source, target, materialize(open_work, "open_work"), retry_wait)
 
     pairs = ledger.read().join(unfinished, "run_id", "left_semi").where("target_scan_id IS NOT NULL")

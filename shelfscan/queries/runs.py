@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.operators import calls, checkpoints, copying, mappings, requests
 from shelfscan.plans.workflow import check_requests
 from shelfscan.sources.instance import Instance
-from shelfscan.sources.scratch import scratch_path
+from shelfscan.sources.scratch import materialize, scratch_path
 
 
 def _requested(instance: Instance) -> DataFrame:
@@ -42,7 +42,7 @@ def checkpoint_progress(spark: SparkSession, location: str) -> DataFrame:
     instance = Instance.open(spark, location)
     stopped = instance.copy_runs.where("checkpoint_json IS NOT NULL")
     work = copying.work_for_requests(requests.requested_scans(stopped, instance.scans))
-    return checkpoints.checkpoint_progress(work, checkpoints.read_checkpoints(stopped))
+    return checkpoints.checkpoint_progress(work, materialize(checkpoints.read_checkpoints(stopped), "checkpoints"))
 
 
 def pending_scans(spark: SparkSession, location: str) -> DataFrame:

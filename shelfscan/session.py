@@ -22,7 +22,7 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's own 4,096 rows per read batch would be gigabytes when the rows are photos.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One copy or comparison compiles more than the 100 classes that Spark keeps, and a stream needs them again.

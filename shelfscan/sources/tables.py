@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscan.operators.joins import absent_from, lookup
 from shelfscan.sources import paths
@@ -43,8 +44,10 @@ class AppendTable:
         return read_parquet(self.spark, self.path, self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        write_parquet(conformed(rows, self.schema), posixpath.join(self.path, f"append_id={uuid.uuid4()}"))
+        """Add rows. Columns that they lack are null."""
+        lacking = {name: F.lit(None) for name in StructType.fromDDL(self.schema).names if name not in rows.columns}
+        rows = conformed(rows.withColumns(lacking), self.schema)
+        write_parquet(rows, posixpath.join(self.path, f"append_id={uuid.uuid4()}"))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not there yet. Repeating this, also after a stop half-way, adds nothing twice."""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscan.operators.joins import lookup, narrowed
+from shelfscan.operators.joins import lookup
+from shelfscan.operators.pruning import narrowed
 from shelfscan.operators.selection import is_completed
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.tables import KeyedTable

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfscan import CopyTarget, Instance, build_session
+from shelfscan.operators import joins, pruning, ranking
 from tests.instances import awkward_tables, write_instance
 
 
@@ -62,6 +63,14 @@ def target(spark: SparkSession, tmp_path: Path) -> CopyTarget:
     return CopyTarget(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes small tables take the ways that are meant for large ones."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(pruning, "_MIN_TABLE_BYTES", 0)
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 1)
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan import Instance
-from shelfscan.operators import graphs, joins, ranking, selection
+from shelfscan.operators import graphs, joins, pruning, ranking, selection
 from shelfscan.operators.reports import essential_report
 from shelfscan.queries.statements import statement
 from tests.comparing import assert_same_table, run_sql, tuples
@@ -83,6 +83,24 @@ def test_choosing_scans_changes_none_of_their_rows(spark, awkward, monkeypatch,
     assert_same_table(report, run_sql(awkward, chosen))
 
 
+@pytest.mark.parametrize(
+    ("max_blocks", "max_ranges", "most_rows"), [(1000, 256, 30_000), (1000, 3, 999_000), (3, 3, None)]
+)
+def test_pruning_keeps_every_wanted_row(spark, monkeypatch, max_blocks, max_ranges, most_rows):
+    monkeypatch.setattr(pruning, "_MIN_TABLE_BYTES", 0)
+    monkeypatch.setattr(pruning, "_MAX_BLOCKS", max_blocks)
+    monkeypatch.setattr(pruning, "_MAX_RANGES", max_ranges)
+    wanted = {-(2**63), -1, 0, 255, 256, 2**63 - 1, *random.Random(4).sample(range(900_000), 100)}
+    ids = frame(spark, [(key,) for key in (*wanted, None)], "id")
+    table = spark.range(-1000, 1_000_000).union(ids)
+
+    nearby = pruning.around_ids(table, ids)
+
+    assert set(tuples(nearby.join(ids, "id"))) == {(key,) for key in wanted}
+    assert nearby.count() < most_rows if most_rows else nearby is table
+    assert pruning.around_ids(table, ids.limit(0)).isEmpty()
+
+
 def test_only_none_leaves_a_bound_out(spark, awkward):
     scans = Instance.open(spark, awkward).scans
     assert selection.scans_between(scans).count() == scans.count()

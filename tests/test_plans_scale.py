@@ -78,3 +78,10 @@ def test_images_are_never_broadcast_or_sorted(spark, sample, plan, monkeypatch):
     assert "Exchange hashpartitioning" not in plan(files.with_content(wanted, images))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
     assert not re.search("Broadcast|Sort", plan(files.with_content(wanted, images)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_wanted_file_ids_reach_the_reader_of_a_large_file_store(spark, sample, plan):
+    images = files.with_content(spark.range(3).toDF("file_id"), Instance.open(spark, sample).image_files)
+    text = plan(images, "formatted")
+    assert "GreaterThanOrEqual(file_id,0), LessThanOrEqual(file_id,63)" in text
