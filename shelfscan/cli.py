@@ -25,7 +25,7 @@ from shelfscan.queries.catalogue import catalogue
 from shelfscan.session import build_session
 from shelfscan.sources import csv_files
 from shelfscan.sources.database import Database
-from shelfscan.sources.instance import Instance, read_parquet
+from shelfscan.sources.instance import Instance, SchemaError, read_parquet, verify_tables
 from shelfscan.sources.schemas import TABLES
 from shelfscan.sources.scratch import scratch_scope
 from shelfscan.sources.target import CopyTarget
@@ -104,6 +104,12 @@ def _open(spark: SparkSession, location: str) -> Instance:
     return Instance.open(spark, location, verify=True)
 
 
+def _open_target(spark: SparkSession, location: str) -> Instance:
+    """A target may lack reports so far, but one without scans is a mistyped path."""
+    verify_tables(spark, location, ["scans"])
+    return CopyTarget(spark, location).as_instance()
+
+
 def _mapping_lines(source: Instance, path: str | None) -> DataFrame:
     if path is None:
         return source.scan_mappings
@@ -167,7 +173,7 @@ def _refresh_report(spark: SparkSession, args: Namespace) -> None:
 def _compare(spark: SparkSession, args: Namespace) -> None:
     """Compare source scans with their copies."""
     source = _open(spark, args.source)
-    target = CopyTarget(spark, args.target).as_instance() if args.target else source
+    target = _open_target(spark, args.target) if args.target else source
     lines = _mapping_lines(source, args.mappings)
     picking = None if args.picks is None else lines.select("run_id", F.lit(args.picks).alias("picks")).distinct()
     compare.compare_scans(
@@ -216,7 +222,7 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 @_command("source", "target", "run_folder", "--run-stamp")
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Compare the scans of an earlier workflow again, without copying."""
-    target = CopyTarget(spark, args.target).as_instance()
+    target = _open_target(spark, args.target)
     workflow.analyse_run_folder(_open(spark, args.source), target, args.run_folder, args.run_stamp)
 
 
@@ -251,7 +257,7 @@ def _stream_export(spark: SparkSession, args: Namespace) -> None:
 def _stream_verdicts(spark: SparkSession, args: Namespace) -> None:
     """Judge copies as mapping lines arrive."""
     lines = read_stream(spark, args.arrivals, "scan_mappings")
-    source, target = _open(spark, args.source), CopyTarget(spark, args.target).as_instance()
+    source, target = _open(spark, args.source), _open_target(spark, args.target)
     copies.judge_copies(lines, source, target, args.table, args.progress, args.interval).awaitTermination()
 
 
@@ -301,5 +307,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = spark or build_session()
-    with scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except SchemaError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

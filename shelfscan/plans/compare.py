@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfscan.operators import comparison
 from shelfscan.operators.mappings import current_mapping, pick_targets, picked_pairs
 from shelfscan.operators.reports import DETAILED_COLUMNS, detailed_facts
-from shelfscan.plans.result import JobResult, label_counts
+from shelfscan.plans.result import JobResult, label_counts, logger
 from shelfscan.session import run_together
 from shelfscan.sources.csv_files import checked_run_stamp, csv_path, write_csv
 from shelfscan.sources.instance import Instance
@@ -43,25 +43,26 @@ def compare_scans(
     `source_scandetails` and `target_scandetails`; with `details_by_run` these repeat a scan for each of its runs.
     The `extended` comparison has wider rows and other verdicts, and writes only the analysis.
     A source scan without a copy is compared with another copy of its run, unless `stand_in` is off.
-    With `picking_runs`, a table of `run_id` and `picks`, only the picked targets are compared.
+    With `picking_runs`, a table of `run_id` and `picks`, only the picked targets are compared; bad picks are listed.
     """
     run_stamp = checked_run_stamp(run_stamp)
-    mapping = current_mapping(mapping_lines)
+    mapping, reports = current_mapping(mapping_lines), {}
     if picking_runs is not None:
-        mapping = picked_pairs(mapping, pick_targets(picking_runs, mapping_lines))
+        picks = materialize(pick_targets(picking_runs, mapping_lines), "picks")
+        mapping, bad_picks = picked_pairs(mapping, picks), picks.where("problem IS NOT NULL")
+        if not bad_picks.isEmpty():
+            logger.warning("comparison: runs with a bad pick are left out")
+            reports["bad_picks"] = bad_picks.select("run_id", "token", "problem")
     mapping = materialize(mapping, "mapping")
     details = comparison.build_sides(mapping, source, target, _details)
     rows = materialize(comparison.compare(mapping, *details, extended, stand_in), "comparison")
 
     analysis = rows.orderBy("run_id", "source_scan_id", "source_section_id")
     if extended:
-        reports = {"analysis_with_comments": analysis}
+        reports["analysis_with_comments"] = analysis
     else:
-        analysis = analysis.withColumnRenamed("mav2_map_by", "MAv2_Map_by")
-        reports = {
-            "analysis_with_comments": analysis,
-            "analysis_with_comments_highlighted": comparison.with_highlight(analysis),
-        }
+        reports["analysis_with_comments"] = analysis.withColumnRenamed("mav2_map_by", "MAv2_Map_by")
+        reports["analysis_with_comments_highlighted"] = comparison.with_highlight(reports["analysis_with_comments"])
         for side, side_details in zip(comparison.SIDES, details):
             reports[f"{side}_scandetails"] = _side_report(side_details, mapping, side, details_by_run)
 

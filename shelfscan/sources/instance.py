@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscan.session import prepare
@@ -28,13 +28,10 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write a new Parquet folder."""
-    writer = rows.write
-    if any(kind == "binary" for _, kind in rows.dtypes):
-        # Parquet would buffer a hundred photos before it first checks whether a page is full.
-        writer = writer.option("parquet.page.size.row.check.min", 1)
-    writer.parquet(path)
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that suits the rows. Parquet would buffer a hundred photos before it checks whether a page is full."""
+    has_bytes = any(kind == "binary" for _, kind in rows.dtypes)
+    return rows.write.option("parquet.page.size.row.check.min", 1) if has_bytes else rows.write
 
 
 def conformed(rows: DataFrame, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from itertools import chain, count
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def is_partitioned(spark: SparkSession, folder: str) -> bool:
+    """Whether a table's folder has `column=value` subfolders."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = resolve(spark, posixpath.join(literal, "*=*"))
+    return bool(file_system.globStatus(pattern))
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote a folder ran to its end."""
     return exists(spark, posixpath.join(folder, "_SUCCESS"))

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscan.sources.instance import write_parquet
+from shelfscan.sources.instance import parquet_writer
 from shelfscan.sources.paths import resolve
 
 # The tables that `materialize` has made inside the innermost `scratch_scope`.
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    write_parquet(rows, path)
+    parquet_writer(rows).parquet(path)
     _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfscan.operators.joins import absent_from, lookup
 from shelfscan.sources import paths
-from shelfscan.sources.instance import conformed, empty_table, read_parquet, write_parquet
+from shelfscan.sources.instance import conformed, empty_table, parquet_writer, read_parquet
 
 # A keyed table is written out whole at every so many versions, which bounds the folders that a read has to merge.
 SNAPSHOT_INTERVAL = 16
@@ -27,11 +27,7 @@ _VERSION_FOLDER = re.compile(r"(?P<number>[0-9]{12})-(?P<kind>change|snapshot)-[
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows.
-
-    Each append has a partition folder of its own. In a shared folder, its commit would also publish the task
-    outputs that a crashed job left behind, and so repeat their rows.
-    """
+    """A folder of Parquet files that only grows. A job that stops can have added a part of its rows."""
 
     spark: SparkSession
     path: str
@@ -45,9 +41,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null."""
+        if paths.is_partitioned(self.spark, self.path):
+            raise ValueError(f"cannot append to {self.path}: files beside its partition folders would never be read")
         lacking = {name: F.lit(None) for name in StructType.fromDDL(self.schema).names if name not in rows.columns}
-        rows = conformed(rows.withColumns(lacking), self.schema)
-        write_parquet(rows, posixpath.join(self.path, f"append_id={uuid.uuid4()}"))
+        writer = parquet_writer(conformed(rows.withColumns(lacking), self.schema)).mode("append")
+        # Each task publishes its own file. A commit of the whole job would also publish, and so repeat, the task
+        # outputs that a crashed job left behind.
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not there yet. Repeating this, also after a stop half-way, adds nothing twice."""

@@ -34,7 +34,7 @@ def write_instance(folder: Path, **tables: list[dict]) -> str:
 def read_rows(location: str, table: str) -> list[dict]:
     """The rows of a table in a folder; none if it is absent."""
     path = Path(location, f"{table}.parquet")
-    files = [path] if path.is_file() else sorted(path.glob("append_id=*/*.parquet"))
+    files = [path] if path.is_file() else sorted(path.glob("*.parquet"))
     return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
 

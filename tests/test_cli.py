@@ -37,6 +37,12 @@ def test_a_query_can_be_run_by_name(spark, awkward, capsys):
     assert "additional_rows" in capsys.readouterr().out
 
 
+def test_a_mistyped_target_is_not_taken_for_an_empty_one(spark, awkward, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["compare", awkward, str(tmp_path), "--target", str(tmp_path / "nowhere")], spark)
+    assert "table scans is absent" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("ids", ["", "4,0", "4,x", "1 2", "9" * 19])
 def test_one_bad_id_rejects_the_list(ids, capsys):
     with pytest.raises(SystemExit):

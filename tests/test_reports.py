@@ -101,6 +101,14 @@ def test_without_stand_ins_a_scan_without_a_copy_has_no_verdict(two_instances, t
     assert csv_lines(result.outputs["analysis_with_comments"])[0] == result.rows.columns
 
 
+def test_a_bad_pick_is_listed_and_leaves_its_run_out(spark, two_instances, tmp_path):
+    source, target = two_instances
+    picking = spark.sql("SELECT 1L AS run_id, '1, 2' AS picks")
+    result = compare_scans(source, target, source.scan_mappings, str(tmp_path), extended=True, picking_runs=picking)
+    assert result.rows.isEmpty()
+    assert csv_lines(result.outputs["bad_picks"])[1:] == [["1", "2", "bad_position"]]
+
+
 def test_a_store_day_becomes_an_initial_mapping_newest_first(spark, awkward, tmp_path):
     result = choose.choose_store_day(Instance.open(spark, awkward), "8", "2025-08-15", str(tmp_path), STAMP)
     ids = [key for _, key in sorted(tuples(result.rows, "position", "source_scan_id"))]
