@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.json_values import as_number, as_whole_number, filled_object_text, value_at, with_document
-from shelfscan.operators.joins import lookup, with_flag
+from shelfscan.operators.joins import fan_out, lookup, with_flag
 from shelfscan.operators.ranking import first_per_group
 from shelfscan.sources.instance import Instance
 
@@ -42,29 +42,29 @@ def _reports(instance: Instance, rates: bool = False) -> DataFrame:
     return with_rates(reports) if rates else reports
 
 
-def _scans_with(instance: Instance, realograms: DataFrame) -> DataFrame:
-    """Every scan with the rows of its active realogram. Without any, its `realogram_id` is null."""
-    keyed = realograms.selectExpr("*", "realogram_id AS active_realogram_id")
-    return lookup(_scans(instance), keyed, "active_realogram_id")
+def _as_active(realograms: DataFrame) -> DataFrame:
+    """Rows by realogram, to be joined to scans. Where a scan finds none, its `realogram_id` is then null."""
+    return realograms.selectExpr("*", "realogram_id AS active_realogram_id")
 
 
 def scan_reports(instance: Instance) -> DataFrame:
     """One row per scan and report of its active realogram, if that exists, and one per scan without reports."""
-    scans = _scans_with(instance, instance.realogram_bays.select("realogram_id").distinct())
-    return scans.join(_reports(instance), "realogram_id", "left")
+    existing = _as_active(instance.realogram_bays.select("realogram_id").distinct())
+    return fan_out(lookup(_scans(instance), existing, "active_realogram_id"), _reports(instance), ["realogram_id"])
 
 
 def reported_scans(instance: Instance, rates: bool = False) -> DataFrame:
     """The rows of `scan_reports` that have a report. With `rates` the reports are unpacked as by `with_rates`."""
     scans = _scans(instance).withColumnRenamed("active_realogram_id", "realogram_id")
     with_realogram = scans.join(instance.realogram_bays, "realogram_id", "left_semi")
-    return with_realogram.join(_reports(instance, rates), "realogram_id")
+    return lookup(_reports(instance, rates), with_realogram, "realogram_id", "inner")
 
 
 def scan_first_reports(instance: Instance) -> DataFrame:
     """One row per scan, with its lowest-id report if it has any."""
     first = first_per_group(_reports(instance), ["realogram_id"], ["compliance_report_id"])
-    return _scans_with(instance, first.join(instance.realogram_bays, "realogram_id", "left_semi"))
+    existing = first.join(instance.realogram_bays, "realogram_id", "left_semi")
+    return lookup(_scans(instance), _as_active(existing), "active_realogram_id")
 
 
 def scan_bay_reports(instance: Instance, rates: bool = False) -> DataFrame:
@@ -72,8 +72,9 @@ def scan_bay_reports(instance: Instance, rates: bool = False) -> DataFrame:
 
     With `rates`, each report is unpacked as by `with_rates` before the joins repeat it.
     """
-    with_bays = _scans_with(instance, instance.realogram_bays.withColumnRenamed("bay_id", "realogram_bay_id"))
-    rows = with_bays.join(_reports(instance, rates), "realogram_id", "left")
+    bays = _as_active(instance.realogram_bays).withColumnRenamed("bay_id", "realogram_bay_id")
+    with_bays = fan_out(_scans(instance), bays, ["active_realogram_id"])
+    rows = fan_out(with_bays, _reports(instance, rates), ["realogram_id"])
     if not rates:
         return rows
     return rows.withColumns({name: F.expr(f"if(compliance_report_id IS NULL, 0, {name})") for name in _RATE_KEYS})
@@ -108,8 +109,8 @@ def with_daily(rows: DataFrame, instance: Instance, lowest_only: bool = False) -
         *(f"{column} AS {name}" for name, column in DAILY_PERCENTAGES.items()),
     )
     if lowest_only:
-        daily = first_per_group(daily, day, list(zero_if_null.values()))
-    return lookup(rows, daily, day).withColumns(zero_if_null)
+        return lookup(rows, first_per_group(daily, day, list(zero_if_null.values())), day).withColumns(zero_if_null)
+    return fan_out(rows, daily, day).withColumns(zero_if_null)
 
 
 def with_planogram(rows: DataFrame, instance: Instance) -> DataFrame:

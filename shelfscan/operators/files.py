@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import fits_broadcast, lookup
+from shelfscan.operators.joins import lookup
 from shelfscan.operators.pruning import around_ids, narrowed
+from shelfscan.operators.sizes import fits_broadcast
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows, or when one side carries images."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# The largest table of ids or file names that is ever broadcast on request.
-BROADCAST_BYTES = 64 * 2**20
+from shelfscan.operators.sizes import has_large_group, is_small
 
 _ANY_PARTITION_COUNT = 1_000_000
 
@@ -23,6 +22,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.coalesce(_ANY_PARTITION_COUNT), on if isinstance(on, str) else list(on), how)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left join to a table that has any number of rows per key.
+
+    Adaptive execution cannot split the right side of a left join. If the table has a hot key, the join is
+    therefore made of an inner join, which it can split on both sides, and the rows without a partner.
+    """
+    if is_small(table) or not has_large_group(table, key):
+        return lookup(rows, table, key)
+    matched = lookup(rows.coalesce(_ANY_PARTITION_COUNT), table, key, "inner")
+    return matched.unionByName(lookup(rows, table.select(*key).distinct(), key, "left_anti"), allowMissingColumns=True)
+
+
 def with_flag(rows: DataFrame, name: str, keys: DataFrame) -> DataFrame:
     """Add a column that tells whether `keys` has a row with the same values in its columns. It is never null."""
     found = lookup(rows, keys.distinct().selectExpr("*", f"true AS {name}"), keys.columns)
@@ -37,11 +48,3 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     """
     present = table.select(*key).join(rows.select(*key), list(key), "left_semi")
     return rows.join(present, list(key), "left_anti")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of ids and names is small enough to broadcast. This reads it, so materialize it first."""
-    # A row takes a word per column, two more for its null flags and its place in the hash table, and its text.
-    parts = [f"{8 * (len(rows.columns) + 2)}L"]
-    parts += [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= BROADCAST_BYTES

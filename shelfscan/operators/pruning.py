@@ -12,10 +12,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import fits_broadcast
+from shelfscan.operators.sizes import fits_broadcast, is_small
 
-# A smaller table is read sooner than the ranges are found.
-_MIN_TABLE_BYTES = 256 * 2**20
 # Ids are looked at in blocks of 2^6. Beyond so many blocks in use, too little would be skipped to try.
 _BLOCK_BITS = 6
 _MAX_BLOCKS = 100_000
@@ -23,11 +21,6 @@ _MAX_BLOCKS = 100_000
 _MAX_RANGES = 256
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate: the size of a table's files, or a huge number for a source that reports none."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _covering_ranges(blocks: Sequence[int]) -> list[tuple[int, int]]:
     """Ranges of ids, in order, that cover some sorted blocks."""
     gaps = sorted(((after - before, before, after) for before, after in pairwise(blocks)), reverse=True)
@@ -44,7 +37,7 @@ def _in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> str:
 
 def around_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
     """A part of `table` with at least the rows that match the one column of the materialized table `ids`."""
-    if _estimated_bytes(table) < _MIN_TABLE_BYTES:
+    if is_small(table):
         return table
     (key,) = ids.columns
     blocks = ids.dropna().select(F.shiftright(key, _BLOCK_BITS)).distinct().take(_MAX_BLOCKS + 1)

@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.operators.joins import lookup
+from shelfscan.operators.sizes import has_large_group
 from shelfscan.sources.scratch import materialize
 
 # Copy and export report their progress in batches of this many scans.
 BATCH_SIZE = 10
 
-# The largest group that one task may number on its own.
-WINDOW_ROWS = 50_000
-
 Order = Sequence[Column | str]
 
 
@@ -58,7 +56,7 @@ def with_ordinal(
         numbered, count = _number_all(rows, name, order)
         return numbered.withColumn(total, F.lit(count).cast("bigint")) if total else numbered
 
-    if rows.groupBy(*within).count().where(f"count > {WINDOW_ROWS}").count() == 0:
+    if not has_large_group(rows, within):
         group = Window.partitionBy(*within)
         numbered = rows.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("bigint"))
         return numbered.withColumn(total, F.count("*").over(group)) if total else numbered

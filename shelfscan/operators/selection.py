@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.operators.joins import fits_broadcast
 from shelfscan.operators.ranking import top_per_group, with_ordinal
+from shelfscan.operators.sizes import fits_broadcast
 from shelfscan.sources.instance import Instance
 
 # A list of ids, a stored table whose first column holds ids, or None for all scans.

@@ -28,6 +28,15 @@ def _scan_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["scan_id"])
 
 
+def _totals(parts: DataFrame) -> DataFrame:
+    """Fold single reports, or earlier totals, into one row per realogram."""
+    return parts.groupBy("realogram_id").agg(
+        F.expr("sum(report_count) AS report_count"),
+        F.expr("min(first_report_id) AS first_report_id"),
+        F.expr("min_by(pog_percentage, first_report_id) AS pog_percentage"),
+    )
+
+
 def scan_readiness(spark: SparkSession, path: str) -> DataFrame:
     """One row per scan so far: `ready` with reports, `overdue` if it is completed without any, else `waiting`."""
     return _scan_table(spark, path).read().drop("realogram_id", "completed")
@@ -46,15 +55,10 @@ def track_readiness(
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         mentioned = arrivals.select("realogram_id")
         existing = narrowed(instance.realogram_bays.select("realogram_id"), mentioned)
-        new_reports = arrivals.where("scan_id IS NULL").drop("scan_id", "completed")
-        reported = new_reports.select("realogram_id").distinct()
-        parts = realograms.read(matching=reported).unionByName(new_reports.join(existing, "realogram_id", "left_semi"))
-        totals = parts.groupBy("realogram_id").agg(
-            F.expr("sum(report_count) AS report_count"),
-            F.expr("min(first_report_id) AS first_report_id"),
-            F.expr("min_by(pog_percentage, first_report_id) AS pog_percentage"),
-        )
-        realograms.replace(totals, version=batch_id)
+        new_totals = _totals(arrivals.where("scan_id IS NULL"))
+        reported = new_totals.select("realogram_id")
+        parts = realograms.read(matching=reported).unionByName(new_totals.join(existing, "realogram_id", "left_semi"))
+        realograms.replace(_totals(parts), version=batch_id)
 
         new_scans = arrivals.where("scan_id IS NOT NULL").select(*_SCAN)
         touched = new_scans.union(states.read(matching=reported).select(*_SCAN)).distinct()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfscan import CopyTarget, Instance, build_session
-from shelfscan.operators import joins, pruning, ranking
+from shelfscan.operators import sizes
 from tests.instances import awkward_tables, write_instance
 
 
@@ -66,9 +66,9 @@ def target(spark: SparkSession, tmp_path: Path) -> CopyTarget:
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small tables take the ways that are meant for large ones."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(pruning, "_MIN_TABLE_BYTES", 0)
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", 1)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizes, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizes, "GROUP_ROWS", 1)
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan import Instance
-from shelfscan.operators import graphs, joins, pruning, ranking, selection
+from shelfscan.operators import graphs, pruning, ranking, selection, sizes
 from shelfscan.operators.reports import essential_report
 from shelfscan.queries.statements import statement
 from tests.comparing import assert_same_table, run_sql, tuples
@@ -21,10 +21,10 @@ def frame(spark, rows, *names):
     return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))))
 
 
-@pytest.mark.parametrize(("within", "window_rows"), [((), 50_000), (("group",), 50_000), (("group",), 10)])
-def test_numbering_is_the_same_by_window_and_by_ranges(spark, set_conf, monkeypatch, within, window_rows):
+@pytest.mark.parametrize(("within", "group_rows"), [((), 50_000), (("group",), 50_000), (("group",), 10)])
+def test_numbering_is_the_same_by_window_and_by_ranges(spark, set_conf, monkeypatch, within, group_rows):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", window_rows)
+    monkeypatch.setattr(sizes, "GROUP_ROWS", group_rows)
     pick = random.Random(1)
     rows = [(pick.choice([0, 0, pick.randrange(30)]), pick.randrange(3), pick.getrandbits(63)) for _ in range(600)]
     groups = defaultdict(list)
@@ -75,7 +75,7 @@ def test_choosing_scans_changes_none_of_their_rows(spark, awkward, monkeypatch,
     if way in ("broadcast", "shuffle"):
         monkeypatch.setattr(selection, "_FILTER_IDS", 0)
     if way == "shuffle":
-        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
 
     report = essential_report(selection.select_scans(Instance.open(spark, awkward), ids))
 
@@ -87,7 +87,7 @@ def test_choosing_scans_changes_none_of_their_rows(spark, awkward, monkeypatch,
     ("max_blocks", "max_ranges", "most_rows"), [(1000, 256, 30_000), (1000, 3, 999_000), (3, 3, None)]
 )
 def test_pruning_keeps_every_wanted_row(spark, monkeypatch, max_blocks, max_ranges, most_rows):
-    monkeypatch.setattr(pruning, "_MIN_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizes, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(pruning, "_MAX_BLOCKS", max_blocks)
     monkeypatch.setattr(pruning, "_MAX_RANGES", max_ranges)
     wanted = {-(2**63), -1, 0, 255, 256, 2**63 - 1, *random.Random(4).sample(range(900_000), 100)}

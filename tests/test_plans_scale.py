@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan import Instance
-from shelfscan.operators import files, joins, logs, reports, selection
+from shelfscan.operators import files, joins, logs, reports, selection, sizes
+from shelfscan.queries.catalogue import catalogue
+from shelfscan.queries.statements import statement
 from shelfscan.sources.scratch import materialize
+from tests.comparing import assert_same_table, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -23,7 +26,9 @@ def plan(capsys):
     return text
 
 
-def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, set_conf):
+@pytest.fixture
+def skewed(spark, set_conf):
+    """Rows of which one key has a third, with Spark's thresholds scaled down to their size."""
     set_conf(
         NO_BROADCAST
         | {
@@ -33,16 +38,33 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, set_conf):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         }
     )
-    rows = spark.range(60_000, numPartitions=10).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    totals = rows.groupBy("key").count()
+    return spark.range(60_000, numPartitions=10).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+
+
+def largest_task(joined) -> int:
+    """The most rows that one task produces."""
+    return joined.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts().max()
+
+
+def test_a_lookup_splits_a_hot_key_that_a_plain_join_does_not(skewed):
+    totals = skewed.groupBy("key").count()
+    assert largest_task(skewed.join(totals, "key", "left")) >= 20_000
+    assert largest_task(joins.lookup(skewed, totals, "key")) < 5_000
+    assert joins.lookup(skewed, totals, "key").where("count > 0").count() == 60_000
 
-    def largest_task(joined) -> int:
-        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
-        assert len(tasks) == 60_000
-        return tasks.value_counts().max()
 
-    assert largest_task(rows.join(totals, "key", "left")) >= 20_000
-    assert largest_task(joins.lookup(rows, totals, "key")) < 5_000
+@pytest.mark.usefixtures("as_if_large")
+def test_a_fan_out_splits_a_hot_key_on_the_right(spark, skewed):
+    keys = spark.range(60_000).toDF("key")
+    assert largest_task(keys.join(skewed, "key", "left")) >= 20_000
+    assert largest_task(joins.fan_out(keys, skewed, ["key"])) < 5_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["scan_facts_enriched", "export_manifest", "verdict_regressions"])
+def test_the_ways_for_large_tables_give_the_same_rows(spark, awkward, set_conf, name):
+    set_conf(NO_BROADCAST)
+    assert_same_table(catalogue()[name](spark, awkward), run_sql(awkward, statement(name)))
 
 
 def test_the_report_stays_in_the_jvm_and_forces_no_broadcast(spark, sample, set_conf, plan):
@@ -76,7 +98,7 @@ def test_images_are_never_broadcast_or_sorted(spark, sample, plan, monkeypatch):
     images = Instance.open(spark, sample).image_files
     wanted = materialize(images.select("file_id"), "wanted")
     assert "Exchange hashpartitioning" not in plan(files.with_content(wanted, images))
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 10)
     assert not re.search("Broadcast|Sort", plan(files.with_content(wanted, images)))
 
 
