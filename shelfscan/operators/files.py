@@ -47,7 +47,7 @@ def with_content(wanted: DataFrame, image_files: DataFrame) -> DataFrame:
     """Add `original_filename` and `content` to the rows of a materialized table whose file is available.
 
     A small table is broadcast, and the images are then not shuffled at all. With a large one they are shuffled
-    once, but never sorted, and a file that very many rows want is split over several tasks.
+    once, but never sorted.
     """
     side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("shuffle_hash")
     return around_ids(image_files, wanted.select("file_id")).where("content IS NOT NULL").join(side, "file_id")
