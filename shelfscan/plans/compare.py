@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfscan.operators import comparison
+from shelfscan.operators.joins import lookup
 from shelfscan.operators.mappings import current_mapping, pick_targets, picked_pairs
 from shelfscan.operators.reports import DETAILED_COLUMNS, detailed_facts
 from shelfscan.plans.result import JobResult, label_counts, logger
@@ -23,7 +24,8 @@ def _details(instance: Instance) -> DataFrame:
 def _side_report(details: DataFrame, mapping: DataFrame, side: str, by_run: bool) -> DataFrame:
     run = ["run_id"] if by_run else []
     scans = mapping.selectExpr(*run, f"{side}_scan_id AS scan_id").distinct()
-    return details.join(scans, "scan_id").selectExpr(*run, *DETAILED_COLUMNS).orderBy(*run, "scan_id", "section_id")
+    rows = lookup(details, scans, "scan_id", "inner")
+    return rows.selectExpr(*run, *DETAILED_COLUMNS).orderBy(*run, "scan_id", "section_id")
 
 
 def compare_scans(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Iterator, Sequence
 from itertools import chain, count
 
 from py4j.java_gateway import JavaObject
@@ -28,19 +29,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder is absent."""
-    file_system, located = resolve(spark, folder)
-    if not file_system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    """The entries of a folder whose name matches a glob, sorted by name; none if the folder is absent."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, located = resolve(spark, posixpath.join(literal, pattern))
+    return file_system.globStatus(located) or []
+
+
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, from the greatest. Only those that are asked for leave the JVM."""
+    return (entry.getPath().getName() for entry in reversed(_entries(spark, folder, "*")))
 
 
 def is_partitioned(spark: SparkSession, folder: str) -> bool:
     """Whether a table's folder has `column=value` subfolders."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, pattern = resolve(spark, posixpath.join(literal, "*=*"))
-    return bool(file_system.globStatus(pattern))
+    return bool(_entries(spark, folder, "*=*"))
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

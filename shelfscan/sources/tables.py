@@ -96,7 +96,7 @@ class KeyedTable:
     def _live_versions(self) -> dict[int, str]:
         """The finished version folders, back to the newest snapshot."""
         live = {}
-        for name in reversed(paths.children(self.spark, self.path)):
+        for name in paths.names_descending(self.spark, self.path):
             version, folder = _VERSION_FOLDER.fullmatch(name), posixpath.join(self.path, name)
             if version and paths.is_finished(self.spark, folder):
                 live[int(version["number"])] = folder

@@ -45,7 +45,10 @@ def scan_readiness(spark: SparkSession, path: str) -> DataFrame:
 def track_readiness(
     scans: DataFrame, reports: DataFrame, instance: Instance, path: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table behind `scan_readiness` from two streams. `instance` says which realograms exist."""
+    """Keep the table behind `scan_readiness` from two streams.
+
+    `instance` says which realograms exist. It is asked anew whenever a scan or one of its reports arrives.
+    """
     states = _scan_table(instance.spark, path)
     # Its versions are the stream's batch ids, which is why it lies with the stream's progress.
     realograms = KeyedTable(
@@ -53,17 +56,16 @@ def track_readiness(
     )
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
-        mentioned = arrivals.select("realogram_id")
-        existing = narrowed(instance.realogram_bays.select("realogram_id"), mentioned)
-        new_totals = _totals(arrivals.where("scan_id IS NULL"))
+        new_totals = _totals(arrivals.where("scan_id IS NULL AND realogram_id IS NOT NULL"))
         reported = new_totals.select("realogram_id")
-        parts = realograms.read(matching=reported).unionByName(new_totals.join(existing, "realogram_id", "left_semi"))
-        realograms.replace(_totals(parts), version=batch_id)
+        realograms.replace(_totals(realograms.read(matching=reported).unionByName(new_totals)), version=batch_id)
 
+        mentioned = arrivals.select("realogram_id")
+        listed = narrowed(instance.refresh("realogram_bays").select("realogram_id"), mentioned)
         new_scans = arrivals.where("scan_id IS NOT NULL").select(*_SCAN)
         touched = new_scans.union(states.read(matching=reported).select(*_SCAN)).distinct()
         state = "CASE WHEN report_count > 0 THEN 'ready' WHEN completed THEN 'overdue' ELSE 'waiting' END AS state"
-        current = lookup(touched, realograms.read(matching=mentioned.distinct()), "realogram_id")
+        current = lookup(touched, realograms.read(matching=listed.intersect(mentioned.distinct())), "realogram_id")
         states.replace(current.fillna(0, ["report_count"]).selectExpr("*", state))
 
     scan_rows = scans.select("id", "active_realogram_id", is_completed()).toDF(*_SCAN)
