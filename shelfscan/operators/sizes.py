@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # A stored table under this size is no more than two tasks' work.
 SMALL_TABLE_BYTES = 256 * 2**20
@@ -21,12 +23,32 @@ def is_small(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < SMALL_TABLE_BYTES
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """A word for the value itself, and whatever it points to."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), 2 * word)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, 3 * word, lambda size, item: size + _bytes_in_memory(item, kind.elementType))
+        return F.coalesce(total, word)
+    return word
+
+
+def broadcast_size(rows: DataFrame) -> int:
+    """The bytes that a table would take as a broadcast. This reads it, so materialize it first."""
+    return rows.select(F.sum(_bytes_in_memory(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of ids and names is small enough to broadcast. This reads it, so materialize it first."""
-    # A row takes a word per column, two more for its null flags and its place in the hash table, and its text.
-    parts = [f"{8 * (len(rows.columns) + 2)}L"]
-    parts += [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= BROADCAST_BYTES
+    """Whether a stored table is small enough to broadcast."""
+    return broadcast_size(rows) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it was measured to fit, and otherwise for a shuffle join."""
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
 
 
 def has_large_group(rows: DataFrame, key: Sequence[str]) -> bool:

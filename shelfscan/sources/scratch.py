@@ -5,9 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +63,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for path in made:
             file_system, located = resolve(spark, path)
             file_system.delete(located, True)
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `steps` returns, and remove the scratch tables that it made on the way."""
+    enclosing = copy_context()
+    with scratch_scope(spark):
+        return enclosing.run(materialize, steps(), label)
