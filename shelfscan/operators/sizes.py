@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 # A stored table under this size is no more than two tasks' work.
 SMALL_TABLE_BYTES = 256 * 2**20
 
-# The largest table of ids or file names that is ever broadcast on request.
-BROADCAST_BYTES = 64 * 2**20
+# The largest table that is ever broadcast on request.
+BROADCAST_BYTES = 32 * 2**20
 
 # The most rows of one key that a single task may have to handle.
 GROUP_ROWS = 50_000
