@@ -7,7 +7,7 @@ an element only if one of its children is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,22 +33,10 @@ class TrainingSample:
     nodes_per_page: int = 32
 
 
-def _marked_up_text(forest: Forest) -> np.ndarray:
-    """The texts that the markup itself declares main: inside `article` or `main`, and in no kind of furniture."""
-    inherited = forest.downwards(forest.marks, np.bitwise_or)
-    return forest.is_text & (inherited & MARKS["article"] > 0) & (inherited & (FURNITURE | MARKS["form"]) == 0)
-
-
-def _practice_text(forest: Forest) -> np.ndarray:
-    return forest.is_text & np.array([content.startswith(MAIN_LETTER) for content in forest.contents])
-
-
-def _labelled_nodes(pages: list[str], main_text: Callable[[Forest], np.ndarray], per_page: int) -> pa.RecordBatch:
-    """Some nodes with text of each page that has any main text."""
-    forest = Forest([parse(page) for page in pages])
-    labels = forest.upwards(main_text(forest)) > 0
-    usable = np.flatnonzero(labels[forest.roots] & (forest.upwards(forest.chars) > 0))
-    by_page = np.split(usable, np.searchsorted(usable, forest.offsets[1:-1]))
+def _examples(forest: Forest, labels: np.ndarray, usable: np.ndarray | bool, per_page: int) -> pa.RecordBatch:
+    """The features and labels of some of each page's usable nodes that have text."""
+    nodes = np.flatnonzero(usable & (forest.upwards(forest.chars) > 0))
+    by_page = np.split(nodes, np.searchsorted(nodes, forest.offsets[1:-1]))
     nodes = np.concatenate([np.random.default_rng(len(own)).permutation(own)[:per_page] for own in by_page])
     features = node_features(forest)[:, nodes].T
     packed = pack(features.ravel(), np.arange(len(nodes) + 1) * features.shape[1])
@@ -56,14 +44,20 @@ def _labelled_nodes(pages: list[str], main_text: Callable[[Forest], np.ndarray],
 
 
 def _crawl_examples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for portion in portions(batch["html"]):
-            yield _labelled_nodes(batch["html"][portion].to_pylist(), _marked_up_text, per_page)
+    """Main text is what the markup itself declares so: inside `article` or `main`, and in no kind of furniture."""
+    for html in (batch["html"][portion] for batch in batches for portion in portions(batch["html"])):
+        forest = Forest([parse(page) for page in html.to_pylist()])
+        inherited = forest.downwards(forest.marks, np.bitwise_or)
+        declared = (inherited & MARKS["article"] > 0) & (inherited & (FURNITURE | MARKS["form"]) == 0)
+        labels = forest.upwards(forest.is_text & declared) > 0
+        yield _examples(forest, labels, labels[forest.roots], per_page)
 
 
 def _practice_examples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _labelled_nodes([practice_page(seed) for seed in batch["id"].to_pylist()], _practice_text, per_page)
+        forest = Forest([parse(practice_page(seed)) for seed in batch["id"].to_pylist()])
+        is_main = forest.is_text & [content.startswith(MAIN_LETTER) for content in forest.contents]
+        yield _examples(forest, forest.upwards(is_main) > 0, True, per_page)
 
 
 def train_extractor(pages: DataFrame, sample: TrainingSample = TrainingSample()) -> BoostedTrees:

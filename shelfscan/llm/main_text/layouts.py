@@ -97,11 +97,11 @@ class _Composer:
         closing = self.maybe(0.2, self.box("footer", "post-footer", self.links(2), True))
         return self.box("article", "post story", headline + body + closing + self.maybe(0.15, self.comments(True)))
 
-    def page(self) -> str:
+    def page(self, article: str) -> str:
         menu = self.box("nav", "menu navbar breadcrumbs", self.links(2))
         name = self.random.choice(["<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>', "<h2>{}</h2>"])
         top = self.random.choice(["", menu, self.box("header", "header masthead", name.format("ooo oooo") + menu)])
-        middle = self.maybe(0.3, self.inset()) + self.article() + self.maybe(0.3, self.inset())
+        middle = self.maybe(0.3, self.inset()) + article + self.maybe(0.3, self.inset())
         middle += self.maybe(0.5, self.comments())
         about = self.maybe(0.5, f"<h3>{self.words(1, 3)}</h3><p>{self.words(8, 60)}</p>")
         columns = [
@@ -120,9 +120,12 @@ class _Composer:
 
 
 def practice_page(seed: int) -> str:
-    """One page per seed. Every twelfth is a bare fragment, which is main text throughout."""
+    """One page per seed. Of twelve, one is a bare fragment of main text, and one has only well-marked furniture."""
     composer = _Composer(seed)
+    if seed % 12 == 1:
+        composer.telling = 1
+        return composer.page("")
     if seed % 12:
-        return composer.page()
+        return composer.page(composer.article())
     block = composer.random.choice(["{}<br>", "<p>{}</p>", "<div>{}</div>"])
     return "".join(block.format(composer.words(1, 80, MAIN_LETTER)) for _ in range(composer.random.randint(1, 3)))
