@@ -1,37 +1,44 @@
 """Strict, typed access to JSON text with open keys.
 
 Values are held as variants, which keep their JSON type. Nothing is coerced: `"7"` is not a number and `true` is
-not 1.
+not 1. Documents are shielded before they are parsed, so no value is lost or altered either.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
-
-# How Spark describes a JSON integer; one beyond 64 bits is a decimal of 19 digits or more.
-_INTEGER_TYPE = r"BIGINT|DECIMAL\((19|[23][0-9]),0\)"
+from shelfscan.functions import json_shield
+from shelfscan.functions.json_shield import BARE_CLOSING, BARE_OPENING, END_MARK, NUMBER, STRING
 
-# JSON tokens. Possessive quantifiers keep the matching iterative, however long the text is.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_SHORT_INTEGER = r"-?[0-9]{1,18}+(?![0-9.eE])"
-_SHIELD = r"\\u0000number:"
+_LABEL = rf'^(?:-?[0-9]|(?!{BARE_OPENING})"|{BARE_OPENING}-?[0-9]++{BARE_CLOSING})'
 
 _TYPE_BY_FIRST_CHARACTER = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
 
 
-def with_document(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add `text`, parsed, as column `name`, for `value_at` and its kin; null unless it is one whole JSON value.
+def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column `text`, parsed, as column `name`, for `value_at` and its kin; null unless it is one whole JSON value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the head of a list that must
     go on with an end mark. The two steps keep Spark from parsing once for each use.
+
+    The texts are first searched for any that the parser refuses and that are very long or deep. Only if there are
+    some does the plan get a second branch, in which Python reads just those.
     """
-    parsed = rows.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
-    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return parsed.withColumn(name, F.when(whole, F.col(name)))
+    listed = F.concat(F.lit("["), json_shield.shielded(F.col(text)), F.lit(f",{json.dumps(END_MARK)}]"))
+    whole = F.when(F.try_variant_get(name, "$[1]", "string") == END_MARK, F.col(name))
+
+    def parsed(some: DataFrame) -> DataFrame:
+        return some.withColumn(name, F.try_parse_json(listed)).withColumn(name, whole)
+
+    outsized = F.when(json_shield.may_exceed_limits(F.col(text)), F.try_parse_json(listed).isNull()).otherwise(False)
+    if not rows.where(outsized).count():
+        return parsed(rows)
+    in_python = json_shield.parse_at_any_size(F.col(text), F.col(rows.columns[0]).cast("string"))
+    return parsed(rows.where(~outsized)).unionByName(rows.where(outsized).withColumn(name, in_python))
 
 
 def _extract(document: str, keys: tuple[str, ...], as_type: str) -> Column:
@@ -63,63 +70,69 @@ def as_list(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def exact_json(value: Column) -> Column:
+    """The JSON text of a value, with each number spelt as it was."""
+    return json_shield.restored(F.to_json(value))
+
+
+def plain_keys(keys: Column) -> Column:
+    """Keys of an object as they read, sorted."""
+    return F.sort_array(F.transform(keys, json_shield.plain_text))
+
+
 def as_number(value: Column) -> Column:
     """A number as a double; null for any other value."""
-    return F.to_json(value).try_cast("double")
+    return exact_json(value).try_cast("double")
+
+
+def _number_parts(text: Column) -> tuple[Column, Column, Column]:
+    """A number's sign, its significant digits (none for zero), and how many digits it has before the point."""
+    parts = r"^(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)"
+    sign, whole, fraction, exponent = (F.regexp_extract(text, parts, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(36,0)"))
+    return sign, F.rtrim(digits, F.lit("0")), shift + F.length(digits) - F.length(fraction)
 
 
 def as_whole_number(value: Column) -> Column:
     """A number without a fraction, however it is spelt (12, 12.0, 1.2e1), as a bigint; otherwise null."""
-    text = F.to_json(value)
-    exact = text.try_cast("decimal(38,19)")
-    return F.coalesce(text.try_cast("bigint"), F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+
+    def by_its_digits(text: Column) -> Column:
+        sign, digits, magnitude = _number_parts(text)
+        written_out = F.concat(sign, F.rpad(digits, magnitude.cast("int"), "0")).try_cast("bigint")
+        whole = F.when(digits == "", 0).when(magnitude.between(F.length(digits), 19), written_out)
+        return F.when(text.rlike("^[-0-9]"), whole)
+
+    return F.coalesce(F.to_json(value).try_cast("bigint"), F.transform(F.array(exact_json(value)), by_its_digits)[0])
 
 
 def as_integer(value: Column) -> Column:
     """An integer literal that fits a bigint; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return exact_json(value).try_cast("bigint")
 
 
 def as_label(value: Column) -> Column:
-    """A string or an integer literal as text; null for any other value."""
-    return F.when(F.schema_of_variant(value).rlike(f"^(STRING|{_INTEGER_TYPE})$"), value.try_cast("string"))
+    """A string, or an integer literal of any length, as text; null for any other value."""
+    return F.when(F.to_json(value).rlike(_LABEL), json_shield.plain_text(value.try_cast("string")))
 
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
     types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
-    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
-
-
-def shield_numbers(text: Column) -> Column:
-    """JSON text with fractions, exponents and long integers as marked strings, which parsing cannot alter.
-
-    `exact_json` turns them back. Text that is not valid JSON stays invalid.
-    """
-    up_to_next_number = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*:)'
-    shielded = F.regexp_replace(text, up_to_next_number, f'$1"{_SHIELD}$2"')
-    return F.when(text.rlike("[0-9](?:[.eE]|[0-9]{18})"), shielded).otherwise(text)
-
-
-def exact_json(value: Column) -> Column:
-    """The JSON text of a value that was parsed from shielded text, with each number spelt as it was."""
-    return F.regexp_replace(F.to_json(value), f'"{_SHIELD}({_NUMBER})"', "$1")
+    return F.coalesce(F.try_element_at(types, F.substring(exact_json(value), 1, 1)), F.lit("number"))
 
 
 def _normal_token(token: Column) -> Column:
     """A number as sign, significant digits and exponent, so that 100, 100.0 and 1e2 agree. Other tokens stay."""
-    parts = r"^(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)"
-    sign, whole, fraction, exponent = (F.regexp_extract(token, parts, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    magnitude = F.coalesce(exponent.try_cast("decimal(37,0)"), F.lit(0)) + F.length(digits) - F.length(fraction)
-    normal = F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), magnitude.cast("string"))
-    return F.when(whole == "", token).when(digits == "", "0").otherwise(normal)
+    sign, digits, magnitude = _number_parts(token)
+    normal = F.when(digits == "", "0").otherwise(F.concat(sign, digits, F.lit("e"), magnitude.cast("string")))
+    return F.coalesce(F.when(token.rlike("^[-0-9]"), normal), token)
 
 
 def same_json(left: Column, right: Column) -> Column:
     """Whether two `exact_json` texts hold the same value, however they spell numbers; null if either is null."""
 
     def tokens(text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(f"{_STRING}|{_NUMBER}|."), 0), _normal_token)
+        return F.transform(F.regexp_extract_all(text, F.lit(f"{STRING}|{NUMBER}|."), 0), _normal_token)
 
     return (left == right) | (tokens(left) == tokens(right))

@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.id_lists import stripped
-from shelfscan.functions.json_values import (
-    as_label,
-    has_object,
-    object_at,
-    shield_numbers,
-    value_at,
-    with_document,
-)
+from shelfscan.functions.json_values import as_label, has_object, object_at, value_at, with_document
 
 # A mapped copy keeps the planogram assignment. An auto copy strips it, so the target must recognise the shelf.
 MAPPED, AUTO = "mapped", "auto"
@@ -28,12 +21,11 @@ DROPPED_KEYS = ("task_id", "id", "created_at", "updated_at")
 AUTO_DROPPED_KEYS = ("category_id", "section_id", "store_planogram", "aisle", "replace_id")
 
 
-def with_request_body(scans: DataFrame, exact_numbers: bool = False) -> DataFrame:
+def with_request_body(scans: DataFrame) -> DataFrame:
     """Unwrap `provided_values`.
 
     Adds `body` (the wrapped request if there is a wrapper, else the whole value; null unless it is an object),
     `body_source`, and `mapped_problem` and `auto_problem`, which say why that mode cannot use the request.
-    With `exact_numbers` the values of `body` are meant for `exact_json`.
     """
     text, shape = F.col("provided_values"), F.col("_shape")
     shapes = (
@@ -50,7 +42,7 @@ def with_request_body(scans: DataFrame, exact_numbers: bool = False) -> DataFram
         "mapped_problem": F.when(~(wrapped | unwrapped), shape),
         "auto_problem": F.when(unwrapped, "invalid_raw_data").when(~wrapped, shape),
     }
-    parsed = with_document(scans, "_document", shield_numbers(text) if exact_numbers else text)
+    parsed = with_document(scans, "_document", "provided_values")
     return parsed.withColumn("_shape", shapes).withColumns(findings).drop("_document", "_shape")
 
 

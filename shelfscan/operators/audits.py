@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.functions.json_values import exact_json, same_json
+from shelfscan.functions.json_values import exact_json, plain_keys, same_json
 from shelfscan.functions.payloads import COPY_MODES, is_dropped, is_kept, with_request_body
 from shelfscan.operators.comparison import build_sides, paired
 from shelfscan.operators.files import only_linked_images, scan_images
@@ -19,7 +19,7 @@ from shelfscan.sources.scratch import materialize
 
 def _request_members(instance: Instance) -> DataFrame:
     """The `members` of each scan's request body, as JSON text by key; null without a body."""
-    bodies = with_request_body(instance.scans, exact_numbers=True)
+    bodies = with_request_body(instance.scans)
     members = F.transform_values("body", lambda _, value: exact_json(value))
     return bodies.select(F.col("id").alias("scan_id"), members.alias("members"))
 
@@ -29,13 +29,13 @@ def payload_audit(pairs: DataFrame, runs: DataFrame, source: Instance, target: I
     settings = runs.where(F.col("copy_mode").isin(*COPY_MODES)).select("run_id", "copy_mode", "target_store_id")
     rows = paired(pairs, source, target, _request_members).dropna().join(settings, "run_id")
     mode, original, copied = F.col("copy_mode"), F.col("source_members"), F.col("target_members")
-    kept_keys = F.filter(F.sort_array(F.map_keys(original)), lambda key: is_kept(key, mode))
+    kept_keys = F.filter(F.map_keys(original), lambda key: is_kept(key, mode))
     store_ok = same_json(copied["store"], F.col("target_store_id").cast("string"))
     return rows.select(
         *PAIR,
-        F.filter(F.sort_array(F.map_keys(copied)), lambda key: is_dropped(key, mode)).alias("leaked_keys"),
-        F.array_except(kept_keys, F.map_keys(copied)).alias("lost_keys"),
-        F.filter(kept_keys, lambda key: ~same_json(original[key], copied[key])).alias("changed_keys"),
+        plain_keys(F.filter(F.map_keys(copied), lambda key: is_dropped(key, mode))).alias("leaked_keys"),
+        plain_keys(F.array_except(kept_keys, F.map_keys(copied))).alias("lost_keys"),
+        plain_keys(F.filter(kept_keys, lambda key: ~same_json(original[key], copied[key]))).alias("changed_keys"),
         F.coalesce(store_ok, F.lit(False)).alias("store_ok"),
     )
 

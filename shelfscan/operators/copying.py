@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.functions.json_values import exact_json, json_type
+from shelfscan.functions.json_shield import plain_text
+from shelfscan.functions.json_values import exact_json, json_type, plain_keys
 from shelfscan.functions.payloads import (
     AUTO,
     COPY_MODES,
@@ -22,6 +23,7 @@ from shelfscan.functions.payloads import (
 from shelfscan.operators.calls import GATE_PERCENT, outcome_counts
 from shelfscan.operators.files import file_links, with_availability
 from shelfscan.operators.joins import with_flag
+from shelfscan.operators.pruning import narrowed
 from shelfscan.operators.ranking import with_batches, with_ordinal
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
@@ -75,7 +77,7 @@ def key_census(scans: DataFrame) -> DataFrame:
     members = with_request_body(scans).selectExpr("id", "explode_outer(body) AS (key_name, value)")
     return (
         members.where("key_name IS NOT NULL")
-        .groupBy("key_name", json_type(F.col("value")).alias("json_type"))
+        .groupBy(plain_text(F.col("key_name")).alias("key_name"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("scan_count"), F.min("id").alias("first_scan_id"))
         .withColumn("treatment", key_treatment(F.col("key_name")))
     )
@@ -110,12 +112,12 @@ def with_kept_request(work: DataFrame, scans: DataFrame) -> DataFrame:
     requests = work.join(scans.selectExpr("id AS source_scan_id", "provided_values"), "source_scan_id")
     kept = F.map_filter("body", lambda key, _: is_kept(key, F.col("copy_mode")))
     return (
-        with_request_body(requests, exact_numbers=True)
+        with_request_body(requests)
         .withColumn("kept", kept)
         .select(
             *work.columns,
             F.expr(f"if(copy_mode = '{AUTO}', auto_problem, mapped_problem) AS problem"),
-            F.map_keys("kept").alias("kept_keys"),
+            plain_keys(F.map_keys("kept")).alias("kept_keys"),
             exact_json(F.col("kept")).alias("kept_json"),
         )
     )
@@ -156,8 +158,9 @@ def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: Dat
 def copy_preview(work: DataFrame, source: Instance) -> DataFrame:
     """Per run with work: the outcomes that a copy would have now, and the files and bytes that its new scans need."""
     work = with_ordinal(work, "copy_id", COPY)
-    sizes = source.image_files.selectExpr("file_id", "bigint(octet_length(content)) AS byte_count")
-    sized = work_files(work, source.scan_files).join(sizes, "file_id", "left")
+    links = materialize(work_files(work, source.scan_files), "links")
+    images = narrowed(source.image_files, links.select("file_id"))
+    sized = links.join(images.selectExpr("file_id", "bigint(octet_length(content)) AS byte_count"), "file_id", "left")
     files = materialize(sized.withColumn("available", F.isnotnull("byte_count")), "files")
     outcomes = with_outcome(with_kept_request(work, source.scans), files, batches_under_gate(files))
     outcomes = materialize(outcomes, "outcomes")

@@ -29,7 +29,7 @@ def values(rows, column):
 
 
 def with_exact_text(rows, name):
-    parsed = json_values.with_document(rows, name, json_values.shield_numbers(F.col(name)))
+    parsed = json_values.with_document(rows, name, name)
     return parsed.withColumn(name, json_values.exact_json(json_values.value_at(name)))
 
 
