@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators.joins import lookup
 from shelfscan.operators.pruning import around_ids, narrowed
-from shelfscan.operators.sizes import fits_broadcast
+from shelfscan.operators.ranking import with_ordinal
+from shelfscan.operators.sizes import BROADCAST_BYTES, broadcast_size, fits_broadcast
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
 
+# A list of wanted files that is too large to broadcast goes to the file store in slices of at most this size.
+SLICE_BYTES = BROADCAST_BYTES
+
 
 def file_links(instance: Instance) -> DataFrame:
     """One row per existing scan and distinct file of it, with the smallest of the types that link the two."""
@@ -43,14 +49,45 @@ def with_availability(links: DataFrame, image_files: DataFrame) -> DataFrame:
     return lookup(links, file_states(image_files), "file_id")
 
 
-def with_content(wanted: DataFrame, image_files: DataFrame) -> DataFrame:
-    """Add `original_filename` and `content` to the rows of a materialized table whose file is available.
+def _slices(numbered: DataFrame, first: int, last: int) -> Iterator[DataFrame]:
+    """Cut the rows from one `_place` to another into parts that are each measured to fit a broadcast."""
+    part = numbered.where(F.col("_place").between(first, last))
+    size = broadcast_size(part.drop("_place", "_stored_in"))
+    if size <= SLICE_BYTES or first == last:
+        yield part
+        return
+    step = max(int(0.9 * SLICE_BYTES / size * (last - first + 1)), 1)
+    for start in range(first, last + 1, step):
+        yield from _slices(numbered, start, min(start + step - 1, last))
+
 
-    A small table is broadcast, and the images are then not shuffled at all. With a large one they are shuffled
-    once, but never sorted.
+def routes_to_images(wanted: DataFrame, image_files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Pairs of a part of the file store and the rows of the materialized table `wanted` to broadcast to it.
+
+    The rows travel to the images, so that no image is shuffled. A large table is first joined to the store's ids,
+    to learn which Parquet file holds each image, and is then taken in slices that each read only their own files.
     """
-    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("shuffle_hash")
-    return around_ids(image_files, wanted.select("file_id")).where("content IS NOT NULL").join(side, "file_id")
+    if fits_broadcast(wanted):
+        yield around_ids(image_files, wanted.select("file_id")), F.broadcast(wanted)
+        return
+    stored_in = F.col("_metadata.file_path") if image_files.inputFiles() else F.lit("")
+    located = materialize(wanted.join(image_files.select("file_id", stored_in.alias("_stored_in")), "file_id"), "routes")
+    numbered = with_ordinal(located, "_place", ["_stored_in", "file_id", *wanted.drop("file_id").columns])
+    for part in _slices(numbered, 1, numbered.count()):
+        own_files = image_files.where(stored_in.between(*part.select(F.min("_stored_in"), F.max("_stored_in")).first()))
+        yield around_ids(own_files, part.select("file_id")), F.broadcast(part.select(*wanted.columns))
+
+
+def with_content(wanted: DataFrame, image_files: DataFrame) -> Iterator[DataFrame]:
+    """The rows of `wanted` whose file is in the store, with its name and `content`, in parts to be written in turn."""
+    return (images.join(rows, "file_id") for images, rows in routes_to_images(wanted, image_files))
+
+
+def content_digests(image_files: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """`original_filename`, `byte_count` and `sha256` of at least the files in a materialized table of `file_id`."""
+    return narrowed(image_files, file_ids).selectExpr(
+        "file_id", "original_filename", "bigint(octet_length(content)) AS byte_count", "sha2(content, 256) AS sha256"
+    )
 
 
 def scan_images(instance: Instance) -> DataFrame:

@@ -51,6 +51,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
 
 
+def large_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys without nulls that have more than `GROUP_ROWS` rows, with their `count`."""
+    return rows.groupBy(*key).count().dropna().where(f"count > {GROUP_ROWS}")
+
+
 def has_large_group(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether any key without nulls has more than `GROUP_ROWS` rows. This reads the key columns."""
-    return rows.groupBy(*key).count().dropna().where(f"count > {GROUP_ROWS}").count() > 0
+    """Whether there are any `large_groups`. This reads the key columns."""
+    return large_groups(rows, key).count() > 0

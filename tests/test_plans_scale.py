@@ -5,14 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfscan import Instance
-from shelfscan.operators import files, joins, logs, reports, selection, sizes
+from shelfscan.operators import copying, files, joins, logs, reports, selection, sizes
+from shelfscan.plans import export
+from shelfscan.plans.copy import copy_scans
+from shelfscan.plans.transfer import transfer_images
 from shelfscan.queries.catalogue import catalogue
 from shelfscan.queries.statements import statement
+from shelfscan.sources.schemas import TABLES
 from shelfscan.sources.scratch import materialize
 from tests.comparing import assert_same_table, run_sql
+from tests.instances import read_rows, write_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -94,16 +100,84 @@ def test_availability_reads_content_only_behind_a_null_filter(spark, sample, pla
     assert "IsNull(content)" in filters
 
 
-def test_images_are_never_broadcast_or_sorted(spark, sample, plan, monkeypatch):
-    images = Instance.open(spark, sample).image_files
-    wanted = materialize(images.select("file_id"), "wanted")
-    assert "Exchange hashpartitioning" not in plan(files.with_content(wanted, images))
-    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 10)
-    assert not re.search("Broadcast|Sort", plan(files.with_content(wanted, images)))
+def moves_images(rows) -> bool:
+    """Whether any shuffle, broadcast or sort in the plan carries `content`."""
+
+    def moves(node) -> bool:
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        carries = re.search("Exchange|^Sort$", node.nodeName()) and "content" in node.schema().simpleString()
+        return bool(carries) or any(map(moves, children))
+
+    root = rows._jdf.queryExecution().executedPlan()
+    return moves(root.executedPlan() if root.nodeName() == "AdaptiveSparkPlan" else root)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every table that the test has written as Parquet so far."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return tables
+
+
+@pytest.fixture
+def scattered(spark, tmp_path):
+    """Sixty scans, whose images are dealt over six Parquet files in no order of their ids."""
+    ids, location = range(1, 61), tmp_path / "source"
+    rows = {
+        "scans": [{"id": key, "provided_values": "{}"} for key in ids],
+        "scan_files": [{"scan_id": key, "file_id": 100 * key} for key in ids],
+    }
+    for name in set(TABLES) - {"image_files"}:
+        write_rows(location / f"{name}.parquet", name, rows.get(name, []))
+    for part in range(6):
+        images = [{"file_id": 100 * key, "content": b"photo %d" % key} for key in ids[part::6]]
+        write_rows(location / "image_files.parquet" / f"part {part}.parquet", "image_files", images)
+    return Instance.open(spark, str(location))
+
+
+@pytest.mark.parametrize("limit", [1000, sizes.BROADCAST_BYTES])
+def test_neither_export_nor_copy_moves_an_image(scattered, target, tmp_path, monkeypatch, set_conf, written, limit):
+    set_conf(NO_BROADCAST)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(files, "SLICE_BYTES", limit)
+
+    export.export_images(scattered, str(tmp_path / "images"))
+    copy_scans(scattered, target, 9, 0)
+
+    assert not any(map(moves_images, written))
+    expected = {f"{key}.jpg": b"photo %d" % key for key in range(1, 61)}
+    assert {file.name: file.read_bytes() for file in (tmp_path / "images").iterdir()} == expected
+    assert sorted(row["content"] for row in read_rows(target.location, "image_files")) == sorted(expected.values())
+    assert moves_images(scattered.image_files.repartition(2))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_each_slice_of_a_large_request_fits_and_reads_only_its_own_files(scattered, monkeypatch):
+    monkeypatch.setattr(files, "SLICE_BYTES", 500)
+    routes = list(files.routes_to_images(materialize(scattered.scan_files, "wanted"), scattered.image_files))
+    assert sum(rows.count() for _, rows in routes) == 60
+    assert all(sizes.broadcast_size(rows) <= 500 and images.count() <= 20 for images, rows in routes)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_a_much_shared_image_goes_through_lanes(spark, scattered):
+    manifest = spark.range(1, 31).selectExpr("id AS scan_id", "100 * least(id, 10) AS file_id")
+    parts = export.images_to_write(manifest, scattered.image_files)
+    assert [(moves_images(part), part.count()) for part in parts] == [(True, 21), (False, 9)]
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_wanted_file_ids_reach_the_reader_of_a_large_file_store(spark, sample, plan):
-    images = files.with_content(spark.range(3).toDF("file_id"), Instance.open(spark, sample).image_files)
-    text = plan(images, "formatted")
-    assert "GreaterThanOrEqual(file_id,0), LessThanOrEqual(file_id,63)" in text
+def test_wanted_file_ids_reach_every_reader_of_images(scattered, target, plan, set_conf, written):
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    copying.copy_preview(copying.work_for_scans(scattered.scans.where("id = 1"), "mapped", 9, 0, 0), scattered)
+    transferred = transfer_images(scattered, target, [1]).rows
+    plans = "".join(plan(rows, "formatted") for rows in [*written, transferred])
+    filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*content", plans)
+    assert len(filters) == len(re.findall("ReadSchema: .*content", plans)) >= 4
+    assert all(re.search(r"LessThanOrEqual\(file_id,(63|127)\)", pushed) for pushed in filters)
