@@ -22,7 +22,7 @@ from shelfscan.functions.payloads import (
 )
 from shelfscan.operators.calls import GATE_PERCENT, outcome_counts
 from shelfscan.operators.files import file_links, with_availability
-from shelfscan.operators.joins import with_flag
+from shelfscan.operators.joins import lookup, with_flag
 from shelfscan.operators.pruning import narrowed
 from shelfscan.operators.ranking import with_batches, with_ordinal
 from shelfscan.sources.instance import Instance
@@ -37,10 +37,11 @@ WORK = ("copy_id", *COPY, "batch", "captured_at")
 
 
 def work_for_scans(scans: DataFrame, copy_mode: str, store_id: int, captured_at: int, run_id: int) -> DataFrame:
-    """The work of one run that copies all of `scans`."""
+    """The work of one run that copies all of `scans`, with its `copy_id`."""
     if copy_mode not in COPY_MODES:
         raise ValueError(f"copy mode must be one of {COPY_MODES}, got {copy_mode!r}")
     return with_batches(scans.selectExpr("id AS scan_id")).selectExpr(
+        "ordinal AS copy_id",
         f"{run_id:d}L AS run_id",
         f"'{copy_mode}' AS copy_mode",
         f"{store_id:d}L AS store_id",
@@ -57,6 +58,12 @@ def work_for_requests(requested: DataFrame) -> DataFrame:
     )
 
 
+def rebatched(work: DataFrame) -> DataFrame:
+    """Some of the work of earlier runs, with each run's batches numbered anew."""
+    scans = materialize(work.select(*COPY, "captured_at", F.col("source_scan_id").alias("scan_id")), "work")
+    return with_batches(scans, within=RUN).select(*COPY, "batch", "captured_at")
+
+
 def copy_eligibility(instance: Instance) -> DataFrame:
     """Per scan: its files, where its request is, and for each mode the reason why it cannot be copied, if any."""
     files = (
@@ -101,10 +108,10 @@ def work_files(work: DataFrame, scan_files: DataFrame) -> DataFrame:
 
 
 def batches_under_gate(files: DataFrame, stage: str = "fetch") -> DataFrame:
-    """The batches of which too small a share of distinct files is `available`. A batch without files passes."""
+    """The batches in which too few distinct files are `available`, with that `gate`. A batch without files passes."""
     distinct_files = files.select("file_id", *BATCH, "available").distinct()
     shares = distinct_files.groupBy(*BATCH).agg(F.expr("100 * count_if(available) div count(*) AS percent"))
-    return shares.where(F.col("percent") < GATE_PERCENT[stage]).select(*BATCH)
+    return shares.where(F.col("percent") < GATE_PERCENT[stage]).select(*BATCH, F.lit(f"{stage}_gate").alias("gate"))
 
 
 def with_kept_request(work: DataFrame, scans: DataFrame) -> DataFrame:
@@ -126,15 +133,15 @@ def with_kept_request(work: DataFrame, scans: DataFrame) -> DataFrame:
 def with_outcome(requests: DataFrame, files: DataFrame, gated: DataFrame) -> DataFrame:
     """The work in `requests`, as `with_kept_request` gives them, with a `status` and its `reason`.
 
-    All scans of a `gated` batch have failed. Otherwise a problem with the request skips a mapped copy and fails an
-    auto copy, a scan without any available file is skipped, and the rest are created.
+    All scans of a `gated` batch have failed, at its first `gate`. Otherwise a problem with the request skips a mapped
+    copy and fails an auto copy, a scan without any available file is skipped, and the rest are created.
     """
     has_files = with_flag(requests, "has_files", files.where("available").select("copy_id"))
-    return with_flag(has_files, "gated", gated).selectExpr(
+    return lookup(has_files, gated.groupBy(*BATCH).agg(F.min("gate").alias("gate")), BATCH).selectExpr(
         *WORK,
-        f"""CASE WHEN gated OR (problem IS NOT NULL AND copy_mode = '{AUTO}') THEN 'failed'
+        f"""CASE WHEN gate IS NOT NULL OR (problem IS NOT NULL AND copy_mode = '{AUTO}') THEN 'failed'
                  WHEN problem IS NOT NULL OR NOT has_files THEN 'skipped' ELSE 'created' END AS status""",
-        "coalesce(if(gated, 'fetch_gate', NULL), problem, if(has_files, NULL, 'no_files')) AS reason",
+        "coalesce(gate, problem, if(has_files, NULL, 'no_files')) AS reason",
     )
 
 

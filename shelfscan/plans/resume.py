@@ -31,13 +31,14 @@ def resume_runs(
 ) -> JobResult:
     """Copy the open batches of every run that left a checkpoint; with `restart`, all their batches.
 
-    Scans of completed batches enter the ledger as `kept`, with the target that the checkpoint recorded, or as
-    `closed`. A run whose checkpoint is unreadable starts afresh and is listed. Each run's mapping, kept and new
-    pairs together, goes to `resumed_<run stamp>` in the target's folder, and the run is then marked as finished.
+    Scans of completed batches are `kept`, with the target that the checkpoint recorded, or `closed`. They have a
+    ledger of their own, so that a later restart still copies them. A run whose checkpoint is unreadable starts
+    afresh and is listed. Each run's mapping, kept and new pairs together, goes to `resumed_<run stamp>` in the
+    target's folder, and the run is then marked as finished.
     """
     run_stamp = checked_run_stamp(run_stamp)
     folder = unused(source.spark, posixpath.join(target.location, f"resumed_{run_stamp}"))
-    ledger, finished = target.table("copy_ledger"), target.table("finished_runs")
+    ledger, checkpointed, finished = map(target.table, ("copy_ledger", "checkpoint_ledger", "finished_runs"))
     stopped = runs.where("checkpoint_json IS NOT NULL")
     unfinished = absent_from(stopped, finished.read(), ["run_id"])
     outputs = {"ledger": ledger.path, "mappings": posixpath.join(folder, "mappings")}
@@ -49,17 +50,21 @@ def resume_runs(
         logger.info("resume: %d runs start afresh because their checkpoint is unreadable", unreadable_count)
 
     completed, open_work = split_work(work_for_requests(requested_scans(unfinished, source.scans)), checkpoints)
-    ledger.append_new(materialize(completed, "completed"), COPY)
-    copy_work(source, target, materialize(open_work, "open_work"), retry_wait)
+    completed = materialize(completed, "completed")
+    checkpointed.append_new(completed, COPY)
+    # Copies that a stopped restart has begun are finished too.
+    begun = completed.join(ledger.read(), list(COPY), "left_semi").select(*open_work.columns)
+    copy_work(source, target, materialize(open_work.union(begun), "open_work"), retry_wait)
 
-    pairs = ledger.read().join(unfinished, "run_id", "left_semi").where("target_scan_id IS NOT NULL")
+    copied = ledger.read()
+    outcomes = copied.unionByName(absent_from(checkpointed.read(), copied, COPY), allowMissingColumns=True)
+    pairs = outcomes.join(unfinished, "run_id", "left_semi").where("target_scan_id IS NOT NULL")
     named = pairs.withColumn("file_name", F.lit(csv_name(UPDATED_MAPPING, run_stamp)))
     write_run_mappings(named, outputs["mappings"], ["source_scan_id"])
     finished.append(accepted_runs(unfinished))
 
     rows = (
-        ledger.read()
-        .join(stopped, "run_id", "left_semi")
+        outcomes.join(stopped, "run_id", "left_semi")
         .withColumn("kept_target_id", F.expr("if(status = 'kept', target_scan_id, NULL)"))
         .select("run_id", "source_scan_id", "batch", "status", "kept_target_id", "target_scan_id")
     )

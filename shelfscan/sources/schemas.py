@@ -38,17 +38,25 @@ RUN_TABLES = {
 
 TABLES = INSTANCE_TABLES | RUN_TABLES
 
+_OUTCOME = """
+    run_id bigint, copy_mode string, store_id bigint, source_scan_id bigint, batch bigint, captured_at bigint,
+    status string, reason string, target_scan_id bigint"""
+_NEW_SCAN = "source_file_ids array<bigint>, upload_ids array<bigint>, payload_keys array<string>, payload string"
+
+# What became of each scan: in a copy, according to a stopped run's checkpoint, and in each numbered follow-up.
+LEDGERS = {
+    "copy_ledger": f"{_OUTCOME}, {_NEW_SCAN}",
+    "checkpoint_ledger": _OUTCOME,
+    "follow_up_ledger": f"{_OUTCOME}, {_NEW_SCAN}, follow_up int",
+}
+
 # A target also keeps the type of each stored file, and the tables by which copy jobs know how far they are.
-TARGET_TABLES = TABLES | {
+TARGET_TABLES = TABLES | LEDGERS | {
     "image_files": TABLES["image_files"] + ", file_type string",
     "file_uploads": "file_id bigint, upload_id bigint",
-    "copy_ledger": """
-        run_id bigint, copy_mode string, store_id bigint, source_scan_id bigint, batch bigint, captured_at bigint,
-        status string, reason string, target_scan_id bigint, source_file_ids array<bigint>,
-        upload_ids array<bigint>, payload_keys array<string>, payload string""",
     "service_calls": """
-        run_id bigint, copy_mode string, store_id bigint, attempt int, stage string, item_id bigint, ok boolean,
-        error string, new_id bigint""",
+        run_id bigint, copy_mode string, store_id bigint, batch bigint, attempt int, stage string, item_id bigint,
+        ok boolean, error string, new_id bigint""",
     "rejected_requests": "run_id bigint, reason string, scan_ids string",
     "finished_runs": "run_id bigint",
 }

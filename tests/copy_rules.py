@@ -85,9 +85,9 @@ class CopyRules:
                 outcomes |= self.outcomes(listed[run["run_id"]], *settings)
         return outcomes
 
-    def assert_target_holds(self, location: str, expected: dict[tuple, dict]) -> None:
+    def assert_target_holds(self, location: str, expected: dict[tuple, dict], ledgers=("copy_ledger",)) -> None:
         """The target has exactly the expected ledger rows, scans, links and files, each once."""
-        ledger = read_rows(location, "copy_ledger")
+        ledger = [row for name in ledgers for row in read_rows(location, name)]
         assert sorted(map(itemgetter("run_id", "source_scan_id", "batch", "status", "reason"), ledger)) == sorted(
             (*key, outcome["batch"], outcome["status"], outcome["reason"]) for key, outcome in expected.items()
         )
