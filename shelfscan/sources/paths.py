@@ -36,6 +36,11 @@ def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObj
     return file_system.globStatus(located) or []
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths directly inside a folder whose name matches a glob."""
+    return [posixpath.join(folder, entry.getPath().getName()) for entry in _entries(spark, folder, pattern)]
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder, from the greatest. Only those that are asked for leave the JVM."""
     return (entry.getPath().getName() for entry in reversed(_entries(spark, folder, "*")))

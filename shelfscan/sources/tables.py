@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ from shelfscan.sources.instance import conformed, empty_table, parquet_writer, r
 # A keyed table is written out whole at every so many versions, which bounds the folders that a read has to merge.
 SNAPSHOT_INTERVAL = 16
 
+# Blocks of 2^12 neighbouring ids share a bucket, so the recent ids that an update asks for lie in few of them.
+_BUCKETS, _BLOCK_BITS = 1024, 12
+
 _VERSION_FOLDER = re.compile(r"(?P<number>[0-9]{12})-(?P<kind>change|snapshot)-[0-9a-f]+")
 
 
@@ -59,18 +62,20 @@ class KeyedTable:
     """A table in which all rows of a key are replaced at once. Null is a key like any other.
 
     An update writes only the keys that it touches, as a numbered version that counts once it is finished. A read
-    takes each key from its newest version.
+    takes each key from its newest version. With `found_by`, an id column that is fixed per key, each version is
+    split into bucket folders by that id, and looking ids up opens only their buckets.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    found_by: str | None = None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `matching` in its columns, which must be fixed per key."""
         folders = list(self._live_versions().values())
-        rows = self._stored(folders)
+        rows = self._stored(folders if matching is None else self._buckets_for(matching, folders))
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         return conformed(self._newest(rows) if len(folders) > 1 else rows.where("NOT _cleared"), self.schema)
@@ -91,7 +96,21 @@ class KeyedTable:
         change, kind = change.withColumn("_version", F.lit(version).cast("bigint")), "change"
         if len(live) >= SNAPSHOT_INTERVAL:
             change, kind = self._newest(self._stored(list(live.values())).unionByName(change)), "snapshot"
-        change.write.parquet(posixpath.join(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}"))
+        writer = change.write
+        if self.found_by:
+            writer = change.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(posixpath.join(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}"))
+
+    def _bucket(self) -> Column:
+        return F.coalesce(F.pmod(F.shiftright(self.found_by, _BLOCK_BITS), F.lit(_BUCKETS)), F.lit(_BUCKETS))
+
+    def _buckets_for(self, matching: DataFrame, folders: Sequence[str]) -> Sequence[str]:
+        if self.found_by not in matching.columns:
+            return folders
+        wanted = ",".join(str(bucket) for (bucket,) in matching.select(self._bucket()).distinct().collect())
+        # A version that was written without buckets is read whole.
+        whole = [folder for folder in folders if paths.matching(self.spark, folder, "part-*")]
+        return whole + [one for folder in folders for one in paths.matching(self.spark, folder, f"bucket={{{wanted}}}")]
 
     def _live_versions(self) -> dict[int, str]:
         """The finished version folders, back to the newest snapshot."""
@@ -106,7 +125,9 @@ class KeyedTable:
 
     def _stored(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _cleared boolean, _version bigint"
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.struct(*self.key))

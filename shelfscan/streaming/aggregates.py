@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscan.operators.logs import recency
 from shelfscan.operators.selection import is_completed
+from shelfscan.session import settings_applied
 from shelfscan.sources.tables import KeyedTable
 from shelfscan.streaming.runner import start
 
@@ -16,6 +17,13 @@ _DAY_COUNTS = """
     first_at timestamp_ntz, last_at timestamp_ntz"""
 _LATEST_LOGS = "store_planogram_id bigint, log_id bigint, scan_created_date date, log_data string, log_count bigint"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # An increment then saves only its changes.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _upsert(changes: DataFrame, table: KeyedTable, progress: str, interval: str | None) -> StreamingQuery:
     return start(changes, lambda rows, _: table.replace(rows), progress, interval)
@@ -44,11 +52,15 @@ def latest_logs(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def keep_latest_logs(logs: DataFrame, path: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each store planogram's newest log, and the number of its logs. A log that comes again counts once."""
+    """Keep each store planogram's newest log, and the number of its logs.
+
+    A log that comes again, however late, counts once. All ids are therefore kept, in RocksDB and not on the heap.
+    """
     distinct = logs.withColumnRenamed("id", "log_id").where("store_planogram_id IS NOT NULL").dropDuplicates(["log_id"])
     states = distinct.groupBy("store_planogram_id").agg(
         F.max_by(F.struct("log_id", "scan_created_date", "log_data"), recency()).alias("newest"),
         F.count("*").alias("log_count"),
     )
     changes = states.select("store_planogram_id", "newest.*", "log_count")
-    return _upsert(changes, latest_logs(logs.sparkSession, path), progress, interval)
+    with settings_applied(logs.sparkSession, _STATE_ON_DISK):
+        return _upsert(changes, latest_logs(logs.sparkSession, path), progress, interval)

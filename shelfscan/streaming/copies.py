@@ -7,14 +7,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscan.operators.comparison import judge_pairs, verdict_inputs
-from shelfscan.operators.joins import lookup
+from shelfscan.operators.comparison import build_sides, judge_pairs, verdict_inputs
 from shelfscan.operators.mappings import current_mapping
 from shelfscan.plans.copy import copy_requests
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.schemas import TABLES
 from shelfscan.sources.scratch import materialize
-from shelfscan.sources.tables import AppendTable, KeyedTable
+from shelfscan.sources.tables import KeyedTable
 from shelfscan.sources.target import CopyTarget
 from shelfscan.streaming.runner import start
 
@@ -22,12 +21,17 @@ _VERDICTS = "run_id bigint, source_scan_id bigint, target_scan_id bigint, file_n
 
 
 def copy_on_request(
-    runs: DataFrame, source: Instance, target: CopyTarget, progress: str, interval: str | None = None
+    runs: DataFrame,
+    source: Instance,
+    target: CopyTarget,
+    progress: str,
+    interval: str | None = None,
+    retry_wait: float = 5.0,
 ) -> StreamingQuery:
     """Carry out a stream of copy requests. The target's ledger makes an increment that is replayed add nothing."""
 
     def handle(arrived: DataFrame, _: int) -> None:
-        copy_requests(arrived.dropDuplicates(["run_id"]), source.reopened(), target)
+        copy_requests(arrived.dropDuplicates(["run_id"]), source.reopened(), target, retry_wait)
 
     return start(runs, handle, progress, interval)
 
@@ -40,20 +44,22 @@ def copy_verdicts(spark: SparkSession, path: str) -> KeyedTable:
 def judge_copies(
     lines: DataFrame, source: Instance, target: Instance, path: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep verdicts on a stream of mapping lines, against the two instances as they are when the stream starts.
+    """Keep verdicts on a stream of mapping lines, against the two instances as they are when a line arrives.
 
     One line can make another file current and so withdraw all verdicts of its run. Each increment therefore
     judges the runs that it mentions anew, from all their lines so far.
     """
     spark = lines.sparkSession
-    seen = AppendTable(spark, posixpath.join(progress, "lines"), TABLES["scan_mappings"])
+    seen = KeyedTable(spark, posixpath.join(progress, "runs"), TABLES["scan_mappings"], ["run_id"], found_by="run_id")
     verdicts = copy_verdicts(spark, path)
-    figures = {side: materialize(verdict_inputs(side), "figures") for side in {source, target}}
 
-    def handle(arrived: DataFrame, _: int) -> None:
-        seen.append(arrived)
+    def handle(arrived: DataFrame, batch_id: int) -> None:
         runs = arrived.select("run_id").distinct()
-        mapping = current_mapping(lookup(seen.read(), runs, "run_id", "left_semi"))
-        verdicts.replace(judge_pairs(mapping, figures[source], figures[target]), clearing=runs)
+        their_lines = materialize(seen.read(matching=runs).unionByName(arrived).distinct(), "lines")
+        seen.replace(their_lines, version=batch_id)
+        mapping = materialize(current_mapping(their_lines).where("target_scan_id IS NOT NULL"), "mapping")
+        now = {side: side.reopened() for side in {source, target}}
+        figures = build_sides(mapping, now[source], now[target], verdict_inputs)
+        verdicts.replace(judge_pairs(mapping, *figures), clearing=runs)
 
     return start(lines, handle, posixpath.join(progress, "stream"), interval)

@@ -25,7 +25,7 @@ _SCAN = ("scan_id", "realogram_id", "completed")
 
 def _scan_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"scan_id bigint, realogram_id bigint, completed boolean, {_TOTALS}, state string"
-    return KeyedTable(spark, path, schema, ["scan_id"])
+    return KeyedTable(spark, path, schema, ["scan_id"], found_by="realogram_id")
 
 
 def _totals(parts: DataFrame) -> DataFrame:
@@ -51,21 +51,21 @@ def track_readiness(
     """
     states = _scan_table(instance.spark, path)
     # Its versions are the stream's batch ids, which is why it lies with the stream's progress.
-    realograms = KeyedTable(
-        instance.spark, posixpath.join(progress, "realograms"), f"realogram_id bigint, {_TOTALS}", ["realogram_id"]
-    )
+    folder, schema = posixpath.join(progress, "realograms"), f"realogram_id bigint, {_TOTALS}"
+    realograms = KeyedTable(instance.spark, folder, schema, ["realogram_id"], found_by="realogram_id")
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         new_totals = _totals(arrivals.where("scan_id IS NULL AND realogram_id IS NOT NULL"))
         reported = new_totals.select("realogram_id")
         realograms.replace(_totals(realograms.read(matching=reported).unionByName(new_totals)), version=batch_id)
 
-        mentioned = arrivals.select("realogram_id")
+        mentioned = arrivals.select("realogram_id").distinct()
         listed = narrowed(instance.refresh("realogram_bays").select("realogram_id"), mentioned)
         new_scans = arrivals.where("scan_id IS NOT NULL").select(*_SCAN)
         touched = new_scans.union(states.read(matching=reported).select(*_SCAN)).distinct()
         state = "CASE WHEN report_count > 0 THEN 'ready' WHEN completed THEN 'overdue' ELSE 'waiting' END AS state"
-        current = lookup(touched, realograms.read(matching=listed.intersect(mentioned.distinct())), "realogram_id")
+        totals = realograms.read(matching=mentioned).join(listed, "realogram_id", "left_semi")
+        current = lookup(touched, totals, "realogram_id")
         states.replace(current.fillna(0, ["report_count"]).selectExpr("*", state))
 
     scan_rows = scans.select("id", "active_realogram_id", is_completed()).toDF(*_SCAN)
