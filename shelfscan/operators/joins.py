@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfscan.operators.sizes import has_large_group, is_small
+from shelfscan.sources.scratch import materialize
 
 _ANY_PARTITION_COUNT = 1_000_000
 
@@ -30,6 +31,8 @@ def fan_out(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     if is_small(table) or not has_large_group(table, key):
         return lookup(rows, table, key)
+    # Stored, as both parts read the rows, and a chain of such joins would double the work with each link.
+    rows = materialize(rows, "fanned_out")
     matched = lookup(rows.coalesce(_ANY_PARTITION_COUNT), table, key, "inner")
     return matched.unionByName(lookup(rows, table.select(*key).distinct(), key, "left_anti"), allowMissingColumns=True)
 

@@ -180,4 +180,4 @@ def test_wanted_file_ids_reach_every_reader_of_images(scattered, target, plan, s
     plans = "".join(plan(rows, "formatted") for rows in [*written, transferred])
     filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*content", plans)
     assert len(filters) == len(re.findall("ReadSchema: .*content", plans)) >= 4
-    assert all(re.search(r"LessThanOrEqual\(file_id,(63|127)\)", pushed) for pushed in filters)
+    assert [pushed for pushed in filters if not re.search(r"LessThanOrEqual\(file_id,(63|127)\)", pushed)] == []
