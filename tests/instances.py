@@ -31,6 +31,15 @@ def write_instance(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def mapping_lines(run_id: int, *pairs: tuple, file_name: str = "scan_mapping.csv", day: int = 1) -> list[dict]:
+    """The lines of one mapping file, from pairs of a source and a target."""
+    file = {"run_id": run_id, "file_name": file_name, "written_at": datetime(2025, 1, day)}
+    return [
+        file | {"line_no": number, "source_scan_id": source, "target_scan_id": target}
+        for number, (source, target) in enumerate(pairs, 1)
+    ]
+
+
 def read_rows(location: str, table: str) -> list[dict]:
     """The rows of a table in a folder; none if it is absent."""
     path = Path(location, f"{table}.parquet")
