@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.session import prepare
+from shelfscan.session import prepare, settings_applied
 
 # A word of a text, unless an operator says otherwise: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -20,17 +20,9 @@ _SPARING_DISK = {
 }
 
 
-@contextmanager
-def sparing_disk(spark: SparkSession) -> Iterator[None]:
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, tables are written tightly compressed and each action frees its shuffle files as it ends."""
-    before = {key: prepare(spark).conf.get(key) for key in _SPARING_DISK}
-    for key, value in _SPARING_DISK.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    return settings_applied(prepare(spark), _SPARING_DISK)
 
 
 def text_or_empty(name: str = "text") -> Column:
