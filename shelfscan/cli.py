@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from shelfscan.functions.payloads import COPY_MODES, MAPPED
 from shelfscan.operators import integrity
 from shelfscan.operators.ranking import BATCH_SIZE
-from shelfscan.plans import choose, compare, copy, export, master_mapping, report, resume, snapshot, workflow
+from shelfscan.operators.selection import ScanIds
+from shelfscan.plans import choose, compare, copy, export, follow_up, master_mapping, report, resume, snapshot, workflow
 from shelfscan.plans.remote_copy import ServiceRoute, copy_through_service
 from shelfscan.plans.result import logger
+from shelfscan.plans.store_day import run_store_day
+from shelfscan.plans.sweep import sweep_images
 from shelfscan.queries.catalogue import catalogue
 from shelfscan.session import build_session
 from shelfscan.sources import csv_files
@@ -61,11 +64,18 @@ _ARGUMENTS = {
     "service": {"type": json_file, "help": "JSON file with the addresses and login of the instance's web service"},
     "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "one of %(choices)s"},
     "store": {"type": choose.parse_store, "help": "store id"},
+    "target_store": {"type": choose.parse_store, "help": "id of the store that receives the copies"},
+    "source_ids": {"type": id_list, "help": "comma-separated ids of source scans"},
+    "quarantine": {"help": "folder for the images that no scan uses"},
     "day": {"type": choose.parse_day, "help": "UTC day as YYYY-MM-DD"},
     "--store": {"type": choose.parse_store, "help": "store id (default: all)"},
     "--start": {"type": choose.parse_day, "help": "first UTC day"},
     "--end": {"type": choose.parse_day, "help": "last UTC day"},
     "--scan-ids": {"type": id_list, "help": "comma-separated scan ids (default: all)"},
+    "--ids-from": {"help": "a mapping .csv whose source scans to take, in place of --scan-ids"},
+    "--target-ids": {"type": id_list, "help": "comma-separated ids of target scans (default: all that are mapped)"},
+    "--of-run": {"type": int, "default": 0, "help": "the run whose mapping pairs the scans, if there are several"},
+    "--past-runs": {"action": "store_true", "help": "follow up the source's copy_runs instead of the target's ledger"},
     "--run-stamp": {"type": csv_files.checked_run_stamp, "help": "yyyyMMdd_HHmmss in output names (default: now)"},
     "--detailed": {"action": "store_true", "help": "write 24 columns instead of 12"},
     "--target": {"help": "folder of the instance that holds the copies (default: the source)"},
@@ -117,6 +127,14 @@ def _mapping_lines(source: Instance, path: str | None) -> DataFrame:
     return read(source.spark, path)
 
 
+def _scan_ids(spark: SparkSession, args: Namespace) -> ScanIds:
+    return args.scan_ids if args.ids_from is None else csv_files.read_source_ids(spark, args.ids_from)
+
+
+def _captured_at(args: Namespace) -> int:
+    return int(time.time()) if args.captured_at is None else args.captured_at
+
+
 @_command("source")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Check an instance's tables, and count their rows, keys and broken links."""
@@ -149,11 +167,11 @@ def _choose_day(spark: SparkSession, args: Namespace) -> None:
     choose.choose_store_day(_open(spark, args.source), args.store, args.day, args.output, args.run_stamp)
 
 
-@_command("source", "output", "--detailed", "--scan-ids", "--run-stamp")
+@_command("source", "output", "--detailed", "--scan-ids", "--ids-from", "--run-stamp")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the scan report as CSV."""
     write = report.write_detailed_report if args.detailed else report.write_essential_report
-    write(_open(spark, args.source), args.output, args.run_stamp, args.scan_ids)
+    write(_open(spark, args.source), args.output, args.run_stamp, _scan_ids(spark, args))
 
 
 @_command("source", "table")
@@ -181,12 +199,24 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command(
+    "source", "source_ids", "output", "--target", "--mappings", "--of-run", "--target-ids", "--picks", "--run-stamp"
+)
+def _compare_chosen(spark: SparkSession, args: Namespace) -> None:
+    """Compare some source scans with typed, picked or all mapped targets."""
+    source = _open(spark, args.source)
+    target = _open_target(spark, args.target) if args.target else source
+    lines, choice = _mapping_lines(source, args.mappings), (args.target_ids, args.picks, args.of_run)
+    compare.compare_listed(source, target, lines, args.source_ids, args.output, *choice, args.run_stamp)
+
+
 @_command(
     "source",
     "target",
     "store",
     "--mode",
     "--scan-ids",
+    "--ids-from",
     "--captured-at",
     "--run-id",
     "--services",
@@ -196,8 +226,8 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy scans and their images to a store of the target."""
     source, target = _open(spark, args.source), CopyTarget(spark, args.target)
-    captured_at = int(time.time()) if args.captured_at is None else args.captured_at
-    settings = (args.store, captured_at, args.mode, args.scan_ids, args.run_stamp, args.run_id, args.retry_wait)
+    scan_ids = _scan_ids(spark, args)
+    settings = (args.store, _captured_at(args), args.mode, scan_ids, args.run_stamp, args.run_id, args.retry_wait)
     if args.services is None:
         copy.copy_scans(source, target, *settings)
     else:
@@ -212,6 +242,34 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
     resume.resume_runs(source.copy_runs, source, target, args.restart, args.run_stamp, args.retry_wait)
 
 
+@_command("source", "target", "--past-runs", "--mappings", "--retry-wait", "--run-stamp")
+def _follow_up(spark: SparkSession, args: Namespace) -> None:
+    """Copy the scans that earlier copies left unfinished."""
+    source = _open(spark, args.source)
+    settings = (source, target := CopyTarget(spark, args.target), args.run_stamp, args.retry_wait)
+    if args.past_runs:
+        follow_up.follow_up_runs(source.copy_runs, _mapping_lines(source, args.mappings), *settings)
+    else:
+        follow_up.follow_up_ledger(target.table("copy_ledger").read(), *settings)
+
+
+@_command(
+    *("source", "store", "day", "target", "target_store", "output"),
+    *("--mode", "--captured-at", "--retry-wait", "--run-stamp"),
+)
+def _run_day(spark: SparkSession, args: Namespace) -> None:
+    """Copy, export and report one store's scans of one day."""
+    source, target = _open(spark, args.source), CopyTarget(spark, args.target)
+    settings = (_captured_at(args), args.output, args.mode, args.run_stamp, args.retry_wait)
+    run_store_day(source, args.store, args.day, target, args.target_store, *settings)
+
+
+@_command("source", "output", "quarantine")
+def _sweep(spark: SparkSession, args: Namespace) -> None:
+    """Write a file store without the images that no scan uses, and those to a quarantine."""
+    sweep_images(_open(spark, args.source), args.output, args.quarantine)
+
+
 @_command("source", "target", "output", "--no-analysis", "--retry-wait", "--run-stamp")
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Check, copy and compare all requests in the source's copy_runs."""
@@ -233,17 +291,18 @@ def _merge_mappings(spark: SparkSession, args: Namespace) -> None:
     master_mapping.write_master_mapping(spark, args.table, args.output, args.run_stamp)
 
 
-@_command("source", "output", "--scan-ids", "--batch-size", "--summary")
+@_command("source", "output", "--scan-ids", "--ids-from", "--batch-size", "--summary")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Save the images of scans under descriptive names."""
-    export.export_images(_open(spark, args.source), args.output, args.batch_size, args.scan_ids, args.summary)
+    export.export_images(_open(spark, args.source), args.output, args.batch_size, _scan_ids(spark, args), args.summary)
 
 
-@_command("arrivals", "source", "target", "progress", "--interval")
+@_command("arrivals", "source", "target", "progress", "--interval", "--retry-wait")
 def _stream_copies(spark: SparkSession, args: Namespace) -> None:
     """Copy scans as requests arrive."""
     runs, target = read_stream(spark, args.arrivals, "copy_runs"), CopyTarget(spark, args.target)
-    copies.copy_on_request(runs, _open(spark, args.source), target, args.progress, args.interval).awaitTermination()
+    source = _open(spark, args.source)
+    copies.copy_on_request(runs, source, target, args.progress, args.interval, args.retry_wait).awaitTermination()
 
 
 @_command("arrivals", "source", "output", "table", "progress", "--interval")
@@ -304,6 +363,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    if getattr(args, "ids_from", None) and args.scan_ids:
+        parser.error("give either --scan-ids or --ids-from")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = spark or build_session()

@@ -96,29 +96,35 @@ def with_stand_in(pairs: DataFrame) -> DataFrame:
     )
 
 
+def chosen_pairs(sources: DataFrame, targets: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Pair a run's chosen sources with its chosen targets; the mapping says which belong together.
+
+    A source whose copy is not chosen is not `matched`, and gets the run's lowest target as a stand-in.
+    """
+    mapped = lookup(mapping.select(*PAIR), targets, ["run_id", "target_scan_id"], "left_semi")
+    lowest = targets.groupBy("run_id").agg(F.min("target_scan_id").alias("stand_in"))
+    return lookup(sources.join(mapped, ["run_id", "source_scan_id"], "left"), lowest, "run_id", "inner").selectExpr(
+        "run_id",
+        "source_scan_id",
+        "coalesce(target_scan_id, stand_in) AS target_scan_id",
+        "target_scan_id IS NOT NULL AS matched",
+    )
+
+
 def compare(
-    mapping: DataFrame,
-    source_details: DataFrame,
-    target_details: DataFrame,
-    extended: bool = False,
-    stand_in: bool = True,
+    pairs: DataFrame, source_details: DataFrame, target_details: DataFrame, extended: bool = False
 ) -> DataFrame:
-    """Set every report row of each source scan in a mapping beside the first row of its target, with a verdict.
+    """Set every report row of each paired source scan beside the first row of its target, with a verdict.
 
-    The details are `detailed_facts` of the two sides. Where `matched` is false the target is only a stand-in, or,
-    without `stand_in`, null like the verdict. `extended` also pairs the planogram and realogram counts, and gives
-    the four-way verdict.
+    The details are `detailed_facts` of the two sides. A pair that is not `matched` has a stand-in as its target, or
+    else nulls for the target's values and the verdict. `extended` also pairs the planogram and realogram counts,
+    and gives the four-way verdict.
     """
     shown = COMPARED_COLUMNS + LAYOUT_COUNTS if extended else COMPARED_COLUMNS
-    pairs = with_matched(mapping, target_details)
-    rows = side_by_side(
-        with_stand_in(pairs) if stand_in else pairs,
-        source_details.selectExpr(*shown),
-        first_rows(target_details).selectExpr(*shown, "map_by_value"),
-        "left",
-    )
+    targets = first_rows(target_details).selectExpr(*shown, "map_by_value", "true AS exists")
+    rows = side_by_side(pairs, source_details.selectExpr(*shown), targets, "left")
     verdict = verdicts.four_way_verdict() if extended else verdicts.five_way_verdict()
-    return rows.withColumn("comment", verdict if stand_in else F.when(F.col("matched"), verdict)).selectExpr(
+    return rows.withColumn("comment", F.when(F.col("target_exists"), verdict)).selectExpr(
         "run_id", *both_sides(shown), "comment", "target_map_by_value AS mav2_map_by", "matched"
     )
 

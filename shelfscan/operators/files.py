@@ -33,6 +33,13 @@ def file_lists(instance: Instance) -> DataFrame:
     return filled.selectExpr("*", "bigint(size(files)) AS file_count")
 
 
+def file_uses(instance: Instance) -> DataFrame:
+    """Each stored file's `status`: `kept` if an existing scan links it, else `scan_gone`, or else `never_linked`."""
+    links = instance.scan_files.join(instance.scans.selectExpr("id AS scan_id", "true AS exists"), "scan_id", "left")
+    uses = links.groupBy("file_id").agg(F.expr("if(bool_or(exists), 'kept', 'scan_gone') AS status"))
+    return instance.image_files.select("file_id").join(uses, "file_id", "left").fillna("never_linked", ["status"])
+
+
 def file_states(image_files: DataFrame) -> DataFrame:
     """Each `file_id` of a file store, and whether it is `available`: whether its content is not null.
 
@@ -71,7 +78,8 @@ def routes_to_images(wanted: DataFrame, image_files: DataFrame) -> Iterator[tupl
         yield around_ids(image_files, wanted.select("file_id")), F.broadcast(wanted)
         return
     stored_in = F.col("_metadata.file_path") if image_files.inputFiles() else F.lit("")
-    located = materialize(wanted.join(image_files.select("file_id", stored_in.alias("_stored_in")), "file_id"), "routes")
+    places = image_files.select("file_id", stored_in.alias("_stored_in"))
+    located = materialize(wanted.join(places, "file_id"), "routes")
     numbered = with_ordinal(located, "_place", ["_stored_in", "file_id", *wanted.drop("file_id").columns])
     for part in _slices(numbered, 1, numbered.count()):
         own_files = image_files.where(stored_in.between(*part.select(F.min("_stored_in"), F.max("_stored_in")).first()))

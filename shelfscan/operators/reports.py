@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators import facts, logs
-from shelfscan.operators.joins import with_flag
+from shelfscan.operators.joins import lookup, with_flag
+from shelfscan.operators.sizes import fits_broadcast
 from shelfscan.sources.instance import Instance
 
 SECTION_COLUMNS = ("store_planogram_id", "planogram_name", "section_id", "section_name")
@@ -31,6 +34,7 @@ DETAILED_COLUMNS = (
     *LAYOUT_COUNTS,
     *LOG_COLUMNS,
 )
+NARROW_DETAILED_COLUMNS = tuple(column for column in DETAILED_COLUMNS if column != "majority_data")
 
 
 def _with_names(rows: DataFrame, instance: Instance) -> DataFrame:
@@ -40,7 +44,7 @@ def _with_names(rows: DataFrame, instance: Instance) -> DataFrame:
 def detailed_facts(instance: Instance) -> DataFrame:
     """The columns of the detailed report, together with the ids of each row's realogram, bay and report.
 
-    The log document, by far the widest column, is joined last, so that no shuffle carries its copies.
+    The log document, by far the widest column, is left to `with_log_text`, so that no shuffle carries its copies.
     """
     return (
         facts.scan_bay_reports(instance, rates=True)
@@ -54,6 +58,25 @@ def detailed_facts(instance: Instance) -> DataFrame:
     )
 
 
+def with_log_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Put `majority_data` from `logs.log_texts` in its place among the columns of report rows."""
+    columns = list(rows.columns)
+    columns.insert(columns.index("map_by_value"), "majority_data")
+    return lookup(rows, texts, "majority_v2_id").select(*columns)
+
+
+def ordered_with_log_text(rows: DataFrame, texts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`with_log_text` in an order. Stored texts that fit a broadcast are attached only after the rows have moved."""
+    if fits_broadcast(texts):
+        return with_log_text(rows.repartitionByRange(*order), F.broadcast(texts)).sortWithinPartitions(*order)
+    return with_log_text(rows, texts).orderBy(*order)
+
+
+def _with_newest_texts(rows: DataFrame, instance: Instance) -> DataFrame:
+    newest = logs.newest_logs(instance.majority_logs).select("log_id")
+    return with_log_text(rows, logs.log_texts(instance.majority_logs, newest))
+
+
 def essential_report(instance: Instance) -> DataFrame:
     """Planogram compliance and on-shelf availability, before and after shelf work, for every scan."""
     return (
@@ -67,12 +90,12 @@ def essential_report(instance: Instance) -> DataFrame:
 
 def detailed_report(instance: Instance) -> DataFrame:
     """The report with shelf counts, the additional-section flag and the newest majority log."""
-    return detailed_facts(instance).selectExpr(*DETAILED_COLUMNS)
+    return _with_newest_texts(detailed_facts(instance).select(*NARROW_DETAILED_COLUMNS), instance)
 
 
 def enriched_facts(instance: Instance) -> DataFrame:
     """All that is known about each report row. The store and planogram ids are null where they point to nothing."""
-    return _with_names(detailed_facts(instance), instance).selectExpr(
+    return _with_newest_texts(_with_names(detailed_facts(instance), instance), instance).selectExpr(
         "scan_id",
         "known_store_id AS store_id",
         "store_name",

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfscan.operators import comparison
+from shelfscan.operators import comparison, requests
 from shelfscan.operators.joins import lookup
+from shelfscan.operators.logs import log_texts
 from shelfscan.operators.mappings import current_mapping, pick_targets, picked_pairs
-from shelfscan.operators.reports import DETAILED_COLUMNS, detailed_facts
+from shelfscan.operators.reports import NARROW_DETAILED_COLUMNS, detailed_facts, ordered_with_log_text
 from shelfscan.plans.result import JobResult, label_counts, logger
 from shelfscan.session import run_together
 from shelfscan.sources.csv_files import checked_run_stamp, csv_path, write_csv
@@ -18,14 +22,72 @@ from shelfscan.sources.scratch import materialize
 
 
 def _details(instance: Instance) -> DataFrame:
-    return detailed_facts(instance).selectExpr(*dict.fromkeys(DETAILED_COLUMNS + comparison.ROW_ORDER))
+    return detailed_facts(instance).selectExpr(*dict.fromkeys(NARROW_DETAILED_COLUMNS + comparison.ROW_ORDER))
 
 
-def _side_report(details: DataFrame, mapping: DataFrame, side: str, by_run: bool) -> DataFrame:
-    run = ["run_id"] if by_run else []
-    scans = mapping.selectExpr(*run, f"{side}_scan_id AS scan_id").distinct()
-    rows = lookup(details, scans, "scan_id", "inner")
-    return rows.selectExpr(*run, *DETAILED_COLUMNS).orderBy(*run, "scan_id", "section_id")
+def _set_aside(**problems: DataFrame) -> dict[str, DataFrame]:
+    """Those of some tables of rejected input that have rows."""
+    found = {name: rows for name, rows in problems.items() if not rows.isEmpty()}
+    for name in found:
+        logger.warning("comparison: the runs in %s are left out", name)
+    return found
+
+
+def _bad_picks(picks: DataFrame) -> DataFrame:
+    return picks.where("problem IS NOT NULL").select("run_id", "token", "problem")
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """The two instances, and where and how the reports are written."""
+
+    source: Instance
+    target: Instance
+    folder: str
+    run_stamp: str
+    extended: bool
+    details_by_run: bool
+
+    def _side_reports(self, scans: DataFrame, details: Sequence[DataFrame]) -> dict[str, DataFrame]:
+        run, reports, texts = ["run_id"] if self.details_by_run else [], {}, {}
+        for side, instance, rows in zip(comparison.SIDES, (self.source, self.target), details):
+            if instance not in texts:
+                texts[instance] = materialize(log_texts(instance.majority_logs, rows.select("majority_v2_id")), "texts")
+            own = lookup(rows, scans.selectExpr(*run, f"{side}_scan_id AS scan_id").distinct(), "scan_id", "inner")
+            reports[f"{side}_scandetails"] = ordered_with_log_text(
+                own.select(*run, *NARROW_DETAILED_COLUMNS), texts[instance], [*run, "scan_id", "section_id"]
+            )
+        return reports
+
+    def run(self, scans: DataFrame, pair: Callable[[DataFrame], DataFrame], set_aside: dict) -> JobResult:
+        """Report on the sources and targets in the stored `scans`, and judge what `pair(target details)` pairs."""
+        details = comparison.build_sides(scans, self.source, self.target, _details)
+        rows, side_reports = run_together(
+            self.source.spark,
+            lambda: materialize(comparison.compare(pair(details[1]), *details, self.extended), "comparison"),
+            dict if self.extended else partial(self._side_reports, scans, details),
+        )
+        analysis = rows.orderBy("run_id", "source_scan_id", "source_section_id")
+        reports = set_aside | {"analysis_with_comments": analysis} | side_reports
+        if not self.extended:
+            reports["analysis_with_comments"] = analysis.withColumnRenamed("mav2_map_by", "MAv2_Map_by")
+            reports["analysis_with_comments_highlighted"] = comparison.with_highlight(reports["analysis_with_comments"])
+
+        writes = (partial(write_csv, reports[name], csv_path(self.folder, name, self.run_stamp)) for name in reports)
+        totals, *paths = run_together(self.source.spark, partial(label_counts, rows, "comment"), *writes)
+        return JobResult(rows, totals, dict(zip(reports, paths)), reports=reports).logged("comparison")
+
+    def run_on_chosen(self, sources: DataFrame, targets: DataFrame, mapping: DataFrame, set_aside: dict) -> JobResult:
+        """Compare tables of `run_id` and a scan id. Nulls, repeats and unknown ids choose nothing."""
+
+        def existing(ids: DataFrame, instance: Instance, name: str) -> DataFrame:
+            known = ids.toDF("run_id", "id").join(instance.scans, "id", "left_semi")
+            return materialize(known.select("run_id", F.col("id").alias(name)).distinct(), "chosen")
+
+        sources = existing(sources, self.source, "source_scan_id")
+        targets = existing(targets, self.target, "target_scan_id")
+        scans = sources.unionByName(targets, allowMissingColumns=True)
+        return self.run(scans, lambda _: comparison.chosen_pairs(sources, targets, mapping), set_aside)
 
 
 def compare_scans(
@@ -47,27 +109,71 @@ def compare_scans(
     A source scan without a copy is compared with another copy of its run, unless `stand_in` is off.
     With `picking_runs`, a table of `run_id` and `picks`, only the picked targets are compared; bad picks are listed.
     """
-    run_stamp = checked_run_stamp(run_stamp)
-    mapping, reports = current_mapping(mapping_lines), {}
+    job = _Comparison(source, target, folder, checked_run_stamp(run_stamp), extended, details_by_run)
+    mapping, set_aside = current_mapping(mapping_lines), {}
     if picking_runs is not None:
         picks = materialize(pick_targets(picking_runs, mapping_lines), "picks")
-        mapping, bad_picks = picked_pairs(mapping, picks), picks.where("problem IS NOT NULL")
-        if not bad_picks.isEmpty():
-            logger.warning("comparison: runs with a bad pick are left out")
-            reports["bad_picks"] = bad_picks.select("run_id", "token", "problem")
+        mapping, set_aside = picked_pairs(mapping, picks), _set_aside(bad_picks=_bad_picks(picks))
     mapping = materialize(mapping, "mapping")
-    details = comparison.build_sides(mapping, source, target, _details)
-    rows = materialize(comparison.compare(mapping, *details, extended, stand_in), "comparison")
-
-    analysis = rows.orderBy("run_id", "source_scan_id", "source_section_id")
-    if extended:
-        reports["analysis_with_comments"] = analysis
-    else:
-        reports["analysis_with_comments"] = analysis.withColumnRenamed("mav2_map_by", "MAv2_Map_by")
-        reports["analysis_with_comments_highlighted"] = comparison.with_highlight(reports["analysis_with_comments"])
-        for side, side_details in zip(comparison.SIDES, details):
-            reports[f"{side}_scandetails"] = _side_report(side_details, mapping, side, details_by_run)
-
-    writes = (partial(write_csv, report, csv_path(folder, name, run_stamp)) for name, report in reports.items())
-    totals, *paths = run_together(source.spark, partial(label_counts, rows, "comment"), *writes)
-    return JobResult(rows, totals, dict(zip(reports, paths))).logged("comparison")
+
+    def pair(target_details: DataFrame) -> DataFrame:
+        pairs = comparison.with_matched(mapping, target_details)
+        return comparison.with_stand_in(pairs) if stand_in else pairs
+
+    return job.run(mapping, pair, set_aside)
+
+
+def _targets_of(runs: DataFrame, mapping_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The targets that each run `picks`, or without picks all that it has mapped; and the bad picks."""
+    picks = materialize(pick_targets(runs, mapping_lines), "picks")
+    mapped = lookup(current_mapping(mapping_lines), runs.where("picks IS NULL").select("run_id"), "run_id", "left_semi")
+    chosen = (rows.select("run_id", "target_scan_id") for rows in (picks.where("selection_ok"), mapped))
+    return DataFrame.union(*chosen), _bad_picks(picks)
+
+
+def compare_requests(
+    source: Instance,
+    target: Instance,
+    mapping_lines: DataFrame,
+    runs: DataFrame,
+    folder: str,
+    run_stamp: str | None = None,
+) -> JobResult:
+    """Compare the scans that each of `runs`, a table like `copy_runs`, lists with the targets that it chooses.
+
+    The mapping only pairs them. A source whose copy is not chosen is set beside the run's lowest chosen target, and
+    a run without any target gets only its source details. Rejected lists and bad picks are written out with their
+    reason. The reports are those of `compare_scans`, each with the run.
+    """
+    job = _Comparison(source, target, folder, checked_run_stamp(run_stamp), extended=False, details_by_run=True)
+    sources = requests.accepted_runs(runs).select("run_id", F.explode("ids"))
+    targets, bad_picks = _targets_of(runs, mapping_lines)
+    targets = lookup(targets, requests.accepted_runs(runs).select("run_id"), "run_id", "left_semi")
+    set_aside = _set_aside(rejected_requests=requests.rejected_runs(runs), bad_picks=bad_picks)
+    return job.run_on_chosen(sources, targets, current_mapping(mapping_lines), set_aside)
+
+
+def compare_listed(
+    source: Instance,
+    target: Instance,
+    mapping_lines: DataFrame,
+    source_ids: Sequence[int],
+    folder: str,
+    target_ids: Sequence[int] | None = None,
+    picks: str | None = None,
+    run_id: int = 0,
+    run_stamp: str | None = None,
+) -> JobResult:
+    """`compare_requests` for one run, whose targets are listed by id, picked, or else all that it has mapped."""
+    if target_ids is not None and picks is not None:
+        raise ValueError("give either target ids or picks")
+    job = _Comparison(source, target, folder, checked_run_stamp(run_stamp), extended=False, details_by_run=False)
+    settings = {"run_id": F.lit(run_id).cast("bigint"), "picks": F.lit(picks).cast("string")}
+    run, lines = source.spark.range(1).withColumns(settings), mapping_lines.where(F.col("run_id") == run_id)
+
+    def listed(ids: Sequence[int]) -> DataFrame:
+        return run.select("run_id", F.explode(F.lit(list(ids)).cast("array<bigint>")))
+
+    mapped, bad_picks = _targets_of(run, lines)
+    targets = mapped if target_ids is None else listed(target_ids)
+    return job.run_on_chosen(listed(source_ids), targets, current_mapping(lines), _set_aside(bad_picks=bad_picks))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators import facts, reports
+from shelfscan.operators import facts, logs, reports
 from shelfscan.operators.selection import ScanIds, select_scans
 from shelfscan.plans.result import JobResult
 from shelfscan.session import run_together
@@ -22,17 +22,21 @@ _STORED_REPORT = """
     post_pog_percentage double, pre_osa_percentage double, post_osa_percentage double, refreshed boolean"""
 
 
-def _publish(report: DataFrame, path: str) -> JobResult:
+def _publish(report: DataFrame, path: str, majority_logs: DataFrame | None = None) -> JobResult:
+    """Write a report. With `majority_logs`, their documents are attached last, and are never stored per row."""
     # Stored first, because sorting samples its input and the totals read it again.
-    rows = materialize(report, "report")
-    order = ["scan_id", "section_id"]
-    # The ids alone tell which scans come first, so the preview reads next to nothing of the wide columns.
-    last_shown = rows.select("scan_id").orderBy("scan_id").limit(_PREVIEW_ROWS).agg(F.max("scan_id")).scalar()
+    stored, order = materialize(report, "report"), ["scan_id", "section_id"]
+    rows, ordered = stored, stored.orderBy(*order)
+    first = ordered.limit(_PREVIEW_ROWS)
+    if majority_logs is not None:
+        texts = materialize(logs.log_texts(majority_logs, stored.select("majority_v2_id")), "log_texts")
+        rows, first = (reports.with_log_text(some, texts) for some in (stored, first))
+        ordered = reports.ordered_with_log_text(stored, texts, order)
     outputs, totals, preview = run_together(
-        rows.sparkSession,
-        lambda: {} if rows.isEmpty() else {"report": write_csv(rows.orderBy(*order), path)},
-        reports.control_totals(rows).first,
-        lambda: rows.where(F.col("scan_id") <= last_shown).orderBy(*order).take(_PREVIEW_ROWS),
+        stored.sparkSession,
+        lambda: {} if stored.isEmpty() else {"report": write_csv(ordered, path)},
+        reports.control_totals(stored).first,
+        lambda: first.orderBy(*order).take(_PREVIEW_ROWS),
     )
     return JobResult(rows, totals.asDict(), outputs, preview)
 
@@ -50,7 +54,8 @@ def write_detailed_report(
 ) -> JobResult:
     """Write the 24-column report, in scan order, as `scan_details_<run stamp>`. No rows give no CSV."""
     path = csv_path(folder, "scan_details", checked_run_stamp(run_stamp))
-    return _publish(reports.detailed_report(select_scans(instance, scan_ids)), path).logged("detailed report")
+    report = reports.detailed_facts(select_scans(instance, scan_ids)).select(*reports.NARROW_DETAILED_COLUMNS)
+    return _publish(report, path, instance.majority_logs).logged("detailed report")
 
 
 def stored_report(spark: SparkSession, path: str) -> KeyedTable:

@@ -18,12 +18,16 @@ def label_counts(rows: DataFrame, column: str) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's `rows`, its control `totals`, the paths of its `outputs`, and a `preview` of a few rows."""
+    """A job's `rows`, its control `totals`, the paths of its `outputs`, and a `preview` of a few rows.
+
+    A job that writes several reports also hands back the rows of each, as `reports`.
+    """
 
     rows: DataFrame
     totals: Mapping[str, float]
     outputs: Mapping[str, str] = field(default_factory=dict)
     preview: Sequence[Row] = ()
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def logged(self, job: str) -> JobResult:
         """Report the totals, outputs and preview to the `shelfscan` logger."""

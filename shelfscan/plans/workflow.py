@@ -47,13 +47,9 @@ def _report_lines(analysis: JobResult) -> list[DataFrame]:
     marks = {
         "source_scandetails": ["1 AS source_rows"],
         "target_scandetails": ["1 AS target_rows"],
-        "analysis_with_comments": ["1 AS analysis_rows", "int(boolean(matched)) AS matched_rows"],
+        "analysis_with_comments": ["1 AS analysis_rows", "int(matched) AS matched_rows"],
     }
-    spark = analysis.rows.sparkSession
-    return [
-        csv_files.read_csv(spark, analysis.outputs[name]).selectExpr("bigint(run_id) AS run_id", *counts)
-        for name, counts in marks.items()
-    ]
+    return [analysis.reports[name].selectExpr("run_id", *counts) for name, counts in marks.items()]
 
 
 def copy_and_compare(

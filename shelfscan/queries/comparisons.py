@@ -32,11 +32,16 @@ def compare_scans_extended(spark: SparkSession, location: str) -> DataFrame:
 
 
 def compare_picked_targets(spark: SparkSession, location: str) -> DataFrame:
-    """Compare only the existing copies that a run's picks choose."""
+    """Compare only the copies that a run's picks choose. One that no longer exists gets no verdict."""
     instance, folder = Instance.open(spark, location), scratch_path(spark, "results")
     lines, runs = instance.scan_mappings, instance.copy_runs
-    result = compare.compare_scans(instance, instance, lines, folder, stand_in=False, picking_runs=runs)
-    return result.rows.where("matched")
+    return compare.compare_scans(instance, instance, lines, folder, stand_in=False, picking_runs=runs).rows
+
+
+def compare_chosen_scans(spark: SparkSession, location: str) -> DataFrame:
+    """Compare the source scans that each request lists with the targets that it chooses."""
+    instance, folder = Instance.open(spark, location), scratch_path(spark, "results")
+    return compare.compare_requests(instance, instance, instance.scan_mappings, instance.copy_runs, folder).rows
 
 
 def run_verdict_summary(spark: SparkSession, location: str) -> DataFrame:

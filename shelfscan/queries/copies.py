@@ -8,7 +8,10 @@ from shelfscan.functions.payloads import AUTO, MAPPED
 from shelfscan.operators import copying, exporting, files
 from shelfscan.plans.copy import copy_scans
 from shelfscan.plans.export import export_images
+from shelfscan.plans.follow_up import follow_up_runs
 from shelfscan.plans.resume import resume_runs
+from shelfscan.plans.store_day import run_store_day
+from shelfscan.plans.sweep import sweep_images
 from shelfscan.plans.transfer import transfer_images
 from shelfscan.plans.workflow import copy_and_compare
 from shelfscan.queries.scans import scan_batches
@@ -68,6 +71,24 @@ def copy_resume_from_checkpoint(spark: SparkSession, location: str) -> DataFrame
     return resume_runs(source.copy_runs, source, _new_target(spark)).rows
 
 
+def copy_pending_scans(spark: SparkSession, location: str) -> DataFrame:
+    """Copy what past runs left unfinished, and add the new pairs to each run's mapping."""
+    source = Instance.open(spark, location)
+    return follow_up_runs(source.copy_runs, source.scan_mappings, source, _new_target(spark)).rows
+
+
+def store_day_run(spark: SparkSession, location: str, store_id: int = 8, day: str = "2025-08-15") -> DataFrame:
+    """Choose one store's scans of one day, then copy, export and report exactly those."""
+    source, folder = Instance.open(spark, location), scratch_path(spark, "results")
+    return run_store_day(source, store_id, day, _new_target(spark), STANDARD_STORE, STANDARD_CAPTURE_TIME, folder).rows
+
+
+def unused_image_sweep(spark: SparkSession, location: str) -> DataFrame:
+    """Divide the file store into the images that scans use and a quarantine of the others."""
+    folders = (scratch_path(spark, name) for name in ("cleaned", "quarantine"))
+    return sweep_images(Instance.open(spark, location), *folders).rows
+
+
 def copy_then_compare_run(spark: SparkSession, location: str) -> DataFrame:
     """Take every request through checking, mapping, copying and comparing, and count what each wrote."""
     source = Instance.open(spark, location)

@@ -26,4 +26,4 @@ SELECT run_id,
             THEN 'Better Mapping (Higher Target POG)'
             ELSE 'No Issues' END AS comment,
        t.map_by_value AS mav2_map_by, matched
-FROM compared_rows
+FROM compared_rows WHERE pairing = 'mapped'

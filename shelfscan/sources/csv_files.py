@@ -127,6 +127,11 @@ def read_mapping(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
     return _as_history(_mapping_cells(spark, path).withColumns(names))
 
 
+def read_source_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The source scans that a mapping CSV lists, as the `scan_ids` of a job. A file without any selects nothing."""
+    return materialize(_mapping_cells(spark, path), "mapping_cells").select("source_scan_id").dropna()
+
+
 def read_run_mappings(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every mapping CSV in the run folders: `run_id`, `file_name` and the two ids.
 
