@@ -44,13 +44,14 @@ def _examples(forest: Forest, labels: np.ndarray, usable: np.ndarray | bool, per
 
 
 def _crawl_examples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
-    """Main text is what the markup itself declares so: inside `article` or `main`, and in no kind of furniture."""
+    """Main text is what the markup itself declares so: in a page's only `article`, and in no furniture."""
     for html in (batch["html"][portion] for batch in batches for portion in portions(batch["html"])):
         forest = Forest([parse(page) for page in html.to_pylist()])
         inherited = forest.downwards(forest.marks, np.bitwise_or)
         declared = (inherited & MARKS["article"] > 0) & (inherited & (FURNITURE | MARKS["form"]) == 0)
         labels = forest.upwards(forest.is_text & declared) > 0
-        yield _examples(forest, labels, labels[forest.roots], per_page)
+        is_clear = labels & (forest.upwards(declared & forest.has(MARKS["article"])) == 1)
+        yield _examples(forest, labels, is_clear[forest.roots], per_page)
 
 
 def _practice_examples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,8 @@ _TOKENS = {
 }
 _TAGS = {
     "text": TEXT,
-    "article": "article main",
+    "article": "article",
+    "main": "main",
     "furniture": "aside button dialog footer menu nav",
     "header": "header",
     "form": "fieldset form",
@@ -38,7 +39,7 @@ MARKS = {name: 1 << bit for bit, name in enumerate([*_TOKENS, *_TAGS, "hidden"])
 _TOKEN_MARKS = {token: MARKS[name] for name, tokens in _TOKENS.items() for token in tokens.split()}
 _TAG_MARKS = {tag: MARKS[name] for name, tags in _TAGS.items() for tag in tags.split()}
 
-MAIN = MARKS["content"] | MARKS["article"]
+MAIN = MARKS["content"] | MARKS["article"] | MARKS["main"]
 FURNITURE = sum(MARKS[name] for name in "navigation margin advert notice comments teasers furniture hidden".split())
 
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
@@ -162,6 +163,24 @@ def _ancestor_features(forest: Forest, subtree: dict[str, np.ndarray]) -> dict[s
     }
 
 
+def _story_features(forest: Forest, subtree: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Where a node lies from a *story*: the smallest element that holds a headline and some running text."""
+    is_plain = forest.is_text & (2 * forest.link_chars < forest.chars)
+    in_heading = forest.has(MARKS["headline"] | MARKS["subheading"])[forest.parents]
+    headlines = forest.upwards(is_plain & forest.has(MARKS["headline"])[forest.parents])
+    holds_story = (headlines > 0) & (forest.upwards(is_plain & ~in_heading) > 0)
+    is_story = holds_story & (forest.over_children(holds_story) == 0)
+    # Comments and teasers come as runs of boxes, each with a few blocks.
+    is_box = (subtree["blocks"] > 1) & ~holds_story & ~forest.has(MARKS["list"] | MARKS["table"])
+    return {
+        "holds_story": holds_story,
+        "in_story": forest.nearest(is_story) >= 0,
+        "stories_on_page": forest.upwards(is_story)[forest.roots],
+        "share_of_stories": forest.upwards(is_story * subtree["share_of_page"])[forest.roots],
+        "boxes_above": forest.downwards(is_box.astype(np.int64), np.add),
+    }
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """A row per feature and a column per node: subtree densities, sibling statistics, depth, tags and tokens."""
     chars, prose = forest.upwards(forest.chars), forest.upwards(forest.chars - forest.link_chars)
@@ -170,6 +189,7 @@ def node_features(forest: Forest) -> np.ndarray:
     of_container = "chars_per_block link_density share_of_page share_in_own_paragraphs densest_to_that_of_page".split()
     parents, inherited = forest.parents, forest.downwards(forest.marks, np.bitwise_or)
     rows = [*subtree.values(), *siblings.values(), *_ancestor_features(forest, subtree).values()]
+    rows += _story_features(forest, subtree).values()
     rows += [subtree[name][above] for name in of_container for above in (parents, parents[parents])]
     rows += [inherited & mark > 0 for mark in MARKS.values()]
     return np.array(rows, np.float32)

@@ -51,9 +51,10 @@ class _Composer:
 
     def comments(self, always_named: bool = False) -> str:
         author = self.random.choice(['<div><a href="/">{}</a></div>', "<b>{}</b>", "<h4>{}</h4>", ""])
+        tag, answer = self.random.choice(["article", "div"]), self.maybe(0.4, '<a href="/">ooooo</a>')
         posts = [
-            self.box(self.random.choice(["article", "div"]), "comment reply", f"{author.format('oooo ooo')}<p>{words}")
-            for words in (self.words(5, 70) for _ in range(self.random.randint(1, 6)))
+            self.box(tag, "comment reply", f"{author.format(self.words(1, 3))}<p>{self.words(3, 120)}</p>{answer}")
+            for _ in range(self.random.randint(1, 6))
         ]
         inner = self.maybe(0.6, f"<h3>{self.words(1, 3)}</h3>") + "".join(posts)
         return self.box("section", "comments discussion responses", inner, always_named)
@@ -80,7 +81,7 @@ class _Composer:
         return self.random.choices(list(kinds), kinds.values())[0]
 
     def article(self) -> str:
-        passages = [f"<p>{self.words(20, 160, MAIN_LETTER)}</p>"]
+        passages = [f"<p>{self.words(8, 160, MAIN_LETTER)}</p>"]
         passages += [self.passage() for _ in range(self.random.choice([0, 1, 2, 4, 6, 9, 14]))]
         self.random.shuffle(passages)
         body = "".join(passages)
@@ -103,7 +104,7 @@ class _Composer:
         top = self.random.choice(["", menu, self.box("header", "header masthead", name.format("ooo oooo") + menu)])
         middle = self.maybe(0.3, self.inset()) + article + self.maybe(0.3, self.inset())
         middle += self.maybe(0.5, self.comments())
-        about = self.maybe(0.5, f"<h3>{self.words(1, 3)}</h3><p>{self.words(8, 60)}</p>")
+        about = self.maybe(0.5, f"<h3>{self.words(1, 3)}</h3><p>{self.words(5, 120)}</p>")
         columns = [
             self.maybe(0.5, self.box("main", "main content", middle)) or middle,
             self.maybe(0.6, self.box("aside", "sidebar rail widget", about + self.links(8))),

@@ -101,6 +101,11 @@ def test_handwritten_layouts(spark, model):
     assert [row.text.split("\n") for row in rows] == [ARTICLE] * len(LAYOUTS)
 
 
+def test_a_short_article_is_told_from_longer_unnamed_comments(spark, model):
+    page = f"<main><div><h1>Brief</h1><p>{prose(1, 25)}</p></div><div>{TALK}</div><div><p>{prose(2, 90)}</div></main>"
+    assert with_main_text(pages(spark, [(1, page)]), model).first().text == f"Brief\n{prose(1, 25)}"
+
+
 def test_accuracy_on_practice_pages_that_were_not_learnt(spark, model):
     unseen = [practice_page(seed) for seed in range(10**6, 10**6 + 300)]
     extracted = "".join(row.text for row in with_main_text(pages(spark, enumerate(unseen)), model).collect())
