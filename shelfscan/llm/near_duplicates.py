@@ -33,8 +33,9 @@ from shelfscan.operators.ranking import first_per_group
 from shelfscan.operators.sizes import broadcast_if_small
 from shelfscan.sources.scratch import materialize, materialize_result
 
-# Each side of a tile holds about this many shingles.
+# Each side of a tile holds about this many shingles. A node counts as so many at least, which bounds a tile's pairs.
 TILE_SHINGLES = 200_000
+_LEAST_NODE_SIZE = 800
 
 # A similarity that equals the threshold must not be lost to the rounding of the weights.
 _ROUNDING = 1e-7
@@ -82,7 +83,8 @@ def _with_buckets(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
             features, sizes = np.append(shingles[start:end], own_feature), np.append(weights[start:end], own_weight)
             buckets.append(band_keys(sampler.sample(features[sizes > 0], sizes[sizes > 0]), similarity.bands))
         totals = run_sums(weights.astype(np.float64), offsets) + private
-        added = {"total": totals, "size": np.diff(offsets), "buckets": pa.array(buckets, pa.list_(pa.int64()))}
+        node_sizes = np.maximum(np.diff(offsets), _LEAST_NODE_SIZE)
+        added = {"total": totals, "size": node_sizes, "buckets": pa.array(buckets, pa.list_(pa.int64()))}
         yield pa.record_batch({name: batch[name] for name in ("node", "shingles", "weights")} | added)
 
 
@@ -207,9 +209,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     compared with A to Z in lower case. A text shorter than a shingle is one shingle, so all texts without words,
     null included, form one class.
     """
-    texts, superseded = _texts_and_superseded(docs, similarity)
-    classes = texts.join(superseded.withColumn("superseded", F.lit(True)), "node", "left")
-    classes = classes.selectExpr("digest", "if(superseded, class_id, row.doc_id) AS class_id", "superseded")
+
+    def text_classes() -> DataFrame:
+        texts, superseded = _texts_and_superseded(docs, similarity)
+        marked = texts.join(superseded.withColumn("superseded", F.lit(True)), "node", "left")
+        return marked.selectExpr("digest", "if(superseded, class_id, row.doc_id) AS class_id", "superseded")
+
+    classes = materialize_result(docs.sparkSession, text_classes, "classes")
     classed = docs.select("doc_id", _digest().alias("digest")).join(classes, "digest", "left")
     return classed.selectExpr("doc_id", "class_id", "superseded IS NOT NULL OR NOT doc_id <=> class_id AS is_duplicate")
 

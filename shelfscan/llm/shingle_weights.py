@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscan.llm.words import Words, offsets_of, pack, places_in_runs, portions, run_sums, span_hashes, unpack
+from shelfscan.sources.scratch import materialize
 
 # The text of one block, and the text whose shingles fill one hash range. They bound a task's memory.
 BLOCK_BYTES = 16 * 2**20
@@ -102,7 +103,8 @@ def shingle_vectors(texts: DataFrame, width: int, rare_share: float, min_shared:
     n_bytes = n_bytes or 1
     blocks = texts.selectExpr(f"node div {max(BLOCK_BYTES * n_texts // n_bytes, 1)} AS block", "node", "text")
     counts = blocks.mapInArrow(partial(_count_blocks, width=width, ranges=math.ceil(n_bytes / RANGE_BYTES)), _COUNTS)
-    answers = counts.groupBy("hash_range").applyInArrow(_answer_blocks, _COUNTS)
+    # Stored, so that the shuffle of all shingles is gone before that of the texts begins.
+    answers = materialize(counts.groupBy("hash_range").applyInArrow(_answer_blocks, _COUNTS), "frequencies")
 
     def weigh(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _weigh_block(block, its_answers, width, n_texts, max(rare_share * n_texts, 1), min_shared)
