@@ -72,11 +72,6 @@ def ordered_with_log_text(rows: DataFrame, texts: DataFrame, order: Sequence[str
     return with_log_text(rows, texts).orderBy(*order)
 
 
-def _with_newest_texts(rows: DataFrame, instance: Instance) -> DataFrame:
-    newest = logs.newest_logs(instance.majority_logs).select("log_id")
-    return with_log_text(rows, logs.log_texts(instance.majority_logs, newest))
-
-
 def essential_report(instance: Instance) -> DataFrame:
     """Planogram compliance and on-shelf availability, before and after shelf work, for every scan."""
     return (
@@ -90,12 +85,14 @@ def essential_report(instance: Instance) -> DataFrame:
 
 def detailed_report(instance: Instance) -> DataFrame:
     """The report with shelf counts, the additional-section flag and the newest majority log."""
-    return _with_newest_texts(detailed_facts(instance).select(*NARROW_DETAILED_COLUMNS), instance)
+    rows = detailed_facts(instance).select(*NARROW_DETAILED_COLUMNS)
+    return with_log_text(rows, logs.newest_log_texts(instance.majority_logs))
 
 
 def enriched_facts(instance: Instance) -> DataFrame:
     """All that is known about each report row. The store and planogram ids are null where they point to nothing."""
-    return _with_newest_texts(_with_names(detailed_facts(instance), instance), instance).selectExpr(
+    rows = _with_names(detailed_facts(instance), instance)
+    return with_log_text(rows, logs.newest_log_texts(instance.majority_logs)).selectExpr(
         "scan_id",
         "known_store_id AS store_id",
         "store_name",

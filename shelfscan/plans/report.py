@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,15 @@ _STORED_REPORT = """
 
 def _publish(report: DataFrame, path: str, majority_logs: DataFrame | None = None) -> JobResult:
     """Write a report. With `majority_logs`, their documents are attached last, and are never stored per row."""
+
+    def store_texts() -> DataFrame | None:
+        return None if majority_logs is None else materialize(logs.newest_log_texts(majority_logs), "log_texts")
+
     # Stored first, because sorting samples its input and the totals read it again.
-    stored, order = materialize(report, "report"), ["scan_id", "section_id"]
-    rows, ordered = stored, stored.orderBy(*order)
-    first = ordered.limit(_PREVIEW_ROWS)
-    if majority_logs is not None:
-        texts = materialize(logs.log_texts(majority_logs, stored.select("majority_v2_id")), "log_texts")
+    stored, texts = run_together(report.sparkSession, partial(materialize, report, "report"), store_texts)
+    order = ["scan_id", "section_id"]
+    rows, ordered, first = stored, stored.orderBy(*order), stored.orderBy(*order).limit(_PREVIEW_ROWS)
+    if texts is not None:
         rows, first = (reports.with_log_text(some, texts) for some in (stored, first))
         ordered = reports.ordered_with_log_text(stored, texts, order)
     outputs, totals, preview = run_together(
