@@ -342,6 +342,7 @@ def test_the_two_top_tens_end_after_ten_and_settle_ties_by_id(spark, tmp_path):
         realogram_bays=SHELVES["realogram_bays"],
         compliance_reports=[SHELVES["compliance_reports"][0] | {"id": key, "section_id": key} for key in ids],
     )
-    newest, hotspots = (catalogue()[n](spark, location) for n in ("newest_scans_per_store_day", "out_of_stock_hotspots"))
+    newest = catalogue()["newest_scans_per_store_day"](spark, location)
+    hotspots = catalogue()["out_of_stock_hotspots"](spark, location)
     assert sorted(tuples(newest, "position", "scan_id", "day_total")) == [(key, 13 - key, 12) for key in ids[:10]]
     assert sorted(tuples(hotspots, "position", "section_id")) == [(key, key) for key in ids[:10]]

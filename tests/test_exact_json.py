@@ -16,7 +16,7 @@ from tests.comparing import tuples
 
 LONG_KEY = f'"{"k" * 50_001}"'
 DEEP = "[" * 20_000 + r'{"z":1.50,"a":"\"\\u0000\u0000 \ud83d é"}' + "]" * 20_000
-FRAGILE = r'{"a":"a\ud83db","b":"\u0000number:5","c":"\u0000<5\u0000>","d":["\\u0000<1","\\\udc00"],"e":[1.0,-7,true,null]}'
+FRAGILE = r'{"a":"a\ud83db","b":"\u0000number:5","c":"\u0000<5\u0000>","d":["\\u0000<1","\\\udc00",1.0,-7,true,null]}'
 
 
 def bodies(instance_of, texts: list[str]) -> list[tuple]:
