@@ -9,7 +9,8 @@ for word, so the result is exact.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ WINDOW_WORDS = 10
 _GRAM_WORDS = 6
 
 # A word here is a run of ASCII letters, digits and any characters beyond ASCII, so punctuation hides no passage.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java looks listed characters up in a table, but tries ranges one after the other.
+_WORD = "[^" + "".join(rf"\x{ord(character):02X}" for character in _SEPARATORS) + "]+"
 
 
 def _words() -> Column:
-    folded = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    old, new = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(text_or_empty(), old, new), " "), "")
 
 
 def _document_key() -> Column:
@@ -42,16 +45,22 @@ def _phrase(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, length), " ")
 
 
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with the `width` - 1 after it, by doubling the reach. The last results are incomplete."""
+
+    def with_later(known: Column, step: int) -> Column:
+        return F.zip_with(known, F.slice(known, step + 1, F.size(known)), lambda one, other: combine(one, other))
+
+    for doubling in range((width - 1).bit_length()):
+        values = let(values, partial(with_later, step=min(2**doubling, width - 2**doubling)))
+    return values
+
+
 def _window_minima(words: Column, span: int) -> Column:
     """The least k-gram hash of every `span` consecutive words."""
     gram = min(span, _GRAM_WORDS)
-
-    def minima(hashes: Column) -> Column:
-        width = span - gram + 1
-        return F.transform(indexes(F.size(hashes) - width + 1), lambda at: F.array_min(F.slice(hashes, at + 1, width)))
-
-    grams = F.transform(indexes(F.size(words) - gram + 1), lambda at: F.xxhash64(F.slice(words, at + 1, gram)))
-    return let(grams, minima)
+    grams = _sliding(words, gram, F.xxhash64) if gram > 1 else F.transform(words, lambda word: F.xxhash64(word))
+    return F.slice(_sliding(grams, span - gram + 1, F.least), 1, F.greatest(F.size(words) - span + 1, F.lit(0)))
 
 
 def _fingerprints(minima: Column) -> Column:

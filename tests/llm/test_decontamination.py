@@ -42,7 +42,8 @@ def test_every_occurrence_of_items_of_every_length_is_found(spark, request, shuf
         expected.append((len(words), len(hit), sorted(hit), sorted(found)))
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    rows = with_benchmark_overlap(docs, table(spark, ITEMS, enumerate(map(" ".join, items)))).orderBy("doc_id").collect()
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    rows = with_benchmark_overlap(docs, benchmark).orderBy("doc_id").collect()
     assert expected == [
         (row.n_words, row.n_hit, [place for span in row.hit_spans for place in range(*span)], row["items"])
         for row in rows
@@ -52,7 +53,7 @@ def test_every_occurrence_of_items_of_every_length_is_found(spark, request, shuf
 def test_odd_rows(spark):
     passage = prose(1, 12)
     items = [(10, passage), (9, passage), (9, passage), (1, None), (2, " ... "), (None, "lost id"), (3, "Café Olé")]
-    rows = [(1, None), (2, ""), (3, "CAFé—x, CAFé...olé"), (4, "CAFÉ OLÉ"), (5, "a lost_id"), (5, "same id")]
+    rows = [(1, None), (2, ""), (3, "CAFé—x, CAFé...olé"), (4, "CAFÉ OLÉ"), (5, "😀\x00lost_\x7fid"), (5, "same id")]
     rows += [(None, f"{prose(2, 100_000)} {passage}"), (None, "clean"), (6, passage), (6, passage)]
     docs, benchmark = with_clashing_columns(documents(spark, rows)), table(spark, ITEMS, items)
     marked = with_benchmark_overlap(docs, benchmark)
