@@ -41,7 +41,10 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def host_quality(spark: SparkSession, location: str) -> DataFrame:
     """Judge each document by the quality rules, and by how often its source breaks them."""
-    return judge_documents(read_table(spark, location, "documents"), F.col("source"))
+    return judge_documents(read_table(spark, location, "documents"), F.col("source")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
+        *("rule_failed", "host", "host_rate", "host_rejected"),
+    )
 
 
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
