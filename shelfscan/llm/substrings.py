@@ -21,8 +21,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfscan.llm.tables import sparing_disk, unwrapped, wrapped
 from shelfscan.llm.words import Words, portions, run_sums, scramble, span_hashes
-from shelfscan.operators.joins import lookup
-from shelfscan.operators.sizes import broadcast_if_small
 from shelfscan.sources.scratch import materialize
 
 # A random 16-bit value per byte, and one for all white space. The rolling hash so forgets a byte after 16 more.
@@ -137,7 +135,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     holders = chunk_rows(_rank()).groupBy("digest").agg(F.min("holder").alias("owner"), F.max("holder").alias("last"))
     shared = materialize(holders.where("owner != last").drop("last"), "chunks")
-    held = lookup(chunk_rows(_key()), broadcast_if_small(shared), "digest", "inner")
+    held = chunk_rows(_key()).join(shared, "digest")
     return held.groupBy(F.col("holder").alias("key")).agg(F.collect_set(F.struct("digest", "owner")).alias("repeats"))
 
 
@@ -155,6 +153,6 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     def cut_out(texts: pa.Array, ranks: pa.Array, known: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut_out(texts[part], ranks[part], known[part], chunking) for part in portions(texts)])
 
-    joined = wrapped(docs, key=_key(), rank=_rank()).join(broadcast_if_small(repeats), "key", "left")
+    joined = wrapped(docs, key=_key(), rank=_rank()).join(repeats, "key", "left")
     cut = joined.select("row", cut_out("row.text", "rank", "repeats").alias("result"))
     return unwrapped(cut.select("row", "result.*"), _RESULT.names)
