@@ -51,7 +51,9 @@ def shielded(text: Column) -> Column:
     next_escape = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!u{_FRAGILE_CODE}).)*+)\\(u{_FRAGILE_CODE})"
     next_number = rf'\G((?:[^"0-9-]++|{STRING}|{_SHORT_INTEGER})*+)({NUMBER})(?!\s*:)'
     escaped = F.when(text.contains("\\u"), F.regexp_replace(text, next_escape, r"$1\\u0000$2")).otherwise(text)
-    return F.regexp_replace(escaped, next_number, f"$1{BARE_OPENING}$2{BARE_CLOSING}")
+    numbers_hidden = F.regexp_replace(escaped, next_number, f"$1{BARE_OPENING}$2{BARE_CLOSING}")
+    # Most documents have nothing to shield.
+    return F.when(text.contains("\\u") | text.rlike("[0-9]{1,18}+[0-9.eE]"), numbers_hidden).otherwise(text)
 
 
 def restored(text: Column) -> Column:
