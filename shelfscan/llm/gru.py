@@ -182,14 +182,16 @@ class Gru:
         weights, state = self.weights(vector), np.zeros((self.hidden, len(starts)), vector.dtype)
         scores = np.empty(len(symbols), vector.dtype)
         while len(starts):
-            places = starts + np.arange(window)[:, None]
+            # As lanes end, the others take longer windows, which keeps the work of a window worth its overhead.
+            steps = min(window * lanes // len(starts), (ends - starts).max())
+            places = starts + np.arange(steps)[:, None]
             states, _ = self._run(weights, symbols.take(places - 1, mode="wrap"), state)
             inside = np.flatnonzero(places < ends)
             places = places.ravel()[inside]
             scored_states = states.reshape(-1, self.hidden).take(inside, axis=0)
             scores[places], _ = self._predict(weights, scored_states, symbols[places])
-            going = starts + window < ends
-            starts, ends, state = starts[going] + window, ends[going], states[-1][going].T.copy()
+            going = starts + steps < ends
+            starts, ends, state = starts[going] + steps, ends[going], states[-1][going].T.copy()
         return scores
 
 

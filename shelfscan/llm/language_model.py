@@ -11,6 +11,7 @@ parameters on its own texts, and the results are averaged. A lost task is simply
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,10 +21,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscan.llm.gru import END, Adam, Gru
 from shelfscan.llm.tables import sparing_disk
-from shelfscan.llm.words import Words, offsets_of, portions, run_sums, scramble
+from shelfscan.llm.words import Words, offsets_of, pack, portions, run_sums, scramble, unpack
 from shelfscan.operators.joins import lookup
 from shelfscan.sources.scratch import materialize
 
@@ -34,7 +36,9 @@ _END_TOKEN = 0
 # A task with little text uses fewer lanes, so that it still makes about this many updates.
 _UPDATES = 64
 
-_PARAMETERS = "n_tokens bigint, weighted binary"
+# A task hands back its parameters in pieces of so many.
+_PIECE_SIZE = 256
+_PIECES = pa.schema({"piece": pa.int64(), "n_tokens": pa.int64(), "values": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -138,24 +142,23 @@ def _train_task(
         lanes = min(settings.lanes, math.ceil(len(symbols) / (settings.window * _UPDATES)))
         network.train(parameters, optimizer, symbols, lanes, settings.window)
         n_tokens += len(symbols)
-    yield pa.record_batch({"n_tokens": [n_tokens], "weighted": [(parameters.astype(np.float64) * n_tokens).tobytes()]})
+    pieces = pack(parameters, np.append(np.arange(0, len(parameters), _PIECE_SIZE), len(parameters)))
+    yield pa.record_batch([np.arange(len(pieces)), np.full(len(pieces), n_tokens), pieces], _PIECES)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_tokens, total = 0, 0.0
+def _average_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    weights, sums = Counter(), Counter()
     for row in (row for batch in batches for row in batch.to_pylist()):
-        n_tokens, total = n_tokens + row["n_tokens"], total + np.frombuffer(row["weighted"])
-    if n_tokens:
-        yield pa.record_batch({"n_tokens": [n_tokens], "weighted": [total.tobytes()]})
+        weights[row["piece"]] += row["n_tokens"]
+        sums[row["piece"]] += np.frombuffer(row["values"], np.float32) * np.float64(row["n_tokens"])
+    for piece, weight in weights.items():
+        yield pa.record_batch([[piece], [weight], [(sums[piece] / weight).astype(np.float32).tobytes()]], _PIECES)
 
 
-def _averaged(results: DataFrame, before: np.ndarray) -> np.ndarray:
-    """The tasks' parameters, weighted by their tokens. They are added up in two levels, and one sum comes back."""
-    fan_in = math.isqrt(results.sparkSession.sparkContext.defaultParallelism)
-    for n_sums in (fan_in, 1):
-        results = results.repartition(n_sums).mapInArrow(_add_up, _PARAMETERS)
-    sums = results.collect()
-    return (np.frombuffer(sums[0].weighted) / sums[0].n_tokens).astype(np.float32) if sums else before
+def _averaged(pieces: DataFrame, before: np.ndarray) -> np.ndarray:
+    """The tasks' parameters, weighted by their tokens. The pieces are averaged apart, and one model comes back."""
+    averages = pieces.where("n_tokens > 0").repartition("piece").mapInArrow(_average_pieces, pieces.schema).toArrow()
+    return unpack(averages.sort_by("piece")["values"], np.float32)[0] if len(averages) else before
 
 
 def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -174,7 +177,7 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
         for period in range(settings.periods):
             texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.periods)) == period).select("text")
             rate = settings.learning_rate * (1 - period / settings.periods)
-            results = texts.mapInArrow(partial(train, shared=parameters, rate=rate), _PARAMETERS)
+            results = texts.mapInArrow(partial(train, shared=parameters, rate=rate), from_arrow_schema(_PIECES))
             parameters = _averaged(results, parameters)
     return LanguageModel(network, parameters, vocabulary, counts, n_tokens or 0, n_distinct, settings)
 

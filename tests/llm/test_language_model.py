@@ -77,7 +77,8 @@ def test_the_model_learns_what_depends_on_a_word_several_places_back(spark):
 
     training = [" ".join(sentence(kind, kind) for kind in random.choices(range(2), k=20)) for _ in range(1500)]
     model = train_language_model(documents(spark, enumerate(training)))
-    right, wrong = sorted(score_documents(documents(spark, [(1, sentence(0, 0)), (2, sentence(0, 1))]), model).collect())
+    probes = documents(spark, [(1, sentence(0, 0)), (2, sentence(0, 1))])
+    right, wrong = sorted(score_documents(probes, model).collect())
     assert right.score > wrong.score + 1
     assert right.base_score == pytest.approx(wrong.base_score, abs=0.1)
 
