@@ -174,7 +174,7 @@ def pair_verdicts(pairs: DataFrame, source: Instance, target: Instance) -> DataF
     """One verdict per pair of existing scans, with the two first reports and how the target was assigned."""
 
     def figures(instance: Instance) -> DataFrame:
-        rows = logs.with_map_by(first_figures(instance), instance.majority_logs)
+        rows = logs.with_map_by(first_figures(instance), logs.newest_methods(instance.majority_logs))
         return rows.selectExpr(*VERDICT_INPUTS, "compliance_report_id AS report_id", "map_by_value AS map_by")
 
     rows = paired(pairs, source, target, figures).withColumn("comment", verdicts.five_way_verdict())

@@ -27,7 +27,7 @@ def accuracy_by_method(pairs: DataFrame, runs: DataFrame, source: Instance, targ
     """
 
     def sections(instance: Instance) -> DataFrame:
-        rows = logs.with_map_by(first_sections(instance), instance.majority_logs)
+        rows = logs.with_map_by(first_sections(instance), logs.newest_methods(instance.majority_logs))
         return rows.select("scan_id", "planogram_name", "section_name", "map_by_value")
 
     known = paired(pairs, source, target, sections).where("source_planogram_name != ''")

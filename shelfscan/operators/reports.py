@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfscan.operators import facts, logs
 from shelfscan.operators.joins import lookup, with_flag
 from shelfscan.operators.sizes import fits_broadcast
+from shelfscan.session import run_together
 from shelfscan.sources.instance import Instance
 
 SECTION_COLUMNS = ("store_planogram_id", "planogram_name", "section_id", "section_name")
@@ -46,13 +48,17 @@ def detailed_facts(instance: Instance) -> DataFrame:
 
     The log document, by far the widest column, is left to `with_log_text`, so that no shuffle carries its copies.
     """
+    rows, methods = run_together(
+        instance.spark,
+        partial(facts.scan_bay_reports, instance, rates=True),
+        partial(logs.newest_methods, instance.majority_logs),
+    )
     return (
-        facts.scan_bay_reports(instance, rates=True)
-        .transform(facts.with_layout_counts, instance)
+        rows.transform(facts.with_layout_counts, instance)
         .transform(facts.with_section_flag, instance)
         .transform(facts.with_daily, instance)
         .transform(facts.with_planogram, instance)
-        .transform(logs.with_map_by, instance.majority_logs)
+        .transform(logs.with_map_by, methods)
         .transform(logs.with_latest_log, instance.majority_logs)
         .withColumn("scan_status", F.lit("processed"))
     )
