@@ -35,7 +35,7 @@ from shelfscan.sources.scratch import materialize, materialize_result
 
 # Each side of a tile holds about this many shingles. A node counts as so many at least, which bounds a tile's pairs.
 TILE_SHINGLES = 200_000
-_LEAST_NODE_SIZE = 800
+_LEAST_NODE_SIZE = 1500
 
 # A similarity that equals the threshold must not be lost to the rounding of the weights.
 _ROUNDING = 1e-7
@@ -144,7 +144,8 @@ def _verified_links(members: DataFrame, vectors: DataFrame, threshold: float) ->
         (F.col("is_probe") & (F.col("tile.row") == row)).alias("is_probe"),
         (F.col("tile.column") == column).alias("is_target"),
     )
-    ordered = placed.repartition("tile").sortWithinPartitions("tile")
+    # Tiles differ a hundredfold in size. Ranges give the tasks equal rows, where a hash gives them equal tiles.
+    ordered = placed.repartitionByRange("tile").sortWithinPartitions("tile")
     return ordered.mapInArrow(partial(_links, threshold=threshold), "node bigint, label bigint")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from shelfscan.llm.words import salted, scramble
 
 # Features are sampled so many at a time, whatever the length of the text.
-_STRIDE = 256
+_STRIDE = 128
 
 
 class WeightedSampler:
