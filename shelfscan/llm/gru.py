@@ -22,18 +22,23 @@ _LOGIT_BOUND = 50.0
 _BIAS_BOUND = 25.0
 _MAX_GRADIENT_NORM = 5.0
 
+# An output layer is computed for about so many terms at a time, which stay in the processor's cache.
+_BLOCK_TERMS = 2**16
+_BITS_PER_NAT = math.log2(math.e)
+
 
 class Weights(NamedTuple):
-    """Views into one flat vector. The rows of the three gate arrays are update, reset and candidate."""
+    """Views into one flat vector.
+
+    The rows of the three gate arrays are update, reset and candidate. The last column of an output layer is its bias.
+    """
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
     gate_bias: np.ndarray
     to_class: np.ndarray
-    class_bias: np.ndarray
     to_symbol: np.ndarray
-    symbol_bias: np.ndarray
 
 
 class _Step(NamedTuple):
@@ -43,13 +48,24 @@ class _Step(NamedTuple):
     candidate: np.ndarray
 
 
-def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The log probability of each state's pick, and the terms and sums that it was made of."""
-    terms = weights @ states.T
-    terms += bias
-    picked = terms[picks, np.arange(len(picks))]
-    sums = np.exp(terms, out=terms).sum(axis=0)
-    return picked - np.log(sums), terms, sums
+def _softmax(
+    layer: np.ndarray, states: np.ndarray, picks: np.ndarray, gradients: tuple[np.ndarray, np.ndarray] | None
+) -> np.ndarray:
+    """The probability of each state's pick. The loss's `gradients` in the layer and the states are added to."""
+    chances, in_bits = np.empty(len(picks), states.dtype), layer * _BITS_PER_NAT
+    block = math.ceil(_BLOCK_TERMS / len(layer))
+    for start in range(0, len(picks), block):
+        rows = slice(start, start + block)
+        terms = in_bits @ states[rows].T
+        sums = np.add.reduce(np.exp2(terms, out=terms))
+        picked = picks[rows] * len(sums) + np.arange(len(sums))
+        chances[rows] = terms.take(picked) / sums
+        if gradients:
+            terms *= 1 / sums
+            terms.put(picked, chances[rows] - 1)
+            gradients[0][:] += terms @ states[rows]
+            gradients[1][rows] += terms.T @ layer
+    return chances
 
 
 class Gru:
@@ -64,7 +80,7 @@ class Gru:
         self.class_offsets, self.classes = np.append(firsts, n_symbols), classes.astype(np.uint16)
         gates, by_class, by_symbol = 3 * hidden, len(firsts), n_symbols
         self._shapes = [(by_symbol, hidden), (gates, hidden), (gates, hidden), (gates, 1)]
-        self._shapes += [(by_class, hidden), (by_class, 1), (by_symbol, hidden), (by_symbol, 1)]
+        self._shapes += [(by_class, hidden + 1), (by_symbol, hidden + 1)]
         self._offsets = offsets_of([math.prod(shape) for shape in self._shapes])
 
     def weights(self, vector: np.ndarray) -> Weights:
@@ -81,52 +97,55 @@ class Gru:
         # The units begin with memories of different lengths.
         weights.gate_bias[: self.hidden, 0] = np.linspace(-1, 3, self.hidden)
         class_counts = np.bincount(self.classes, self.counts)
-        weights.class_bias[:, 0] = np.log(class_counts / class_counts.sum())
-        weights.symbol_bias[:, 0] = np.log(self.counts / class_counts[self.classes])
+        weights.to_class[:, -1] = np.log(class_counts / class_counts.sum())
+        weights.to_symbol[:, -1] = np.log(self.counts / class_counts[self.classes])
         return vector
 
-    def _run(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[_Step]]:
-        """The states (time, lane, unit) after `inputs` (time, lane), from a `state` (unit, lane)."""
-        size, steps = self.hidden, []
-        states = np.empty((*inputs.shape, size), state.dtype)
-        for time, embedded in enumerate(weights.embedding.take(inputs, axis=0)):
-            before = state * (inputs[time] != END).astype(state.dtype)
-            drive, recalled = weights.from_input @ embedded.T + weights.gate_bias, weights.from_state @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:-size] + recalled[:-size]))
-            candidate = np.tanh(drive[-size:] + gates[size:] * recalled[-size:])
-            state = candidate + gates[:size] * (before - candidate)
-            states[time] = state.T
-            steps.append(_Step(before, gates, recalled[-size:], candidate))
-        return states, steps
+    def _run(self, weights: Weights, inputs: np.ndarray, state: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """The states (time, lane, units and a 1) after `inputs` (time, lane), from a `state` (unit, lane).
+
+        What backpropagation needs is added to `steps`.
+        """
+        size, goes_on = self.hidden, (inputs != END).astype(state.dtype)
+        states = np.ones((*inputs.shape, size + 1), state.dtype)
+        for time, symbols in enumerate(inputs):
+            before = state * goes_on[time]
+            drive, recalled = weights.from_input @ weights.embedding.take(symbols, 0).T, weights.from_state @ before
+            drive += weights.gate_bias
+            gates, candidate = drive[:-size], drive[-size:]
+            gates += recalled[:-size]
+            # The logistic function, by way of tanh, which cannot overflow.
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            candidate += gates[size:] * recalled[-size:]
+            state = before - np.tanh(candidate, out=candidate)
+            state *= gates[:size]
+            state += candidate
+            states[time, :, :size] = state.T
+            if steps is not None:
+                steps.append(_Step(before, gates, recalled[-size:], candidate))
+        return states
 
     def _predict(
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of each target. With a `gradient` to fill, also the loss's gradient in the states."""
-        order = np.argsort(self.classes[targets], kind="stable")
-        states, targets = states.take(order, axis=0), targets[order]
-        classes = self.classes[targets]
-        log_probabilities, errors = np.zeros(len(targets), states.dtype), np.zeros_like(states)
-
-        def add_layer(matrix: str, bias: str, outputs: slice, rows: slice, picks: np.ndarray) -> None:
-            layer = getattr(weights, matrix)[outputs]
-            logs, terms, sums = _softmax(layer, getattr(weights, bias)[outputs], states[rows], picks)
-            log_probabilities[rows] += logs
-            if gradient is not None:
-                terms *= 1 / sums
-                terms[picks, np.arange(len(picks))] -= 1
-                getattr(gradient, matrix)[outputs] = terms @ states[rows]
-                getattr(gradient, bias)[outputs, 0] = terms.sum(axis=1)
-                errors[rows] += terms.T @ layer
-
-        add_layer("to_class", "class_bias", slice(None), slice(None), classes)
-        row_offsets = np.searchsorted(classes, np.arange(len(self.class_offsets)))
-        for (first, last), (start, end) in zip(pairwise(self.class_offsets), pairwise(row_offsets)):
+        order = np.argsort(self.classes.take(targets), kind="stable")
+        states, targets = states.take(order, axis=0), targets.take(order)
+        classes, errors = self.classes.take(targets).astype(np.intp), gradient and np.zeros_like(states)
+        chances = _softmax(weights.to_class, states, classes, gradient and (gradient.to_class, errors))
+        row_offsets = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
+        for (first, last), (start, end) in zip(pairwise(self.class_offsets.tolist()), pairwise(row_offsets)):
             if last - first > 1 and end > start:
-                add_layer("to_symbol", "symbol_bias", slice(first, last), slice(start, end), targets[start:end] - first)
+                rows, layer = slice(start, end), weights.to_symbol[first:last]
+                gradients = gradient and (gradient.to_symbol[first:last], errors[rows])
+                chances[rows] *= _softmax(layer, states[rows], targets[rows] - first, gradients)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return log_probabilities[back], errors if gradient is None else errors.take(back, axis=0)
+        logs = np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))
+        return logs.take(back), gradient and errors.take(back, axis=0)
 
     def gradient(
         self, vector: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -134,14 +153,14 @@ class Gru:
         """A window's mean loss, its gradient, and the last state. Backpropagation stops at the window's start."""
         total = np.zeros_like(vector)
         weights, gradient, size = self.weights(vector), self.weights(total), self.hidden
-        states, steps = self._run(weights, inputs, state)
-        logs, errors = self._predict(weights, states.reshape(-1, size), targets.ravel(), gradient)
+        states = self._run(weights, inputs, state, steps := [])
+        logs, errors = self._predict(weights, states.reshape(-1, size + 1), targets.ravel(), gradient)
         errors, embedded = errors.reshape(states.shape), weights.embedding.take(inputs, axis=0)
 
         later, input_errors = np.zeros_like(state), np.empty((size, *inputs.shape), state.dtype)
         pushed = np.empty((3 * size, inputs.shape[1]), state.dtype)
         for time, (before, gates, recalled, candidate) in reversed(list(enumerate(steps))):
-            error = later + errors[time].T
+            error = later + errors[time, :, :size].T
             carried = error * gates[:size]
             np.multiply(error - carried, 1 - candidate * candidate, out=pushed[-size:])
             np.multiply(error, before - candidate, out=pushed[:size])
@@ -155,21 +174,21 @@ class Gru:
             later = (carried + weights.from_state.T @ pushed) * (inputs[time] != END).astype(state.dtype)
         for unit, unit_errors in enumerate(input_errors):
             gradient.embedding[:, unit] = np.bincount(inputs.ravel(), unit_errors.ravel(), len(self.counts))
-        return -logs.mean(), total / inputs.size, states[-1].T.copy()
+        return -logs.mean(), total / inputs.size, states[-1, :, :size].T.copy()
 
     def train(self, vector: np.ndarray, optimizer: Adam, symbols: np.ndarray, lanes: int, window: int) -> None:
         """One pass over a sequence of whole texts, cut into equal lanes. It changes `vector` in place."""
         length = math.ceil(len(symbols) / lanes)
         # The last lane is filled up from the start.
         targets, inputs = (np.resize(part, (lanes, length)).T for part in (symbols, np.roll(symbols, 1)))
-        weights, state = self.weights(vector), np.zeros((self.hidden, lanes), np.float32)
+        state, bounds = np.zeros((self.hidden, lanes), np.float32), np.full_like(vector, np.inf)
+        for layer in (self.weights(bounds).to_class, self.weights(bounds).to_symbol):
+            layer[:, :-1], layer[:, -1] = _LOGIT_BOUND / self.hidden, _BIAS_BOUND
         for start in range(0, length, window):
             now = [np.ascontiguousarray(part[start : start + window], np.intp) for part in (inputs, targets)]
             _, gradient, state = self.gradient(vector, *now, state)
             vector -= optimizer.step(gradient / max(1.0, float(np.linalg.norm(gradient)) / _MAX_GRADIENT_NORM))
-            for matrix, bias in ((weights.to_class, weights.class_bias), (weights.to_symbol, weights.symbol_bias)):
-                matrix.clip(-_LOGIT_BOUND / self.hidden, _LOGIT_BOUND / self.hidden, out=matrix)
-                bias.clip(-_BIAS_BOUND, _BIAS_BOUND, out=bias)
+            np.minimum(np.maximum(vector, -bounds, out=vector), bounds, out=vector)
 
     def score(self, vector: np.ndarray, symbols: np.ndarray, lanes: int, window: int) -> np.ndarray:
         """The log probability of each symbol of whole texts, given all before it in its text.
@@ -185,13 +204,13 @@ class Gru:
             # As lanes end, the others take longer windows, which keeps the work of a window worth its overhead.
             steps = min(window * lanes // len(starts), (ends - starts).max())
             places = starts + np.arange(steps)[:, None]
-            states, _ = self._run(weights, symbols.take(places - 1, mode="wrap"), state)
+            states = self._run(weights, symbols.take(places - 1, mode="wrap"), state)
             inside = np.flatnonzero(places < ends)
             places = places.ravel()[inside]
-            scored_states = states.reshape(-1, self.hidden).take(inside, axis=0)
+            scored_states = states.reshape(-1, self.hidden + 1).take(inside, axis=0)
             scores[places], _ = self._predict(weights, scored_states, symbols[places])
             going = starts + steps < ends
-            starts, ends, state = starts[going] + steps, ends[going], states[-1][going].T.copy()
+            starts, ends, state = starts[going] + steps, ends[going], states[-1, going, :-1].T.copy()
         return scores
 
 
