@@ -8,6 +8,7 @@ them is kept. Nothing is shuffled.
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,17 +26,27 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = r"(?:19|20)\d\d"
 
+# The published prefixes by which cloud, code hosting, payment and chat services mark their keys.
+_CLOUD_PREFIX = "A[KS]IA"
+_TOKEN_PREFIX = "(?:gh[pousr]_|[sr]k_(?:live|test)_|xox[abprs]-|AIza)"
+# Cloud key ids are written in base 32, which has only six of the digits.
+_BASE_32 = (string.ascii_uppercase, "234567", "0189")
+
 # A value neither continues a word nor is part of a longer dotted number.
 _STARTS, _ENDS = r"(?<![A-Za-z0-9_])(?<!\d\.)", r"(?![A-Za-z0-9_]|\.\d)"
 
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value: a pattern without capturing groups, and its pseudonym, which is null if it is not valid."""
+    """A kind of value: a pattern without capturing groups, and its pseudonym, which is null if it is not valid.
+
+    The `clue` is a cheap pattern that every such value holds. A text without the clue of any format is not searched.
+    """
 
     kind: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    clue: str = "."
 
 
 def _only(characters: str, value: Column) -> Column:
@@ -138,31 +149,59 @@ def _between(keeping: str, alphabets: tuple[str, ...]) -> Callable[[Column, Feis
     return pseudonym
 
 
+def _labelled(names: str) -> str:
+    """The start of an assignment to one of the names, like `db_password = "`."""
+    return rf"""(?:[A-Za-z]{{1,20}}+_){{0,3}}(?i:{names})["']? ?[=:] ?["']?"""
+
+
+def _password(value: Column, cipher: Feistel) -> Column:
+    """A plain word after a colon is taken for prose, as in `Password: required`."""
+    new = _between(r"""([^=:]+[=:] ?["']?)(.*)()""", ALPHANUMERIC)(value, cipher)
+    return F.when(~value.rlike(r"^\w+: ?\p{L}+$"), new)
+
+
+_numeric = partial(Format, clue=r"\d")
+
 # Where two patterns match at one place, the earlier one counts.
 FORMATS = (
     Format(
         "email",
         r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         _between(r"()(.*)(\.[A-Za-z]+)", ALPHANUMERIC),
+        clue="@",
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Format("ip", r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ip_address),
-    Format(
+    _numeric("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
+    _numeric("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    _numeric("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
+    _numeric("ip", r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ip_address),
+    _numeric(
         "date",
         rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) {_YEAR}",
         _date,
     ),
-    Format(
+    _numeric(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
         _between(r"(\+\d{1,3}(?=\D)|\+\d|)(.*)()", DIGITS),
     ),
     Format(
         "secret",
-        r"""(?i:token|secret|api_key) ?[=:] ?["']?[\da-fA-F]{32,128}""",
+        _labelled("token|secret|api_?key") + r"[\da-fA-F]{32,128}",
         _between(r"(.*?)([\da-fA-F]+)()", HEX),
+        clue="[=:]",
+    ),
+    Format(
+        "password",
+        _labelled("password|passwd|pwd") + r"""[^\h\v"'&;,<>]{5,127}[\p{L}\d]""",
+        _password,
+        clue="[=:]",
+    ),
+    Format("access_key", rf"{_CLOUD_PREFIX}[A-Z\d]{{16}}", _between("(....)(.*)()", _BASE_32), clue=_CLOUD_PREFIX),
+    Format(
+        "api_token",
+        rf"{_TOKEN_PREFIX}[\w-]{{19,254}}[A-Za-z\d]",
+        _between(f"({_TOKEN_PREFIX})(.*)()", ALPHANUMERIC),
+        clue=_TOKEN_PREFIX,
     ),
 )
 
@@ -187,8 +226,8 @@ def _replaced(text: Column, key: str, formats: Sequence[Format], inverse: bool)
         kinds = F.filter(values, lambda one: one["new"].isNotNull())["kind"]
         return F.struct(F.when(text.isNotNull(), F.array_join(pieces, "")).alias("text"), kinds.alias("pii_kinds"))
 
-    # Every format has a digit or an at sign, and most texts have neither.
-    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(any_format), 0)).otherwise(F.array())
+    any_clue = "|".join(dict.fromkeys(each.clue for each in formats))
+    candidates = F.when(text.rlike(any_clue), F.regexp_extract_all(text, F.lit(any_format), 0)).otherwise(F.array())
     return let(F.transform(candidates, judged), rewritten)
 
 

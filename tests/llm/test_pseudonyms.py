@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan.llm import queries
-from shelfscan.llm.feistel import Feistel
-from shelfscan.llm.pseudonyms import pseudonymize
+from shelfscan.llm.feistel import ALPHANUMERIC, Feistel
+from shelfscan.llm.pseudonyms import FORMATS, Format, pseudonymize
 from tests.llm.corpora import assert_own_columns_survive, documents, plan_of, prose, with_clashing_columns
 
 
@@ -41,6 +41,12 @@ VALUES = {
     "+44 20 7946 0958": ("phone", shaped(r"\+44 \d\d \d{4} \d{4}")),
     "Zoé.91@mail6.example.com": ("email", shaped(r"[A-Z][a-z][à-ý]\.\d\d@[a-z]{4}\d\.[a-z]{7}\.com")),
     f'token = "{"0a" * 20}': ("secret", shaped(r'token = "(\d[a-f]){20}')),
+    f"access_token:{'ab' * 16}": ("secret", shaped(r"access_token:[a-f]{32}")),
+    "password=madeup": ("password", shaped(r"password=[a-z]{6}")),
+    'DB_PASSWORD": "Made!up-42': ("password", shaped(r'DB_PASSWORD": "[A-Z][a-z]{3}![a-z]{2}-\d\d')),
+    f"AKIA{'MADEUP27' * 2}": ("access_key", shaped(r"AKIA([A-Z]{6}[2-7]{2}){2}")),
+    f"ASIA{'FAKE' * 4}": ("access_key", shaped(r"ASIA[A-Z]{16}")),
+    f"ghp_{'MadeUp' * 6}": ("api_token", shaped(r"ghp_([A-Z][a-z]{3}[A-Z][a-z]){6}")),
 }
 
 
@@ -87,6 +93,21 @@ def test_what_fails_its_check_is_left_alone(spark):
     assert [(row.text, row.n_pseudonyms) for row in rewritten(spark, [text])] == [(text, 0)]
 
 
+def test_a_password_stays_linked_under_any_label_and_prose_about_one_is_left_alone(spark):
+    talk = "Password: required. The password is long. ASIA and AKIAS use sk_live_keys, pwd= abcdef"
+    texts = ["password=made4up!!", "{'db_passwd': 'made4up'}", "?pwd=made4up&page=two", talk]
+    plain, quoted, in_url, untouched = (row.text for row in rewritten(spark, texts))
+    new = plain.removeprefix("password=").removesuffix("!!")
+    assert new != "made4up"
+    assert (quoted, in_url, untouched) == (f"{{'db_passwd': '{new}'}}", f"?pwd={new}&page=two", talk)
+
+
+def test_an_added_format_needs_no_clue(spark):
+    badge = Format("badge", "[A-Z]{3}/[A-Z]{5}", lambda value, cipher: cipher.text(value, ALPHANUMERIC))
+    (row,) = rewritten(spark, ["wears ABC/DEFGH"], formats=[*FORMATS, badge])
+    assert row.pii_kinds == ["badge"] and re.fullmatch("wears (?!ABC/DEFGH)[A-Z]{3}/[A-Z]{5}", row.text)
+
+
 def test_a_real_corpus_loses_its_personal_data_and_nothing_else(spark, sample):
     result = queries.pseudonymized_texts(spark, sample)
     texts = dict(queries.read_table(spark, sample, "documents").select("doc_id", "text").collect())
