@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.tables import WORD, sparing_disk, text_or_empty, unwrapped, wrapped
+from shelfscan.llm.tables import WORD, sparing_disk, text_or_empty, unwrapped, with_repeat_number, wrapped
 from shelfscan.operators.joins import lookup
 from shelfscan.operators.ranking import with_ordinal
 from shelfscan.operators.sizes import broadcast_if_small
@@ -67,13 +67,13 @@ def _targets(sources: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _last_keys(draws: DataFrame, remainders: DataFrame) -> DataFrame:
-    """For each source `group`, the greatest key that its `remainder` takes.
+    """For each source `group`, the `last_key` that its `remainder` takes, and the `surplus` of rows with that key.
 
     The prefix sums are taken within bins of the key, and then across them. Whatever the qualities, the logarithm of
     a key has a density below 1/e, so both a bin and the list of bins grow only with the root of the corpus.
     """
     bins_per_unit = 1 + math.sqrt(draws.count()) / 8
-    tied = draws.groupBy("group", "key").agg(F.sum("size").alias("size"))
+    tied = draws.groupBy("group", "key").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     binned = tied.withColumn("bin", F.floor(F.log("key") * bins_per_unit))
     before = F.sum("size").over(Window.partitionBy("group").orderBy("bin")) - F.col("size")
     bins = binned.groupBy("group", "bin").agg(F.sum("size").alias("size")).withColumn("before", before)
@@ -81,11 +81,14 @@ def _last_keys(draws: DataFrame, remainders: DataFrame) -> DataFrame:
 
     through = F.sum("size").over(Window.partitionBy("group", "bin").orderBy("key"))
     summed = lookup(binned, reached, ["group", "bin"], "inner").withColumn("through", through)
-    return summed.where("through - size / 2 <= room").groupBy("group").agg(F.max("key").alias("last_key"))
+    taken = summed.where("through - size + size / n_rows / 2 <= room").selectExpr(
+        "group", "key AS last_key", "greatest(ceil(try_divide(through - room, size / n_rows) - 0.5), 0) AS surplus"
+    )
+    return taken.groupBy("group").agg(F.max(F.struct("last_key", "surplus")).alias("last")).select("group", "last.*")
 
 
 def _plan(drawn: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
-    """Per source `group`: `source_size`, `target`, the complete `epochs`, and the `last_key` of the sample."""
+    """Per source `group`: `source_size`, `target`, the complete `epochs`, and the sample's end from `_last_keys`."""
     draws = materialize(drawn.select("group", "size", "key"), "draws")
     sizes = draws.groupBy("group").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy(F.struct("source").alias("group")).agg(F.max("weight").alias("weight"))
@@ -96,6 +99,14 @@ def _plan(drawn: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
     return sources.drop("weight").join(_last_keys(draws, remainders), "group", "left")
 
 
+def _without_surplus(planned: DataFrame) -> DataFrame:
+    """Repeated rows draw one key. Where a sample ends among them, take it back from those that no longer fit."""
+    at_end = F.expr("key <=> last_key AND surplus > 0")
+    tied = with_repeat_number(planned.where(at_end), ["group"])
+    trimmed = tied.withColumn("copies", F.expr("copies - int(repeat <= surplus)")).drop("repeat")
+    return planned.where(~at_end).unionByName(trimmed)
+
+
 def _planned(docs: DataFrame, weights: DataFrame, size: Column, quality: Column, budget: Budget) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(budget.seed), "doc_id", "text"), 12) + 0.5) / 2**52
     quality = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
@@ -104,7 +115,8 @@ def _planned(docs: DataFrame, weights: DataFrame, size: Column, quality: Column,
     with sparing_disk(docs.sparkSession):
         plan = materialize_result(docs.sparkSession, lambda: _plan(drawn, weights, budget), "mix")
     planned = drawn.join(broadcast_if_small(plan), "group")
-    return planned.withColumn("copies", F.expr("int(epochs + if(key <= last_key, 1, 0))"))
+    planned = planned.withColumn("copies", F.expr("int(epochs + if(key <= last_key, 1, 0))"))
+    return _without_surplus(planned) if plan.where("surplus > 0").count() else planned
 
 
 def with_copies(
@@ -114,8 +126,8 @@ def with_copies(
 
     `weights` has a `weight` per `source`; null is a source too, and one without a weight gives nothing. Documents
     are taken whole, so a source misses its target by half a document at most. Rows with the same id and text draw
-    the same key and count as one such document. A null size is 0, and a null, NaN or non-positive quality is drawn
-    last. The result depends only on the rows and the seed.
+    the same key, and as many of them are taken as fit. A null size is 0, and a null, NaN or non-positive quality is
+    drawn last. The result depends only on the rows and the seed.
     """
     return unwrapped(_planned(docs, weights, size, quality, budget), ["size", "source_size", "target", "copies"])
 

@@ -8,7 +8,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.operators.ranking import with_ordinal
 from shelfscan.session import prepare, settings_applied
+from shelfscan.sources.scratch import materialize
 
 # A word of a text, unless an operator says otherwise: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,6 +37,15 @@ def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
 
 
+def with_repeat_number(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Count the `wrapped` rows of each group from 1, as `repeat`, even where they are equal and fill many tasks.
+
+    Only rows that are equal in all columns can change places in a rerun.
+    """
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
+    return with_ordinal(materialize(rows.withColumns(order), "repeats"), "repeat", list(order), within).drop(*order)
+
+
 def unwrapped(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """The caller's columns again, followed by the working columns in `added`, which replace any of their names."""
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]

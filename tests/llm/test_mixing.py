@@ -55,6 +55,16 @@ def test_chances_follow_quality_whatever_the_partitioning(spark):
     assert taken == sample(docs.repartition(7), 0) != sample(docs, 1)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_sample_can_end_among_the_rows_of_one_repeated_record(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    docs = documents(spark, [(None, "four words each time", None)] * 1000 + [(1, "two words", "other")] * 7)
+    weights = table(spark, "source string, weight double", [(None, 4000), ("other", 14)])
+    rows = with_copies(docs.repartition(5), weights, word_count(), F.lit(1), Budget(1.3)).collect()
+    assert Counter((row.doc_id, row.copies) for row in rows) == {(None, 2): 300, (None, 1): 700, (1, 2): 2, (1, 1): 5}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "silent"), (None, "a b", None), (None, "a b", None), (2, prose(1, 100_000), "long")]
     docs = with_clashing_columns(documents(spark, [*rows, (3, "not wanted", "unlisted")]))
