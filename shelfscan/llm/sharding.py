@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.tables import sparing_disk, text_or_empty, unwrapped, wrapped
+from shelfscan.llm.tables import sparing_disk, text_or_empty, unwrapped, with_repeat_number, wrapped
 from shelfscan.sources import paths
+from shelfscan.sources.scratch import materialize
 
 # A slot is written by one task, so choose enough of them for the size that the corpus will reach.
 DEFAULT_SLOTS = 4096
@@ -28,6 +29,9 @@ MAX_SLOTS = 2**20
 # Slots move only while their shard is this much above the mean.
 TOLERANCE = 0.005
 
+# The rows of one record stay together up to twice the rows of a mean slot, and so many more.
+_SPARE_ROWS = 16
+
 
 def record_size() -> Column:
     """The UTF-8 bytes of `text`, and one for its end. A null text has only that one."""
@@ -67,6 +71,18 @@ def assign_slots(slot_bytes: Sequence[int], n_shards: int, before: Sequence[int]
     return shards
 
 
+def _spread_repeats(hashed: DataFrame, most_repeats: int) -> DataFrame:
+    """Where a record has more than `most_repeats` rows, count its `hash` up, which deals them over the slots in turn.
+
+    Each such record has more rows than a mean slot, so there are fewer of them than slots.
+    """
+    counts = hashed.groupBy("hash").count()
+    crowds = F.broadcast(materialize(counts.where(F.col("count") > most_repeats).drop("count"), "crowds"))
+    repeats = with_repeat_number(hashed.join(crowds, "hash", "left_semi"), ["hash"])
+    dealt = repeats.withColumn("hash", F.shiftright("hash", 1) + F.col("repeat")).drop("repeat")
+    return hashed.join(crowds, "hash", "left_anti").unionByName(dealt)
+
+
 @dataclass(frozen=True)
 class ShardedCorpus:
     """A folder of numbered versions, each with its `shards` and its `slot_map`. It expects one writer at a time.
@@ -101,10 +117,28 @@ class ShardedCorpus:
             raise ValueError(f"{self.folder} has {len(shards)} slots, not {self.n_slots}")
         return shards
 
-    def _next_map(self, slotted: DataFrame, n_shards: int) -> DataFrame:
-        rows, sizes, before = [0] * self.n_slots, [0] * self.n_slots, self._current_shards()
-        for slot, count, size in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
+    def _slot(self) -> Column:
+        return F.pmod("hash", F.lit(self.n_slots)).cast("int")
+
+    def _totals(self, hashed: DataFrame) -> tuple[list[int], list[int]]:
+        """The rows and the bytes of each slot."""
+        rows, sizes = [0] * self.n_slots, [0] * self.n_slots
+        for slot, count, size in hashed.groupBy(self._slot()).agg(F.count("*"), F.sum("size")).collect():
             rows[slot], sizes[slot] = count, size
+        return rows, sizes
+
+    def _slotted(self, docs: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
+        """The rows with their `hash` and `virtual_slot`, and the `_totals` of these."""
+        hashed = wrapped(docs, hash=F.xxhash64("doc_id", "text"), size=record_size())
+        rows, sizes = self._totals(hashed)
+        most_repeats = 2 * sum(rows) // self.n_slots + _SPARE_ROWS
+        if max(rows) > most_repeats:
+            hashed = _spread_repeats(hashed, most_repeats)
+            rows, sizes = self._totals(hashed)
+        return hashed.withColumn("virtual_slot", self._slot()), rows, sizes
+
+    def _next_map(self, rows: list[int], sizes: list[int], n_shards: int) -> DataFrame:
+        before = self._current_shards()
         shards, filled, firsts = assign_slots(sizes, n_shards, before), [0] * n_shards, []
         for shard, count in zip(shards, rows):
             firsts.append(filled[shard])
@@ -119,15 +153,15 @@ class ShardedCorpus:
 
         Each row gets its `virtual_slot`, its `shard`, and its `position` there, gapless from 0. The slot comes from
         the id and the text, so that neither copies of a text nor a null or repeated id pile up. Rows that agree in
-        both are all kept, side by side. An empty table gives a map and no rows.
+        both are all kept: side by side, or dealt over the slots if they would overfill one. An empty table gives a
+        map and no rows.
         """
         if not 1 <= n_shards <= self.n_slots <= MAX_SLOTS:
             raise ValueError(f"need 1 <= shards <= slots <= {MAX_SLOTS}, got {n_shards} and {self.n_slots}")
-        slotted = wrapped(docs, hash=F.xxhash64("doc_id", "text"), size=record_size())
-        slotted = slotted.withColumn("virtual_slot", F.pmod("hash", F.lit(self.n_slots)).cast("int"))
         version = max(self._begun(), default=0) + 1
         with sparing_disk(self.spark):
-            slot_map = self._next_map(slotted, n_shards)
+            slotted, rows, sizes = self._slotted(docs)
+            slot_map = self._next_map(rows, sizes, n_shards)
             placed = slotted.join(F.broadcast(slot_map), "virtual_slot").repartitionByRange("shard", "virtual_slot")
             in_slot = F.row_number().over(Window.partitionBy("shard", "virtual_slot").orderBy("hash"))
             placed = placed.withColumn("position", F.col("first_position") + in_slot - 1)
