@@ -29,6 +29,9 @@ MAX_SLOTS = 2**20
 # Slots move only while their shard is this much above the mean.
 TOLERANCE = 0.005
 
+# A writing task gets whole slots of about so many bytes together.
+TASK_BYTES = 128 * 2**20
+
 # The rows of one record stay together up to twice the rows of a mean slot, and so many more.
 _SPARE_ROWS = 16
 
@@ -71,6 +74,15 @@ def assign_slots(slot_bytes: Sequence[int], n_shards: int, before: Sequence[int]
     return shards
 
 
+def writing_tasks(slot_bytes: Sequence[int], shards: Sequence[int], n_tasks: int) -> list[int]:
+    """The task of each slot. Tasks get near-equal bytes, shard after shard, so that each writes few files."""
+    tasks, written, total = [0] * len(shards), 0, sum(slot_bytes) + 1
+    for slot in sorted(range(len(shards)), key=shards.__getitem__):
+        tasks[slot] = written * n_tasks // total
+        written += slot_bytes[slot]
+    return tasks
+
+
 def _spread_repeats(hashed: DataFrame, most_repeats: int) -> DataFrame:
     """Where a record has more than `most_repeats` rows, count its `hash` up, which deals them over the slots in turn.
 
@@ -137,13 +149,15 @@ class ShardedCorpus:
             rows, sizes = self._totals(hashed)
         return hashed.withColumn("virtual_slot", self._slot()), rows, sizes
 
-    def _next_map(self, rows: list[int], sizes: list[int], n_shards: int) -> DataFrame:
+    def _next_map(self, rows: list[int], sizes: list[int], n_shards: int, n_tasks: int) -> DataFrame:
+        """The edited map, with the `task` that writes each slot."""
         before = self._current_shards()
         shards, filled, firsts = assign_slots(sizes, n_shards, before), [0] * n_shards, []
         for shard, count in zip(shards, rows):
             firsts.append(filled[shard])
             filled[shard] += count
         ids = {"virtual_slot": range(self.n_slots), "shard": shards, "previous_shard": before or [None] * self.n_slots}
+        ids["task"] = writing_tasks(sizes, shards, n_tasks)
         columns = {name: pa.array(values, pa.int32()) for name, values in ids.items()}
         totals = {"n_rows": rows, "n_bytes": sizes, "first_position": firsts}
         return self.spark.createDataFrame(pa.table(columns | totals))
@@ -161,11 +175,13 @@ class ShardedCorpus:
         version = max(self._begun(), default=0) + 1
         with sparing_disk(self.spark):
             slotted, rows, sizes = self._slotted(docs)
-            slot_map = self._next_map(rows, sizes, n_shards)
-            placed = slotted.join(F.broadcast(slot_map), "virtual_slot").repartitionByRange("shard", "virtual_slot")
-            in_slot = F.row_number().over(Window.partitionBy("shard", "virtual_slot").orderBy("hash"))
+            least_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            n_tasks = min(max(sum(sizes) // TASK_BYTES + 1, least_tasks), self.n_slots)
+            slot_map = self._next_map(rows, sizes, n_shards, n_tasks)
+            placed = slotted.join(F.broadcast(slot_map), "virtual_slot").repartitionById(n_tasks, "task")
+            in_slot = F.row_number().over(Window.partitionBy("shard", "virtual_slot", "task").orderBy("hash"))
             placed = placed.withColumn("position", F.col("first_position") + in_slot - 1)
             records = unwrapped(placed, ["virtual_slot", "position", "shard"])
             records.write.partitionBy("shard").parquet(self._path(version, "shards"))
-            slot_map.coalesce(1).write.parquet(self._path(version, "slot_map"))
+            slot_map.drop("task").coalesce(1).write.parquet(self._path(version, "slot_map"))
         return self.spark.read.schema(records.schema).parquet(self._path(version, "shards"))
