@@ -8,11 +8,13 @@ them is kept. Nothing is shuffled.
 from __future__ import annotations
 
 import hashlib
+import operator
+import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 _YEAR = r"(?:19|20)\d\d"
 
 # The published prefixes by which cloud, code hosting, payment and chat services mark their keys.
-_CLOUD_PREFIX = "A[KS]IA"
+_CLOUD_PREFIXES = ("AKIA", "ASIA")
 _TOKEN_PREFIX = "(?:gh[pousr]_|[sr]k_(?:live|test)_|xox[abprs]-|AIza)"
 # Cloud key ids are written in base 32, which has only six of the digits.
 _BASE_32 = (string.ascii_uppercase, "234567", "0189")
@@ -40,13 +42,13 @@ _STARTS, _ENDS = r"(?<![A-Za-z0-9_])(?<!\d\.)", r"(?![A-Za-z0-9_]|\.\d)"
 class Format:
     """A kind of value: a pattern without capturing groups, and its pseudonym, which is null if it is not valid.
 
-    The `clue` is a cheap pattern that every such value holds. A text without the clue of any format is not searched.
+    Every such value holds one of the strings in `clues`. A text without a clue of any format is not searched.
     """
 
     kind: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
-    clue: str = "."
+    clues: tuple[str, ...] = ("",)
 
 
 def _only(characters: str, value: Column) -> Column:
@@ -160,7 +162,7 @@ def _password(value: Column, cipher: Feistel) -> Column:
     return F.when(~value.rlike(r"^\w+: ?\p{L}+$"), new)
 
 
-_numeric = partial(Format, clue=r"\d")
+_numeric = partial(Format, clues=tuple(string.digits))
 
 # Where two patterns match at one place, the earlier one counts.
 FORMATS = (
@@ -168,7 +170,7 @@ FORMATS = (
         "email",
         r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         _between(r"()(.*)(\.[A-Za-z]+)", ALPHANUMERIC),
-        clue="@",
+        clues=("@",),
     ),
     _numeric("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     _numeric("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
@@ -188,24 +190,38 @@ FORMATS = (
         "secret",
         _labelled("token|secret|api_?key") + r"[\da-fA-F]{32,128}",
         _between(r"(.*?)([\da-fA-F]+)()", HEX),
-        clue="[=:]",
+        clues=("=", ":"),
     ),
     Format(
         "password",
         _labelled("password|passwd|pwd") + r"""[^\h\v"'&;,<>]{5,127}[\p{L}\d]""",
         _password,
-        clue="[=:]",
+        clues=("=", ":"),
+    ),
+    Format(
+        "access_key",
+        rf"(?:{'|'.join(_CLOUD_PREFIXES)})[A-Z\d]{{16}}",
+        _between("(....)(.*)()", _BASE_32),
+        clues=_CLOUD_PREFIXES,
     ),
-    Format("access_key", rf"{_CLOUD_PREFIX}[A-Z\d]{{16}}", _between("(....)(.*)()", _BASE_32), clue=_CLOUD_PREFIX),
     Format(
         "api_token",
         rf"{_TOKEN_PREFIX}[\w-]{{19,254}}[A-Za-z\d]",
         _between(f"({_TOKEN_PREFIX})(.*)()", ALPHANUMERIC),
-        clue=_TOKEN_PREFIX,
+        clues=("_", "xox", "AIza"),
     ),
 )
 
 
+def _has_clue(text: Column, formats: Sequence[Format]) -> Column:
+    """Single characters are looked for together and longer clues one by one, as Java is slow at alternatives."""
+    clues = sorted({clue for each in formats for clue in each.clues})
+    found = [text.contains(clue) for clue in clues if len(clue) != 1]
+    if characters := "".join(clue for clue in clues if len(clue) == 1):
+        found.insert(0, text.rlike(f"[{re.escape(characters)}]"))
+    return reduce(operator.or_, found)
+
+
 def _replaced(text: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
     """A struct of the new `text` and the `pii_kinds` that were replaced, in their order."""
     # The key becomes part of the plan. Only a digest of it is used, which has one length whatever the key's.
@@ -226,8 +242,7 @@ def _replaced(text: Column, key: str, formats: Sequence[Format], inverse: bool)
         kinds = F.filter(values, lambda one: one["new"].isNotNull())["kind"]
         return F.struct(F.when(text.isNotNull(), F.array_join(pieces, "")).alias("text"), kinds.alias("pii_kinds"))
 
-    any_clue = "|".join(dict.fromkeys(each.clue for each in formats))
-    candidates = F.when(text.rlike(any_clue), F.regexp_extract_all(text, F.lit(any_format), 0)).otherwise(F.array())
+    candidates = F.when(_has_clue(text, formats), F.regexp_extract_all(text, F.lit(any_format), 0)).otherwise(F.array())
     return let(F.transform(candidates, judged), rewritten)
 
 
