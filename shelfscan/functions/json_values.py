@@ -19,14 +19,15 @@ _LABEL = rf'^(?:-?[0-9]|(?!{BARE_OPENING})"|{BARE_OPENING}-?[0-9]++{BARE_CLOSING
 _TYPE_BY_FIRST_CHARACTER = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
 
 
-def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
+def with_document(rows: DataFrame, name: str, text: str, origin: DataFrame | None = None) -> DataFrame:
     """Add column `text`, parsed, as column `name`, for `value_at` and its kin; null unless it is one whole JSON value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the head of a list that must
     go on with an end mark. The two steps keep Spark from parsing once for each use.
 
     The texts are first searched for any that the parser refuses and that are very long or deep. Only if there are
-    some does the plan get a second branch, in which Python reads just those.
+    some does the plan get a second branch, in which Python reads just those. If `rows` were chosen from a stored
+    table by a join or a window, give that as `origin`: it is then searched instead, without a shuffle.
     """
     listed = F.concat(F.lit("["), json_shield.shielded(F.col(text)), F.lit(f",{json.dumps(END_MARK)}]"))
     whole = F.when(F.try_variant_get(name, "$[1]", "string") == END_MARK, F.col(name))
@@ -35,7 +36,7 @@ def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
         return some.withColumn(name, F.try_parse_json(listed)).withColumn(name, whole)
 
     outsized = F.when(json_shield.may_exceed_limits(F.col(text)), F.try_parse_json(listed).isNull()).otherwise(False)
-    if not rows.where(outsized).count():
+    if not (rows if origin is None else origin).where(outsized).count():
         return parsed(rows)
     in_python = json_shield.parse_at_any_size(F.col(text), F.col(rows.columns[0]).cast("string"))
     return parsed(rows.where(~outsized)).unionByName(rows.where(outsized).withColumn(name, in_python))

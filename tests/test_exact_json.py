@@ -10,7 +10,7 @@ from shelfscan.functions import json_shield
 from shelfscan.functions.json_values import exact_json, plain_keys
 from shelfscan.functions.payloads import with_request_body, with_store_pog_id
 from shelfscan.operators.facts import with_rates
-from shelfscan.operators.logs import log_entries
+from shelfscan.operators.logs import log_entries, newest_log_texts, newest_methods
 from shelfscan.plans.copy import copy_scans
 from tests.comparing import tuples
 
@@ -58,6 +58,16 @@ def test_a_copy_carries_such_requests_unchanged(instance_of, target):
     assert copied == {key: '{"store":9,"files":[1],"captured_at":5,' + text[1:] for key, text in requests.items()}
 
 
+@pytest.mark.parametrize("outsized_id", [1, 2])
+def test_the_newest_log_counts_whichever_log_is_outsized(instance_of, outsized_id):
+    texts = {key: f'{{"7":{{"map_by":"log {key}"}}}}' for key in (1, 2)}
+    texts[outsized_id] = f"{texts[outsized_id][:-1]},{LONG_KEY}:0}}"
+    rows = [{"id": key, "store_planogram_id": 5, "log_data": text} for key, text in texts.items()]
+    logs = instance_of(majority_logs=rows).majority_logs
+    assert newest_methods(logs).collect() == [(5, 7, "log 2")]
+    assert newest_log_texts(logs).collect() == [(2, texts[2])]
+
+
 def test_keys_read_as_they_were_meant(instance_of):
     scans = instance_of(scans=[{"id": 1, "provided_values": r'{"\u0000<":1,"\ud83d":2,"\ud83d\ude00":3}'}]).scans
     assert with_request_body(scans).select(plain_keys(F.map_keys("body"))).first()[0] == ["\0<", "\ufffd", "😀"]
