@@ -34,10 +34,13 @@ _SHORT_INTEGER = r"-?[0-9]{1,18}+(?![0-9.eE])"
 _FRAGILE_CODE = r"(?:0000|[dD][89a-fA-F][0-9a-fA-F]{2})"
 _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
 
+# What restoring removes from shielded text, and in groups what it keeps.
+_MARKS = rf'(\\\\)|{BARE_OPENING}|{BARE_CLOSING}|(\\)u0000(?=u)|\\u0000\\(["\\])'
+
 # Spark's parser reads any valid text that stays below all of these.
 _SAFE_STRING_BYTES, _SAFE_DEPTH, _SAFE_TEXT_BYTES = 25_000, 900, 2**22
 
-# Where Python reads a document, values below this depth stay text.
+# Where Python reads a document, values below this depth are held as the text that Spark would write for them.
 _UNPACKED_DEPTH = 100
 
 # The largest variant that Spark accepts, and the first bytes of its kinds of values and of its list of keys.
@@ -58,8 +61,7 @@ def shielded(text: Column) -> Column:
 
 def restored(text: Column) -> Column:
     """The true JSON text of a shielded one."""
-    marks = rf'(\\\\)|{BARE_OPENING}|{BARE_CLOSING}|(\\)u0000(?=u)|\\u0000\\(["\\])'
-    return F.regexp_replace(text, marks, "$1$2$3")
+    return F.regexp_replace(text, _MARKS, "$1$2$3")
 
 
 def plain_text(string: Column) -> Column:
@@ -79,8 +81,32 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _in_key_order(members: list[tuple[str, object]]) -> dict:
+    """An object as a variant holds it: with the last of a repeated key, and sorted as Java sorts."""
+    return dict(sorted(members, key=lambda member: member[0].encode("utf-16-be")))
+
+
 def _loaded(tokens: list[str]) -> object:
-    return json.loads(" ".join(tokens), parse_constant=_refuse)
+    return json.loads(" ".join(tokens), parse_constant=_refuse, object_pairs_hook=_in_key_order)
+
+
+def _written(value: object) -> str:
+    """The true JSON text that Spark writes for a shielded value. A deeper part shows as a NUL and its number."""
+    text = re.sub(r'"\\u0000#([0-9]+)"', "\0\\1", json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+    text = re.sub(r"\\u(00..)|\\.", lambda escape: rf"\u{escape[1].upper()}" if escape[1] else escape[0], text)
+    return re.sub(_MARKS, r"\1\2\3", text)
+
+
+def _assembled(parts: list[str]) -> str:
+    """The last of the `_written` parts, with all deeper ones in their places."""
+    pieces, pending = [], [len(parts) - 1]
+    while pending:
+        if isinstance(item := pending.pop(), str):
+            pieces.append(item)
+        else:
+            split = re.split(r"\x00([0-9]+)", parts[item])
+            pending += reversed([int(piece) if place % 2 else piece for place, piece in enumerate(split)])
+    return "".join(pieces)
 
 
 def _bare(text: str) -> str:
@@ -97,19 +123,19 @@ def _shielded_token(token: str) -> str:
 def _load_shielded(text: str) -> object:
     """The value of the shielded text, with deep values as text too, or `ValueError`. No step recurses far."""
     tokens = re.findall(rf'{STRING}|[^ \t\r\n\[\]{{}}:,"]+|[\[\]{{}}:,]|"[\s\S]*', text)
-    kept, opened = [], []
+    kept, opened, parts = [], [], []
     for place, token in enumerate(tokens):
         kept.append(_shielded_token(token))
         if token == ":" and not tokens[place - 1].startswith('"'):
             raise ValueError("a key is no string")
         if token in ("[", "{"):
-            opened.append((place, len(kept) - 1))
+            opened.append(len(kept) - 1)
         elif token in ("]", "}") and opened:
-            start, kept_start = opened.pop()
+            start = opened.pop()
             if opened and len(opened) % _UNPACKED_DEPTH == 0:
-                _loaded(kept[kept_start:])
+                parts.append(_written(_loaded(kept[start:])))
                 is_outermost = len(opened) == _UNPACKED_DEPTH
-                kept[kept_start:] = [_bare("".join(tokens[start : place + 1])) if is_outermost else "0"]
+                kept[start:] = [_bare(_assembled(parts)) if is_outermost else rf'"\u0000#{len(parts) - 1}"']
     if opened:
         raise ValueError("a bracket stays open")
     return _loaded(kept)
@@ -129,9 +155,8 @@ def _variant(document: object) -> VariantVal:
 
     def encoded(value: object) -> bytes:
         if isinstance(value, dict):
-            names = sorted(value, key=lambda name: name.encode("utf-16-be"))
-            ids = [keys.setdefault(name, len(keys)) for name in names]
-            return _HEADERS[dict] + _words(len(ids), *ids) + _with_offsets([encoded(value[name]) for name in names])
+            ids = [keys.setdefault(name, len(keys)) for name in value]
+            return _HEADERS[dict] + _words(len(ids), *ids) + _with_offsets([encoded(one) for one in value.values()])
         if isinstance(value, list):
             return _HEADERS[list] + _words(len(value)) + _with_offsets([encoded(element) for element in value])
         if isinstance(value, str):

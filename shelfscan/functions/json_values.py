@@ -7,39 +7,81 @@ not 1. Documents are shielded before they are parsed, so no value is lost or alt
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import json_shield
 from shelfscan.functions.json_shield import BARE_CLOSING, BARE_OPENING, END_MARK, NUMBER, STRING
+from shelfscan.sources.scratch import materialize
+
+# Columns to add, by name. Each step can use those of the steps before it.
+Step = dict[str, Column]
 
 _LABEL = rf'^(?:-?[0-9]|(?!{BARE_OPENING})"|{BARE_OPENING}-?[0-9]++{BARE_CLOSING})'
 
 _TYPE_BY_FIRST_CHARACTER = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
 
 
-def with_document(rows: DataFrame, name: str, text: str, origin: DataFrame | None = None) -> DataFrame:
-    """Add column `text`, parsed, as column `name`, for `value_at` and its kin; null unless it is one whole JSON value.
+def _parsed_by_spark(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the document, and `_outsized` where the parser may have refused a text for its length or depth alone.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the head of a list that must
     go on with an end mark. The two steps keep Spark from parsing once for each use.
-
-    The texts are first searched for any that the parser refuses and that are very long or deep. Only if there are
-    some does the plan get a second branch, in which Python reads just those. If `rows` were chosen from a stored
-    table by a join or a window, give that as `origin`: it is then searched instead, without a shuffle.
     """
-    listed = F.concat(F.lit("["), json_shield.shielded(F.col(text)), F.lit(f",{json.dumps(END_MARK)}]"))
     whole = F.when(F.try_variant_get(name, "$[1]", "string") == END_MARK, F.col(name))
+    outsized = F.when(F.isnull(name), _may_exceed_limits(text)).otherwise(False)
+    return rows.withColumn(name, _parsed_list(text)).withColumns({"_outsized": outsized, name: whole})
+
+
+def _parsed_list(text: str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), json_shield.shielded(F.col(text)), F.lit(f",{json.dumps(END_MARK)}]")))
+
+
+def _may_exceed_limits(text: str) -> Column:
+    return F.isnotnull(text) & json_shield.may_exceed_limits(F.col(text))
+
+
+def _is_outsized(text: str) -> Column:
+    """`_outsized` for texts that have not been parsed, and of which only the long ones then are."""
+    return F.when(_may_exceed_limits(text), _parsed_list(text).isNull()).otherwise(False)
+
+
+def _parsed_by_python(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Just the rows with an outsized text, with its document."""
+    document = json_shield.parse_at_any_size(F.col(text), F.col(rows.columns[0]).cast("string"))
+    return rows.where(_is_outsized(text)).withColumn(name, document)
+
+
+def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column `text`, parsed, as column `name`, for `value_at` and its kin; null unless it is one whole JSON value.
+
+    The texts are first searched for any that Spark's parser refuses and that are very long or deep. Only if there
+    are some does the plan get a second branch, in which Python reads just those. That search costs less than storing
+    a wide result. Where the result is narrow, or is stored anyway, `read_documents` does without it.
+    """
+    if not rows.where(_is_outsized(text)).count():
+        return _parsed_by_spark(rows, name, text).drop("_outsized")
+    ordinary = _parsed_by_spark(rows.where(~_is_outsized(text)), name, text).drop("_outsized")
+    return ordinary.unionByName(_parsed_by_python(rows, name, text))
+
+
+def read_documents(rows: DataFrame, name: str, text: str, columns: Sequence[str], *steps: Step) -> DataFrame:
+    """Add the document as `with_document` does, then the columns of each step, and return `columns` as a stored table.
+
+    The texts are read once. That pass marks the outsized ones, and only if there are any are they read again.
+    """
 
-    def parsed(some: DataFrame) -> DataFrame:
-        return some.withColumn(name, F.try_parse_json(listed)).withColumn(name, whole)
+    def read(parsed: DataFrame) -> DataFrame:
+        return reduce(lambda some, step: some.withColumns(step), steps, parsed)
 
-    outsized = F.when(json_shield.may_exceed_limits(F.col(text)), F.try_parse_json(listed).isNull()).otherwise(False)
-    if not (rows if origin is None else origin).where(outsized).count():
-        return parsed(rows)
-    in_python = json_shield.parse_at_any_size(F.col(text), F.col(rows.columns[0]).cast("string"))
-    return parsed(rows.where(~outsized)).unionByName(rows.where(outsized).withColumn(name, in_python))
+    stored = materialize(read(_parsed_by_spark(rows, name, text)).select(*columns, "_outsized"), "documents")
+    if stored.where("_outsized").isEmpty():
+        return stored.drop("_outsized")
+    outsized = materialize(read(_parsed_by_python(rows, name, text)).select(*columns), "documents")
+    return stored.where("NOT _outsized").drop("_outsized").union(outsized)
 
 
 def _extract(document: str, keys: tuple[str, ...], as_type: str) -> Column:

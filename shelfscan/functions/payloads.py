@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions.id_lists import stripped
-from shelfscan.functions.json_values import as_label, has_object, object_at, value_at, with_document
+from shelfscan.functions.json_values import (
+    Step,
+    as_label,
+    has_object,
+    object_at,
+    read_documents,
+    value_at,
+    with_document,
+)
 
 # A mapped copy keeps the planogram assignment. An auto copy strips it, so the target must recognise the shelf.
 MAPPED, AUTO = "mapped", "auto"
@@ -21,12 +31,7 @@ DROPPED_KEYS = ("task_id", "id", "created_at", "updated_at")
 AUTO_DROPPED_KEYS = ("category_id", "section_id", "store_planogram", "aisle", "replace_id")
 
 
-def with_request_body(scans: DataFrame) -> DataFrame:
-    """Unwrap `provided_values`.
-
-    Adds `body` (the wrapped request if there is a wrapper, else the whole value; null unless it is an object),
-    `body_source`, and `mapped_problem` and `auto_problem`, which say why that mode cannot use the request.
-    """
+def _unwrapping() -> tuple[Step, Step]:
     text, shape = F.col("provided_values"), F.col("_shape")
     shapes = (
         F.when(has_object("_document", WRAPPER_KEY), "raw_data")
@@ -42,8 +47,22 @@ def with_request_body(scans: DataFrame) -> DataFrame:
         "mapped_problem": F.when(~(wrapped | unwrapped), shape),
         "auto_problem": F.when(unwrapped, "invalid_raw_data").when(~wrapped, shape),
     }
-    parsed = with_document(scans, "_document", "provided_values")
-    return parsed.withColumn("_shape", shapes).withColumns(findings).drop("_document", "_shape")
+    return {"_shape": shapes}, findings
+
+
+def with_request_body(scans: DataFrame) -> DataFrame:
+    """Unwrap `provided_values`.
+
+    Adds `body` (the wrapped request if there is a wrapper, else the whole value; null unless it is an object),
+    `body_source`, and `mapped_problem` and `auto_problem`, which say why that mode cannot use the request.
+    """
+    parsed, (shape, findings) = with_document(scans, "_document", "provided_values"), _unwrapping()
+    return parsed.withColumns(shape).withColumns(findings).drop("_document", "_shape")
+
+
+def read_request_bodies(scans: DataFrame, columns: Sequence[str], *steps: Step) -> DataFrame:
+    """Some `columns` of `with_request_body` and of further steps, stored, from one pass over the requests."""
+    return read_documents(scans, "_document", "provided_values", columns, *_unwrapping(), *steps)
 
 
 def is_dropped(key: Column, copy_mode: Column) -> Column:
@@ -74,7 +93,7 @@ def new_request(kept_json: Column, store: Column, files: Column, captured_at: Co
 
 
 def with_store_pog_id(scans: DataFrame) -> DataFrame:
-    """Add `store_pog_id`, the store planogram that the request names, for use in file names.
+    """Store the rows with `store_pog_id`, the store planogram that the request names, in place of the request.
 
     An unwrapped request counts only if it has the key `store_planogram`. Zero and empty text name nothing.
     """
@@ -85,9 +104,5 @@ def with_store_pog_id(scans: DataFrame) -> DataFrame:
         for key in keys
     }
     named = (F.when(~F.to_json(value).isin("0", '""'), as_label(F.col(value))) for value in values)
-    return (
-        with_document(scans, "_document", "provided_values")
-        .withColumns(values)
-        .withColumn("store_pog_id", F.coalesce(*named))
-        .drop("_document", *values)
-    )
+    columns, found = [*scans.drop("provided_values").columns, "store_pog_id"], {"store_pog_id": F.coalesce(*named)}
+    return read_documents(scans, "_document", "provided_values", columns, values, found)

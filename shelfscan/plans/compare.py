@@ -52,7 +52,7 @@ class _Comparison:
         run, reports, texts = ["run_id"] if self.details_by_run else [], {}, {}
         for side, instance, rows in zip(comparison.SIDES, (self.source, self.target), details):
             if instance not in texts:
-                texts[instance] = materialize(log_texts(instance.majority_logs, rows.select("majority_v2_id")), "texts")
+                texts[instance] = log_texts(instance.majority_logs, rows.select("majority_v2_id"))
             own = lookup(rows, scans.selectExpr(*run, f"{side}_scan_id AS scan_id").distinct(), "scan_id", "inner")
             reports[f"{side}_scandetails"] = ordered_with_log_text(
                 own.select(*run, *NARROW_DETAILED_COLUMNS), texts[instance], [*run, "scan_id", "section_id"]

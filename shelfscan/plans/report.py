@@ -28,7 +28,7 @@ def _publish(report: DataFrame, path: str, majority_logs: DataFrame | None = Non
     """Write a report. With `majority_logs`, their documents are attached last, and are never stored per row."""
 
     def store_texts() -> DataFrame | None:
-        return None if majority_logs is None else materialize(logs.newest_log_texts(majority_logs), "log_texts")
+        return None if majority_logs is None else logs.newest_log_texts(majority_logs)
 
     # Stored first, because sorting samples its input and the totals read it again.
     stored, texts = run_together(report.sparkSession, partial(materialize, report, "report"), store_texts)

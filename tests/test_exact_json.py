@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -9,13 +11,17 @@ from pyspark.sql import functions as F
 from shelfscan.functions import json_shield
 from shelfscan.functions.json_values import exact_json, plain_keys
 from shelfscan.functions.payloads import with_request_body, with_store_pog_id
+from shelfscan.operators.audits import payload_audit
 from shelfscan.operators.facts import with_rates
 from shelfscan.operators.logs import log_entries, newest_log_texts, newest_methods
+from shelfscan.operators.mappings import PAIR
 from shelfscan.plans.copy import copy_scans
 from tests.comparing import tuples
+from tests.instances import mapping_lines
 
 LONG_KEY = f'"{"k" * 50_001}"'
 DEEP = "[" * 20_000 + r'{"z":1.50,"a":"\"\\u0000\u0000 \ud83d é"}' + "]" * 20_000
+DEEP_IN_KEY_ORDER = "[" * 20_000 + r'{"a":"\"\\u0000\u0000 \ud83d é","z":1.50}' + "]" * 20_000
 FRAGILE = r'{"a":"a\ud83db","b":"\u0000number:5","c":"\u0000<5\u0000>","d":["\\u0000<1","\\\udc00",1.0,-7,true,null]}'
 
 
@@ -25,11 +31,12 @@ def bodies(instance_of, texts: list[str]) -> list[tuple]:
     return [row[1:] for row in sorted(rows)]
 
 
-def test_valid_documents_of_any_size_keep_their_text(instance_of):
+def test_valid_documents_of_any_size_keep_their_text_but_for_the_key_order(instance_of):
     requests = [FRAGILE, f'{{"b":"{"x" * 20_000_001}"}}', f"{{{LONG_KEY}:{FRAGILE}}}", f'{{"deep":{DEEP}}}']
     requests += [f'{{"n":{"7" * 5001}}}', f'{{"deep":{"[" * 1001}{"]" * 1001}}}']
     found = bodies(instance_of, [f'{{"_raw_data": {request}}}' for request in requests])
-    assert [row == (None, request) for row, request in zip(found, requests, strict=True)] == [True] * len(requests)
+    expected = [(None, request.replace(DEEP, DEEP_IN_KEY_ORDER)) for request in requests]
+    assert [row == wanted for row, wanted in zip(found, expected, strict=True)] == [True] * len(requests)
 
 
 def test_invalid_documents_of_any_size_stay_invalid(instance_of):
@@ -55,7 +62,29 @@ def test_a_copy_carries_such_requests_unchanged(instance_of, target):
         image_files=[{"file_id": 1, "content": b""}],
     )
     copied = dict(tuples(copy_scans(source, target, 9, 5).rows, "source_scan_id", "payload"))
-    assert copied == {key: '{"store":9,"files":[1],"captured_at":5,' + text[1:] for key, text in requests.items()}
+    start = '{"store":9,"files":[1],"captured_at":5,'
+    assert copied == {key: start + text[1:].replace(DEEP, DEEP_IN_KEY_ORDER) for key, text in requests.items()}
+
+
+def test_the_audit_gives_one_answer_for_small_and_outsized_documents(instance_of):
+    equal = [('"A"', r'"\u0041"'), ('{"x":1,"y":2}', '{"y":2.0, "x":0, "x":1}'), (r'"\u001f/\b"', r'"\u001F\/\u0008"')]
+    equal += [('{"😀":1,"～":"é"}', r'{"\uff5e":"\u00e9","\ud83d\ude00":1}'), (r'"\u0000#0"', r'"\u0000\u00230"')]
+    different = [('"A"', '"a"'), ("[1,2]", "[2,1]"), ("1", '"1"'), (r'"\\u001f"', r'"\\u001F"')]
+
+    def request(side: int, depth: int, outsized: bool) -> str:
+        nested = (f'"{key}":{"[" * depth}{pair[side]}{"]" * depth}' for key, pair in enumerate(equal + different))
+        ballast = f"{{{LONG_KEY}:0}}" if outsized else "0"
+        return f'{{{",".join(nested)},"files":{ballast}}}'
+
+    cases = list(product((1, 250, 1200), (False, True), (False, True)))
+    texts = [request(side, depth, outsized[side]) for depth, *outsized in cases for side in (0, 1)]
+    instance = instance_of(
+        scans=[{"id": key, "provided_values": text} for key, text in enumerate(texts)],
+        copy_runs=[{"run_id": 1, "copy_mode": "mapped"}],
+        scan_mappings=mapping_lines(1, *((key, key + 1) for key in range(0, len(texts), 2))),
+    )
+    audit = payload_audit(instance.scan_mappings.select(*PAIR), instance.copy_runs, instance, instance)
+    assert tuples(audit, "changed_keys") == [(list("5678"),)] * len(cases)
 
 
 @pytest.mark.parametrize("outsized_id", [1, 2])

@@ -95,7 +95,8 @@ def test_the_store_planogram_of_a_request(spark):
         '{"store_planogram": null, "store_planogram_id": -8}': "-8",
         '{"store_planogram_id": 8}': None,
     }
-    assert values(with_store_pog_id(texts(spark, provided_values=list(cases))), "store_pog_id") == list(cases.values())
+    found = with_store_pog_id(texts(spark, case=list(cases), provided_values=list(cases)))
+    assert tuples(found) == sorted(cases.items(), key=repr)
 
 
 def test_export_names(spark):
