@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions.payloads import COPY_MODES, MAPPED
 from shelfscan.operators import integrity
+from shelfscan.operators.copying import RUN
 from shelfscan.operators.ranking import BATCH_SIZE
 from shelfscan.operators.selection import ScanIds
 from shelfscan.plans import choose, compare, copy, export, follow_up, master_mapping, report, resume, snapshot, workflow
-from shelfscan.plans.remote_copy import ServiceRoute, copy_through_service
+from shelfscan.plans.download import download_images
+from shelfscan.plans.remote_copy import ServiceRoute, copy_through_service, follow_up_through_service
 from shelfscan.plans.result import logger
 from shelfscan.plans.store_day import run_store_day
 from shelfscan.plans.sweep import sweep_images
@@ -31,8 +33,8 @@ from shelfscan.sources.database import Database
 from shelfscan.sources.instance import Instance, SchemaError, read_parquet, verify_tables
 from shelfscan.sources.schemas import TABLES
 from shelfscan.sources.scratch import scratch_scope
-from shelfscan.sources.target import CopyTarget
-from shelfscan.sources.web_service import WebService
+from shelfscan.sources.target import CopyTarget, RouteError
+from shelfscan.sources.web_service import CONCURRENCY, WebService
 from shelfscan.streaming import aggregates, copies, exports, readiness
 from shelfscan.streaming.runner import read_stream
 
@@ -66,6 +68,7 @@ _ARGUMENTS = {
     "store": {"type": choose.parse_store, "help": "store id"},
     "target_store": {"type": choose.parse_store, "help": "id of the store that receives the copies"},
     "source_ids": {"type": id_list, "help": "comma-separated ids of source scans"},
+    "snapshot": {"help": "folder of the snapshot to fill"},
     "quarantine": {"help": "folder for the images that no scan uses"},
     "day": {"type": choose.parse_day, "help": "UTC day as YYYY-MM-DD"},
     "--store": {"type": choose.parse_store, "help": "store id (default: all)"},
@@ -87,6 +90,7 @@ _ARGUMENTS = {
     "--captured-at": {"type": int, "help": "capture time of the copies in epoch seconds (default: now)"},
     "--run-id": {"type": int, "default": 0, "help": "a new id copies scans that were copied before"},
     "--services": {"type": json_file, "help": "JSON file with the source and target web service to copy through"},
+    "--concurrency": {"type": int, "default": CONCURRENCY, "help": "the most downloads at a time"},
     "--retry-wait": {"type": float, "default": 5.0, "help": "seconds before the first retry of a batch"},
     "--restart": {"action": "store_true", "help": "ignore the checkpoints"},
     "--no-analysis": {"action": "store_true", "help": "copy without comparing"},
@@ -131,6 +135,10 @@ def _scan_ids(spark: SparkSession, args: Namespace) -> ScanIds:
     return args.scan_ids if args.ids_from is None else csv_files.read_source_ids(spark, args.ids_from)
 
 
+def _route(settings: dict) -> ServiceRoute:
+    return ServiceRoute(**settings | {side: WebService(**settings[side]) for side in ("source", "target")})
+
+
 def _captured_at(args: Namespace) -> int:
     return int(time.time()) if args.captured_at is None else args.captured_at
 
@@ -143,16 +151,24 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     integrity.broken_references(instance).show(truncate=False)
 
 
-@_command("database", "output", "--scan-ids")
+@_command("database", "snapshot", "--scan-ids", "--ids-from")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Read an instance from its database into a folder."""
-    snapshot.snapshot_database(spark, Database(**args.database), args.output, args.scan_ids)
+    snapshot.snapshot_database(spark, Database(**args.database), args.snapshot, _scan_ids(spark, args))
 
 
-@_command("source", "service", "--scan-ids")
+@_command("snapshot", "service", "--scan-ids", "--ids-from", "--concurrency")
 def _download(spark: SparkSession, args: Namespace) -> None:
     """Add the images of a snapshot's scans to it, from the instance's web service."""
-    snapshot.download_images(spark, args.source, WebService(**args.service), args.scan_ids)
+    download_images(spark, args.snapshot, WebService(**args.service), _scan_ids(spark, args), args.concurrency)
+
+
+@_command("database", "service", "store", "day", "snapshot", "output", "--concurrency", "--run-stamp")
+def _snapshot_day(spark: SparkSession, args: Namespace) -> None:
+    """Choose one store's scans of one day in the database, and fetch only the rows and images that they need."""
+    live = (Database(**args.database), WebService(**args.service))
+    settings = (args.snapshot, args.output, args.run_stamp, args.concurrency)
+    snapshot.snapshot_store_day(spark, *live, args.store, args.day, *settings)
 
 
 @_command("source", "--start", "--end", "--store")
@@ -231,8 +247,7 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     if args.services is None:
         copy.copy_scans(source, target, *settings)
     else:
-        services = {side: WebService(**args.services[side]) for side in ("source", "target")}
-        copy_through_service(source, ServiceRoute(**args.services | services), target, *settings)
+        copy_through_service(source, _route(args.services), target, *settings)
 
 
 @_command("source", "target", "--restart", "--retry-wait", "--run-stamp")
@@ -242,15 +257,19 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
     resume.resume_runs(source.copy_runs, source, target, args.restart, args.run_stamp, args.retry_wait)
 
 
-@_command("source", "target", "--past-runs", "--mappings", "--retry-wait", "--run-stamp")
+@_command("source", "target", "--past-runs", "--mappings", "--services", "--retry-wait", "--run-stamp")
 def _follow_up(spark: SparkSession, args: Namespace) -> None:
     """Copy the scans that earlier copies left unfinished."""
-    source = _open(spark, args.source)
-    settings = (source, target := CopyTarget(spark, args.target), args.run_stamp, args.retry_wait)
+    source, target = _open(spark, args.source), CopyTarget(spark, args.target)
+    ledger, settings = target.table("copy_ledger").read(), (target, args.run_stamp, args.retry_wait)
     if args.past_runs:
-        follow_up.follow_up_runs(source.copy_runs, _mapping_lines(source, args.mappings), *settings)
+        follow_up.follow_up_runs(source.copy_runs, _mapping_lines(source, args.mappings), source, *settings)
+    elif args.services is None:
+        follow_up.follow_up_ledger(ledger, source, *settings)
     else:
-        follow_up.follow_up_ledger(target.table("copy_ledger").read(), *settings)
+        for run in sorted(ledger.select(*RUN).distinct().collect()):
+            of_run = ledger.where(F.struct(*RUN) == F.struct(*(F.lit(run[name]).alias(name) for name in RUN)))
+            follow_up_through_service(of_run, source, _route(args.services), *settings)
 
 
 @_command(
@@ -365,11 +384,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if getattr(args, "ids_from", None) and args.scan_ids:
         parser.error("give either --scan-ids or --ids-from")
+    if getattr(args, "past_runs", False) and args.services:
+        parser.error("--services finishes the copies in the target's ledger, not --past-runs")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = spark or build_session()
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except SchemaError as error:
+    except (SchemaError, RouteError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscan.functions.json_values import exact_json, plain_keys, same_json
 from shelfscan.functions.payloads import COPY_MODES, is_dropped, is_kept, with_request_body
 from shelfscan.operators.comparison import build_sides, paired
-from shelfscan.operators.files import only_linked_images, scan_images
+from shelfscan.operators.files import scan_images
 from shelfscan.operators.graphs import trace_to_roots
 from shelfscan.operators.joins import lookup
 from shelfscan.operators.mappings import PAIR
@@ -45,8 +45,7 @@ def image_audit(pairs: DataFrame, source: Instance, target: Instance) -> DataFra
 
     def images(instance: Instance) -> DataFrame:
         scans = instance.scans.selectExpr("id AS scan_id", "binary(NULL) AS item")
-        digests = scan_images(only_linked_images(instance)).join(scans, "scan_id", "left_semi")
-        return scans.union(digests.select("scan_id", "digest"))
+        return scans.union(scan_images(instance).select("scan_id", "digest"))
 
     return set_overlap(pairs, *build_sides(pairs, source, target, images)).selectExpr(
         *PAIR,

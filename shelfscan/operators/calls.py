@@ -21,6 +21,27 @@ def logged_calls(runs: DataFrame) -> DataFrame:
     return runs.selectExpr("run_id", "date(started_at) AS run_day", "inline(calls)")
 
 
+def moved_files(service_calls: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """What a service copy's calls say about some files: `upload_id`, `sha256`, and whether they were `fetched`.
+
+    An uploaded file counts as fetched for good, and any other if its latest try got the bytes.
+    """
+    calls = service_calls.where("stage IN ('fetch', 'store')").withColumnRenamed("item_id", "file_id")
+    files = calls.join(file_ids, "file_id", "left_semi").groupBy("file_id")
+    return files.agg(
+        F.expr("min_by(struct(new_id, sha256), called_at) FILTER (WHERE stage = 'store' AND ok) AS upload"),
+        F.expr("max_by(ok, called_at) FILTER (WHERE stage = 'fetch') AS fetched"),
+    ).selectExpr("file_id", "upload.new_id AS upload_id", "upload.sha256", "upload IS NOT NULL OR fetched AS fetched")
+
+
+def created_scans(service_calls: DataFrame) -> DataFrame:
+    """The calls of a service copy that created a scan, with `source_scan_id` and the issued `target_scan_id`."""
+    return service_calls.where("stage = 'create' AND ok").selectExpr(
+        *("item_id AS source_scan_id", "run_id", "copy_mode", "store_id"),
+        *("new_id AS target_scan_id", "called_at", "request"),
+    )
+
+
 def quality_gates(calls: DataFrame) -> DataFrame:
     """Per attempt at a batch and stage: the share of its distinct items that succeeded, against the stage's gate."""
     attempt = ["run_id", "batch", "attempt", "stage"]

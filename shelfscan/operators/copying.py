@@ -18,12 +18,13 @@ from shelfscan.functions.payloads import (
     is_kept,
     key_treatment,
     new_request,
+    read_request_bodies,
     with_request_body,
 )
 from shelfscan.operators.calls import GATE_PERCENT, outcome_counts
-from shelfscan.operators.files import file_links, with_availability
+from shelfscan.operators.files import file_links, file_sizes, with_availability
 from shelfscan.operators.joins import lookup, with_flag
-from shelfscan.operators.pruning import narrowed
+from shelfscan.operators.pruning import around_ids
 from shelfscan.operators.ranking import with_batches, with_ordinal
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.scratch import materialize
@@ -71,9 +72,8 @@ def copy_eligibility(instance: Instance) -> DataFrame:
         .groupBy("scan_id")
         .agg(F.count("*").alias("file_count"), F.count_if("available").alias("available_count"))
     )
-    requests = with_request_body(instance.scans).selectExpr(
-        "id AS scan_id", "body_source", "mapped_problem", "auto_problem"
-    )
+    scans = instance.scans.withColumnRenamed("id", "scan_id")
+    requests = read_request_bodies(scans, ["scan_id", "body_source", "mapped_problem", "auto_problem"])
     counted = requests.join(files, "scan_id", "left").fillna(0, ["file_count", "available_count"])
     reasons = (f"coalesce({m}_problem, if(available_count = 0, 'no_files', NULL)) AS {m}_reason" for m in COPY_MODES)
     return counted.selectExpr("scan_id", "file_count", "available_count", "body_source", *reasons)
@@ -115,19 +115,15 @@ def batches_under_gate(files: DataFrame, stage: str = "fetch") -> DataFrame:
 
 
 def with_kept_request(work: DataFrame, scans: DataFrame) -> DataFrame:
-    """Add what each copy keeps of its scan's request, as `kept_keys` and `kept_json`, or the `problem` with it."""
+    """Store the work with what it keeps of each request, as `kept_keys` and `kept_json`, or the `problem` with it."""
     requests = work.join(scans.selectExpr("id AS source_scan_id", "provided_values"), "source_scan_id")
-    kept = F.map_filter("body", lambda key, _: is_kept(key, F.col("copy_mode")))
-    return (
-        with_request_body(requests)
-        .withColumn("kept", kept)
-        .select(
-            *work.columns,
-            F.expr(f"if(copy_mode = '{AUTO}', auto_problem, mapped_problem) AS problem"),
-            plain_keys(F.map_keys("kept")).alias("kept_keys"),
-            exact_json(F.col("kept")).alias("kept_json"),
-        )
-    )
+    kept = {"kept": F.map_filter("body", lambda key, _: is_kept(key, F.col("copy_mode")))}
+    findings = {
+        "problem": F.expr(f"if(copy_mode = '{AUTO}', auto_problem, mapped_problem)"),
+        "kept_keys": plain_keys(F.map_keys("kept")),
+        "kept_json": exact_json(F.col("kept")),
+    }
+    return read_request_bodies(requests, [*work.columns, *findings], kept, findings)
 
 
 def with_outcome(requests: DataFrame, files: DataFrame, gated: DataFrame) -> DataFrame:
@@ -145,18 +141,19 @@ def with_outcome(requests: DataFrame, files: DataFrame, gated: DataFrame) -> Dat
     )
 
 
-def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: DataFrame) -> DataFrame:
+def with_new_request(copies: DataFrame, uploaded_files: DataFrame, requests: DataFrame, **listed: str) -> DataFrame:
     """Add each copy's rewritten `payload` and its `payload_keys`, with the old and the new ids of its files.
 
-    `uploaded_files` has one row per copy and file, with the `upload_id` that the file has in the target.
+    `uploaded_files` has one row per copy and file, with the `upload_id` that the file has in the target. `listed`
+    names further lists to make of its columns.
     """
-    files = F.expr("sort_array(collect_list(struct(file_id, upload_id))) AS files")
+    listed = {"source_file_ids": "file_id", "upload_ids": "upload_id"} | listed
+    files = F.sort_array(F.collect_list(F.struct(*listed.values()))).alias("files")
     lists = uploaded_files.groupBy("copy_id").agg(files)
     rows = copies.join(lists, "copy_id").join(requests.select("copy_id", "kept_keys", "kept_json"), "copy_id")
     return rows.select(
         *copies.columns,
-        F.expr("files.file_id AS source_file_ids"),
-        F.expr("files.upload_id AS upload_ids"),
+        *(F.col("files")[column].alias(name) for name, column in listed.items()),
         F.sort_array(F.concat("kept_keys", F.lit(list(SET_KEYS)))).alias("payload_keys"),
         new_request(*map(F.col, ("kept_json", "store_id", "files.upload_id", "captured_at"))).alias("payload"),
     )
@@ -166,8 +163,7 @@ def copy_preview(work: DataFrame, source: Instance) -> DataFrame:
     """Per run with work: the outcomes that a copy would have now, and the files and bytes that its new scans need."""
     work = with_ordinal(work, "copy_id", COPY)
     links = materialize(work_files(work, source.scan_files), "links")
-    images = narrowed(source.image_files, links.select("file_id"))
-    sized = links.join(images.selectExpr("file_id", "bigint(octet_length(content)) AS byte_count"), "file_id", "left")
+    sized = links.join(file_sizes(around_ids(source.file_store, links.select("file_id"))), "file_id", "left")
     files = materialize(sized.withColumn("available", F.isnotnull("byte_count")), "files")
     outcomes = with_outcome(with_kept_request(work, source.scans), files, batches_under_gate(files))
     outcomes = materialize(outcomes, "outcomes")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators.joins import lookup
-from shelfscan.operators.pruning import around_ids, narrowed
+from shelfscan.operators.pruning import around_ids
 from shelfscan.operators.ranking import with_ordinal
 from shelfscan.operators.sizes import BROADCAST_BYTES, broadcast_size, fits_broadcast
 from shelfscan.sources.instance import Instance
@@ -17,6 +18,8 @@ from shelfscan.sources.scratch import materialize
 # A list of wanted files that is too large to broadcast goes to the file store in slices of at most this size.
 SLICE_BYTES = BROADCAST_BYTES
 
+_DIGEST = ("file_id", "original_filename", "byte_count", "sha256")
+
 
 def file_links(instance: Instance) -> DataFrame:
     """One row per existing scan and distinct file of it, with the smallest of the types that link the two."""
@@ -56,6 +59,10 @@ def with_availability(links: DataFrame, image_files: DataFrame) -> DataFrame:
     return lookup(links, file_states(image_files), "file_id")
 
 
+def _stored_in(image_files: DataFrame) -> Column:
+    return F.col("_metadata.file_path") if image_files.inputFiles() else F.lit("")
+
+
 def _slices(numbered: DataFrame, first: int, last: int) -> Iterator[DataFrame]:
     """Cut the rows from one `_place` to another into parts that are each measured to fit a broadcast."""
     part = numbered.where(F.col("_place").between(first, last))
@@ -77,7 +84,7 @@ def routes_to_images(wanted: DataFrame, image_files: DataFrame) -> Iterator[tupl
     if fits_broadcast(wanted):
         yield around_ids(image_files, wanted.select("file_id")), F.broadcast(wanted)
         return
-    stored_in = F.col("_metadata.file_path") if image_files.inputFiles() else F.lit("")
+    stored_in = _stored_in(image_files)
     places = image_files.select("file_id", stored_in.alias("_stored_in"))
     located = materialize(wanted.join(places, "file_id"), "routes")
     numbered = with_ordinal(located, "_place", ["_stored_in", "file_id", *wanted.drop("file_id").columns])
@@ -91,22 +98,43 @@ def with_content(wanted: DataFrame, image_files: DataFrame) -> Iterator[DataFram
     return (images.join(rows, "file_id") for images, rows in routes_to_images(wanted, image_files))
 
 
-def content_digests(image_files: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """`original_filename`, `byte_count` and `sha256` of at least the files in a materialized table of `file_id`."""
-    return narrowed(image_files, file_ids).selectExpr(
-        "file_id", "original_filename", "bigint(octet_length(content)) AS byte_count", "sha2(content, 256) AS sha256"
-    )
+def with_digest(images: DataFrame) -> DataFrame:
+    """Set `byte_count` and `sha256` from the `content`; both are null without one."""
+    return images.withColumns({"byte_count": F.expr("bigint(octet_length(content))"), "sha256": F.sha2("content", 256)})
 
 
-def scan_images(instance: Instance) -> DataFrame:
-    """Per link to an available file: `scan_id`, `byte_count`, and the SHA-256 `digest` that stands for its bytes."""
-    digests = instance.image_files.where("content IS NOT NULL").selectExpr(
-        "file_id", "octet_length(content) AS byte_count", "unhex(sha2(content, 256)) AS digest"
-    )
-    return instance.scan_files.join(digests, "file_id").select("scan_id", "byte_count", "digest")
+def file_index(file_store: DataFrame) -> DataFrame:
+    """Per indexed image: its name, `byte_count`, `sha256`, and the Parquet file that it is `stored_in`."""
+    return file_store.select(*_DIGEST, _stored_in(file_store).alias("stored_in")).where("sha256 IS NOT NULL")
+
+
+def _unindexed(file_store: DataFrame) -> DataFrame:
+    """The rows that another writer stored, or that have no content. Parquet skips the row groups without any."""
+    return file_store.where("sha256 IS NULL")
+
 
+def file_sizes(file_store: DataFrame) -> DataFrame:
+    """Each `file_id` with its `byte_count`, null without content. Only the images that the index lacks are read."""
+    measured = with_digest(_unindexed(file_store)).select("file_id", "byte_count")
+    return file_index(file_store).select("file_id", "byte_count").union(measured)
 
-def only_linked_images(instance: Instance) -> Instance:
-    """An instance of a few scans with its file store cut down to their files, so that no other image is hashed."""
-    links = materialize(instance.scan_files, "links")
-    return instance.with_tables(scan_files=links, image_files=narrowed(instance.image_files, links.select("file_id")))
+
+def content_digests(file_store: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """`original_filename`, `byte_count` and `sha256` of the stored files in a materialized table of distinct `file_id`.
+
+    They come from the index. For images that it lacks, the ids travel to the bytes, so no other image is hashed.
+    """
+    nearby = around_ids(file_store, file_ids)
+    indexed = file_index(nearby).join(file_ids, "file_id", "left_semi").select(*_DIGEST)
+    if _unindexed(nearby).isEmpty():
+        return indexed
+    hashed = (with_digest(images).select(*_DIGEST) for images in with_content(file_ids, _unindexed(file_store)))
+    return reduce(DataFrame.union, hashed, indexed)
+
+
+def scan_images(instance: Instance) -> DataFrame:
+    """Per scan and available file: `scan_id`, `byte_count`, and the SHA-256 `digest` that stands for its bytes."""
+    links = materialize(file_links(instance).drop("type"), "links")
+    digests = content_digests(instance.file_store, materialize(links.select("file_id").distinct(), "file_ids"))
+    available = digests.where("byte_count IS NOT NULL").selectExpr("file_id", "byte_count", "unhex(sha256) AS digest")
+    return links.join(available, "file_id").drop("file_id")

@@ -32,12 +32,15 @@ def first_per_group(rows: DataFrame, within: Sequence[str], order: Order) -> Dat
     return top_per_group(rows, within, order, 1).drop("position")
 
 
+def place_in_partition() -> Column:
+    """The number of rows before each row in its partition, which Spark's increasing id has in its lower 33 bits."""
+    return F.monotonically_increasing_id() % 2**33
+
+
 def _number_all(rows: DataFrame, name: str, order: Order) -> tuple[DataFrame, int]:
     """Sort into ranges, number each range on its own, and add the sizes of the ranges before it."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The id counts the rows of a partition in its lower 33 bits.
-    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
-    placed = materialize(ranges.withColumns(place), "ranges")
+    placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_row": place_in_partition()}), "ranges")
     sizes = dict(placed.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     ordinal = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range] + _row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.operators.ranking import top_per_group, with_ordinal
@@ -19,6 +19,12 @@ ScanIds = Sequence[int] | DataFrame | None
 _FILTER_IDS = 10_000
 
 
+def id_table(spark: SparkSession, scan_ids: Sequence[int] | DataFrame) -> DataFrame:
+    """Chosen scans as a table with the one column `id`."""
+    ids = scan_ids if isinstance(scan_ids, DataFrame) else spark.createDataFrame(scan_ids, "bigint")
+    return ids.select(ids.columns[0]).toDF("id")
+
+
 def select_scans(instance: Instance, scan_ids: ScanIds) -> Instance:
     """The instance with only the scans that `scan_ids` names. Repeated and unknown ids have no effect.
 
@@ -32,9 +38,7 @@ def select_scans(instance: Instance, scan_ids: ScanIds) -> Instance:
         scans = instance.scans.where(f"id IN ({listed})")
         links = instance.scan_files.where(f"scan_id IN ({listed})")
     else:
-        if not isinstance(scan_ids, DataFrame):
-            scan_ids = instance.spark.createDataFrame(scan_ids, "bigint")
-        ids = scan_ids.select(scan_ids.columns[0]).toDF("id")
+        ids = id_table(instance.spark, scan_ids)
         if not fits_broadcast(ids):
             return instance.with_tables(scans=instance.scans.join(ids.distinct(), "id", "left_semi"))
         scans = instance.scans.join(F.broadcast(ids), "id", "left_semi")
@@ -42,11 +46,8 @@ def select_scans(instance: Instance, scan_ids: ScanIds) -> Instance:
 
     # A scan has one realogram at most, so these are no more rows than the ids.
     realograms = F.broadcast(scans.selectExpr("active_realogram_id AS realogram_id"))
-    return instance.with_tables(
-        scans=scans,
-        scan_files=links,
-        realogram_bays=instance.realogram_bays.join(realograms, "realogram_id", "left_semi"),
-        compliance_reports=instance.compliance_reports.join(realograms, "realogram_id", "left_semi"),
+    return instance.with_tables(scans=scans, scan_files=links).with_filter(
+        lambda table: table.join(realograms, "realogram_id", "left_semi"), "realogram_bays", "compliance_reports"
     )
 
 

@@ -21,7 +21,7 @@ from shelfscan.sources.csv_files import checked_run_stamp, csv_name, write_csv,
 from shelfscan.sources.instance import Instance, table_path
 from shelfscan.sources.paths import unused
 from shelfscan.sources.scratch import materialize
-from shelfscan.sources.target import CopyTarget
+from shelfscan.sources.target import CopyTarget, RouteError
 
 _SCAN_OF_RUN = ["source_scan_id", "run_id"]
 
@@ -59,6 +59,14 @@ def _report(target: CopyTarget, outcomes: DataFrame, earlier: DataFrame, run_sta
     return JobResult(rows, label_counts(rows, "status"), outputs).logged("follow-up")
 
 
+def _closed_scans(logged: DataFrame) -> DataFrame:
+    """The scans that their run's calls show as `already_created`, or else as `exhausted`, once each."""
+    created = logged.where("stage = 'create' AND ok").selectExpr("item_id AS source_scan_id", "run_id", "true AS made")
+    exhausted = calls.retry_candidates(logged).where("state = 'exhausted'").selectExpr(*_SCAN_OF_RUN, "false")
+    status = F.expr("if(bool_or(made), 'already_created', 'exhausted') AS status")
+    return created.union(exhausted).groupBy(*_SCAN_OF_RUN).agg(status)
+
+
 def follow_up_runs(
     runs: DataFrame,
     mapping_lines: DataFrame,
@@ -72,13 +80,10 @@ def follow_up_runs(
     A scan is left alone if its run's calls show it as `already_created`, or its attempts as `exhausted`. All outputs
     go to `follow_up_<run stamp>` in the target's folder.
     """
-    run_stamp, logged = checked_run_stamp(run_stamp), calls.logged_calls(runs)
+    run_stamp, closed = checked_run_stamp(run_stamp), _closed_scans(calls.logged_calls(runs))
     earlier = materialize(mappings.mapped_pairs(mapping_lines), "pairs")
     work = copying.work_for_requests(requests.requested_scans(runs, source.scans))
-    created = logged.where("stage = 'create' AND ok").select("item_id", "run_id", F.lit("already_created")).distinct()
-    closed = calls.retry_candidates(logged).where("state = 'exhausted'").selectExpr(*_SCAN_OF_RUN, "state AS status")
-    pending = work.join(earlier, _SCAN_OF_RUN, "left_anti").join(closed.union(created), _SCAN_OF_RUN, "left")
-    pending = materialize(pending, "pending")
+    pending = materialize(work.join(earlier, _SCAN_OF_RUN, "left_anti").join(closed, _SCAN_OF_RUN, "left"), "pending")
 
     copied = _copy_again(source, target, pending.where("status IS NULL"), earlier, retry_wait)
     untouched = pending.where("status IS NOT NULL").select(*_SCAN_OF_RUN, "status")
@@ -88,7 +93,12 @@ def follow_up_runs(
 def follow_up_ledger(
     ledger: DataFrame, source: Instance, target: CopyTarget, run_stamp: str | None = None, retry_wait: float = 0.0
 ) -> JobResult:
-    """`follow_up_runs` for the scans that the ledger of an earlier copy shows as failed or skipped."""
+    """`follow_up_runs` for the scans that the ledger of an earlier copy shows as failed or skipped.
+
+    The ledger of a copy through a web service is refused: only that service can issue its further ids.
+    """
+    if through := ledger.where("target_service IS NOT NULL").select("target_service").first():
+        raise RouteError(f"this copy went to {through.target_service}, and needs its services to be followed up")
     run_stamp, earlier = checked_run_stamp(run_stamp), ledger.where("status = 'created'")
     copied = _copy_again(source, target, ledger.where("status IN ('failed', 'skipped')"), earlier, retry_wait)
     return _report(target, copied, earlier, run_stamp)

@@ -11,12 +11,12 @@ from shelfscan.operators.joins import absent_from
 from shelfscan.plans.result import JobResult
 from shelfscan.sources.instance import Instance, table_path
 from shelfscan.sources.paths import qualified
-from shelfscan.sources.schemas import TABLES
+from shelfscan.sources.schemas import FILE_STORE
 from shelfscan.sources.scratch import materialize
-from shelfscan.sources.tables import AppendTable
+from shelfscan.sources.tables import FileStore
 
 
-def _copy_into(store: AppendTable, files: DataFrame, image_files: DataFrame) -> DataFrame:
+def _copy_into(store: FileStore, files: DataFrame, image_files: DataFrame) -> DataFrame:
     """Add those of the materialized `files` that a store lacks, and return all with their size and hash there."""
     for images in with_content(materialize(absent_from(files, store.read(), ["file_id"]), "lacking"), image_files):
         store.append(images)
@@ -31,9 +31,9 @@ def sweep_images(instance: Instance, cleaned: str, quarantine: str) -> JobResult
     """
     if qualified(instance.spark, cleaned) == qualified(instance.spark, quarantine):
         raise ValueError("the cleaned store and the quarantine need different folders")
-    uses, schema = materialize(file_uses(instance), "file_uses"), TABLES["image_files"]
-    clean = AppendTable(instance.spark, table_path(cleaned, "image_files"), schema)
-    aside = AppendTable(instance.spark, table_path(quarantine, "image_files"), f"{schema}, status string")
+    uses = materialize(file_uses(instance), "file_uses")
+    clean = FileStore(instance.spark, table_path(cleaned, "image_files"))
+    aside = FileStore(instance.spark, table_path(quarantine, "image_files"), f"{FILE_STORE}, status string")
     kept = _copy_into(clean, uses.where("status = 'kept'"), instance.image_files)
     rows = materialize(kept.union(_copy_into(aside, uses.where("status != 'kept'"), instance.image_files)), "swept")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfscan.session import prepare
-from shelfscan.sources.schemas import INSTANCE_TABLES, TABLES
+from shelfscan.sources.schemas import FILE_STORE, INSTANCE_TABLES, TABLES
 
 
 class SchemaError(ValueError):
@@ -22,6 +22,11 @@ def table_path(location: str, name: str) -> str:
     return posixpath.join(location, f"{name}.parquet")
 
 
+def stored_as(name: str) -> tuple[str, str]:
+    """The stored table behind one of an instance's names, and the columns to read from it."""
+    return ("image_files", FILE_STORE) if name == "file_store" else (name, TABLES[name])
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Exactly the declared columns of a Parquet table, however its folder is partitioned."""
     declared = StructType.fromDDL(schema)
@@ -65,11 +70,15 @@ def _table(name: str) -> property:
 
 
 class Instance:
-    """A named set of tables. Each is opened on first use, so a job needs only the tables that it reads."""
+    """A named set of tables. Each is opened on first use, so a job needs only the tables that it reads.
+
+    `file_store` is `image_files` with the columns of its index.
+    """
 
     scans = _table("scans")
     scan_files = _table("scan_files")
     image_files = _table("image_files")
+    file_store = _table("file_store")
     realogram_bays = _table("realogram_bays")
     compliance_reports = _table("compliance_reports")
     daily_compliance = _table("daily_compliance")
@@ -90,9 +99,10 @@ class Instance:
         """The instance in a folder of Parquet tables. With `verify`, each table is checked when it is first used."""
 
         def open_table(name: str) -> DataFrame:
+            stored, schema = stored_as(name)
             if verify:
-                verify_tables(spark, location, [name])
-            return read_parquet(spark, table_path(location, name), TABLES[name])
+                verify_tables(spark, location, [stored])
+            return read_parquet(spark, table_path(location, stored), schema)
 
         return cls(spark, open_table)
 
@@ -116,3 +126,13 @@ class Instance:
         changed = Instance(self.spark, lambda name: tables[name] if name in tables else self._open_table(name))
         changed._opened = self._opened | tables
         return changed
+
+    def with_filter(self, narrow: Callable[[DataFrame], DataFrame], *names: str) -> Instance:
+        """This instance with some of its tables cut down. They too are opened only when they are used."""
+
+        def open_table(name: str) -> DataFrame:
+            return narrow(self.table(name)) if name in names else self._open_table(name)
+
+        changed = Instance(self.spark, open_table)
+        changed._opened = {name: table for name, table in self._opened.copy().items() if name not in names}
+        return changed

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from itertools import chain, count
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +30,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def for_arrow(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system through which a Python task reaches a path, and the path in its terms."""
+    # Arrow knows Hadoop's s3a scheme as s3.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified(spark, path)))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, located = resolve(spark, path)
+    file_system.createNewFile(located)
+
+
 def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     """The entries of a folder whose name matches a glob, sorted by name; none if the folder is absent."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

@@ -38,25 +38,34 @@ RUN_TABLES = {
 
 TABLES = INSTANCE_TABLES | RUN_TABLES
 
+# `image_files` with the index that this library writes beside the bytes. In other writers' files the index is null.
+FILE_STORE = TABLES["image_files"] + ", byte_count bigint, sha256 string"
+
 _OUTCOME = """
     run_id bigint, copy_mode string, store_id bigint, source_scan_id bigint, batch bigint, captured_at bigint,
     status string, reason string, target_scan_id bigint"""
 _NEW_SCAN = "source_file_ids array<bigint>, upload_ids array<bigint>, payload_keys array<string>, payload string"
+# Only a copy through a web service has these: the address that issued its ids, and the hashes of its uploads.
+_THROUGH_SERVICE = "target_service string, image_sha256 array<string>"
 
 # What became of each scan: in a copy, according to a stopped run's checkpoint, and in each numbered follow-up.
 LEDGERS = {
-    "copy_ledger": f"{_OUTCOME}, {_NEW_SCAN}",
+    "copy_ledger": f"{_OUTCOME}, {_NEW_SCAN}, {_THROUGH_SERVICE}",
     "checkpoint_ledger": _OUTCOME,
-    "follow_up_ledger": f"{_OUTCOME}, {_NEW_SCAN}, follow_up int",
+    "follow_up_ledger": f"{_OUTCOME}, {_NEW_SCAN}, {_THROUGH_SERVICE}, follow_up int",
 }
 
 # A target also keeps the type of each stored file, and the tables by which copy jobs know how far they are.
 TARGET_TABLES = TABLES | LEDGERS | {
-    "image_files": TABLES["image_files"] + ", file_type string",
+    "image_files": f"{FILE_STORE}, file_type string",
     "file_uploads": "file_id bigint, upload_id bigint",
     "service_calls": """
-        run_id bigint, copy_mode string, store_id bigint, batch bigint, attempt int, stage string, item_id bigint,
-        ok boolean, error string, new_id bigint""",
+        run_id bigint, copy_mode string, store_id bigint, follow_up int, batch bigint, attempt int, stage string,
+        item_id bigint, called_at timestamp, ok boolean, error string, target_service string, new_id bigint,
+        byte_count bigint, sha256 string,
+        request struct<
+            captured_at: bigint, source_file_ids: array<bigint>, upload_ids: array<bigint>,
+            image_sha256: array<string>, payload_keys: array<string>, payload: string>""",
     "rejected_requests": "run_id bigint, reason string, scan_ids string",
     "finished_runs": "run_id bigint",
 }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscan.sources.instance import parquet_writer
 from shelfscan.sources.paths import resolve
 
-# The tables that `materialize` has made inside the innermost `scratch_scope`.
+# The tables and folders that have been made inside the innermost `scratch_scope`.
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -35,22 +35,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return posixpath.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `scratch_path` that is removed at the end of the enclosing `scratch_scope`."""
+    path = scratch_path(spark, label)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute `rows` once and read them back, in their own session unless another is given.
 
     This cuts the lineage as `checkpoint()` does. Being Parquet, the result also gives later steps column pruning
     and a true size, by which Spark decides whether it may be broadcast.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, label)
-    parquet_writer(rows).parquet(path)
-    _made_in_scope.get([]).append(path)
+    path = scratch_folder(spark, label)
+    parquet_writer(rows).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the tables that `materialize` made in it, and nothing else.
+    """At the end of the block, remove what `materialize` and `scratch_folder` made in it, and nothing else.
 
     DataFrames from inside the block cannot be read afterwards. Outside any scope, scratch tables stay.
     """

@@ -1,6 +1,6 @@
 """Parquet tables that jobs add to or update. No write replaces or deletes a file, so a stop cannot lose rows.
 
-Both kinds of table expect one writer at a time.
+All kinds of table expect one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfscan.operators.files import with_digest
 from shelfscan.operators.joins import absent_from, lookup
 from shelfscan.sources import paths
 from shelfscan.sources.instance import conformed, empty_table, parquet_writer, read_parquet
+from shelfscan.sources.schemas import FILE_STORE
 
 # A keyed table is written out whole at every so many versions, which bounds the folders that a read has to merge.
 SNAPSHOT_INTERVAL = 16
@@ -57,6 +59,21 @@ class AppendTable:
         self.append(absent_from(rows, self.read(), key))
 
 
+@dataclass(frozen=True)
+class FileStore(AppendTable):
+    """A table of images that carries its own index.
+
+    The task that writes an image also writes its size and hash, as two more columns of the same Parquet file. No stop
+    can therefore leave bytes without an entry or an entry without bytes, and reading the index touches no image.
+    """
+
+    schema: str = FILE_STORE
+
+    def append(self, rows: DataFrame) -> None:
+        """Add images, and index them."""
+        super().append(with_digest(rows))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which all rows of a key are replaced at once. Null is a key like any other.

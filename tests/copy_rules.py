@@ -8,7 +8,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from operator import itemgetter
 
-from tests.instances import read_rows
+from tests.instances import indexed, read_rows
 
 DROPPED = {
     "mapped": {"task_id", "id", "created_at", "updated_at"},
@@ -109,6 +109,6 @@ class CopyRules:
             assert row["payload_keys"] == sorted(request)
             assert row["source_file_ids"] == outcome["files"]
             for old, new in zip(outcome["files"], request["files"], strict=True):
-                assert images[new] == self.images[old] | {"file_id": new, "file_type": "image"}
+                assert images[new] == indexed(self.images[old]) | {"file_id": new, "file_type": "image"}
                 links.append((scan["id"], new, "image"))
         assert sorted(tuple(link.values()) for link in read_rows(location, "scan_files")) == sorted(links)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -31,6 +32,13 @@ def write_instance(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def indexed(image: dict) -> dict:
+    """A row of `image_files` with its entry in the index."""
+    if (content := image["content"]) is None:
+        return image | {"byte_count": None, "sha256": None}
+    return image | {"byte_count": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+
+
 def mapping_lines(run_id: int, *pairs: tuple, file_name: str = "scan_mapping.csv", day: int = 1) -> list[dict]:
     """The lines of one mapping file, from pairs of a source and a target."""
     file = {"run_id": run_id, "file_name": file_name, "written_at": datetime(2025, 1, day)}

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfscan import Instance
+from shelfscan import CopyTarget, Instance
 from shelfscan.operators import copying, files, joins, logs, reports, selection, sizes
 from shelfscan.plans import export
 from shelfscan.plans.copy import copy_scans
+from shelfscan.plans.download import download_images
 from shelfscan.plans.transfer import transfer_images
 from shelfscan.queries.catalogue import catalogue
 from shelfscan.queries.statements import statement
 from shelfscan.sources.schemas import TABLES
 from shelfscan.sources.scratch import materialize
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, run_sql, tuples
 from tests.instances import read_rows, write_rows
+from tests.services import service
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -179,5 +182,53 @@ def test_wanted_file_ids_reach_every_reader_of_images(scattered, target, plan, s
     transferred = transfer_images(scattered, target, [1]).rows
     plans = "".join(plan(rows, "formatted") for rows in [*written, transferred])
     filters = re.findall(r"PushedFilters: (.*)\nReadSchema: .*content", plans)
-    assert len(filters) == len(re.findall("ReadSchema: .*content", plans)) >= 4
+    assert len(filters) == len(re.findall("ReadSchema: .*content", plans)) == 3
     assert [pushed for pushed in filters if not re.search(r"LessThanOrEqual\(file_id,(63|127)\)", pushed)] == []
+
+
+def digest_of_photo(number: int) -> str:
+    return hashlib.sha256(b"photo %d" % number).hexdigest()
+
+
+def test_a_download_writes_each_image_once_with_its_index_and_reads_none(spark, tmp_path, plan, written):
+    location, ids = tmp_path / "snapshot", range(1, 9)
+    write_rows(location / "scans.parquet", "scans", [{"id": 1}, {"id": 2}])
+    links = [{"scan_id": 1, "file_id": key} for key in ids] + [{"scan_id": 2, "file_id": 99}]
+    write_rows(location / "scan_files.parquet", "scan_files", links)
+
+    rows = download_images(spark, str(location), service(tmp_path, {}), [1], concurrency=2, files_per_wave=4).rows
+
+    assert tuples(rows, "file_id", "sha256") == [(key, digest_of_photo(key)) for key in ids]
+    assert sum("content" in table.columns for table in written) == 2
+    index = files.file_index(Instance.open(spark, str(location)).file_store)
+    assert not any(re.search("ReadSchema: .*content", plan(table, "formatted")) for table in [*written, rows, index])
+    by_part = index.groupBy("stored_in").agg(F.sort_array(F.collect_list("file_id")).alias("ids"))
+    assert tuples(by_part, "ids") == [([1, 2],), ([3, 4],), ([5, 6],), ([7, 8],)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_requested_images_that_the_index_lacks_are_hashed(spark, scattered, tmp_path, monkeypatch):
+    store = CopyTarget(spark, str(tmp_path / "source")).table("image_files")
+    store.append(spark.range(61, 63).selectExpr("100 * id AS file_id", "binary('photo ' || id) AS content"))
+    numbers, with_digest = [*range(1, 61, 3), 61], files.with_digest
+
+    def guarded(images):
+        allowed = F.col("file_id").isin([100 * number for number in numbers[:-1]])
+        content = F.when(allowed, F.col("content")).otherwise(F.raise_error("hashed without need"))
+        return with_digest(images.withColumn("content", content))
+
+    assert sorted(tuples(files.file_sizes(store.read()))) == [(100 * key, 7 + (key > 9)) for key in range(1, 63)]
+    monkeypatch.setattr(files, "with_digest", guarded)
+    monkeypatch.setattr(files, "SLICE_BYTES", 300)
+    wanted = materialize(spark.createDataFrame([(100 * number,) for number in [*numbers, 70]], "file_id long"), "ids")
+    digests = tuples(files.content_digests(store.read(), wanted), "file_id", "sha256")
+    assert sorted(digests) == [(100 * number, digest_of_photo(number)) for number in numbers]
+
+
+@pytest.mark.parametrize("name", ["copy_eligibility", "export_manifest"])
+def test_ordinary_requests_are_read_once(spark, sample, plan, written, monkeypatch, name):
+    frame, counted = type(spark.range(0)), []
+    monkeypatch.setattr(frame, "count", lambda rows, count=frame.count: counted.append(rows) or count(rows))
+    rows = catalogue()[name](spark, sample)
+    plans = "".join(plan(table, "formatted") for table in [*written, *counted, rows])
+    assert len(re.findall("ReadSchema: .*provided_values", plans)) == 1
