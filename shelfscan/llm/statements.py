@@ -40,3 +40,30 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
        sha256(coalesce(items, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN found USING (text_no) WHERE NOT is_item
 """
+
+BENCHMARK_SEARCH = r"""
+WITH counts AS MATERIALIZED (
+    SELECT text_no, id, is_item, term, count(*) AS tf
+    FROM (SELECT text_no, id, is_item, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM (SELECT row_number() OVER () AS text_no, * FROM (
+              SELECT doc_id AS id, text, false AS is_item FROM documents
+              UNION ALL SELECT item_id, text, true FROM benchmark)))
+    GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT text_no) AS n_documents, sum(tf) AS n_terms FROM counts WHERE NOT is_item
+), postings AS (
+    SELECT text_no AS document_no, id AS doc_id, term, tf,
+           floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+           100 - 75 + 75 * sum(tf) OVER (PARTITION BY text_no) * n_documents // n_terms AS relative_length
+    FROM counts, corpus WHERE NOT is_item
+), scores AS (
+    SELECT text_no AS item_no, id AS item_id, document_no, doc_id,
+           sum(items.tf * weight * (1000000000 * postings.tf // (1000 * postings.tf + 8 * relative_length))) AS score
+    FROM counts items JOIN postings USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id,
+       score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_applied(prepare(spark), _SPARING_DISK)
 
 
+class _ByValue:
+    """Unpickles as its value, together with the code of the value's classes."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def shared_with_tasks(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size, also to executors that lack this package. A worker unpacks it once."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

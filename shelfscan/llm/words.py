@@ -74,10 +74,10 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def portions(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Consecutive slices of whole texts, each of about `PORTION_BYTES` plus one text at most."""
+def portions(texts: pa.Array | pa.ChunkedArray, n_bytes: int | None = None) -> Iterator[slice]:
+    """Consecutive slices of whole texts, each of about `n_bytes` or `PORTION_BYTES`, plus one text at most."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
-    firsts = np.flatnonzero(np.diff(starts // PORTION_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(starts // (n_bytes or PORTION_BYTES), prepend=-1))
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
 
 
@@ -93,14 +93,14 @@ class Words:
     owners: np.ndarray  # the text of each word
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Words:
-        """Split texts; `fold_case` turns A to Z into lower case."""
+    def of(cls, texts: pa.Array | pa.ChunkedArray, fold_case: bool = False, letters: np.ndarray | None = None) -> Words:
+        """Split texts. `fold_case` turns A to Z into lower case, and `letters` tells which bytes make up words."""
         nothing, space = pa.array([b"", b" "], pa.large_binary())
         spaced = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(nothing), nothing, space)
         data, byte_offsets = unpack(spaced, np.uint8)
         if fold_case:
             data = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(32)
-        in_word = (data != 32) & (data - np.uint8(9) > 4)
+        in_word = (data != 32) & (data - np.uint8(9) > 4) if letters is None else letters.take(data)
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
         offsets = np.searchsorted(starts, byte_offsets)
         return cls(data, byte_offsets, starts, ends, offsets, np.repeat(np.arange(len(texts)), np.diff(offsets)))
