@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm import language_model, mixing, warc
 from shelfscan.llm.decontamination import with_benchmark_overlap
 from shelfscan.llm.main_text.extraction import train_extractor, with_main_text
+from shelfscan.llm.manifest import Manifest, write_manifest
 from shelfscan.llm.near_duplicates import near_duplicate_classes
+from shelfscan.llm.packing import pack_sequences, pieces_of
 from shelfscan.llm.pseudonyms import pseudonymize
 from shelfscan.llm.quality import judge_documents
+from shelfscan.llm.search import rank_documents
 from shelfscan.llm.sharding import ShardedCorpus, record_size
 from shelfscan.llm.substrings import remove_repeated_passages
 from shelfscan.llm.tables import text_or_empty
@@ -20,6 +25,8 @@ from shelfscan.sources.scratch import scratch_path
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
 FOLDS, HELD_OUT_FOLD = 7, 2
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The pages table has no time of capture, and reruns should give the same records.
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
@@ -112,3 +119,25 @@ def pseudonymized_texts(spark: SparkSession, location: str) -> DataFrame:
     """Replace the personal data in each document by linked pseudonyms."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, _DEMONSTRATION_KEY)
     return pseudonymize(read_table(spark, location, "documents").select("doc_id", "text"), key)
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, by BM25."""
+    return rank_documents(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, location: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Pack the documents into training sequences, and list where each piece lies, with the checksum of its ids there.
+
+    The tokenizer is looked for in the folder that `TOKENIZER_DIR` names, unless another is given.
+    """
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pieces_of(pack_sequences(read_table(spark, location, "documents"), tokenizer)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_manifest(spark: SparkSession, location: str) -> Manifest:
+    """Write the Merkle manifest of the documents, with a subroot per language, to audit later copies against."""
+    docs = read_table(spark, location, "documents")
+    return write_manifest(docs, scratch_path(spark, "manifest"), MANIFEST_FIELDS, group="lang")
