@@ -19,7 +19,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.expressions import let
+from shelfscan.llm.expressions import indexes, let
 from shelfscan.llm.feistel import ALPHANUMERIC, DIGITS, HEX, Feistel
 from shelfscan.llm.tables import unwrapped, wrapped
 
@@ -34,8 +34,15 @@ _TOKEN_PREFIX = "(?:gh[pousr]_|[sr]k_(?:live|test)_|xox[abprs]-|AIza)"
 # Cloud key ids are written in base 32, which has only six of the digits.
 _BASE_32 = (string.ascii_uppercase, "234567", "0189")
 
-# A value neither continues a word nor is part of a longer dotted number.
-_STARTS, _ENDS = r"(?<![A-Za-z0-9_])(?<!\d\.)", r"(?![A-Za-z0-9_]|\.\d)"
+# The calling codes of one and of two digits. All others have three.
+_CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+# A value neither continues a word nor is part of a longer dotted number. Only a date's time may follow it directly.
+_STARTS, _ENDS = r"(?<![A-Za-z0-9_])(?<!\d\.)", r"(?:(?![A-Za-z0-9_]|\.\d)|(?<=-\d\d-\d\d)(?=T\d))"
+_PIECE_START = f"(?=[!-~]){_STARTS}"
+
+_IN_MAILBOX = r"[\p{L}\d._%+-]"
+_AFTER_PASSWORD = r"""\h\v"'&;,<>"""
 
 
 @dataclass(frozen=True)
@@ -43,12 +50,18 @@ class Format:
     """A kind of value: a pattern without capturing groups, and its pseudonym, which is null if it is not valid.
 
     Every such value holds one of the strings in `clues`. A text without a clue of any format is not searched.
+
+    A `checked` format is one whose matches are short, start with an ASCII character, and are often invalid. It is tried
+    from every word on, so that no invalid match hides a valid one. `value_in` gives the start of a match that is the
+    value, where the pattern cannot tell its end.
     """
 
     kind: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
     clues: tuple[str, ...] = ("",)
+    checked: bool = False
+    value_in: Callable[[Column], Column] | None = None
 
 
 def _only(characters: str, value: Column) -> Column:
@@ -88,13 +101,30 @@ def _iban_of(country: Column, account: Column) -> Column:
     return F.concat(country, F.format_string("%02d", 98 - rest), account)
 
 
+def _longest_iban(match: Column) -> Column:
+    """The most groups of a match that pass the check, if any do. A currency or a year can look like one more group."""
+
+    def passes(iban: Column) -> Column:
+        return (F.length(iban) >= 15) & (_iban_of(F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))) == iban)
+
+    counts = F.sequence(F.regexp_count(match, F.lit(" ")) + 1, F.lit(1))
+    starts = F.transform(counts, lambda count: F.call_function("substring_index", match, F.lit(" "), count))
+    return F.get(F.filter(starts, lambda start: let(_only("0-9A-Z", start), passes)), 0)
+
+
 def _iban(value: Column, cipher: Feistel) -> Column:
-    def renumbered(iban: Column) -> Column:
-        complete, account = partial(_iban_of, F.left(iban, F.lit(2))), F.substr(iban, F.lit(5))
-        new = let(cipher.text(account, ALPHANUMERIC), complete)
-        return F.when(complete(account) == iban, _laid_out("0-9A-Z", value, new))
+    account = cipher.text(F.substr(_only("0-9A-Z", value), F.lit(5)), ALPHANUMERIC)
+    return _laid_out("0-9A-Z", value, let(account, partial(_iban_of, F.left(value, F.lit(2)))))
+
+
+def _phone(value: Column, cipher: Feistel) -> Column:
+    """Only the national digits are permuted, so a number stays linked in any layout, with or without its code."""
+
+    def renumbered(number: Column) -> Column:
+        code, national = (F.regexp_extract(number, f"^({_CALLING_CODE}|)(.*)", group) for group in (1, 2))
+        return _laid_out("+0-9", value, F.concat(code, cipher.text(national, DIGITS)))
 
-    return let(_only("0-9A-Z", value), renumbered)
+    return let(_only("+0-9", value), renumbered)
 
 
 def _social_security_number(value: Column, cipher: Feistel) -> Column:
@@ -120,9 +150,12 @@ def _date(value: Column, cipher: Feistel) -> Column:
     layouts = {
         r"^\d{4}-": "yyyy-MM-dd",
         r"^\d{4}/": "yyyy/MM/dd",
-        r"^\d\d\.": "dd.MM.yyyy",
-        r"^(0\d|1[012])/": "MM/dd/yyyy",
-        r"^\d\d/": "dd/MM/yyyy",
+        r"^\d\d\.\d\d\.": "dd.MM.yyyy",
+        r"^\d\d?\.": "d.M.yyyy",
+        r"^(0\d|1[012])/\d\d/": "MM/dd/yyyy",
+        r"^\d\d/\d\d/": "dd/MM/yyyy",
+        r"^(0?\d|1[012])/": "M/d/yyyy",
+        r"^\d\d/": "d/M/yyyy",
         r"^\d\d? ": "d MMMM yyyy",
         r"^[A-Z]": "MMMM d, yyyy",
     }
@@ -152,50 +185,52 @@ def _between(keeping: str, alphabets: tuple[str, ...]) -> Callable[[Column, Feis
 
 
 def _labelled(names: str) -> str:
-    """The start of an assignment to one of the names, like `db_password = "`."""
-    return rf"""(?:[A-Za-z]{{1,20}}+_){{0,3}}(?i:{names})["']? ?[=:] ?["']?"""
-
-
-def _password(value: Column, cipher: Feistel) -> Column:
-    """A plain word after a colon is taken for prose, as in `Password: required`."""
-    new = _between(r"""([^=:]+[=:] ?["']?)(.*)()""", ALPHANUMERIC)(value, cipher)
-    return F.when(~value.rlike(r"^\w+: ?\p{L}+$"), new)
+    """The start of an assignment to a name that ends in one of some words, like `db_password = `."""
+    return rf"""\w++(?<=(?i:{names}))["']? ?[=:] ?"""
 
 
-_numeric = partial(Format, clues=tuple(string.digits))
+_numeric = partial(Format, clues=tuple(string.digits), checked=True)
 
-# Where two patterns match at one place, the earlier one counts.
+# Where two patterns match at one place, the earlier one counts. Only a format's own definition bounds a length.
 FORMATS = (
     Format(
         "email",
-        r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
+        rf"(?:(?<!{_IN_MAILBOX})|(?<=\G.)){_IN_MAILBOX}++@[\p{{L}}\d-][\p{{L}}\d.-]*\.[A-Za-z]{{2,}}+",
         _between(r"()(.*)(\.[A-Za-z]+)", ALPHANUMERIC),
         clues=("@",),
     ),
-    _numeric("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
+    _numeric(
+        "iban",
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+        _iban,
+        value_in=_longest_iban,
+    ),
     _numeric("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     _numeric("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _numeric("ip", r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ip_address),
     _numeric(
         "date",
-        rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/){_YEAR}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) {_YEAR}",
+        rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:\.\d\d?\.|/\d\d?/){_YEAR}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) {_YEAR}",
         _date,
     ),
     _numeric(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
-        _between(r"(\+\d{1,3}(?=\D)|\+\d|)(.*)()", DIGITS),
+        r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ ().-]{0,2}\d){10}|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
+        _phone,
     ),
     Format(
         "secret",
-        _labelled("token|secret|api_?key") + r"[\da-fA-F]{32,128}",
-        _between(r"(.*?)([\da-fA-F]+)()", HEX),
+        _labelled("token|secret|api_?key") + r"""["']?[\da-fA-F]{32,}+""",
+        _between(r"""([^=:]+[=:] ?["']?)(.*)()""", HEX),
         clues=("=", ":"),
     ),
     Format(
         "password",
-        _labelled("password|passwd|pwd") + r"""[^\h\v"'&;,<>]{5,127}[\p{L}\d]""",
-        _password,
+        # A plain word after a colon is taken for prose, as in `Password: required`.
+        rf"(?!\w++: ?\p{{L}}++[^{_AFTER_PASSWORD}\p{{L}}\d]*+(?![\p{{L}}\d]))"
+        + _labelled("password|passwd|pwd")
+        + rf"""(?:"[^"\v]++"|'[^'\v]++'|["']?[^{_AFTER_PASSWORD}]*[\p{{L}}\d_])""",
+        _between(r"""([^=:]+[=:] ?["']?)(.*[\p{L}\d]|)(.*)""", ALPHANUMERIC),
         clues=("=", ":"),
     ),
     Format(
@@ -206,7 +241,7 @@ FORMATS = (
     ),
     Format(
         "api_token",
-        rf"{_TOKEN_PREFIX}[\w-]{{19,254}}[A-Za-z\d]",
+        rf"{_TOKEN_PREFIX}[\w-]{{19,}}\w",
         _between(f"({_TOKEN_PREFIX})(.*)()", ALPHANUMERIC),
         clues=("_", "xox", "AIza"),
     ),
@@ -222,37 +257,113 @@ def _has_clue(text: Column, formats: Sequence[Format]) -> Column:
     return reduce(operator.or_, found)
 
 
+def _judged(match: Column, formats: Sequence[Format], cipher: Callable[[str], Feistel]) -> Column:
+    """A match as the `old` value in it, its `kind`, and its `new` value, which is null if it is not valid."""
+
+    def as_format(each: Format) -> Column:
+        def found(value: Column) -> Column:
+            new = F.when(value.isNotNull(), each.pseudonym(value, cipher(each.kind)))
+            return F.struct(value.alias("old"), new.alias("new"), F.lit(each.kind).alias("kind"))
+
+        judged = let(each.value_in(match), found) if each.value_in else found(match)
+        return F.when(match.rlike(f"^(?:{each.pattern})$"), judged)
+
+    return F.when(match != "", F.coalesce(*map(as_format, formats)))
+
+
+def _any_of(formats: Sequence[Format]) -> str:
+    return f"(?:{'|'.join(each.pattern for each in formats)}){_ENDS}"
+
+
+def _result(text: Column, kinds: Column | None = None) -> Column:
+    kinds = F.array().cast("array<string>") if kinds is None else kinds
+    return F.struct(text.alias("text"), kinds.alias("pii_kinds"))
+
+
+def _leftmost(widths: Column) -> Column:
+    """Which values are taken, if one starts at every piece, spans so many pieces, and must not overlap an earlier.
+
+    That is a choice from left to right, which a regular expression makes in linear time: each width becomes a
+    character, and a match takes as many characters as its first one says.
+    """
+    spelt = F.array_join(F.transform(widths, lambda width: F.char(width)), "")
+    taking = "|".join(rf"\x{width:02x}[\s\S]{{{width - 1}}}" for width in range(1, 128))
+    taken = F.regexp_extract_all(spelt, F.lit(taking), 0)
+    return F.flatten(F.transform(taken, lambda run: F.transform(indexes(F.length(run)), lambda place: place == 0)))
+
+
+def _with_checked_replaced(text: Column, formats: Sequence[Format], cipher: Callable[[str], Feistel]) -> Column:
+    """The text is cut into pieces wherever a value could start, and the match from each of them on is judged."""
+    if not formats:
+        return _result(text)
+    # The space is a first piece without a value, whatever the text starts with.
+    padded = F.concat(F.lit(" "), text)
+    matches = F.regexp_extract_all(padded, F.lit(f"^|{_PIECE_START}(?=({_any_of(formats)})|)"), 1)
+
+    def width(value: Column) -> Column:
+        return F.when(value["new"].isNotNull(), F.size(F.split(value["old"], _PIECE_START))).otherwise(1)
+
+    def rewritten(pieces: Column, values: Column, taken: Column) -> Column:
+        def written(value: Column, first: Column) -> Column:
+            spanned = F.array_join(F.transform(indexes(width(value)), lambda step: pieces[first + step]), "")
+            replaced = F.concat(value["new"], F.substr(spanned, F.length(value["old"]) + 1))
+            return F.when(taken[first], F.when(value["new"].isNotNull(), replaced).otherwise(pieces[first]))
+
+        kinds = F.filter(values, lambda value, first: taken[first] & value["new"].isNotNull())["kind"]
+        return _result(F.substr(F.array_join(F.transform(values, written), ""), F.lit(2)), kinds)
+
+    def chosen(values: Column) -> Column:
+        pieces, taken = F.split(padded, _PIECE_START), _leftmost(F.transform(values, width))
+        return let(pieces, lambda cut: let(taken, lambda flags: rewritten(cut, values, flags)))
+
+    is_searched = _has_clue(text, formats) & text.rlike(_STARTS + _any_of(formats))
+    values = F.transform(matches, lambda match: _judged(match, formats, cipher))
+    return F.when(is_searched, let(values, chosen)).otherwise(_result(text))
+
+
 def _replaced(text: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
-    """A struct of the new `text` and the `pii_kinds` that were replaced, in their order."""
+    """A struct of the new `text` and the `pii_kinds` that were replaced, in their order.
+
+    The formats of any length are found first, in one sweep, and the checked ones in the gaps between them.
+    """
     # The key becomes part of the plan. Only a digest of it is used, which has one length whatever the key's.
-    derived = hashlib.sha256(key.encode()).hexdigest()
-    any_format = f"{_STARTS}(?:{'|'.join(each.pattern for each in formats)}){_ENDS}"
+    cipher = partial(Feistel, hashlib.sha256(key.encode()).hexdigest(), inverse=inverse)
+    checked, swept = ([each for each in formats if each.checked == wanted] for wanted in (True, False))
+    if not swept:
+        return _with_checked_replaced(text, checked, cipher)
+    pattern = _STARTS + _any_of(swept)
+
+    def followed_by(gap: Column, value: Column) -> Column:
+        kinds = F.array_compact(F.array_append(gap["pii_kinds"], F.when(value["new"].isNotNull(), value["kind"])))
+        return _result(F.concat_ws("", gap["text"], F.coalesce(value["new"], value["old"])), kinds)
 
-    def judged(value: Column) -> Column:
-        cases = []
-        for each in formats:
-            new = each.pseudonym(value, Feistel(derived, each.kind, inverse))
-            found = F.struct(value.alias("old"), new.alias("new"), F.lit(each.kind).alias("kind"))
-            cases.append(F.when(value.rlike(f"^(?:{each.pattern})$"), found))
-        return F.coalesce(*cases)
+    def joined(parts: Column) -> Column:
+        return _result(F.array_join(parts["text"], ""), F.flatten(parts["pii_kinds"]))
 
     def rewritten(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, any_format)).otherwise(F.array(text))
-        pieces = F.zip_with(gaps, values, lambda gap, one: F.concat_ws("", gap, F.coalesce(one["new"], one["old"])))
-        kinds = F.filter(values, lambda one: one["new"].isNotNull())["kind"]
-        return F.struct(F.when(text.isNotNull(), F.array_join(pieces, "")).alias("text"), kinds.alias("pii_kinds"))
+        gaps = F.when(F.size(values) > 0, F.split(text, pattern)).otherwise(F.array(text))
+        gaps = F.transform(gaps, lambda gap: _with_checked_replaced(gap, checked, cipher))
+        return let(F.zip_with(gaps, values, followed_by), joined)
 
-    candidates = F.when(_has_clue(text, formats), F.regexp_extract_all(text, F.lit(any_format), 0)).otherwise(F.array())
-    return let(F.transform(candidates, judged), rewritten)
+    matches = F.when(_has_clue(text, swept), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    values = F.transform(matches, lambda match: _judged(match, swept, cipher))
+    return F.when(_has_clue(text, formats), let(values, rewritten)).otherwise(_result(text))
 
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, inverse: bool = False) -> DataFrame:
     """Every row with pseudonyms in its `text`, their number `n_pseudonyms`, and their `pii_kinds` in order.
 
-    All other text stays as it is, and a null text stays null. Rows are treated one by one, so ids play no part.
-    With `inverse`, the same key gives the values back; only a date with slashes and the day first may then be read
-    month first. Letters outside the Western European alphabets stay in an address. Whoever can read the job's plan
-    can undo the pseudonyms, so guard its event log like the key.
+    All other text stays as it is. Where valid values overlap, the one that starts first is replaced, which changes
+    the other too. A labelled hex secret has 32 digits or more, and a prefixed token 20 characters or more; addresses
+    and labelled passwords have any length. Letters outside the Western European alphabets stay in them.
+
+    With `inverse`, the same key gives the values back, with three exceptions: a date may gain leading zeros, one with
+    slashes and the day first may be read month first, and a pseudonym can by chance pass a check together with the
+    digits beside it. Whoever can read the job's plan can undo the pseudonyms, so guard its event log like the key.
+
+    Rows are treated one by one, so ids and repeats play no part, and an empty table stays empty. A null or empty text
+    stays so. A very long one takes time in proportion to its length and its values. The added columns replace any of
+    their names.
     """
     if not key:
         raise ValueError("the key must not be empty")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shelfscan.llm.packing import pack_sequences, pieces_of
 from shelfscan.llm.pseudonyms import pseudonymize
 from shelfscan.llm.quality import judge_documents
 from shelfscan.llm.search import rank_documents
-from shelfscan.llm.sharding import ShardedCorpus, record_size
+from shelfscan.llm.sharding import DEFAULT_SLOTS, ShardedCorpus, record_size
 from shelfscan.llm.substrings import remove_repeated_passages
 from shelfscan.llm.tables import text_or_empty
 from shelfscan.sources.instance import table_path
@@ -28,6 +29,9 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The virtual slots of a new corpus. The default suits a terabyte, and 1048576 a hundred.
+SLOTS_SETTING = "spark.shelfscan.sharding.slots"
+
 # The pages table has no time of capture, and reruns should give the same records.
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
@@ -41,6 +45,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
 
 
+def new_sharded_corpus(spark: SparkSession) -> ShardedCorpus:
+    """An empty corpus in the shared folder, with as many slots as the session asks for."""
+    return ShardedCorpus(spark, scratch_path(spark, "shards"), int(spark.conf.get(SLOTS_SETTING, str(DEFAULT_SLOTS))))
+
+
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Give each document the lowest id among its exact and near copies."""
     return near_duplicate_classes(read_table(spark, location, "documents"))
@@ -62,8 +71,7 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
 
 def shard_listing(spark: SparkSession, location: str) -> DataFrame:
     """Write the documents as shards of near-equal bytes, and list where each lies, with its size and checksum."""
-    corpus = ShardedCorpus(spark, scratch_path(spark, "shards"))
-    return corpus.write(read_table(spark, location, "documents"), SHARDS).select(
+    return new_sharded_corpus(spark).write(read_table(spark, location, "documents"), SHARDS).select(
         "doc_id",
         record_size().alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
@@ -118,6 +126,8 @@ def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, location: str) -> DataFrame:
     """Replace the personal data in each document by linked pseudonyms."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, _DEMONSTRATION_KEY)
+    if key == _DEMONSTRATION_KEY:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
     return pseudonymize(read_table(spark, location, "documents").select("doc_id", "text"), key)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfscan.llm import queries
@@ -47,6 +50,16 @@ VALUES = {
     f"AKIA{'MADEUP27' * 2}": ("access_key", shaped(r"AKIA([A-Z]{6}[2-7]{2}){2}")),
     f"ASIA{'FAKE' * 4}": ("access_key", shaped(r"ASIA[A-Z]{16}")),
     f"ghp_{'MadeUp' * 6}": ("api_token", shaped(r"ghp_([A-Z][a-z]{3}[A-Z][a-z]){6}")),
+    "1984-02-29T10:00:00": ("date", lambda new: datetime.fromisoformat(new).hour == 10),
+    "BE68 5390 0754 7034 EUR": ("iban", lambda new: passes_mod_97(new[:-4]) and new.endswith(" EUR")),
+    "BE68 5390 0754 7034 BIC": ("iban", lambda new: passes_mod_97(new[:-4]) and new.endswith(" BIC")),
+    "pwd=ab12c": ("password", shaped(r"pwd=[a-z]{2}\d\d[a-z]")),
+    'myPassword = "made up, too!"': ("password", shaped(r'myPassword = "[a-z]{4} [a-z]{2}, (?!too)[a-z]{3}!"')),
+    f"password={'x' * 150}": ("password", shaped(r"password=(?!.*xxxxx)[a-z]{150}")),
+    f"password={'made-' * 40}up": ("password", shaped(r"password=(?!.*made)([a-z]{4}-){40}[a-z]{2}")),
+    f"token={'0' * 132}": ("secret", shaped(r"token=(?!.*0{7})\d{132}")),
+    f"ghp_{'x' * 30_000}": ("api_token", shaped(r"ghp_(?!.*x{7})[a-z]{30000}")),
+    f"{'x' * 65}@{'xx.' * 9}org": ("email", shaped(r"(?!.*xxxxx)[a-z]{65}@([a-z]{2}\.){9}org")),
 }
 
 
@@ -88,6 +101,76 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "layouts",
+    [
+        ["202-555-0100", "(202) 555-0100", "+1 202-555-0100", "+12025550100", "1-202-555-0100"],
+        ["+44 20 7946 0958", "+442079460958", "+44 (20) 7946-0958"],
+    ],
+)
+def test_a_phone_number_gets_the_same_digits_in_every_layout(spark, layouts):
+    texts = [row.text for row in rewritten(spark, layouts)]
+    assert [re.sub(r"\d", "0", text) for text in texts] == [re.sub(r"\d", "0", text) for text in layouts]
+    (national,) = {re.sub(r"\D", "", text)[-10:] for text in texts}
+    assert national != re.sub(r"\D", "", layouts[0])[-10:]
+
+
+def permuted(kind: str, digits: list[int], radices: list[int]) -> list[int]:
+    """The Feistel network in plain Python."""
+    digits, key = list(digits), hashlib.sha256(b"one key").hexdigest()
+    for step in range(10):
+        secret = hashlib.sha256(f"{key}|{kind}|{step}|{radices}|{digits[step % 2 :: 2]}".encode()).hexdigest()
+        for place in range(1 - step % 2, len(digits), 2):
+            shift = xxhash.xxh64_digest(place.to_bytes(4, "little"), xxhash.xxh64_intdigest(secret.encode(), 42))
+            digits[place] = (digits[place] + int.from_bytes(shift, signed=True)) % radices[place]
+    return digits
+
+
+def plain_pseudonym(value: str) -> str | None:
+    """The pseudonym of a whole valid card number, Belgian account, phone number or date, in plain Python."""
+    digits = re.sub(r"\D", "", value)
+
+    def renewed(kind: str, some: str) -> str:
+        return "".join(map(str, permuted(kind, list(map(int, some)), [10] * len(some))))
+
+    def laid_out(new: str) -> str:
+        return re.sub(r"\d", "{}", value).format(*new)
+
+    if re.fullmatch(r"\d{16}|\d{4}( \d{4}){3}", value) and passes_luhn(value):
+        body = digits[0] + renewed("card", digits[1:-1])
+        return next(filter(passes_luhn, (laid_out(f"{body}{n}") for n in range(10))))
+    if re.fullmatch(r"BE\d\d( \d{4}){3,7}", value) and passes_mod_97(value):
+        account = renewed("iban", digits[2:])
+        return next(filter(passes_mod_97, (laid_out(f"{n:02d}{account}") for n in range(2, 99))))
+    if re.fullmatch(r"(\+1 )?\d{3}-\d{3}-\d{4}", value):
+        return laid_out(digits[:-10] + renewed("phone", digits[-10:]))
+    if parts := re.fullmatch(r"([1-9])/([1-9])/(19\d\d)", value):
+        days = (date(int(parts[3]), int(parts[1]), int(parts[2])) - date(1900, 1, 1)).days
+        high, low = permuted("date", divmod(days, 4297), [17, 4297])
+        day = date(1900, 1, 1) + timedelta(high * 4297 + low)
+        return f"{day.month}/{day.day}/{day.year}"
+    return None
+
+
+def plainly_rewritten(text: str) -> str:
+    """Try every run of words, from the leftmost and the longest."""
+    words, written = text.split(" "), []
+    while words:
+        runs = ((plain_pseudonym(" ".join(words[:count])), count) for count in range(8, 0, -1))
+        new, count = next((run for run in runs if run[0]), (words[0], 1))
+        written, words = [*written, new], words[count:]
+    return " ".join(written)
+
+
+def test_a_plain_search_and_network_agree_where_matches_overlap(spark):
+    values = ["4111 1111 1111 1111", "5500005555555559", "BE68 5390 0754 7034", "+1 202-555-0100", "2/9/1984"]
+    random, others = Random(0), ["2024", "7301", "0042", "EUR", "paid", "é😀", "4111 1111 1111 1112", "BE00 1234", ""]
+    texts = ["paid in 2024 4111 1111 1111 1111", *(" ".join(random.choices(values + others, k=12)) for _ in range(150))]
+    found = [row.text for row in rewritten(spark, texts)]
+    assert found == list(map(plainly_rewritten, texts))
+    assert not any(value in text for value in values for text in found)
+
+
 def test_what_fails_its_check_is_left_alone(spark):
     text = "4111111111111112 GB83WEST12345698765432 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 v2.0 x4111111111111111 @"
     assert [(row.text, row.n_pseudonyms) for row in rewritten(spark, [text])] == [(text, 0)]
@@ -109,7 +192,8 @@ def test_an_added_format_needs_no_clue(spark):
 
 
 def test_a_real_corpus_loses_its_personal_data_and_nothing_else(spark, sample):
-    result = queries.pseudonymized_texts(spark, sample)
+    with pytest.warns(UserWarning, match="anyone can undo"):
+        result = queries.pseudonymized_texts(spark, sample)
     texts = dict(queries.read_table(spark, sample, "documents").select("doc_id", "text").collect())
     found = 0
     for row in result.collect():
@@ -124,7 +208,8 @@ def test_a_real_corpus_loses_its_personal_data_and_nothing_else(spark, sample):
 
 
 def test_odd_rows(spark):
-    long = f"{prose(1, 100_000)} {'9' * 50_000} {'a.' * 50_000} " + "192.0.2.1 " * 1000
+    long = f"{prose(1, 100_000)} {'9' * 50_000} {'a.' * 50_000} a@{'1.' * 50_000} {'a_' * 50_000} "
+    long += "1112 " * 20_000 + "192.0.2.1 " * 1000
     result = pseudonymize(with_clashing_columns(documents(spark, [(None, None), (1, ""), (1, ""), (2, long)])), "key")
     rows = result.orderBy("doc_id").collect()
     assert [(row.text, row.n_pseudonyms) for row in rows[:3]] == [(None, 0), ("", 0), ("", 0)]
