@@ -6,6 +6,7 @@ while it has few documents, so rates are shrunk towards a beta prior that is fit
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscan.llm.beta_prior import BetaPrior, fit_beta_prior
 from shelfscan.llm.tables import sparing_disk, unwrapped, wrapped
 from shelfscan.llm.words import Words, portions, run_sums, salted, span_hashes
 from shelfscan.operators.sizes import broadcast_if_small
@@ -24,9 +26,6 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WIDTH = 3
 
-# The prior counts as this many documents at most, which it reaches when hosts differ by no more than chance.
-_STRONGEST_PRIOR = 1e6
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -101,16 +100,20 @@ def domain_of(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www|m)\.", "")
 
 
-def _beta_prior(mean: float, variance: float, sampling_share: float) -> tuple[float, float]:
-    """The mean and strength (alpha + beta) of the beta distribution that explains the hosts' raw rates.
+def _priors(hosts: DataFrame, rules: Collection[str]) -> dict[str, BetaPrior]:
+    """A prior for each rule, fitted to all hosts.
 
-    By the method of moments: with correlation rho = 1 / (strength + 1) between a host's documents, the raw rates
-    have the variance mean * (1 - mean) * (rho + (1 - rho) * `sampling_share`), the last being the mean of 1 / size.
+    Only histograms of their counts are collected. The counts add up to the n documents at most, so a histogram has
+    fewer than sqrt(2 * n) + 1 entries: a quarter of a million for thirty billion documents.
     """
-    if not 0 < mean < 1 or sampling_share >= 1:
-        return mean, _STRONGEST_PRIOR
-    correlation = (variance / (mean * (1 - mean)) - sampling_share) / (1 - sampling_share)
-    return mean, max(1 / max(correlation, 1 / (_STRONGEST_PRIOR + 1)) - 1, 1.0)
+    counts = {"trials": F.col("n_documents")}
+    for rule in rules:
+        failures = F.col(f"{rule}_failures")
+        counts |= {f"{rule} failures": failures, f"{rule} successes": counts["trials"] - failures}
+    histograms = hosts.select(F.posexplode(F.array(*counts.values()))).groupBy("pos", "col").count().toArrow()
+    kinds, *entries = (column.to_numpy() for column in histograms.sort_by("col").columns)
+    of = {name: np.array(entries, np.float64)[:, kinds == kind] for kind, name in enumerate(counts)}
+    return {rule: fit_beta_prior(of["trials"], of[f"{rule} failures"], of[f"{rule} successes"]) for rule in rules}
 
 
 def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -124,14 +127,13 @@ def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> D
     hosts = signals.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_documents"), *counts)
     hosts, size = materialize(hosts, "hosts"), F.col("n_documents")
 
-    raw_rates = [F.col(f"{rule}_failures") / size for rule in failures]
-    moments = hosts.select(*(F.array(F.avg(rate), F.var_pop(rate), F.avg(1 / size)) for rate in raw_rates)).first()
-    priors = {rule: _beta_prior(*(value or 0.0 for value in values)) for rule, values in zip(failures, moments)}
-    for rule, (mean, strength) in priors.items():
-        hosts = hosts.withColumn(f"{rule}_rate", (F.col(f"{rule}_failures") + mean * strength) / (size + strength))
+    priors = _priors(hosts, failures)
+    for rule, prior in priors.items():
+        shrunk = (F.col(f"{rule}_failures") + prior.mean * prior.strength) / (size + prior.strength)
+        hosts = hosts.withColumn(f"{rule}_rate", shrunk)
 
-    rate, (typical, strength) = F.col("any_rate"), priors["any"]
-    stands_out = rate - rules.host_deviations * F.sqrt(rate * (1 - rate) / (size + strength + 1)) > typical
+    rate, prior = F.col("any_rate"), priors["any"]
+    stands_out = rate - rules.host_deviations * F.sqrt(rate * (1 - rate) / (size + prior.strength + 1)) > prior.mean
     return hosts.withColumn("host_rejected", (rate > rules.max_host_rate) & stands_out)
 
 
@@ -139,8 +141,11 @@ def judge_documents(docs: DataFrame, host: Column, rules: QualityRules = Quality
     """A verdict per row of `docs`, from one pass over the texts.
 
     Returns `doc_id`, the `SIGNALS`, `base_failed` (too short or repetitive), `rule_failed` (any rule), `host`, its
-    shrunk `host_rate`, `host_rejected`, and `kept` where neither the document nor its host fails. A null text is
-    too short. A document without a host is judged alone. Repeated rows each count and each get a verdict.
+    shrunk `host_rate`, `host_rejected`, and `kept` where neither the document nor its host fails; no other column.
+
+    A null or empty text is too short, and a value exactly at a limit passes. A document without a host is judged
+    alone. Repeated rows each count and each get a verdict, and an empty table gives none. A very long text is
+    measured whole, in some thirty times its bytes.
     """
     with sparing_disk(docs.sparkSession):
         measured = docs.select("doc_id", host.alias("host"), text_signals(F.col("text")).alias("signals"))
@@ -160,7 +165,7 @@ def judge_documents(docs: DataFrame, host: Column, rules: QualityRules = Quality
 
 
 def drop_low_quality(docs: DataFrame, host: Column, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_documents` keeps, unchanged. Measuring the texts twice spares a shuffle of them."""
+    """The rows that `judge_documents` keeps, with all their columns. Measuring twice spares a shuffle of the texts."""
     signals = wrapped(docs, host=host, signals=text_signals(F.col("text"))).select("row", "host", "signals.*")
     with sparing_disk(docs.sparkSession):
         rejected = host_verdicts(signals, rules).where("host_rejected").select("host")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscan.llm import queries
-from shelfscan.llm.quality import domain_of, drop_low_quality, judge_documents
+from shelfscan.llm.quality import domain_of, drop_low_quality, host_verdicts, judge_documents
 from tests.llm.corpora import assert_own_columns_survive, documents, plan_of, prose, table, with_clashing_columns
 
 
@@ -59,6 +60,44 @@ def test_only_a_host_with_enough_evidence_loses_its_good_documents(hosts):
     assert rows[None].host_rate is None
 
 
+def plain_prior(hosts: Counter) -> tuple[float, float]:
+    """Alpha and beta for hosts counted by their documents and failures, by climbing the beta-binomial likelihood."""
+
+    def likelihood(prior: tuple[float, float]) -> float:
+        def log_beta(a: float, b: float) -> float:
+            return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+        return sum(m * (log_beta(prior[0] + k, prior[1] + n - k) - log_beta(*prior)) for (n, k), m in hosts.items())
+
+    prior, step = (1.0, 1.0), 2.0
+    while step > 1 + 1e-7:
+        near = [(prior[0] * step**a, prior[1] * step**b) for a in (0, -1, 1) for b in (0, -1, 1)]
+        prior, step = (best, step) if (best := max(near, key=likelihood)) != prior else (prior, math.sqrt(step))
+    return prior
+
+
+@pytest.mark.parametrize("n_tiny", [0, 2000, 100_000])
+def test_a_long_tail_of_tiny_hosts_does_not_hide_a_spam_host(spark, n_tiny):
+    hosts = [(1000, 950), *((200, 6 + number % 9) for number in range(20))]
+    hosts += [(1, int(number % 20 == 0)) for number in range(n_tiny)]
+    rows = [(host, 1 if row < failed else 60) for host, (size, failed) in enumerate(hosts) for row in range(size)]
+    clean = "5 * n_words AS word_chars, 0 AS n_symbols, 0 AS n_dup_lines, 0 AS n_repeat_words, 1 AS n_lines"
+    signals = table(spark, "host bigint, n_words bigint", rows).selectExpr("*", *clean.split(", "))
+
+    verdicts = host_verdicts(signals).select("host", "any_rate", "host_rejected").toArrow().sort_by("host")
+
+    alpha, beta = plain_prior(Counter(hosts))
+    expected = [(failures + alpha) / (size + alpha + beta) for size, failures in hosts]
+    assert verdicts["any_rate"].to_pylist() == pytest.approx(expected, abs=1e-4)
+    assert verdicts["host_rejected"].to_pylist() == [True] + [False] * (len(hosts) - 1)
+
+
+def test_exactly_half_of_the_words_may_be_repeated(spark):
+    texts = [f"{prose(1, 15)} {prose(2, own)} {prose(1, 15)}" for own in (30, 29)]
+    rows = judge_documents(documents(spark, enumerate(texts)), F.col("source")).orderBy("doc_id").collect()
+    assert [(row.n_words, row.n_repeat_words, row.base_failed) for row in rows] == [(60, 30, False), (59, 30, True)]
+
+
 def test_filtering_keeps_the_rows_with_a_good_verdict_and_shuffles_no_text(hosts):
     kept = drop_low_quality(with_clashing_columns(hosts), F.col("source"))
     expected = judge_documents(hosts, F.col("source")).where("kept").select("doc_id")
