@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfscan.llm.tables import sparing_disk, unwrapped, wrapped
-from shelfscan.llm.words import Words, portions, run_sums, scramble, span_hashes
+from shelfscan.llm.words import Words, offsets_of, portions, run_sums, salted, scramble, span_hashes
 from shelfscan.sources.scratch import materialize
 
 # A random 16-bit value per byte, and one for all white space. The rolling hash so forgets a byte after 16 more.
@@ -41,7 +41,7 @@ _RESULT = pa.struct(
 
 @dataclass(frozen=True)
 class Chunking:
-    """The sizes of chunks, in words.
+    """The sizes of chunks, in words, and whether a passage also goes where it repeats `within_documents`.
 
     A repeat shorter than `min_words` is never touched. One of `min_words` + 2 * `cut_window` + 7 words, by default
     51, always is; up to a window of words at each of its ends, and 16 bytes at its start, can remain.
@@ -49,16 +49,24 @@ class Chunking:
 
     min_words: int = 28
     cut_window: int = 8
+    within_documents: bool = False
 
 
 def gear_hashes(words: Words) -> np.ndarray:
-    """At the end of each word, the value of `hash = 2 * hash + gear[byte]`, begun at 0 with each text."""
-    rolling = _GEAR.take(words.data)
+    """At the end of each word, the value of `hash = 2 * hash + gear[byte]`, begun at 0 with each text.
+
+    The hash rolls over the words with one separator after each, however much white space the text has there.
+    """
+    edges = np.zeros(len(words.data) + 1, bool)
+    edges[words.starts] = True
+    edges[words.ends + 1] ^= True
+    rolling = _GEAR.take(words.data[np.logical_xor.accumulate(edges[:-1])])
     for reach in (1, 2, 4, 8):
         rolling[reach:] += rolling[:-reach] << reach
-    text_starts = words.byte_offsets[words.owners]
+    starts = offsets_of(words.ends - words.starts + 1)
+    ends, text_starts = starts[1:] - 1, starts[words.offsets[words.owners]]
     inherited = np.where(text_starts > 0, rolling[text_starts - 1], 0).astype(np.int64)
-    return rolling[words.ends - 1] - (inherited << np.minimum(words.ends - text_starts, _GEAR_BITS)).astype(np.uint16)
+    return rolling[ends - 1] - (inherited << np.minimum(ends - text_starts, _GEAR_BITS)).astype(np.uint16)
 
 
 def chunks(words: Words, chunking: Chunking) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,6 +97,12 @@ def _covered(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=n_words + 1) - np.bincount(ends, minlength=n_words + 1))[:-1] > 0
 
 
+def _echoes(starts: np.ndarray, ends: np.ndarray, digests: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each chunk lies wholly after the first one with its digest in its text."""
+    _, firsts, kinds = np.unique(salted(digests.view(np.uint64), texts), return_index=True, return_inverse=True)
+    return starts >= ends[firsts][kinds]
+
+
 def _cut_out(texts: pa.Array, ranks: pa.Array, repeats: pa.Array, chunking: Chunking) -> pa.Array:
     """Remove the chunks that `repeats` gives to another owner, each run with the white space that follows it."""
     words = Words.of(texts)
@@ -96,9 +110,11 @@ def _cut_out(texts: pa.Array, ranks: pa.Array, repeats: pa.Array, chunking: Chun
     known, owners = (part.to_numpy() for part in repeats.flatten().flatten())
     known, firsts = np.unique(known, return_index=True)
     found = pd.Index(known).get_indexer(digests)
-    starts, ends, owners = starts[found >= 0], ends[found >= 0], owners[firsts][found[found >= 0]]
-    foreign = owners != ranks.to_numpy()[words.owners[starts]]
-    repeated, removed = (_covered(starts[part], ends[part], len(words.owners)) for part in (slice(None), foreign))
+    shared = found >= 0
+    lost = shared & (np.append(owners[firsts], 0)[found] != ranks.to_numpy()[words.owners[starts]])
+    if chunking.within_documents:
+        lost |= _echoes(starts, ends, digests, words.owners[starts])
+    repeated, removed = (_covered(starts[part], ends[part], len(words.owners)) for part in (shared, lost))
 
     continues = np.append(removed[1:] & removed[:-1] & (np.diff(words.owners) == 0), False)
     first, last = np.flatnonzero(removed & ~np.roll(continues, 1)), np.flatnonzero(removed & ~continues)
@@ -143,8 +159,12 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     """Every row, without the chunks in its `text` that a document with a lower id has too.
 
     Adds `n_repeated_words` (in chunks that any other document has), `n_removed_words`, and `removed_spans` (word
-    positions in the old text, from 0). Words must agree exactly; the kind of white space need not. A null text stays
-    null, a null id ranks last, and rows with one id count as one document, which takes nothing from itself.
+    positions in the old text, from 0). They replace any columns of these names. Words must agree exactly; the kind
+    and amount of white space between them need not.
+
+    A null or empty text stays so, a null id ranks last, and rows with one id count as one document, whose rows take
+    nothing from each other. An empty table stays empty. A very long text is chunked whole by one task, in some thirty
+    times its bytes.
     """
     with sparing_disk(docs.sparkSession):
         repeats = materialize(_repeats(docs, chunking), "repeats")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -16,10 +17,10 @@ from tests.llm.corpora import assert_own_columns_survive, documents, prose, with
 def test_the_vectorised_gear_hash_is_the_rolling_one():
     texts, expected = ["a b", prose(1, 30), "", " x\nyz  é " + prose(2, 5)], []
     for text in texts:
-        rolling, data = 0, text.encode()
+        rolling, data = 0, b" ".join(text.encode().split())
         for byte, following in zip(data, data[1:] + b" "):
             rolling = (2 * rolling + int(substrings._GEAR[byte])) % 2**16
-            if byte not in b" \n" and following in b" \n":
+            if following == ord(" "):
                 expected.append(rolling)
     assert gear_hashes(Words.of(pa.array(texts))).tolist() == expected
 
@@ -48,6 +49,43 @@ def test_passages_go_from_later_documents_and_nothing_else_does(spark, request,
         assert row.text.split() == words[:start] + words[end:]
 
 
+def shared_windows(texts: list[str], width: int) -> set[tuple]:
+    holders = defaultdict(set)
+    for number, words in enumerate(map(str.split, texts)):
+        for start in range(len(words) - width + 1):
+            holders[tuple(words[start : start + width])].add(number)
+    return {window for window, numbers in holders.items() if len(numbers) > 1}
+
+
+def test_no_long_repeat_is_left_under_any_white_space(spark):
+    random, gaps, texts = Random(0), [" ", "  ", "\r\n", "\t", " \n\x0b\x0c ", " " * 40], []
+    passages = [prose(seed, 51 + seed % 2 * seed).split() for seed in range(60)]
+    passages += [random.choices("abcdefghijklmnop", k=51) for _ in range(60)]
+    for number in range(480):
+        own = [prose(1000 * side + number, random.randint(0, 30)).split() for side in (1, 2)]
+        used = random.choice([[gap] for gap in gaps] + [gaps])
+        texts.append("".join(random.choice(used) + word for word in own[0] + passages[number % 120] + own[1]))
+
+    rows = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+
+    assert len(shared_windows(texts, 51)) >= 120 and not shared_windows([row.text for row in rows], 51)
+    assert [row.text for row in rows[:120]] == texts[:120]
+    repeats = shared_windows(texts, 28)
+    for row, words in zip(rows, map(str.split, texts)):
+        starts = (at for start, end in row.removed_spans for at in range(start, end - 27))
+        assert all(tuple(words[at : at + 28]) in repeats for at in starts)
+
+
+def test_repeats_within_a_document_go_on_request(spark):
+    passage = prose(1, 80)
+    text = " ".join(f"{passage} {prose(seed, 5)}" for seed in range(2, 12))
+    docs = documents(spark, [(1, text), (2, prose(20, 300))])
+    repeating, plain = remove_repeated_passages(docs, Chunking(within_documents=True)).orderBy("doc_id").collect()
+    assert repeating.text.startswith(passage) and len(repeating.removed_spans) == 9
+    assert all(prose(seed, 5) in repeating.text for seed in range(2, 12))
+    assert repeating.n_removed_words > 9 * 55 and plain.n_removed_words == 0
+
+
 def test_odd_rows(spark):
     text, long, inner = prose(1, 60), prose(2, 150_000), prose(3, 80) + " " + prose(3, 80)
     rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (None, text), (5, text), (5, text), (9, inner)]
