@@ -1,22 +1,27 @@
 """Sharding through fixed virtual slots.
 
-A record's hash decides its slot for good. Only the small map from slots to shards is chosen, by the slots' bytes.
-When the corpus grows or shards are added, the map is edited into a new version, and only the records of the slots
-that it moves change their shard.
+A record's hash decides its slot for good, and the further rows of a repeated record take the slots after it. Only the
+small map from slots to shards is chosen, by the slots' bytes. When the corpus grows or shards are added, the map is
+edited into a new version, and only the slots that it moves, or whose rows have changed, are written again.
 """
 
 from __future__ import annotations
 
 import heapq
+import json
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfscan.llm.tables import sparing_disk, text_or_empty, unwrapped, with_repeat_number, wrapped
+from shelfscan.operators import sizes
 from shelfscan.sources import paths
 from shelfscan.sources.scratch import materialize
 
@@ -32,8 +37,12 @@ TOLERANCE = 0.005
 # A writing task gets whole slots of about so many bytes together.
 TASK_BYTES = 128 * 2**20
 
-# The rows of one record stay together up to twice the rows of a mean slot, and so many more.
-_SPARE_ROWS = 16
+# Beside a slot's shards and totals, the map has the version that it is `stored_in`, and a `checksum` of its rows.
+# `n_records` counts those of its rows that are the first of their record.
+_TOTALS = ("n_rows", "n_records", "n_bytes", "checksum")
+
+# JSON would otherwise round times to milliseconds, and the checksum miss a smaller change.
+_MICROSECONDS = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def record_size() -> Column:
@@ -83,23 +92,20 @@ def writing_tasks(slot_bytes: Sequence[int], shards: Sequence[int], n_tasks: int
     return tasks
 
 
-def _spread_repeats(hashed: DataFrame, most_repeats: int) -> DataFrame:
-    """Where a record has more than `most_repeats` rows, count its `hash` up, which deals them over the slots in turn.
-
-    Each such record has more rows than a mean slot, so there are fewer of them than slots.
-    """
-    counts = hashed.groupBy("hash").count()
-    crowds = F.broadcast(materialize(counts.where(F.col("count") > most_repeats).drop("count"), "crowds"))
-    repeats = with_repeat_number(hashed.join(crowds, "hash", "left_semi"), ["hash"])
-    dealt = repeats.withColumn("hash", F.shiftright("hash", 1) + F.col("repeat")).drop("repeat")
-    return hashed.join(crowds, "hash", "left_anti").unionByName(dealt)
+def _hashed(docs: DataFrame) -> DataFrame:
+    """The wrapped rows with their `size`, the `hash` of their record, and a `checksum` of all their values."""
+    hashed = wrapped(docs, hash=F.xxhash64("doc_id", "text"), size=record_size())
+    others = F.to_json(F.col("row").dropFields("text"), {"timeZone": "UTC", **_MICROSECONDS})
+    return hashed.withColumn("checksum", F.xxhash64(F.lit(docs.schema.simpleString()), "hash", others))
 
 
 @dataclass(frozen=True)
 class ShardedCorpus:
-    """A folder of numbered versions, each with its `shards` and its `slot_map`. It expects one writer at a time.
+    """A folder of numbered versions. It expects one writer at a time.
 
-    The map is written last, and a version counts once it has one. No version is ever changed or removed.
+    A version has a whole `slot_map`, and in `shards` a Parquet folder per shard with the slots that it wrote. The map
+    is written last, and a version counts once it has one. No version is ever changed or removed, so later ones share
+    its slots, and `read` picks each slot from where the map has it.
     """
 
     spark: SparkSession
@@ -117,71 +123,143 @@ class ShardedCorpus:
         return next((v for v in self._begun() if paths.is_finished(self.spark, self._path(v, "slot_map"))), None)
 
     def slot_map(self, version: int) -> DataFrame:
-        """Per `virtual_slot`: `shard`, `previous_shard`, `n_rows`, `n_bytes` and the `first_position` of its rows."""
+        """Per `virtual_slot`: `shard`, `previous_shard`, `n_rows`, `n_bytes`, `first_position` and `stored_in`."""
         return self.spark.read.parquet(self._path(version, "slot_map"))
 
-    def _current_shards(self) -> list[int] | None:
-        version = self.current_version()
+    def _held_map(self, version: int | None) -> pd.DataFrame:
         if version is None:
-            return None
-        shards = self.slot_map(version).toArrow().sort_by("virtual_slot")["shard"].to_pylist()
-        if len(shards) != self.n_slots:
-            raise ValueError(f"{self.folder} has {len(shards)} slots, not {self.n_slots}")
-        return shards
-
-    def _slot(self) -> Column:
-        return F.pmod("hash", F.lit(self.n_slots)).cast("int")
-
-    def _totals(self, hashed: DataFrame) -> tuple[list[int], list[int]]:
-        """The rows and the bytes of each slot."""
-        rows, sizes = [0] * self.n_slots, [0] * self.n_slots
-        for slot, count, size in hashed.groupBy(self._slot()).agg(F.count("*"), F.sum("size")).collect():
-            rows[slot], sizes[slot] = count, size
-        return rows, sizes
-
-    def _slotted(self, docs: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
-        """The rows with their `hash` and `virtual_slot`, and the `_totals` of these."""
-        hashed = wrapped(docs, hash=F.xxhash64("doc_id", "text"), size=record_size())
-        rows, sizes = self._totals(hashed)
-        most_repeats = 2 * sum(rows) // self.n_slots + _SPARE_ROWS
-        if max(rows) > most_repeats:
-            hashed = _spread_repeats(hashed, most_repeats)
-            rows, sizes = self._totals(hashed)
-        return hashed.withColumn("virtual_slot", self._slot()), rows, sizes
-
-    def _next_map(self, rows: list[int], sizes: list[int], n_shards: int, n_tasks: int) -> DataFrame:
-        """The edited map, with the `task` that writes each slot."""
-        before = self._current_shards()
-        shards, filled, firsts = assign_slots(sizes, n_shards, before), [0] * n_shards, []
-        for shard, count in zip(shards, rows):
-            firsts.append(filled[shard])
-            filled[shard] += count
-        ids = {"virtual_slot": range(self.n_slots), "shard": shards, "previous_shard": before or [None] * self.n_slots}
-        ids["task"] = writing_tasks(sizes, shards, n_tasks)
-        columns = {name: pa.array(values, pa.int32()) for name, values in ids.items()}
-        totals = {"n_rows": rows, "n_bytes": sizes, "first_position": firsts}
-        return self.spark.createDataFrame(pa.table(columns | totals))
+            raise ValueError(f"{self.folder} has no finished version")
+        slots = self.slot_map(version).toArrow().sort_by("virtual_slot").to_pandas()
+        if len(slots) != self.n_slots:
+            raise ValueError(f"{self.folder} has {len(slots)} slots, not {self.n_slots}")
+        return slots
+
+    def _for_tasks(self, slots: pd.DataFrame, *columns: str) -> DataFrame:
+        chosen = pa.Table.from_pandas(slots[["virtual_slot", *columns]], preserve_index=False)
+        return F.broadcast(self.spark.createDataFrame(chosen))
+
+    def _stored(self, slots: pd.DataFrame, schema: StructType) -> DataFrame:
+        """The rows of some slots. Only their shards' folders are opened, in which Parquet skips the other slots."""
+        rows = self.spark.createDataFrame([], schema).limit(0)
+        for version, own in slots[slots.n_rows > 0].groupby("stored_in"):
+            stored = self.spark.read.schema(schema).parquet(self._path(version, "shards"))
+            for name in ("shard", "virtual_slot"):
+                stored = stored.where(f"{name} IN ({','.join(map(str, own[name].unique()))})")
+            rows = rows.unionByName(stored)
+        return rows
+
+    def _schema(self, version: int) -> StructType:
+        return StructType.fromJson(json.loads(self.slot_map(version).schema["virtual_slot"].metadata["rows"]))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, with `virtual_slot`, `shard` and `position` there."""
+        version = version or self.current_version()
+        slots = self._held_map(version)
+        rows = wrapped(self._stored(slots, self._schema(version)), virtual_slot=F.col("virtual_slot"))
+        placed = rows.join(self._for_tasks(slots, "first_position"), "virtual_slot")
+        return unwrapped(placed.withColumn("position", F.expr("first_position + row.slot_position")), ["position"])
+
+    def _slot(self, repeat: Column) -> Column:
+        return ((F.pmod("hash", F.lit(self.n_slots)) + repeat) % self.n_slots).cast("int").alias("virtual_slot")
+
+    def _totals(self, records: DataFrame) -> pd.DataFrame:
+        """The `_TOTALS` of every slot. A record with more rows than there are slots goes round them several times."""
+        turns = records.withColumn("repeat", F.explode(F.expr(f"sequence(0, least(n_rows, {self.n_slots:d}) - 1)")))
+        n_rows = F.expr(f"(n_rows - repeat - 1) div {self.n_slots:d} + 1")
+        checksum = (F.sum("checksum") % 2**62).cast("bigint")
+        totals = (F.sum(n_rows), F.count_if(F.col("repeat") == 0), F.sum(n_rows * F.col("size")), checksum)
+        filled = turns.groupBy(self._slot(F.col("repeat"))).agg(*totals).toDF("virtual_slot", *_TOTALS)
+        return filled.toArrow().to_pandas().set_index("virtual_slot").reindex(range(self.n_slots), fill_value=0)
+
+    def _edited_map(self, totals: pd.DataFrame, n_shards: int) -> tuple[int, pd.DataFrame]:
+        """The next version and its map, which has that version as the store of the slots that are to be written."""
+        if not 1 <= n_shards <= self.n_slots <= MAX_SLOTS:
+            raise ValueError(f"need 1 <= shards <= slots <= {MAX_SLOTS}, got {n_shards} and {self.n_slots}")
+        current, version = self.current_version(), max(self._begun(), default=0) + 1
+        before = self._held_map(current) if current else None
+        shards = assign_slots(totals.n_bytes.tolist(), n_shards, before.shard.tolist() if current else None)
+        slots = pd.DataFrame({"virtual_slot": totals.index, "shard": shards, "stored_in": version}, dtype="int32")
+        slots["previous_shard"] = pd.Series(before.shard if current else None, slots.index, "Int32")
+        slots = slots.join(totals[list(_TOTALS)])
+        slots["first_position"] = slots.groupby("shard").n_rows.cumsum() - slots.n_rows
+        if current:
+            unchanged = (slots[["shard", *_TOTALS]] == before[["shard", *_TOTALS]]).all(axis=1)
+            slots.loc[unchanged, "stored_in"] = before.stored_in[unchanged]
+        return version, slots
+
+    def _with_tasks(self, slots: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+        """Some slots with the `task` that writes each, and the number of tasks."""
+        least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(max(int(slots.n_bytes.sum()) // TASK_BYTES + 1, least), self.n_slots)
+        tasks = writing_tasks(slots.n_bytes.tolist(), slots.shard.tolist(), n_tasks)
+        return slots.assign(task=np.array(tasks, np.int32)), n_tasks
+
+    def _placed(self, hashed: DataFrame, records: DataFrame, slots: pd.DataFrame) -> DataFrame:
+        """The rows of some slots in the tasks that write them, with `virtual_slot`, `shard` and `slot_position`.
+
+        The rows of a record travel to its own slot and are numbered there, and only its further rows travel on. A
+        record that would overfill a task is numbered across tasks beforehand.
+        """
+        slots, n_tasks = self._with_tasks(slots)
+        most_rows = records.select(F.max("n_rows")).first()[0] or 0
+
+        def dealt(rows: DataFrame, repeat: Column, how: str) -> DataFrame:
+            rows = rows.withColumn("virtual_slot", self._slot(repeat))
+            rows = rows.join(self._for_tasks(slots, "task"), "virtual_slot", how)
+            task = F.coalesce("task", F.col("virtual_slot") % n_tasks)
+            return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+        def in_order(rows: DataFrame, after: Column) -> DataFrame:
+            order = Window.partitionBy("shard", "virtual_slot", "task").orderBy("hash", "checksum")
+            rows = rows.join(self._for_tasks(slots, "shard", "n_records"), "virtual_slot")
+            rows = rows.withColumn("slot_position", after + F.row_number().over(order).cast("bigint") - 1)
+            return unwrapped(rows, ["virtual_slot", "slot_position", "shard"])
+
+        if most_rows <= 1:
+            return in_order(dealt(hashed, F.lit(0), "inner"), F.lit(0))
+        further = hashed.withColumn("repeat", F.lit(0)).limit(0)
+        if most_rows > sizes.GROUP_ROWS:
+            crowds = sizes.broadcast_if_small(records.where(F.col("n_rows") > sizes.GROUP_ROWS).select("hash"))
+            crowded = with_repeat_number(hashed.join(crowds, "hash", "left_semi"), ["hash"])
+            hashed = hashed.join(crowds, "hash", "left_anti").unionByName(crowded.where("repeat = 1").drop("repeat"))
+            further = crowded.where("repeat > 1")
+        number = F.row_number().over(Window.partitionBy("hash", "task").orderBy("checksum"))
+        numbered = dealt(hashed, F.lit(0), "left").withColumn("repeat", number)
+        further = further.unionByName(numbered.where("repeat > 1").drop("virtual_slot", "task"))
+        firsts = in_order(numbered.where("repeat = 1"), F.lit(0))
+        return firsts.union(in_order(dealt(further, F.col("repeat") - 1, "inner"), F.col("n_records")))
+
+    def _publish(self, version: int, rows: DataFrame, slots: pd.DataFrame) -> DataFrame:
+        rows.write.partitionBy("shard").parquet(self._path(version, "shards"))
+        # The map also tells the columns of the rows, of which there may be no file.
+        stored = self.spark.createDataFrame(pa.Table.from_pandas(slots, preserve_index=False)).coalesce(1)
+        stored.withMetadata("virtual_slot", {"rows": rows.schema.json()}).write.parquet(self._path(version, "slot_map"))
+        return self.read(version)
 
     def write(self, docs: DataFrame, n_shards: int) -> DataFrame:
-        """Write `docs` as the next version, in one Parquet folder per shard, and return them as they were written.
+        """Make `docs` the next version, and `read` it. Slots with the same rows and shard as before are not written.
 
-        Each row gets its `virtual_slot`, its `shard`, and its `position` there, gapless from 0. The slot comes from
-        the id and the text, so that neither copies of a text nor a null or repeated id pile up. Rows that agree in
-        both are all kept: side by side, or dealt over the slots if they would overfill one. An empty table gives a
-        map and no rows.
+        Each row gets its `virtual_slot`, its `slot_position`, its `shard`, and its `position` there, gapless from 0.
+        These replace any columns of their names. A record is an id with a text, either of which may be null, so that
+        neither copies of a text nor a null or repeated id pile up. Its n-th row lies n - 1 slots after its first,
+        whatever else the corpus holds. A very long text weighs its slot down, and is never split. An empty table gives
+        a map and no rows.
         """
-        if not 1 <= n_shards <= self.n_slots <= MAX_SLOTS:
-            raise ValueError(f"need 1 <= shards <= slots <= {MAX_SLOTS}, got {n_shards} and {self.n_slots}")
-        version = max(self._begun(), default=0) + 1
         with sparing_disk(self.spark):
-            slotted, rows, sizes = self._slotted(docs)
-            least_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            n_tasks = min(max(sum(sizes) // TASK_BYTES + 1, least_tasks), self.n_slots)
-            slot_map = self._next_map(rows, sizes, n_shards, n_tasks)
-            placed = slotted.join(F.broadcast(slot_map), "virtual_slot").repartitionById(n_tasks, "task")
-            in_slot = F.row_number().over(Window.partitionBy("shard", "virtual_slot", "task").orderBy("hash"))
-            placed = placed.withColumn("position", F.col("first_position") + in_slot - 1)
-            records = unwrapped(placed, ["virtual_slot", "position", "shard"])
-            records.write.partitionBy("shard").parquet(self._path(version, "shards"))
-            slot_map.drop("task").coalesce(1).write.parquet(self._path(version, "slot_map"))
-        return self.spark.read.schema(records.schema).parquet(self._path(version, "shards"))
+            hashed = _hashed(docs)
+            totals = F.count("*"), F.max("size"), F.sum(F.col("checksum").cast("decimal(20)"))
+            records = materialize(hashed.groupBy("hash").agg(*totals).toDF("hash", "n_rows", "size", "checksum"), "ids")
+            version, slots = self._edited_map(self._totals(records), n_shards)
+            rows = self._placed(hashed.drop("size"), records, slots[slots.stored_in == version])
+            return self._publish(version, rows, slots)
+
+    def rebalance(self, n_shards: int) -> DataFrame:
+        """Spread the current version over a number of shards, and `read` it. Only the slots that move are touched."""
+        before = self._held_map(current := self.current_version())
+        version, slots = self._edited_map(before, n_shards)
+        moved, n_tasks = self._with_tasks(slots[slots.stored_in == version])
+        rows = wrapped(self._stored(before.loc[moved.index], self._schema(current)), virtual_slot=F.col("virtual_slot"))
+        rows = rows.join(self._for_tasks(moved, "shard", "task"), "virtual_slot").repartitionById(n_tasks, "task")
+        rows = unwrapped(rows, ["shard"]).sortWithinPartitions("shard", "virtual_slot", "slot_position")
+        with sparing_disk(self.spark):
+            return self._publish(version, rows, slots)
