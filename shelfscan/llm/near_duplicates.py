@@ -4,10 +4,13 @@ Equal texts are reduced to one node first. Nodes that agree in a band of their s
 of a bucket are linked if their exact weighted Jaccard similarity reaches the threshold. A class is a connected
 component of the links. No bucket is capped, and its pairs are never listed:
 
-1. Every node is compared with the most central node of each of its buckets. That joins a family of near copies, of
-   any size, in linear time.
-2. Where a bucket still holds several classes, the nodes outside its largest class are compared with all others, in
-   tiles of bounded size that return only the links that join two classes.
+1. Every node is compared with the centre of each of its buckets, the node made of the most common shingles. That joins
+   a family of near copies, of any size, in linear time.
+2. Where a bucket has a few nodes outside its largest class, these are compared with all others.
+3. Where it has many, as the pages of one template make it, exact bounds on the weights say which can still be similar:
+   only nodes that share one of their rarest shingles, and whose weights from there on leave room for each other.
+
+Comparisons are made in tiles of bounded size, which return only the links that join two classes.
 """
 
 from __future__ import annotations
@@ -20,13 +23,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.llm.shingle_weights import shingle_vectors
 from shelfscan.llm.tables import sparing_disk, text_or_empty, unwrapped, wrapped
 from shelfscan.llm.weighted_minhash import WeightedSampler, band_keys
-from shelfscan.llm.words import offsets_of, run_sums, salted, unpack
+from shelfscan.llm.words import offsets_of, portions, run_sums, salted, unpack
 from shelfscan.operators.graphs import connected_components
 from shelfscan.operators.joins import lookup
 from shelfscan.operators.ranking import first_per_group
@@ -37,9 +40,14 @@ from shelfscan.sources.scratch import materialize, materialize_result
 TILE_SHINGLES = 200_000
 _LEAST_NODE_SIZE = 1500
 
+# A bucket is crowded if more nodes than this lie outside its largest class.
+CROWD = 16
+
 # A similarity that equals the threshold must not be lost to the rounding of the weights.
 _ROUNDING = 1e-7
 
+_MEMBER = ("group", "node", "label", "size", "is_probe")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,7 +93,7 @@ def _with_buckets(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
         totals = run_sums(weights.astype(np.float64), offsets) + private
         node_sizes = np.maximum(np.diff(offsets), _LEAST_NODE_SIZE)
         added = {"total": totals, "size": node_sizes, "buckets": pa.array(buckets, pa.list_(pa.int64()))}
-        yield pa.record_batch({name: batch[name] for name in ("node", "shingles", "weights")} | added)
+        yield pa.record_batch({name: batch[name] for name in ("node", "shingles", "weights", "rarity")} | added)
 
 
 def _tile_links(rows: list[dict], threshold: float) -> Iterator[tuple[int, int]]:
@@ -138,7 +146,8 @@ def _verified_links(members: DataFrame, vectors: DataFrame, threshold: float) ->
     as_target = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda index: tile(index, column))
     as_probe = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda index: tile(row, index))
     tiles = F.when(F.col("is_probe"), F.array_union(as_target, as_probe)).otherwise(as_target)
-    placed = lookup(members, grids.where("n_rows > 0"), "group", "inner").join(vectors.drop("size", "buckets"), "node")
+    placed = lookup(members, grids.where("n_rows > 0"), "group", "inner")
+    placed = placed.join(vectors.select("node", "shingles", "weights", "total"), "node")
     placed = placed.withColumn("tile", F.explode(tiles)).select(
         *("tile", "label", "shingles", "weights", "total"),
         (F.col("is_probe") & (F.col("tile.row") == row)).alias("is_probe"),
@@ -150,13 +159,11 @@ def _verified_links(members: DataFrame, vectors: DataFrame, threshold: float) ->
 
 
 def _bucket_members(vectors: DataFrame) -> DataFrame:
-    """The members of each bucket besides its `centre`, the node that meets the most others in all its buckets."""
-    members = vectors.select("node", "size", F.explode("buckets").alias("bucket"))
-    crowded = lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
-    crowded = materialize(crowded.withColumn("met", F.sum("count").over(Window.partitionBy("node"))), "members")
-    centres = crowded.groupBy("bucket").agg(F.max(F.struct("met", "node", "size")).alias("centre"))
-    others = lookup(crowded, centres, "bucket", "inner").where("node != centre.node")
-    return materialize(others.select("bucket", "node", "size", "centre"), "members")
+    """The members of each bucket besides its `centre`."""
+    members = vectors.select("node", "size", "rarity", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.min(F.struct("rarity", "node", "size")).alias("centre"), F.count("*"))
+    others = lookup(members, centres.toDF("bucket", "centre", "count").where("count > 1"), "bucket", "inner")
+    return materialize(others.where("node != centre.node").select("bucket", "node", "size", "centre"), "members")
 
 
 def _around_centres(members: DataFrame) -> DataFrame:
@@ -165,13 +172,61 @@ def _around_centres(members: DataFrame) -> DataFrame:
     return both.distinct().selectExpr("*", "node AS label", "node = group AS is_probe")
 
 
-def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """A group per bucket that has several labels, in which the nodes outside the largest are the probes."""
-    labelled = members.join(labels, "node", "left").selectExpr("bucket", "node", "size", "nvl(label, node) AS label")
-    sizes = labelled.groupBy("bucket", "label").agg(F.sum("size").alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("label", "size").alias("largest"), F.count("*").alias("n_labels"))
-    unsettled = lookup(labelled, mixed.where("n_labels > 1"), "bucket", "inner")
-    return unsettled.selectExpr("bucket AS group", "node", "size", "label", "label != largest AS is_probe")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The groups that have several labels, in which the `n_probes` nodes outside the largest are the probes."""
+    sizes = members.groupBy("group", "label").count()
+    largest, n_probes = F.max(F.struct("count", "label"))["label"], F.sum("count") - F.max("count")
+    mixed = sizes.groupBy("group").agg(largest.alias("largest"), n_probes.alias("n_probes")).where("n_probes > 0")
+    return lookup(members, mixed, "group", "inner").selectExpr("* EXCEPT (largest)", "label != largest AS is_probe")
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The shingles of each node that can be the rarest which it shares with a similar one, each as a `group`.
+
+    The two then overlap in no more than the weight from that shingle on, which gives the `heaviest` total that the
+    other can have. As the other has at least the threshold's share of the node's own total, few shingles remain.
+    """
+    for rows in (batch[portion] for batch in batches for portion in portions(batch["shingles"])):
+        (shingles, offsets), (weights, _) = unpack(rows["shingles"], np.int64), unpack(rows["weights"], np.float32)
+        owners = np.repeat(np.arange(len(rows)), np.diff(offsets))
+        totals, before = rows["total"].to_numpy()[owners], np.append(0, np.cumsum(weights, dtype=np.float64))
+        heaviest = (before[offsets[owners + 1]] - before[:-1]) * (1 + threshold) / threshold - totals
+        kept = np.flatnonzero(heaviest >= threshold * totals)
+        holders = {name: rows[name].take(owners[kept]) for name in ("node", "label", "size", "total")}
+        yield pa.record_batch(holders | {"group": shingles[kept], "heaviest": heaviest[kept]})
+
+
+def _by_rare_shingles(crowded: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Regroup the members of crowded buckets, so that any two similar ones with different labels still meet."""
+    nodes = vectors.join(crowded.select("node", "label").distinct(), "node")
+    schema = "node bigint, label bigint, size bigint, total double, group bigint, heaviest double"
+    nodes = nodes.select("node", "label", "size", "total", "shingles", "weights")
+    holders = materialize(nodes.mapInArrow(partial(_prefixes, threshold=threshold), schema), "prefixes")
+
+    # Only a node that leaves room for its own weight can be the lighter one of a pair.
+    is_light = F.col("total") <= F.col("heaviest")
+    extremes = holders.where(is_light).groupBy("group").agg(F.min("total"), F.max("heaviest"))
+    holders = lookup(holders, extremes.toDF("group", "least_total", "most_room"), "group", "inner")
+    holders = _unsettled(holders.where("least_total <= heaviest AND total <= most_room"))
+    holders = materialize(holders.withColumn("is_light", is_light), "groups")
+
+    # The shingles of one passage have the same holders, who need to meet only once.
+    name, n_light = F.bit_xor(F.xxhash64("node", "is_light")), F.count_if("is_light")
+    groups = holders.groupBy("group").agg(name.alias("name"), n_light.alias("n_light"))
+    distinct = groups.groupBy("name", "n_light").agg(F.min("group").alias("group"))
+    probes = F.expr("if(n_light < n_probes, is_light, is_probe)")
+    return lookup(holders, distinct, "group", "inner").withColumn("is_probe", probes).select(*_MEMBER)
+
+
+def _open_groups(members: DataFrame, labels: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Groups in which all nodes meet that share a bucket, have different labels, and can be similar."""
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    buckets = materialize(_unsettled(labelled.selectExpr("bucket AS group", "node", "size", "label")), "groups")
+    is_crowded = F.col("n_probes") > CROWD
+    sparse, crowded = buckets.where(~is_crowded).select(*_MEMBER), buckets.where(is_crowded)
+    if crowded.isEmpty():
+        return sparse
+    return sparse.union(materialize(_by_rare_shingles(crowded, vectors, threshold), "groups"))
 
 
 def _superseded(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,14 +234,14 @@ def _superseded(texts: DataFrame, similarity: Similarity) -> DataFrame:
     threshold = similarity.threshold - _ROUNDING
     plain = texts.select("node", "row.text", "n_bytes")
     vectors = shingle_vectors(plain, similarity.shingle_words, similarity.rare_share, threshold)
-    schema = "node bigint, shingles binary, weights binary, total double, size bigint, buckets array<bigint>"
+    schema = "node long, shingles binary, weights binary, rarity double, total double, size long, buckets array<long>"
     vectors = materialize(vectors, "vectors").mapInArrow(partial(_with_buckets, similarity=similarity), schema)
     vectors = materialize(vectors, "buckets")
 
     members = _bucket_members(vectors)
     links = _verified_links(materialize(_around_centres(members), "groups"), vectors, threshold)
     labels = materialize(connected_components(links).toDF("node", "label"), "labels")
-    links = _verified_links(materialize(_unsettled(members, labels), "groups"), vectors, threshold)
+    links = _verified_links(_open_groups(members, labels, vectors, threshold), vectors, threshold)
     components = connected_components(links.unionByName(labels.where("node != label")))
 
     ranked = texts.select("node", F.struct(F.isnull("row.doc_id"), "row.doc_id", "digest").alias("rank"))
@@ -208,7 +263,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     The document with that id is none; a null id ranks last, and repeated rows get the same answer. Words are
     compared with A to Z in lower case. A text shorter than a shingle is one shingle, so all texts without words,
-    null included, form one class.
+    null included, form one class. A very long text is compared by all of its shingles, which one task holds in some
+    thirty times its bytes. An empty table has no classes, and other columns are left out.
     """
 
     def text_classes() -> DataFrame:
@@ -222,6 +278,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row of each class, with its lowest `doc_id`, even where rows or ids repeat."""
+    """One whole row of each of the `near_duplicate_classes`, with its lowest id, even where rows or ids repeat."""
     texts, superseded = _texts_and_superseded(docs, similarity)
     return unwrapped(texts.join(superseded, "node", "left_anti"))

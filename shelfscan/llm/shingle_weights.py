@@ -28,7 +28,10 @@ BLOCK_BYTES = 16 * 2**20
 RANGE_BYTES = 4 * 2**20
 
 _COUNTS = "hash_range bigint, block bigint, shingles binary, counts binary"
-_VECTORS = pa.schema({"node": pa.int64(), "shingles": pa.binary(), "weights": pa.binary(), "private": pa.float64()})
+_VECTORS = pa.schema(
+    {"node": pa.int64(), "shingles": pa.binary(), "weights": pa.binary()}
+    | {"private": pa.float64(), "rarity": pa.float64()}
+)
 
 
 def _term_frequencies(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,8 +79,10 @@ def _weigh_block(
     block: pa.Table, answers: pa.Table, width: int, n_texts: int, smoothing: float, min_shared: float
 ) -> pa.Table:
     known, firsts = np.unique(unpack(answers["shingles"], np.uint64)[0], return_index=True)
+    frequencies = unpack(answers["counts"], np.float32)[0][firsts]
+    from_rarest = np.argsort(frequencies, kind="stable")
     # The last entry is found at index -1, for the shingles without an answer.
-    frequencies = np.append(unpack(answers["counts"], np.float32)[0][firsts], 1)
+    known, frequencies = known[from_rarest], np.append(frequencies[from_rarest], 1)
     idf, index = 1 + np.log((n_texts + smoothing) / (frequencies + smoothing)), pd.Index(known)
     vectors = []
     for portion in portions(block["text"]):
@@ -85,8 +90,11 @@ def _weigh_block(
         found = index.get_indexer(shingles)
         weights, shared = (counts * idf[found]).astype(np.float32), found >= 0
         total, private = (run_sums(part.astype(np.float64), offsets) for part in (weights, weights * ~shared))
-        packed = [pack(values[shared], offsets_of(run_sums(shared, offsets))) for values in (shingles, weights)]
-        rows = pa.record_batch([block["node"][portion].combine_chunks(), *packed, private], _VECTORS)
+        n_shared = run_sums(shared, offsets)
+        in_order = np.flatnonzero(shared)[np.argsort(np.repeat(np.arange(len(total)), n_shared) << 32 | found[shared])]
+        packed = [pack(values[in_order], offsets_of(n_shared)) for values in (shingles, weights)]
+        nodes, rarity = block["node"][portion].combine_chunks(), total / run_sums(counts, offsets)
+        rows = pa.record_batch([nodes, *packed, private, rarity], _VECTORS)
         vectors.append(rows.filter(total - private >= min_shared * total))
     return pa.Table.from_batches(vectors, _VECTORS)
 
@@ -96,8 +104,9 @@ def shingle_vectors(texts: DataFrame, width: int, rare_share: float, min_shared:
 
     A shingle weighs tf * (1 + ln((n + s) / (df + s))), where s is the `rare_share` of the n texts and at least 1.
     Shingles that no other text has can match nothing, so a vector holds only their summed weight, as `private`,
-    beside the other `shingles` (packed uint64) and their `weights` (packed float32). A text that shares less than
-    `min_shared` of its weight with the rest of the corpus cannot be that similar to any text, and gets no vector.
+    beside the other `shingles` (packed uint64) and their `weights` (packed float32). These run from the rarest on, in
+    one order for all texts. `rarity` is a text's mean weight per shingle. A text that shares less than `min_shared`
+    of its weight with the rest of the corpus cannot be that similar to any text, and gets no vector.
     """
     n_texts, n_bytes = texts.select(F.count("*"), F.sum("n_bytes")).first()
     n_bytes = n_bytes or 1
