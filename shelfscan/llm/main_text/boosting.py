@@ -41,7 +41,7 @@ def _split_gains(bins: np.ndarray, leaves: np.ndarray, n_leaves: int, slopes: np
 
 
 def fit_trees(
-    examples: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 5, rate: float = 0.3, seed: int = 0
+    examples: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 0
 ) -> BoostedTrees:
     """Fit to a (feature, example) matrix. Each level chooses from a random quarter of the features."""
     random, n_features = np.random.default_rng(seed), len(examples)

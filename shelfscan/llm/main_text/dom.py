@@ -1,22 +1,28 @@
-"""A page as a tree of its block elements, whose leaves are its blocks of visible text."""
+"""A page as a tree of its block elements and marked inline elements, whose leaves are its runs of text."""
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
-TEXT = "#text"
+from shelfscan.llm.main_text.marks import FURNITURE, MARKS, TEXT, marks_of
 
-# Elements by how HTML lays them out. Any other is inline, and only its text is kept.
+# Elements by how HTML lays them out. Any other is inline, and is a node only if it is marked as furniture.
 _BLOCKS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr "
     "ul".split()
 )
 _BREAKS = frozenset({"br", "hr"})
-_UNSEEN = "script|style|title|textarea|noscript|iframe|template|svg|select"
+_NEVER_NODES = frozenset(
+    "area base body col colgroup embed head html img input link meta param source tbody tfoot thead track wbr".split()
+)
+# Elements whose text is not shown: those that the first end tag closes, and those that can hold their own kind.
+_UNSEEN = "script|style|title|textarea|noscript|iframe|select"
+_NESTING_UNSEEN = frozenset({"svg", "template"})
 
 # HTML lets end tags be left out. These tags end an open element of the first set, unless one of the second is nearer.
 _LISTS, _CELLS, _TERMS = frozenset({"ul", "ol", "menu"}), frozenset({"td", "th"}), frozenset({"dt", "dd"})
@@ -47,73 +53,117 @@ class Tree:
 
     parents: list[int] = field(default_factory=lambda: [0])
     tags: list[str] = field(default_factory=lambda: ["body"])
-    # The attributes of an element as they are written, or the words of a text.
+    marks: list[int] = field(default_factory=lambda: [0])
+    # The words of a text, after what parts them from the text before: a line break, a space or nothing.
+    separators: list[str] = field(default_factory=lambda: [""])
     contents: list[str] = field(default_factory=lambda: [""])
     link_chars: list[int] = field(default_factory=lambda: [0])
 
-    def add(self, parent: int, tag: str, content: str, link_chars: int = 0) -> int:
+    def add(self, parent: int, tag: str, marks: int, separator: str = "", content: str = "", links: int = 0) -> int:
         """Append a node and return its number."""
         self.parents.append(parent)
         self.tags.append(tag)
+        self.marks.append(marks)
+        self.separators.append(separator)
         self.contents.append(content)
-        self.link_chars.append(link_chars)
+        self.link_chars.append(links)
         return len(self.tags) - 1
 
 
 class _Builder:
     def __init__(self) -> None:
-        self.tree, self.in_link = Tree(), False
+        self.tree, self._in_link = Tree(), False
         self._open, self._open_tags = [0], Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._separator = 0, "\n"
+        # For each open inline node, by its tag: the plain elements of that tag that are open inside it.
+        self._nested: dict[str, list[int]] = defaultdict(list)
 
     def text(self, raw: str) -> None:
         # Python refuses to read a number of thousands of digits; eight are already beyond Unicode.
         self._pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
-        self._link_chars += len(raw.strip()) * self.in_link
+        self._link_chars += len(raw.strip()) * self._in_link
 
     def end_text(self) -> None:
-        if self._pieces:
-            if words := " ".join("".join(self._pieces).split()):
-                self.tree.add(self._open[-1], TEXT, words, min(self._link_chars, len(words)))
-            self._pieces, self._link_chars = [], 0
-
-    def end(self, tag: str) -> None:
+        if not self._pieces:
+            return
+        text, links = "".join(self._pieces), self._link_chars
+        self._pieces, self._link_chars = [], 0
+        self._separator = self._separator or " " * text[:1].isspace()
+        if words := " ".join(text.split()):
+            self.tree.add(self._open[-1], TEXT, MARKS["text"], self._separator, words, min(links, len(words)))
+            self._separator = " " * text[-1].isspace()
+
+    def end_line(self) -> None:
         self.end_text()
+        self._separator = "\n"
+
+    def _push(self, tag: str, marks: int) -> None:
+        self._open.append(self.tree.add(self._open[-1], tag, marks))
+        self._open_tags[tag] += 1
+
+    def _close(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self.tree.tags[self._open.pop()]
             self._open_tags[closed] -= 1
+            if closed not in _BLOCKS:
+                self._nested[closed].pop()
+
+    def end_block(self, tag: str) -> None:
+        self.end_line()
+        self._close(tag)
+        self._in_link = False
 
-    def start(self, tag: str, attributes: str) -> None:
-        self.end("p")
+    def start_block(self, tag: str, attributes: str) -> None:
+        self.end_line()
+        self._close("p")
         ended, scope = _IMPLIED_ENDS.get(tag, ((), ()))
         if any(self._open_tags[other] for other in ended):
             open_tags = (self.tree.tags[node] for node in reversed(self._open))
             nearest = next(other for other in open_tags if other in ended or other in scope)
             if nearest in ended:
-                self.end(nearest)
-        self._open.append(self.tree.add(self._open[-1], tag, attributes))
-        self._open_tags[tag] += 1
+                self._close(nearest)
+        self._push(tag, marks_of(tag, attributes))
+
+    def end_inline(self, tag: str) -> None:
+        self._in_link &= tag != "a"
+        if self._open_tags[tag] and self._nested[tag][-1]:
+            self._nested[tag][-1] -= 1
+        elif self._open_tags[tag]:
+            self.end_text()
+            self._close(tag)
+
+    def start_inline(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
+        if tag in _NEVER_NODES or attributes.endswith("/"):
+            return
+        if (marks := marks_of(tag, attributes)) & FURNITURE:
+            self.end_text()
+            self._push(tag, marks | MARKS["inline"])
+            self._nested[tag].append(0)
+        elif self._open_tags[tag]:
+            self._nested[tag][-1] += 1
 
 
 def parse(page: str | None) -> Tree:
     """Read any text as HTML. Character references are decoded, white space is collapsed, and `<br>` ends a block."""
-    builder = _Builder()
+    builder, unseen, depth = _Builder(), None, 0
     parts = _MARKUP.split((page or "").removeprefix("\ufeff"))
-    for raw, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-        if raw:
+    for raw, closing, tag, attributes in zip_longest(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        if raw and not depth:
             builder.text(raw)
         tag = tag and tag.lower()
-        if tag in _BLOCKS and closing:
-            builder.end(tag)
-            builder.in_link = False
-        elif tag in _BLOCKS:
-            builder.start(tag, attributes)
+        if tag == unseen if depth else tag in _NESTING_UNSEEN:
+            unseen, depth = tag, max(depth - 1, 0) if closing else depth + (not attributes.endswith("/"))
+        elif depth or not tag:
+            continue
         elif tag in _BREAKS:
-            builder.end_text()
-        elif tag == "a":
-            builder.in_link = not closing and "href" in attributes.lower()
-    builder.text(parts[-1])
+            builder.end_line()
+        elif closing:
+            (builder.end_block if tag in _BLOCKS else builder.end_inline)(tag)
+        else:
+            (builder.start_block if tag in _BLOCKS else builder.start_inline)(tag, attributes)
     builder.end_text()
     return builder.tree

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.main_text.boosting import BoostedTrees, fit_trees
 from shelfscan.llm.main_text.dom import parse
-from shelfscan.llm.main_text.features import FURNITURE, MARKS, Forest, node_features
+from shelfscan.llm.main_text.features import Forest, node_features
 from shelfscan.llm.main_text.layouts import MAIN_LETTER, practice_page
+from shelfscan.llm.main_text.marks import FURNITURE, MARKS
 from shelfscan.llm.tables import unwrapped, wrapped
 from shelfscan.llm.words import pack, portions, unpack
 
@@ -30,7 +32,7 @@ class TrainingSample:
 
     pages: int = 200
     practice_pages: int = 1000
-    nodes_per_page: int = 32
+    nodes_per_page: int = 48
 
 
 def _examples(forest: Forest, labels: np.ndarray, usable: np.ndarray | bool, per_page: int) -> pa.RecordBatch:
@@ -44,14 +46,18 @@ def _examples(forest: Forest, labels: np.ndarray, usable: np.ndarray | bool, per
 
 
 def _crawl_examples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
-    """Main text is what the markup itself declares so: in a page's only `article`, and in no furniture."""
+    """Main text is what the markup itself declares so: in a page's only `article`, and in no furniture.
+
+    A word in an id, or the name of an inline element, declares nothing for sure, so those nodes are left out.
+    """
     for html in (batch["html"][portion] for batch in batches for portion in portions(batch["html"])):
         forest = Forest([parse(page) for page in html.to_pylist()])
         inherited = forest.downwards(forest.marks, np.bitwise_or)
         declared = (inherited & MARKS["article"] > 0) & (inherited & (FURNITURE | MARKS["form"]) == 0)
         labels = forest.upwards(forest.is_text & declared) > 0
         is_clear = labels & (forest.upwards(declared & forest.has(MARKS["article"])) == 1)
-        yield _examples(forest, labels, is_clear[forest.roots], per_page)
+        is_doubtful = inherited & (MARKS["id_word"] | MARKS["inline"]) > 0
+        yield _examples(forest, labels, is_clear[forest.roots] & ~is_doubtful, per_page)
 
 
 def _practice_examples(batches: Iterator[pa.RecordBatch], per_page: int) -> Iterator[pa.RecordBatch]:
@@ -98,15 +104,21 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
 
 def _main_texts(pages: pa.Array, model: BoostedTrees) -> list[str]:
     forest = Forest([parse(page) for page in pages.to_pylist()])
-    blocks = np.flatnonzero(decode(forest, model.log_odds(node_features(forest))) & forest.is_text)
-    by_page = np.split(blocks, np.searchsorted(blocks, forest.offsets[1:-1]))
-    return ["\n".join(forest.contents[block] for block in own.tolist()) for own in by_page]
+    kept = np.flatnonzero(decode(forest, model.log_odds(node_features(forest))) & forest.is_text)
+    # Two kept texts are parted by the strongest separator between them.
+    separators = np.array(forest.separators)
+    broken, spaced = (np.diff(np.cumsum(separators == kind)[kept], prepend=0) > 0 for kind in "\n ")
+    gaps = np.select([broken, spaced], ["\n", " "], "").tolist()
+    texts = [gap + forest.contents[node] for gap, node in zip(gaps, kept.tolist())]
+    return ["".join(texts[start:end])[1:] for start, end in pairwise(np.searchsorted(kept, forest.offsets))]
 
 
 def with_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add the main `text` of each whole `html`, one line per block in page order, and its code points as `n_chars`.
 
-    A null page, or one without main text, gives the empty text. Rows are treated one by one, so ids play no part.
+    A null page, or one without main text, gives the empty text. Rows are treated one by one, so ids and repeats play
+    no part, and an empty table stays empty. A very long page is parsed whole, in up to two kilobytes per node. The two
+    columns replace any of their names.
     """
 
     @F.arrow_udf("string")

@@ -2,57 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 
-from shelfscan.llm.main_text.dom import TEXT, Tree
+from shelfscan.llm.main_text.dom import Tree
+from shelfscan.llm.main_text.marks import FURNITURE, HEADINGS, MAIN, MARKS
 from shelfscan.llm.words import offsets_of
 
-# Words of class, id and role attributes, by what they say of an element.
-_TOKENS = {
-    "content": "article articlebody blog body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar topbar",
-    "margin": "complementary contentinfo copyright foot footer legal masthead rail side sidebar widget",
-    "heading": "banner head header",
-    "advert": "ad ads adsense advert advertisement promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog gdpr modal newsletter notice popup signup subscribe",
-    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
-    "teasers": "popular recommended related share sharing social teaser trending",
-}
-_TAGS = {
-    "text": TEXT,
-    "article": "article",
-    "main": "main",
-    "furniture": "aside button dialog footer menu nav",
-    "header": "header",
-    "form": "fieldset form",
-    "headline": "h1",
-    "subheading": "h2 h3 h4 h5 h6",
-    "paragraph": "blockquote p pre",
-    "list": "dd dl dt li ol ul",
-    "table": "caption table td th tr",
-}
-MARKS = {name: 1 << bit for bit, name in enumerate([*_TOKENS, *_TAGS, "hidden"])}
-_TOKEN_MARKS = {token: MARKS[name] for name, tokens in _TOKENS.items() for token in tokens.split()}
-_TAG_MARKS = {tag: MARKS[name] for name, tags in _TAGS.items() for tag in tags.split()}
-
-MAIN = MARKS["content"] | MARKS["article"] | MARKS["main"]
-FURNITURE = sum(MARKS[name] for name in "navigation margin advert notice comments teasers furniture hidden".split())
-
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|(?<![\w:-])(?<!: )hidden(?![\w-])""")
-
-
-def _attribute_marks(attributes: str) -> int:
-    marks = MARKS["hidden"] if _HIDING.search(attributes) else 0
-    for token in _TOKEN.findall(" ".join(_NAMING.findall(attributes))):
-        marks |= _TOKEN_MARKS.get(token.lower(), 0)
-    return marks
-
 
 class Forest:
     """The nodes of several trees, numbered through, with passes that handle one depth at a time."""
@@ -64,12 +22,10 @@ class Forest:
         self.parents = self.roots + np.fromiter(chain.from_iterable(tree.parents for tree in trees), np.int64)
         self.contents = list(chain.from_iterable(tree.contents for tree in trees))
         self.link_chars = np.fromiter(chain.from_iterable(tree.link_chars for tree in trees), np.int64)
-        self.marks = np.array([_TAG_MARKS.get(tag, 0) for tree in trees for tag in tree.tags], np.int64)
+        self.separators = list(chain.from_iterable(tree.separators for tree in trees))
+        self.marks = np.fromiter(chain.from_iterable(tree.marks for tree in trees), np.int64)
         self.is_text = self.has(MARKS["text"])
-        lengths = np.fromiter(map(len, self.contents), np.int64)
-        self.chars = lengths * self.is_text
-        for node in np.flatnonzero(~self.is_text & (lengths > 0)):
-            self.marks[node] |= _attribute_marks(self.contents[node])
+        self.chars = np.fromiter(map(len, self.contents), np.int64)
 
         depths = [0] * len(self.parents)
         for node, parent in enumerate(self.parents.tolist()):
@@ -166,7 +122,7 @@ def _ancestor_features(forest: Forest, subtree: dict[str, np.ndarray]) -> dict[s
 def _story_features(forest: Forest, subtree: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Where a node lies from a *story*: the smallest element that holds a headline and some running text."""
     is_plain = forest.is_text & (2 * forest.link_chars < forest.chars)
-    in_heading = forest.has(MARKS["headline"] | MARKS["subheading"])[forest.parents]
+    in_heading = forest.has(HEADINGS)[forest.parents]
     headlines = forest.upwards(is_plain & forest.has(MARKS["headline"])[forest.parents])
     holds_story = (headlines > 0) & (forest.upwards(is_plain & ~in_heading) > 0)
     is_story = holds_story & (forest.over_children(holds_story) == 0)
@@ -181,6 +137,26 @@ def _story_features(forest: Forest, subtree: dict[str, np.ndarray]) -> dict[str,
     }
 
 
+def _naming_features(forest: Forest, chars: np.ndarray) -> dict[str, np.ndarray]:
+    """Whether a name of furniture stands where it may mean something else: on a part of a text, or inside a line."""
+    opens_with_heading = np.roll(forest.has(HEADINGS) & (forest.parents == np.arange(len(chars)) - 1), -1)
+    of_a_text = HEADINGS | MARKS["section"] | MARKS["paragraph"] | MARKS["list"] | MARKS["table"]
+    # A part of an article has its text in paragraphs, where a run of comments has it in boxes.
+    in_boxes = forest.over_children(chars * ~forest.has(of_a_text | MARKS["text"] | MARKS["inline"]))
+    is_part, mentions = forest.has(of_a_text) | opens_with_heading, forest.has(MARKS["id_word"])
+    boxed_share = np.append(in_boxes / np.maximum(chars, 1), -1)
+    is_phrase = forest.has(MARKS["inline"]) & (forest.over_children(forest.is_text)[forest.parents] > 0)
+    is_phrase &= ~forest.has(MARKS["advert"] | MARKS["hidden"])
+    return {
+        "in_anchored_part": forest.nearest(mentions & is_part) >= 0,
+        "boxed_share_of_anchored_part": boxed_share[forest.nearest(mentions & is_part)],
+        "boxed_share_of_section": boxed_share[forest.nearest(forest.has(MARKS["section"]))],
+        "in_box_with_id_word": forest.nearest(mentions & ~is_part) >= 0,
+        "in_named_phrase": forest.nearest(is_phrase) >= 0,
+        "in_other_inline": forest.nearest(forest.has(MARKS["inline"]) & ~is_phrase) >= 0,
+    }
+
+
 def node_features(forest: Forest) -> np.ndarray:
     """A row per feature and a column per node: subtree densities, sibling statistics, depth, tags and tokens."""
     chars, prose = forest.upwards(forest.chars), forest.upwards(forest.chars - forest.link_chars)
@@ -189,7 +165,7 @@ def node_features(forest: Forest) -> np.ndarray:
     of_container = "chars_per_block link_density share_of_page share_in_own_paragraphs densest_to_that_of_page".split()
     parents, inherited = forest.parents, forest.downwards(forest.marks, np.bitwise_or)
     rows = [*subtree.values(), *siblings.values(), *_ancestor_features(forest, subtree).values()]
-    rows += _story_features(forest, subtree).values()
+    rows += [*_story_features(forest, subtree).values(), *_naming_features(forest, chars).values()]
     rows += [subtree[name][above] for name in of_container for above in (parents, parents[parents])]
     rows += [inherited & mark > 0 for mark in MARKS.values()]
     return np.array(rows, np.float32)

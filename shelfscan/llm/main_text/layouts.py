@@ -28,7 +28,19 @@ class _Composer:
     def box(self, tag: str, names: str, inner: str, always_named: bool = False) -> str:
         tag = tag if self.random.random() < self.proper else "div"
         tells = always_named or self.random.random() < self.telling
-        return f'<{tag} class="{self.random.choice(names.split()) if tells else "x"}">{inner}</{tag}>'
+        attribute = self.random.choice(["class", "class", "id"])
+        return f'<{tag} {attribute}="{self.random.choice(names.split()) if tells else "x"}">{inner}</{tag}>'
+
+    def anchor(self, chance: float) -> str:
+        """At times the id of a part of an article, whose subject happens to have a word of furniture in it."""
+        subject = self.random.choice(["rail-travel", "sharing", "how-to-reply", "menu-of-1900"])
+        return self.maybe(chance, f' id="{subject}"')
+
+    def intrusion(self) -> str:
+        """An inline element that is no part of the text around it."""
+        marking = self.random.choice(['class="ad"', 'class="sponsored"', "hidden", 'style="display: none"'])
+        tag, link = self.random.choice([("span", ""), ("span", ""), ("a", ' href="/"')])
+        return f"<{tag}{link} {marking}>{self.words(1, 30)}</{tag}>"
 
     def links(self, longest: int) -> str:
         links = [f'<a href="/">{self.words(1, longest)}</a>' for _ in range(self.random.randint(2, 7))]
@@ -46,6 +58,9 @@ class _Composer:
                 self.box("aside", "related-posts share-links tags", heading + self.links(9)),
                 f"<form>{heading}<p>{self.words(2, 20)}</p><input><button>oo</button></form>",
                 f"<div hidden>{blurb}</div>",
+                f'<div id="vendor-ad-{self.random.randint(1, 9)}">{blurb}</div>',
+                f"<p>{self.intrusion()}</p>",
+                f'<div><span class="share">{self.words(1, 8)}</span></div>',
             ]
         )
 
@@ -63,17 +78,23 @@ class _Composer:
         def words(least: int, most: int) -> str:
             return self.words(least, most, MAIN_LETTER)
 
-        def items(tag: str, most: int) -> str:
-            return "".join(f"<{tag}>{words(1, most)}</{tag}>" for _ in range(self.random.randint(2, 4)))
+        def items(tag: str, most: int, fewest: int = 2) -> str:
+            return "".join(f"<{tag}>{words(1, most)}</{tag}>" for _ in range(self.random.randint(fewest, fewest + 2)))
 
+        part, title = self.random.choice(["section", "section", "div"]), f"<h2>{words(1, 6)}</h2>"
+        title = title if part == "div" else self.maybe(0.8, title)
+        phrase = self.random.choice(["comment", "legal", "popup", "related", "menu"])
         kinds = {
             f"<p>{words(15, 160)}</p>": 10,
-            f"<p>{words(1, 15)}</p>": 2,
+            f"<p{self.anchor(0.1)}>{words(1, 15)}</p>": 2,
+            f"<p>{words(1, 80)} {self.intrusion()} {self.maybe(0.7, words(1, 50))}</p>": 1.2,
+            f'<p>{words(1, 50)} <i class="{phrase}">{words(1, 9)}</i> {self.maybe(0.7, words(1, 30))}</p>': 0.8,
             f'<p>{words(3, 50)} <a href="/">{words(1, 6)}</a> {words(2, 30)}</p>': 3,
-            f"<h2>{words(1, 9)}</h2><p>{words(15, 120)}</p>": 2,
-            f"<ul>{items('li', 25)}</ul>": 1,
+            f"<h2{self.anchor(0.5)}>{words(1, 9)}</h2><p>{words(15, 120)}</p>": 2,
+            f"<{part}{self.anchor(0.7)}>{title}{items('p', 120, 1)}</{part}>": 2,
+            f"<ul{self.anchor(0.2)}>{items('li', 25)}</ul>": 1,
             f"<blockquote><p>{words(5, 60)}</p></blockquote>": 0.6,
-            f"<table><tr>{items('th', 3)}</tr><tr>{items('td', 6)}</tr></table>": 0.5,
+            f"<table{self.anchor(0.2)}><tr>{items('th', 3)}</tr><tr>{items('td', 6)}</tr></table>": 0.5,
             f"<figure><img><figcaption>{words(3, 20)}</figcaption></figure>": 0.4,
             f"<pre>{words(4, 50)}</pre>": 0.4,
             self.inset(always_named=True): 1.5,

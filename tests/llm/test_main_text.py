@@ -52,6 +52,9 @@ def model(spark):
         ("""<a title="1 > 0" alt=it's>1 < 2</a><svg/> <3""", ["1 < 2 <3"]),
         ("a</div>b<script>never closed", ["a", "b"]),
         ("a<p class='cut off", ["a"]),
+        ("a</svg><svg><svg>b</svg><svg/><p>c</svg>d<template><template></template>e", ["ad"]),
+        ('<a href="/hidden" title="a hidden ad">a</a><img class="ad">b', ["ab"]),
+        ("a<span hidden>b<span>c</span>d</span>e<p><i hidden>f</p>g</i>h", ["a", "bcd", "e", "f", "gh"]),
         (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
 )
@@ -101,6 +104,26 @@ def test_handwritten_layouts(spark, model):
     assert [row.text.split("\n") for row in rows] == [ARTICLE] * len(LAYOUTS)
 
 
+def test_anchors_are_not_taken_for_furniture_and_marked_phrases_go(spark, model):
+    title, text, other = prose(40, 2), prose(41, 35), prose(42, 12)
+    kept = [f'<h2 id="legal-status">{title}</h2><p>{text}</p>', f'<h3 id="comments">{title}</h3><p>{text}</p>']
+    for name in ("side-effects", "in-popular-culture", "history", "Related_work", "discussion", "social-life"):
+        kept += [f'<{tag} id="{name}"><h2>{title}</h2><p>{text}</p></{tag}>' for tag in ("section", "div")]
+    cases = dict.fromkeys(kept, [title, text]) | {
+        f'<p><span class="advert">{other}</span></p>': [],
+        f'<div id="google_ads_frame_1">{other}</div>': [],
+        f'<section id="comments"><h2>{title}</h2>{TALK}</section>': [],
+        f"<p>{text} <span hidden>{other}</span> {title}</p>": [f"{text} {title}"],
+        f'<p>{text}<a class="ad" href="/"> {other}</a>{title}</p>': [f"{text} {title}"],
+        f'<p><b style="display:none">{other}</b>{text}</p>': [text],
+        f'<pre>{text}(<span class="comment">{title}</span>)</pre>': [f"{text}({title})"],
+        f"<p>{text}<svg><svg></svg><text>{other}</text></svg></p>": [text],
+    }
+    shown = [f"<nav>{LINKS}</nav><article>{BODY.format(part)}</article><footer>{other}</footer>" for part in cases]
+    found = [row.text.split("\n") for row in with_main_text(pages(spark, enumerate(shown)), model).collect()]
+    assert dict(zip(cases, found)) == {part: ARTICLE[:-1] + lines + ARTICLE[-1:] for part, lines in cases.items()}
+
+
 def test_a_short_article_is_told_from_longer_unnamed_comments(spark, model):
     page = f"<main><div><h1>Brief</h1><p>{prose(1, 25)}</p></div><div>{TALK}</div><div><p>{prose(2, 90)}</div></main>"
     assert with_main_text(pages(spark, [(1, page)]), model).first().text == f"Brief\n{prose(1, 25)}"
