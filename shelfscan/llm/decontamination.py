@@ -144,7 +144,9 @@ def with_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     Every `window` consecutive words of an item are looked for, and a shorter item as a whole. The new columns are
     `n_words`, `hit_spans` (word positions from 0), `n_hit` (the words in them), the sorted ids of the `items` as
     strings, and `contaminated`. A null text has no words. An item without words matches nothing; one without an id
-    is found but not listed. Each row is judged by its own text, also where ids are null or repeat.
+    is found but not listed. Each row is judged by its own text, also where ids are null or repeat. A very long text
+    is searched whole, as one row's array of words. An empty corpus stays empty, an empty benchmark matches nothing,
+    and the new columns replace any of their names.
     """
     overlaps = broadcast_if_small(_stored_overlaps(docs, benchmark, window))
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint")

@@ -164,7 +164,8 @@ def _averaged(pieces: DataFrame, before: np.ndarray) -> np.ndarray:
 def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count and learn from every token of `docs`. A null text is only an end, and repeated rows count again.
 
-    Without any row, all words are unseen and the network stays as it began.
+    Without any row, all words are unseen and the network stays as it began. Tasks learn side by side and are then
+    averaged, so the network depends on how the rows are split: the less text a task has, the less it learns.
     """
     with sparing_disk(docs.sparkSession):
         counts = docs.select("text").mapInArrow(_count_tokens, "token bigint, count bigint")
@@ -221,7 +222,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Both scores are log10 probabilities of the whole text with its end: `base_score` under the add-one unigram
     model with one slot for all unseen words, and `score` under the network. A null text is only an end. Every row
-    is scored on its own, also where ids are null or repeat.
+    is scored on its own, also where ids are null or repeat. A very long text takes one step per token, in one task.
+    An empty table gives no rows, and other columns are left out.
     """
     score = partial(_score_task, network=model.network, parameters=model.parameters, vocabulary=model.vocabulary)
     sums = "n_tokens bigint, n_known bigint, log_counts double, log_shares double, rare array<bigint>"

@@ -127,7 +127,8 @@ def with_copies(
     `weights` has a `weight` per `source`; null is a source too, and one without a weight gives nothing. Documents
     are taken whole, so a source misses its target by half a document at most. Rows with the same id and text draw
     the same key, and as many of them are taken as fit. A null size is 0, and a null, NaN or non-positive quality is
-    drawn last. The result depends only on the rows and the seed.
+    drawn last. The result depends only on the rows and the seed. A very long text is a large document like any
+    other, an empty table stays empty, and the added columns replace any of their names.
     """
     return unwrapped(_planned(docs, weights, size, quality, budget), ["size", "source_size", "target", "copies"])
 

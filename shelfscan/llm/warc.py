@@ -133,7 +133,8 @@ def write_archives(
     `date` is the time of capture, like `2025-06-01T00:00:00Z`. The payload is the html in UTF-8, and empty for null.
     Of pages with one payload of at least `min_revisit_bytes`, the greatest (`page_id`, `url`) is the response and the
     others revisit it; null is least, and a repeated row gives a repeated record. A null id or URL is left out of
-    the header, and spaces and control characters in a URL are percent-encoded.
+    the header, and spaces and control characters in a URL are percent-encoded. A very long page is one record, which
+    writer and reader hold whole. An empty table gives no archive, and other columns are not written.
     """
     spark = pages.sparkSession
     payloads = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))

@@ -8,9 +8,10 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfscan.llm import queries
+from shelfscan.llm import language_model, queries
 from shelfscan.llm.gru import END, Gru
 from shelfscan.llm.language_model import ModelSettings, score_documents, train_language_model
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -83,6 +84,43 @@ def test_the_model_learns_what_depends_on_a_word_several_places_back(spark):
     assert right.base_score == pytest.approx(wrong.base_score, abs=0.1)
 
 
+def plain_score(model: language_model.LanguageModel, training: list[str], text: str) -> float:
+    """The textbook equations of a GRU and a class-factored softmax, one token at a time."""
+
+    def tokens(texts: list[str]) -> list[int]:
+        return language_model._tokens(pa.array(texts))[0].tolist()
+
+    def softmax(layer: np.ndarray) -> np.ndarray:
+        terms = np.exp(layer @ np.append(state, 1))
+        return terms / terms.sum()
+
+    counts, own = Counter(tokens(training)), model.vocabulary.tokens[: model.vocabulary.n_own].tolist()
+    weights, classes = model.network.weights(model.parameters.astype(float)), model.network.classes
+    state, symbol, total = np.zeros(model.settings.hidden), END, 0.0
+    for token in tokens([text]):
+        fed = np.split(weights.from_input @ weights.embedding[symbol] + weights.gate_bias[:, 0], 3)
+        recalled = np.split(weights.from_state @ state, 3)
+        update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
+        symbol = own.index(token) if token in own else len(own) + token % 256
+        fellows = np.flatnonzero(classes == classes[symbol])
+        chance = softmax(weights.to_class)[classes[symbol]] * softmax(weights.to_symbol[fellows])[symbol - fellows[0]]
+        if token not in own:
+            alike = (count + 1 for other, count in counts.items() if other not in own and other % 256 == token % 256)
+            chance *= (counts[token] + 1) / (sum(alike) + 1)
+        total += math.log10(chance)
+    return total
+
+
+def test_scores_are_those_of_the_textbook_equations(spark):
+    random, words = Random(2), prose(2, 400).split()
+    training = [" ".join(random.choices(words, range(400, 0, -1), k=60)) for _ in range(200)]
+    model = train_language_model(documents(spark, enumerate(training)), ModelSettings(network_words=100, periods=2))
+    texts = ["", training[0], f"{training[1]} unseen {training[2]}"]
+    scores = [row.score for row in sorted(score_documents(documents(spark, enumerate(texts)), model).collect())]
+    assert scores == pytest.approx([plain_score(model, training, text) for text in texts], rel=1e-5)
+
+
 def test_joined_and_shipped_counts_give_the_same_scores_on_odd_rows(spark):
     training = [None, "", "É é A a a the the the the the the the", prose(1, 300), prose(1, 200)]
     texts = [*training, "unseen", "unseen", prose(1, 20_000)]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfscan.llm import queries
@@ -42,6 +44,27 @@ def test_a_real_mix_comes_within_half_a_document_of_each_target(spark, sample):
     assert sum(row.target for row in firsts) == pytest.approx(1.5 * sum(row.source_size for row in firsts))
 
 
+def plain_key(doc_id: int, text: str, quality: float) -> float:
+    drawn = 42
+    for part in (bytes(4), doc_id.to_bytes(8, "little"), text.encode()):
+        drawn = xxhash.xxh64_intdigest(part, drawn)
+    return -math.log(((drawn >> 12) + 0.5) / 2**52) / quality
+
+
+def test_the_sample_is_that_of_one_sort_and_prefix_sum_per_source(spark):
+    rows = [(number, prose(number, 1 + number % 47), "abbccc"[number % 6]) for number in range(3000)]
+    docs = documents(spark, rows)
+    mixed = with_copies(docs, cyclic_weights(docs, [1]), word_count(), 1 + F.col("doc_id") % 5, Budget(0.8))
+    target, expected = 0.8 * sum(len(text.split()) for _, text, _ in rows) / 3, {}
+    for source in "abc":
+        own = (row for row in rows if row[2] == source)
+        drawn = sorted((plain_key(key, text, 1 + key % 5), key, len(text.split())) for key, text, _ in own)
+        epochs, room = divmod(target, sum(size for *_, size in drawn))
+        for _, key, size in drawn:
+            expected[key], room = epochs + (size / 2 <= room), room - size
+    assert dict(mixed.select("doc_id", "copies").collect()) == expected
+
+
 def test_chances_follow_quality_whatever_the_partitioning(spark):
     docs = documents(spark, ((number, "word", "hot") for number in range(20_000)))
     weights, quality = cyclic_weights(docs, [1]), F.col("doc_id") % 2 * 2 + 1

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpora import documents, edited, prose, table, with_clashing_columns
+from tests.llm.corpora import assert_own_columns_survive, documents, edited, prose, table, with_clashing_columns
 
 QUESTION = prose(500, 20)
 
@@ -38,5 +40,24 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert docs.select("shard", "position").distinct().count() == 90
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("near_dedup", [None, 1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3]),
+        ("sharding", [None, 1, 2, 3, 3, 4]),
+        ("mixing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, name, kept):
+    rows = [(1, None), (2, ""), (None, prose(1, 60)), *[(3, prose(2, 60))] * 2, (4, f"{prose(3, 60_000)} {QUESTION}")]
+    location = write_tables(spark, tmp_path, with_clashing_columns(documents(spark, rows)))
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{location}/documents.parquet"), location)
+    found, expected = Counter(row[:2] for row in result.collect()), Counter((key, dict(rows)[key]) for key in kept)
+    assert expected <= found <= (expected + expected if name == "mixing" else expected)
+    assert_own_columns_survive(result, replaced=["shard"] if name == "sharding" else [])
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).count() == 0
