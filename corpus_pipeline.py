@@ -1,6 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of tables. Every stage takes
+an empty table, reads texts of any length whole, and passes the rows that it keeps on with all their columns.
 """
 
 from __future__ import annotations
@@ -14,35 +15,50 @@ from shelfscan.llm import mixing
 from shelfscan.llm.decontamination import drop_contaminated
 from shelfscan.llm.near_duplicates import drop_near_duplicates
 from shelfscan.llm.quality import drop_low_quality
-from shelfscan.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
-from shelfscan.llm.sharding import ShardedCorpus
-from shelfscan.sources.scratch import materialize_result, scratch_path
+from shelfscan.llm.queries import SHARDS, SOURCE_WEIGHTS, new_sharded_corpus, read_table
+from shelfscan.sources.scratch import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, and the sources that mostly do."""
+    """Drop the documents that break a quality rule, and the sources that mostly do.
+
+    A null or empty text goes as too short. A document without a source is judged alone, and repeated rows alike.
+    """
     return drop_low_quality(docs, F.col("source"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the lowest id, with null last.
+
+    Repeated rows become one, and so do all null and empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, whatever its id, so a null or empty text stays.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample the sources to their weights. A document that is taken twice has two rows."""
+    """Repeat and sample the sources to their weights. A document that is taken twice has two rows.
+
+    Null is a source of its own, a null or empty text has no size, and each of some repeated rows counts.
+    """
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, mixing.word_count(), mixing.plain_text_quality())
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write shards of near-equal bytes, and return their rows with `shard` and `position`."""
-    return ShardedCorpus(spark, scratch_path(spark, "shards")).write(docs, SHARDS)
+    """Write shards of near-equal bytes, and return their rows with `shard` and `position`.
+
+    These, `virtual_slot` and `slot_position` replace any columns of their names. No row is dropped, whatever is null
+    or empty in it, and the copies of a document lie in different slots.
+    """
+    return new_sharded_corpus(spark).write(docs, SHARDS)
 
 
 STAGES = [
