@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -11,12 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfscan.llm.words import offsets_of, pack, portions, unpack
 
 # An encoder remembers the ids of so many bytes of distinct chunks, and then starts anew.
 REMEMBERED_BYTES = 8 * 2**20
 
+# The tokenizer takes twice as long for words one by one as for lines of so many.
+_LINE_WORDS = 64
+
 # The first bytes of the characters that can be white space, in ASCII and in the rest of UTF-8.
 _MAY_BE_SPACE = np.array([byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -28,15 +33,29 @@ def _splits_plainly(definition: dict) -> bool:
     return is_plain and not definition["normalizer"] and not definition["model"].get("dropout")
 
 
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """The bytes of text behind each id, if these tell which tokens of a line of words belong to which word."""
+    model, added = definition["model"], [token["content"] for token in definition["added_tokens"]]
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if "merges" not in model or has_affixes or any(re.fullmatch(r"[\w ]+", token) for token in added):
+        return None
+    sizes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
+    return sizes if model["vocab"].keys() >= set(ByteLevel.alphabet()) else None
+
+
 def _sure_breaks(data: np.ndarray) -> np.ndarray:
     """The bytes before which the byte-level split breaks whatever else the text holds, and past which it never looks.
 
-    That is so where an ASCII letter meets any other ASCII character, and at a space before something visible.
+    That is so where an ASCII letter meets any other ASCII character, at a space before something visible, and after
+    a line feed between visible characters.
     """
     letter, breaks = (data | 32) - np.uint8(ord("a")) < 26, np.zeros(len(data) + 1, bool)
     breaks[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
     spaces = np.flatnonzero((data[:-1] == 32) & ~breaks[:-2])
     breaks[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+    feeds = np.flatnonzero(data[1:-1] == 10)
+    breaks[feeds + 2] |= (data[feeds] - np.uint8(0x21) < 0x5E) & ~_MAY_BE_SPACE[data[feeds + 2]]
     return breaks
 
 
@@ -49,8 +68,9 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer, self._can_cut = Tokenizer.from_str(definition), _splits_plainly(json.loads(definition))
+        definition = json.loads(Path(path).read_bytes())
+        self._tokenizer, self._can_cut = Tokenizer.from_file(path), _splits_plainly(definition)
+        self._token_sizes = _token_sizes(definition) if self._can_cut else None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -70,12 +90,24 @@ class TextEncoder:
         breaks[text_offsets] = True
         return np.flatnonzero(breaks)
 
-    def _tokenized(self, chunks: pa.Array) -> pa.Array:
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(chunks.view(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return pack(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids))))
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+
+    def _tokenized(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk."""
+        texts = chunks.view(pa.string())
+        if self._token_sizes is None:
+            return pack(*self._ids(texts.to_pylist()))
+        is_word = pc.match_substring_regex(texts, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        data, word_offsets = unpack(texts.filter(is_word), np.uint8)
+        lines = pack(data, np.append(word_offsets[::_LINE_WORDS], len(data))).view(pa.string())
+        ids, _ = self._ids(lines.to_pylist())
+        of_words = pack(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), word_offsets))
+        both = pa.concat_arrays([of_words, pack(*self._ids(texts.filter(~is_word).to_pylist()))])
+        return both.take(np.argsort(np.argsort(~is_word, kind="stable")))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset among them. A null text has none."""

@@ -46,7 +46,7 @@ def plain_pieces(path: str, rows: list[tuple], length: int, end_id: int = 0) ->
 def test_chunked_texts_get_the_ids_of_whole_texts(byte_level, monkeypatch, file):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 30_000)
     parts = [*" \n\t\r\x0b\x1c\x00\x7f\x85\xa0   　᠎﻿", *"   '.,-«7é棚😀́`@[{"]
-    parts += ["s", "re", "ll", "The", "x", "'t", "<|endoftext|>", "<|", "42"]
+    parts += ["s", "re", "ll", "The", "x", "'t", "<|endoftext|>", "<|", "42", ".\n", " ñandú", " word"]
     random, path = Random(0), str(Path(byte_level).with_name(file))
     encoder = TextEncoder(path)
     for _ in range(12):
