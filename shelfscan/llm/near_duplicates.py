@@ -207,8 +207,10 @@ def _by_rare_shingles(crowded: DataFrame, vectors: DataFrame, threshold: float)
     is_light = F.col("total") <= F.col("heaviest")
     extremes = holders.where(is_light).groupBy("group").agg(F.min("total"), F.max("heaviest"))
     holders = lookup(holders, extremes.toDF("group", "least_total", "most_room"), "group", "inner")
-    holders = _unsettled(holders.where("least_total <= heaviest AND total <= most_room"))
-    holders = materialize(holders.withColumn("is_light", is_light), "groups")
+    fitting = holders.where("least_total <= heaviest AND total <= most_room")
+    # Stored, or the count of labels would take over the join's partitions, and with them a common shingle whole.
+    fitting = materialize(fitting.select("group", "node", "label", "size", is_light.alias("is_light")), "prefixes")
+    holders = materialize(_unsettled(fitting), "groups")
 
     # The shingles of one passage have the same holders, who need to meet only once.
     name, n_light = F.bit_xor(F.xxhash64("node", "is_light")), F.count_if("is_light")
