@@ -34,6 +34,7 @@ _TOP_TREE = -1
 _ORDER = ("name", "doc_id", "leaf", "serial")
 
 _NODES = "array<struct<digest: string, left: string, right: string>>"
+_STEPS = "array<struct<sibling: string, on_left: boolean>>"
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
@@ -106,7 +107,7 @@ class Manifest:
         return cls(spark, folder, **spark.read.parquet(posixpath.join(folder, "head")).first().asDict())
 
     def leaves(self) -> DataFrame:
-        """Per row of the corpus: `doc_id`, `leaf`, its `index` among all leaves, its `tree` and its `position` there."""
+        """Per row of the corpus: `doc_id`, `leaf`, its `index` among all, its `tree` and its `position` there."""
         return self.spark.read.parquet(posixpath.join(self.folder, "leaves"))
 
     def _tier(self, number: int) -> DataFrame:
@@ -132,8 +133,8 @@ class Manifest:
     def _climb(self, rows: DataFrame, blocks: DataFrame, *taken: str) -> DataFrame:
         """Move rows from their `tree` and `position` to those of their block's root, with the `steps` on the way.
 
-        The `taken` columns come from the block. Near the root all rows meet in one block, so they stay in their bundles:
-        these bound what is collected, and spare each row a copy of the block.
+        The `taken` columns come from the block. Near the root all rows meet in one block, so they stay in their
+        bundles: these bound what is collected, and spare each row a copy of the block.
         """
         block = F.shiftright("position", self.block_height).alias("block")
         bundles = rows.groupBy("tree", block, "bundle").agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
@@ -147,7 +148,8 @@ class Manifest:
             moved = row.withField("tree", F.col("parent_tree")).withField("position", F.col("parent_position"))
             return moved.withField("steps", F.transform(indexes(F.size("levels") - 1), step))
 
-        return lookup(bundles, blocks, ["tree", "block"], "inner").select(*taken, F.inline(F.transform("rows", climbed)))
+        in_blocks = lookup(bundles, blocks, ["tree", "block"], "inner")
+        return in_blocks.select(*taken, F.inline(F.transform("rows", climbed)))
 
     def with_proofs(self, leaves: DataFrame) -> DataFrame:
         """Add to distinct rows of `leaves()` their group's `subroot` and their `proof`.
@@ -158,7 +160,7 @@ class Manifest:
         bottom = self._tier(0)
         above = bottom.selectExpr(
             *("struct(tree, block) AS origin", "parent_tree AS tree", "parent_position AS position"),
-            *("subroot AS passed_subroot", "CAST(array() AS array<struct<sibling: string, on_left: boolean>>) AS above"),
+            *("subroot AS passed_subroot", f"CAST(array() AS {_STEPS}) AS above"),
         )
         above = self._bundled(above)
         for number in range(1, self.n_tiers):
@@ -199,7 +201,7 @@ class Manifest:
         replaced = lookup(lost, gained.groupBy("id").agg(F.min("leaf").alias("new_leaf")), "id")
         replaced = materialize(replaced.select("leaf", "new_leaf"), "replaced")
         added = gained.join(replaced.selectExpr("new_leaf AS leaf").distinct(), "leaf", "left_anti")
-        return replaced, added.selectExpr("doc_id", "leaf AS new_leaf")
+        return replaced, materialize(added.selectExpr("doc_id", "leaf AS new_leaf"), "added")
 
     def audit(self, docs: DataFrame) -> DataFrame:
         """Hold a corpus as it is now against the manifest.
