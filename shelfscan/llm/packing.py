@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfscan.llm.tables import shared_with_tasks, text_or_empty
+from shelfscan.llm.tables import shared_with_tasks, tasks_for, text_or_empty
 from shelfscan.llm.tokens import TextEncoder
 from shelfscan.llm.words import offsets_of, pack, places_in_runs, portions, salted, unpack
 
@@ -29,9 +29,6 @@ _ENCODING_BYTES = 8 * 2**20
 # A row counts as its text and so many bytes more, so that a group of empty texts is bounded too.
 _ROW_BYTES = 64
 
-# A packing task gets groups of so many bytes together, or fewer if there are idle partitions.
-_TASK_BYTES = 128 * 2**20
-
 # A group that has grown to so many times its share is packed in parts.
 _GROUP_SLACK = 4
 
@@ -168,7 +165,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     id_type = np.uint16 if max(encoder.last_id, packing.end_id) < 2**16 else np.uint32
     n_bytes = docs.select(F.sum(F.octet_length(text_or_empty()).cast("bigint") + _ROW_BYTES)).first()[0] or 1
     n_groups = math.ceil(n_bytes / packing.group_bytes)
-    n_tasks = min(n_groups, max(n_bytes // _TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n_tasks = tasks_for(spark, n_bytes, n_groups)
 
     def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = key[0].as_py() << 32

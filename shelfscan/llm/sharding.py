@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscan.llm.tables import sparing_disk, text_or_empty, unwrapped, with_repeat_number, wrapped
+from shelfscan.llm.tables import (
+    TASK_BYTES,
+    sparing_disk,
+    tasks_for,
+    text_or_empty,
+    unwrapped,
+    with_repeat_number,
+    wrapped,
+)
 from shelfscan.operators import sizes
 from shelfscan.sources import paths
 from shelfscan.sources.scratch import materialize
@@ -34,9 +42,6 @@ MAX_SLOTS = 2**20
 # Slots move only while their shard is this much above the mean.
 TOLERANCE = 0.005
 
-# A writing task gets whole slots of about so many bytes together.
-TASK_BYTES = 128 * 2**20
-
 # Beside a slot's shards and totals, the map has the version that it is `stored_in`, and a `checksum` of its rows.
 # `n_records` counts those of its rows that are the first of their record.
 _TOTALS = ("n_rows", "n_records", "n_bytes", "checksum")
@@ -189,8 +194,7 @@ class ShardedCorpus:
 
     def _with_tasks(self, slots: pd.DataFrame) -> tuple[pd.DataFrame, int]:
         """Some slots with the `task` that writes each, and the number of tasks."""
-        least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(max(int(slots.n_bytes.sum()) // TASK_BYTES + 1, least), self.n_slots)
+        n_tasks = tasks_for(self.spark, int(slots.n_bytes.sum()), self.n_slots, TASK_BYTES)
         tasks = writing_tasks(slots.n_bytes.tolist(), slots.shard.tolist(), n_tasks)
         return slots.assign(task=np.array(tasks, np.int32)), n_tasks
 

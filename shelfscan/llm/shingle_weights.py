@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfscan.llm.tables import tasks_for
 from shelfscan.llm.words import Words, offsets_of, pack, places_in_runs, portions, run_sums, span_hashes, unpack
 from shelfscan.sources.scratch import materialize
 
@@ -109,13 +110,17 @@ def shingle_vectors(texts: DataFrame, width: int, rare_share: float, min_shared:
     of its weight with the rest of the corpus cannot be that similar to any text, and gets no vector.
     """
     n_texts, n_bytes = texts.select(F.count("*"), F.sum("n_bytes")).first()
-    n_bytes = n_bytes or 1
+    spark, n_bytes = texts.sparkSession, n_bytes or 1
+    n_ranges = math.ceil(n_bytes / RANGE_BYTES)
+    n_tasks = tasks_for(spark, n_bytes, n_ranges)
     blocks = texts.selectExpr(f"node div {max(BLOCK_BYTES * n_texts // n_bytes, 1)} AS block", "node", "text")
-    counts = blocks.mapInArrow(partial(_count_blocks, width=width, ranges=math.ceil(n_bytes / RANGE_BYTES)), _COUNTS)
+    counts = blocks.mapInArrow(partial(_count_blocks, width=width, ranges=n_ranges), _COUNTS)
+    dealt = counts.withColumn("task", (F.col("hash_range") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
     # Stored, so that the shuffle of all shingles is gone before that of the texts begins.
-    answers = materialize(counts.groupBy("hash_range").applyInArrow(_answer_blocks, _COUNTS), "frequencies")
+    answers = materialize(dealt.groupBy("hash_range", "task").applyInArrow(_answer_blocks, _COUNTS), "frequencies")
 
     def weigh(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _weigh_block(block, its_answers, width, n_texts, max(rare_share * n_texts, 1), min_shared)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(weigh, from_arrow_schema(_VECTORS))
+    blocks, answers = (side.repartition(n_tasks, "block").groupBy("block") for side in (blocks, answers))
+    return blocks.cogroup(answers).applyInArrow(weigh, from_arrow_schema(_VECTORS))

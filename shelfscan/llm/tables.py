@@ -17,6 +17,9 @@ from shelfscan.sources.scratch import materialize
 # A word of a text, unless an operator says otherwise: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# What a task should get of a shuffle whose size is known.
+TASK_BYTES = 128 * 2**20
+
 _SPARING_DISK = {
     # A step's shuffle files are of no use once its result is a table, but would stay until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -29,6 +32,11 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_applied(prepare(spark), _SPARING_DISK)
 
 
+def tasks_for(spark: SparkSession, n_bytes: int, n_groups: int, task_bytes: int = TASK_BYTES) -> int:
+    """The tasks for a shuffle into whole groups: the session's number, or more if so many would get too much."""
+    return min(max(n_bytes // task_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))), n_groups)
+
+
 class _ByValue:
     """Unpickles as its value, together with the code of the value's classes."""
 
