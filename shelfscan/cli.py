@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.functions.payloads import COPY_MODES, MAPPED
-from shelfscan.operators import integrity
+from shelfscan.operators import calls, files, integrity
 from shelfscan.operators.copying import RUN
 from shelfscan.operators.ranking import BATCH_SIZE
 from shelfscan.operators.selection import ScanIds
@@ -32,7 +32,7 @@ from shelfscan.sources import csv_files
 from shelfscan.sources.database import Database
 from shelfscan.sources.instance import Instance, SchemaError, read_parquet, verify_tables
 from shelfscan.sources.schemas import TABLES
-from shelfscan.sources.scratch import scratch_scope
+from shelfscan.sources.scratch import materialize, scratch_scope
 from shelfscan.sources.target import CopyTarget, RouteError
 from shelfscan.sources.web_service import CONCURRENCY, WebService
 from shelfscan.streaming import aggregates, copies, exports, readiness
@@ -151,6 +151,14 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     integrity.broken_references(instance).show(truncate=False)
 
 
+@_command("source")
+def _check_images(spark: SparkSession, args: Namespace) -> None:
+    """Hash all images again, count them by how they compare with the index, and show the damaged ones."""
+    checked = materialize(files.checked_images(_open(spark, args.source).file_store), "images")
+    checked.groupBy("status").count().orderBy("status").show()
+    checked.where("status = 'damaged'").orderBy("file_id").show(truncate=False)
+
+
 @_command("database", "snapshot", "--scan-ids", "--ids-from")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Read an instance from its database into a folder."""
@@ -250,6 +258,13 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
         copy_through_service(source, _route(args.services), target, *settings)
 
 
+@_command("target")
+def _progress(spark: SparkSession, args: Namespace) -> None:
+    """Show the web calls that copies through a service have made so far, also while one is running."""
+    progress = calls.call_progress(CopyTarget(spark, args.target).call_log().saved_calls())
+    progress.orderBy(F.desc("last_call_at")).show(100, truncate=200)
+
+
 @_command("source", "target", "--restart", "--retry-wait", "--run-stamp")
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish the copy runs that left a checkpoint."""

@@ -42,6 +42,18 @@ def created_scans(service_calls: DataFrame) -> DataFrame:
     )
 
 
+def call_progress(service_calls: DataFrame) -> DataFrame:
+    """Per run, follow-up, attempt, stage and error of service copies: the calls, their bytes, pace and an answer."""
+    seconds = (F.unix_micros(F.max("called_at")) - F.unix_micros(F.min("called_at"))) / 1e6
+    return service_calls.groupBy("run_id", "copy_mode", "store_id", "follow_up", "attempt", "stage", "error").agg(
+        F.count("*").alias("call_count"),
+        F.sum("byte_count").alias("byte_count"),
+        F.round(F.try_divide(F.count("*") - 1, seconds), 1).alias("calls_per_second"),
+        F.max("called_at").alias("last_call_at"),
+        F.max_by("answer", "called_at").alias("last_answer"),
+    )
+
+
 def quality_gates(calls: DataFrame) -> DataFrame:
     """Per attempt at a batch and stage: the share of its distinct items that succeeded, against the stage's gate."""
     attempt = ["run_id", "batch", "attempt", "stage"]

@@ -113,10 +113,13 @@ def _unindexed(file_store: DataFrame) -> DataFrame:
     return file_store.where("sha256 IS NULL")
 
 
+def _all_digests(file_store: DataFrame) -> DataFrame:
+    return file_index(file_store).select(*_DIGEST).union(with_digest(_unindexed(file_store)).select(*_DIGEST))
+
+
 def file_sizes(file_store: DataFrame) -> DataFrame:
     """Each `file_id` with its `byte_count`, null without content. Only the images that the index lacks are read."""
-    measured = with_digest(_unindexed(file_store)).select("file_id", "byte_count")
-    return file_index(file_store).select("file_id", "byte_count").union(measured)
+    return _all_digests(file_store).select("file_id", "byte_count")
 
 
 def content_digests(file_store: DataFrame, file_ids: DataFrame) -> DataFrame:
@@ -132,6 +135,24 @@ def content_digests(file_store: DataFrame, file_ids: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, hashed, indexed)
 
 
+def checked_images(file_store: DataFrame) -> DataFrame:
+    """Hash every image again, and give it its `status` and the Parquet file that it is `stored_in`.
+
+    An image is `intact` or `damaged` by its entry in the index, and else `unindexed` or, without content, `unreadable`.
+    """
+    found = F.sha2("content", 256)
+    indexed = F.when(found == F.col("sha256"), "intact").otherwise("damaged")
+    status = F.when(F.isnotnull("sha256"), indexed).when(F.isnull("content"), "unreadable").otherwise("unindexed")
+    return file_store.select("file_id", status.alias("status"), _stored_in(file_store).alias("stored_in"))
+
+
+def repeated_images(file_store: DataFrame) -> DataFrame:
+    """Per content that is stored under several ids: its files, the first of them, and the bytes that the rest take."""
+    contents = _all_digests(file_store).where("sha256 IS NOT NULL").groupBy("sha256", "byte_count")
+    counted = contents.agg(F.count("*").alias("file_count"), F.min("file_id").alias("first_file_id"))
+    return counted.where("file_count > 1").selectExpr("*", "(file_count - 1) * byte_count AS spare_bytes")
+
+
 def scan_images(instance: Instance) -> DataFrame:
     """Per scan and available file: `scan_id`, `byte_count`, and the SHA-256 `digest` that stands for its bytes."""
     links = materialize(file_links(instance).drop("type"), "links")

@@ -89,6 +89,11 @@ def unused_image_sweep(spark: SparkSession, location: str) -> DataFrame:
     return sweep_images(Instance.open(spark, location), *folders).rows
 
 
+def repeated_images(spark: SparkSession, location: str) -> DataFrame:
+    """Find the images that copies and retries have stored several times, and the space that this costs."""
+    return files.repeated_images(Instance.open(spark, location).file_store)
+
+
 def copy_then_compare_run(spark: SparkSession, location: str) -> DataFrame:
     """Take every request through checking, mapping, copying and comparing, and count what each wrote."""
     source = Instance.open(spark, location)

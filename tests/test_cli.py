@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfscan.cli import main
 from tests.comparing import csv_lines
-from tests.instances import write_instance
+from tests.instances import indexed, write_instance, write_rows
 
 STAMP = "20250102_030405"
 
@@ -37,6 +41,19 @@ def test_a_query_can_be_run_by_name(spark, awkward, capsys):
     assert "additional_rows" in capsys.readouterr().out
 
 
+def test_images_are_checked_against_their_index(spark, tmp_path, capsys):
+    store, entry = tmp_path / "image_files.parquet", indexed({"original_filename": "a.jpg", "content": b"photo"})
+    write_rows(store / "foreign.parquet", "image_files", [{"file_id": 4, "content": b""}, {"file_id": 5}])
+    # Files 2 and 3 are corrupted on purpose.
+    rows = [entry | {"file_id": key, "content": content} for key, content in enumerate([b"photo", b"phot0", None], 1)]
+    pq.write_table(pa.Table.from_pylist(rows), store / "own.parquet")
+    main(["check-images", str(tmp_path)], spark)
+    shown = capsys.readouterr().out
+    counts = [("damaged", "2"), ("intact", "1"), ("unindexed", "1"), ("unreadable", "1")]
+    assert re.findall(r"([a-z]+)\| +(\d)\|", shown) == counts
+    assert re.findall(r"(\d) +\|damaged\|.*own.parquet", shown) == ["2", "3"]
+
+
 def test_a_mistyped_target_is_not_taken_for_an_empty_one(spark, awkward, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["compare", awkward, str(tmp_path), "--target", str(tmp_path / "nowhere")], spark)
