@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -109,18 +109,24 @@ def shingle_vectors(texts: DataFrame, width: int, rare_share: float, min_shared:
     one order for all texts. `rarity` is a text's mean weight per shingle. A text that shares less than `min_shared`
     of its weight with the rest of the corpus cannot be that similar to any text, and gets no vector.
     """
-    n_texts, n_bytes = texts.select(F.count("*"), F.sum("n_bytes")).first()
-    spark, n_bytes = texts.sparkSession, n_bytes or 1
-    n_ranges = math.ceil(n_bytes / RANGE_BYTES)
-    n_tasks = tasks_for(spark, n_bytes, n_ranges)
-    blocks = texts.selectExpr(f"node div {max(BLOCK_BYTES * n_texts // n_bytes, 1)} AS block", "node", "text")
+    n_texts, n_bytes, last_node = texts.select(F.count("*"), F.sum("n_bytes"), F.max("node")).first()
+    n_bytes, n_partitions = n_bytes or 1, ((last_node or 0) >> 33) + 1
+    n_ranges, block_texts = math.ceil(n_bytes / RANGE_BYTES), max(BLOCK_BYTES * n_texts // n_bytes, 1)
+    n_tasks = tasks_for(texts.sparkSession, n_bytes, n_ranges)
+
+    def dealt_in_turn(rows: DataFrame, key: str) -> GroupedData:
+        dealt = rows.withColumn("task", (F.col(key) % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy(key, "task")
+
+    # A node has its stored partition above its lower 33 bits. The blocks are numbered through, across the partitions.
+    block = f"shiftright(node, 33) + {n_partitions} * (node % {2**33} div {block_texts}) AS block"
+    blocks = texts.selectExpr(block, "node", "text")
     counts = blocks.mapInArrow(partial(_count_blocks, width=width, ranges=n_ranges), _COUNTS)
-    dealt = counts.withColumn("task", (F.col("hash_range") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
     # Stored, so that the shuffle of all shingles is gone before that of the texts begins.
-    answers = materialize(dealt.groupBy("hash_range", "task").applyInArrow(_answer_blocks, _COUNTS), "frequencies")
+    answers = materialize(dealt_in_turn(counts, "hash_range").applyInArrow(_answer_blocks, _COUNTS), "frequencies")
 
     def weigh(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _weigh_block(block, its_answers, width, n_texts, max(rare_share * n_texts, 1), min_shared)
 
-    blocks, answers = (side.repartition(n_tasks, "block").groupBy("block") for side in (blocks, answers))
-    return blocks.cogroup(answers).applyInArrow(weigh, from_arrow_schema(_VECTORS))
+    with_answers = dealt_in_turn(blocks, "block").cogroup(dealt_in_turn(answers, "block"))
+    return with_answers.applyInArrow(weigh, from_arrow_schema(_VECTORS))
