@@ -207,31 +207,36 @@ class ShardedCorpus:
         slots, n_tasks = self._with_tasks(slots)
         most_rows = records.select(F.max("n_rows")).first()[0] or 0
 
-        def dealt(rows: DataFrame, repeat: Column, how: str) -> DataFrame:
-            rows = rows.withColumn("virtual_slot", self._slot(repeat))
-            rows = rows.join(self._for_tasks(slots, "task"), "virtual_slot", how)
+        def on_map(rows: DataFrame, how: str, *columns: str) -> DataFrame:
+            rows = rows.withColumn("virtual_slot", self._slot(F.col("repeat") - 1))
+            return rows.join(self._for_tasks(slots, *columns), "virtual_slot", how)
+
+        def dealt(rows: DataFrame, how: str) -> DataFrame:
             task = F.coalesce("task", F.col("virtual_slot") % n_tasks)
-            return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+            rows = on_map(rows, how, "task").withColumn("task", task)
+            # Without the slot, first and further rows need the same columns, and Spark shuffles once for both.
+            return rows.drop("virtual_slot").repartitionById(n_tasks, "task")
 
         def in_order(rows: DataFrame, after: Column) -> DataFrame:
             order = Window.partitionBy("shard", "virtual_slot", "task").orderBy("hash", "checksum")
-            rows = rows.join(self._for_tasks(slots, "shard", "n_records"), "virtual_slot")
+            rows = on_map(rows, "inner", "shard", "n_records")
             rows = rows.withColumn("slot_position", after + F.row_number().over(order).cast("bigint") - 1)
             return unwrapped(rows, ["virtual_slot", "slot_position", "shard"])
 
+        hashed = hashed.withColumn("repeat", F.lit(1))
         if most_rows <= 1:
-            return in_order(dealt(hashed, F.lit(0), "inner"), F.lit(0))
-        further = hashed.withColumn("repeat", F.lit(0)).limit(0)
+            return in_order(dealt(hashed, "inner"), F.lit(0))
+        further = hashed.limit(0)
         if most_rows > sizes.GROUP_ROWS:
             crowds = sizes.broadcast_if_small(records.where(F.col("n_rows") > sizes.GROUP_ROWS).select("hash"))
             crowded = with_repeat_number(hashed.join(crowds, "hash", "left_semi"), ["hash"])
-            hashed = hashed.join(crowds, "hash", "left_anti").unionByName(crowded.where("repeat = 1").drop("repeat"))
+            hashed = hashed.join(crowds, "hash", "left_anti").unionByName(crowded.where("repeat = 1"))
             further = crowded.where("repeat > 1")
         number = F.row_number().over(Window.partitionBy("hash", "task").orderBy("checksum"))
-        numbered = dealt(hashed, F.lit(0), "left").withColumn("repeat", number)
+        numbered = dealt(hashed, "left").withColumn("repeat", number)
         further = further.unionByName(numbered.where("repeat > 1").drop("virtual_slot", "task"))
         firsts = in_order(numbered.where("repeat = 1"), F.lit(0))
-        return firsts.union(in_order(dealt(further, F.col("repeat") - 1, "inner"), F.col("n_records")))
+        return firsts.union(in_order(dealt(further, "inner"), F.col("n_records")))
 
     def _publish(self, version: int, rows: DataFrame, slots: pd.DataFrame) -> DataFrame:
         rows.write.partitionBy("shard").parquet(self._path(version, "shards"))
