@@ -25,7 +25,7 @@ from shelfscan.llm.words import Words, offsets_of, pack, places_in_runs, portion
 from shelfscan.sources.scratch import materialize
 
 # The text of one block, and the text whose shingles fill one hash range. They bound a task's memory.
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 RANGE_BYTES = 4 * 2**20
 
 _COUNTS = "hash_range bigint, block bigint, shingles binary, counts binary"
