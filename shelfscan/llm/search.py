@@ -84,8 +84,9 @@ def _terms(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 
 def _term_counts(words: Words, vocabulary: pd.Index) -> SparseRows:
-    """How often each text has each term of the vocabulary."""
-    terms = vocabulary.get_indexer(words.hashes())
+    """How often each text has each term of the vocabulary. Each distinct word is looked up once, by its bytes."""
+    numbered = words.spellings().dictionary_encode()
+    terms = vocabulary.get_indexer(numbered.dictionary.to_numpy(zero_copy_only=False))[numbered.indices.to_numpy()]
     keys, counts = np.unique((words.owners << 32 | terms)[terms >= 0], return_counts=True)
     return SparseRows(keys & 0xFFFFFFFF, counts, np.searchsorted(keys, np.arange(len(words.offsets)) << 32))
 
@@ -136,7 +137,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 def _search_block(docs: DataFrame, items: pa.Table, k: int, bm25: Bm25) -> DataFrame:
     """The best `doc_id` and `score` of each `item` of a block, with their `position`."""
     spark, words, numbers = docs.sparkSession, _terms(items["text"]), items["item"].to_numpy()
-    vocabulary = pd.Index(np.unique(words.hashes()))
+    vocabulary = pd.Index(words.spellings().unique().to_pylist(), dtype=object)
     vectors = docs.mapInArrow(partial(_vectors, vocabulary=shared_with_tasks(spark, vocabulary)), _VECTORS)
     vectors = materialize(vectors.where("n_terms > 0"), "term_counts")
     n_documents, n_terms = vectors.select(F.count("*"), F.sum("n_terms")).first()

@@ -115,6 +115,11 @@ class Words:
         last = self.owners[width - 1 :]
         return np.flatnonzero(self.owners[: len(last)] == last)
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return pack(self.data, edges).take(2 * np.arange(len(self.starts)))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

@@ -16,7 +16,7 @@ from shelfscan.llm import queries, search
 from shelfscan.llm.dual_tree import DualTreeSearch, MaxTree, SparseRows, bits_of_common_terms
 from shelfscan.llm.search import Bm25, rank_documents
 from shelfscan.llm.statements import BENCHMARK_SEARCH
-from shelfscan.llm.words import offsets_of
+from shelfscan.llm.words import Words, offsets_of
 from tests.comparing import assert_same_table, tuples
 from tests.llm.corpora import documents, prose, table, with_clashing_columns
 
@@ -115,6 +115,15 @@ def test_odd_rows(spark):
     assert sorted(set(tuples(found.where("item_id = 3"), "rank", "doc_id"))) == list(enumerate([4, 5, 5, None, 8], 1))
 
 
+def test_terms_with_one_hash_stay_apart(spark):
+    # The second word is made up for the test, to have the hash of the first.
+    twins = ["characterization", "xc0jiwznqb97nqi0"]
+    assert len(set(Words.of(pa.array(twins)).hashes())) == 1
+    rows = list(enumerate(twins))
+    found = rank_documents(documents(spark, rows), items(spark, rows))
+    assert tuples(found, "item_id", "doc_id") == [(0, 0), (1, 1)]
+
+
 @pytest.mark.parametrize(("docs", "asked"), [([], [(1, "a")]), ([(1, "a")], []), ([(1, "a")], [(1, "?")])])
 def test_without_documents_or_terms_nothing_is_found(spark, docs, asked):
     assert rank_documents(documents(spark, docs), items(spark, asked)).collect() == []
