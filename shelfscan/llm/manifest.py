@@ -207,10 +207,11 @@ class Manifest:
         """Hold a corpus as it is now against the manifest.
 
         Each leaf has a row with `doc_id`, `leaf`, `subroot`, `root` and `proof` as they were recorded, and a `status`.
-        An `intact` leaf has the root as its `folded_root`. One that is `tampered`, as its id now has another row, has
-        the root of its version with that `new_leaf` (the least, if there are several). A `removed` leaf has none.
-        `verified` tells whether `folded_root` is the root. A row that replaces no leaf is listed once, as `added`.
-        Equal rows cannot be told apart, so if some of them are gone, all of their leaves fail.
+        A leaf whose row is still there is folded along its proof, to its `folded_root`. It is `intact` if that is the
+        root, and else `unproved`: the manifest's own leaf or nodes were altered. One that is `tampered`, as its id now
+        has another row, has the root of its version with that `new_leaf` (the least, if there are several). A `removed`
+        leaf has none. `verified` tells whether `folded_root` is the root. A row that replaces no leaf is listed once,
+        as `added`. Equal rows cannot be told apart, so if some of them are gone, all of their leaves fail.
         """
         with sparing_disk(self.spark):
             replaced, added = self._changes(docs)
@@ -219,12 +220,13 @@ class Manifest:
             leaves = materialize(leaves.fillna("intact", ["status"]), "leaves")
         roots = self.versions(leaves.where("status = 'tampered'")).roots.toDF("index", "version_root")
         rows = self.with_proofs(leaves.join(roots, "index", "left"))
-        root = F.lit(self.root).cast("string")
-        folded_root = F.when(F.col("status") == "intact", root).otherwise(F.col("version_root"))
-        return rows.unionByName(added.withColumn("status", F.lit("added")), allowMissingColumns=True).select(
-            *("doc_id", "leaf", "subroot", root.alias("root"), "proof", "status", "new_leaf"),
-            folded_root.alias("folded_root"),
-            F.coalesce(folded_root == root, F.lit(False)).alias("verified"),
+        unchanged = F.when(F.col("status") == "intact", folded(F.col("leaf"), F.col("proof")))
+        rows = rows.withColumn("folded_root", unchanged.otherwise(F.col("version_root")))
+        rows = rows.unionByName(added.withColumn("status", F.lit("added")), allowMissingColumns=True)
+        return rows.withColumn("root", F.lit(self.root).cast("string")).selectExpr(
+            *("doc_id", "leaf", "subroot", "root", "proof"),
+            "if(status = 'intact' AND NOT folded_root <=> root, 'unproved', status) AS status",
+            *("new_leaf", "folded_root", "(folded_root = root) IS TRUE AS verified"),
         )
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 from random import Random
 
@@ -120,6 +122,20 @@ def test_an_audit_tells_tampered_removed_and_added_rows(spark, rows, manifest):
     assert {row.doc_id: row.folded_root for row in audit if not row.verified} == rebuilt | unproved
 
 
+def test_a_row_whose_stored_leaf_was_forged_to_match_is_not_verified(spark, tmp_path):
+    rows, forged = [(key, "en", f"text {key}") for key in range(5)], (2, "en", "forged for the test")
+    manifest = write_manifest(corpus(spark, rows), str(tmp_path / "true"), FIELDS, "lang")
+    folder = shutil.copytree(manifest.folder, tmp_path / "forged", ignore=shutil.ignore_patterns("leaves"))
+    manifest.leaves().replace(leaf_of(rows[2]), leaf_of(forged)).write.parquet(str(folder / "leaves"))
+    rows[2] = forged
+
+    audit = replace(manifest, folder=str(folder)).audit(corpus(spark, rows))
+
+    expected = [(key, "intact", manifest.root, True) for key in range(5)]
+    expected[2] = (2, "unproved", of_rows(rows)[0], False)
+    assert tuples(audit, "doc_id", "status", "folded_root", "verified") == expected
+
+
 def test_a_lone_leaf_is_the_root(spark, tmp_path):
     old, new = (1, None, "a"), (1, None, "b")
     (row,) = write_manifest(corpus(spark, [old]), str(tmp_path), FIELDS, "lang").audit(corpus(spark, [new])).collect()
