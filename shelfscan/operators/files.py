@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from shelfscan.operators.pruning import around_ids
 from shelfscan.operators.ranking import with_ordinal
 from shelfscan.operators.sizes import BROADCAST_BYTES, broadcast_size, fits_broadcast
 from shelfscan.sources.instance import Instance
-from shelfscan.sources.scratch import materialize
+from shelfscan.sources.scratch import materialize, materialize_in_turn
 
 # A list of wanted files that is too large to broadcast goes to the file store in slices of at most this size.
 SLICE_BYTES = BROADCAST_BYTES
@@ -88,6 +87,8 @@ def routes_to_images(wanted: DataFrame, image_files: DataFrame) -> Iterator[tupl
     places = image_files.select("file_id", stored_in.alias("_stored_in"))
     located = materialize(wanted.join(places, "file_id"), "routes")
     numbered = with_ordinal(located, "_place", ["_stored_in", "file_id", *wanted.drop("file_id").columns])
+    # Stored in order, the places let Parquet skip the rows of all other slices.
+    numbered = materialize(numbered, "routes")
     for part in _slices(numbered, 1, numbered.count()):
         own_files = image_files.where(stored_in.between(*part.select(F.min("_stored_in"), F.max("_stored_in")).first()))
         yield around_ids(own_files, part.select("file_id")), F.broadcast(part.select(*wanted.columns))
@@ -132,7 +133,7 @@ def content_digests(file_store: DataFrame, file_ids: DataFrame) -> DataFrame:
     if _unindexed(nearby).isEmpty():
         return indexed
     hashed = (with_digest(images).select(*_DIGEST) for images in with_content(file_ids, _unindexed(file_store)))
-    return reduce(DataFrame.union, hashed, indexed)
+    return indexed.union(materialize_in_turn(hashed, "digests"))
 
 
 def checked_images(file_store: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -56,6 +56,15 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_turn(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Store one or more parts as one table. Unlike a union, this needs the broadcasts of only one part at a time."""
+    path = None
+    for part in parts:
+        path = path or scratch_folder(part.sparkSession, label)
+        parquet_writer(part).parquet(path, mode="append")
+    return part.sparkSession.read.schema(part.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove what `materialize` and `scratch_folder` made in it, and nothing else.

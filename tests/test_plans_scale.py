@@ -168,6 +168,18 @@ def test_each_slice_of_a_large_request_fits_and_reads_only_its_own_files(scatter
     assert all(sizes.broadcast_size(rows) <= 500 and images.count() <= 20 for images, rows in routes)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_slices_are_hashed_one_at_a_time_and_read_only_their_own_requests(scattered, monkeypatch, plan, written):
+    monkeypatch.setattr(files, "SLICE_BYTES", 600)
+    digests = files.content_digests(scattered.file_store, materialize(scattered.scan_files.select("file_id"), "ids"))
+
+    hashing = [text for rows in [*written, digests] if "sha2(" in (text := plan(rows, "formatted"))]
+    assert len(hashing) > 1 and digests.count() == 60
+    for text in hashing:
+        (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*_place", text)
+        assert "GreaterThanOrEqual(_place," in pushed and "LessThanOrEqual(_place," in pushed
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_only_a_much_shared_image_goes_through_lanes(spark, scattered):
     manifest = spark.range(1, 31).selectExpr("id AS scan_id", "100 * least(id, 10) AS file_id")
