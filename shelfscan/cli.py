@@ -135,7 +135,9 @@ def _scan_ids(spark: SparkSession, args: Namespace) -> ScanIds:
     return args.scan_ids if args.ids_from is None else csv_files.read_source_ids(spark, args.ids_from)
 
 
-def _route(settings: dict) -> ServiceRoute:
+def _route(settings: dict | None) -> ServiceRoute | None:
+    if settings is None:
+        return None
     return ServiceRoute(**settings | {side: WebService(**settings[side]) for side in ("source", "target")})
 
 
@@ -265,11 +267,12 @@ def _progress(spark: SparkSession, args: Namespace) -> None:
     progress.orderBy(F.desc("last_call_at")).show(100, truncate=200)
 
 
-@_command("source", "target", "--restart", "--retry-wait", "--run-stamp")
+@_command("source", "target", "--restart", "--services", "--retry-wait", "--run-stamp")
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish the copy runs that left a checkpoint."""
     source, target = _open(spark, args.source), CopyTarget(spark, args.target)
-    resume.resume_runs(source.copy_runs, source, target, args.restart, args.run_stamp, args.retry_wait)
+    settings = (args.restart, args.run_stamp, args.retry_wait, _route(args.services))
+    resume.resume_runs(source.copy_runs, source, target, *settings)
 
 
 @_command("source", "target", "--past-runs", "--mappings", "--services", "--retry-wait", "--run-stamp")
@@ -278,7 +281,8 @@ def _follow_up(spark: SparkSession, args: Namespace) -> None:
     source, target = _open(spark, args.source), CopyTarget(spark, args.target)
     ledger, settings = target.table("copy_ledger").read(), (target, args.run_stamp, args.retry_wait)
     if args.past_runs:
-        follow_up.follow_up_runs(source.copy_runs, _mapping_lines(source, args.mappings), source, *settings)
+        lines = _mapping_lines(source, args.mappings)
+        follow_up.follow_up_runs(source.copy_runs, lines, source, *settings, _route(args.services))
     elif args.services is None:
         follow_up.follow_up_ledger(ledger, source, *settings)
     else:
@@ -331,12 +335,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export.export_images(_open(spark, args.source), args.output, args.batch_size, _scan_ids(spark, args), args.summary)
 
 
-@_command("arrivals", "source", "target", "progress", "--interval", "--retry-wait")
+@_command("arrivals", "source", "target", "progress", "--interval", "--services", "--retry-wait")
 def _stream_copies(spark: SparkSession, args: Namespace) -> None:
     """Copy scans as requests arrive."""
     runs, target = read_stream(spark, args.arrivals, "copy_runs"), CopyTarget(spark, args.target)
-    source = _open(spark, args.source)
-    copies.copy_on_request(runs, source, target, args.progress, args.interval, args.retry_wait).awaitTermination()
+    source, settings = _open(spark, args.source), (args.interval, args.retry_wait, _route(args.services))
+    copies.copy_on_request(runs, source, target, args.progress, *settings).awaitTermination()
 
 
 @_command("arrivals", "source", "output", "table", "progress", "--interval")
@@ -399,8 +403,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if getattr(args, "ids_from", None) and args.scan_ids:
         parser.error("give either --scan-ids or --ids-from")
-    if getattr(args, "past_runs", False) and args.services:
-        parser.error("--services finishes the copies in the target's ledger, not --past-runs")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = spark or build_session()

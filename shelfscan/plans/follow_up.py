@@ -16,6 +16,7 @@ from shelfscan.operators.copying import COPY
 from shelfscan.operators.mappings import PAIR, UPDATED_MAPPING
 from shelfscan.operators.ranking import first_per_group
 from shelfscan.plans.copy import new_ledger_rows, publish
+from shelfscan.plans.remote_copy import ServiceRoute, copy_again_through_service
 from shelfscan.plans.result import JobResult, label_counts
 from shelfscan.sources.csv_files import checked_run_stamp, csv_name, write_csv, write_run_mappings
 from shelfscan.sources.instance import Instance, table_path
@@ -26,6 +27,11 @@ from shelfscan.sources.target import CopyTarget, RouteError
 _SCAN_OF_RUN = ["source_scan_id", "run_id"]
 
 
+def _newest_outcomes(target: CopyTarget, work: DataFrame) -> DataFrame:
+    rows = target.table("follow_up_ledger").read().join(work, list(COPY), "left_semi")
+    return first_per_group(rows, COPY, [F.desc("follow_up")])
+
+
 def _copy_again(source: Instance, target: CopyTarget, left: DataFrame, earlier: DataFrame, wait: float) -> DataFrame:
     """Carry out the work that is `left` in new batches, and return each scan's newest ledger row."""
     ledger, work = target.table("follow_up_ledger"), materialize(copying.rebatched(left), "work")
@@ -34,7 +40,7 @@ def _copy_again(source: Instance, target: CopyTarget, left: DataFrame, earlier:
     if (decided := new_ledger_rows(source, target, work, settled, wait, taken)) is not None:
         number = (history.select(F.max("follow_up")).first()[0] or 0) + 1
         ledger.append(decided.withColumn("follow_up", F.lit(number)))
-    rows = first_per_group(ledger.read().join(work, list(COPY), "left_semi"), COPY, [F.desc("follow_up")])
+    rows = _newest_outcomes(target, work)
     publish(target, rows)
     return rows
 
@@ -74,18 +80,25 @@ def follow_up_runs(
     target: CopyTarget,
     run_stamp: str | None = None,
     retry_wait: float = 0.0,
+    route: ServiceRoute | None = None,
 ) -> JobResult:
     """Copy the scans that `runs`, a table like `copy_runs`, asked for and that their mappings do not record.
 
     A scan is left alone if its run's calls show it as `already_created`, or its attempts as `exhausted`. All outputs
-    go to `follow_up_<run stamp>` in the target's folder.
+    go to `follow_up_<run stamp>` in the target's folder. With a `route`, the scans are copied through its services,
+    which issue their ids, and that folder keeps only the progress.
     """
     run_stamp, closed = checked_run_stamp(run_stamp), _closed_scans(calls.logged_calls(runs))
     earlier = materialize(mappings.mapped_pairs(mapping_lines), "pairs")
     work = copying.work_for_requests(requests.requested_scans(runs, source.scans))
     pending = materialize(work.join(earlier, _SCAN_OF_RUN, "left_anti").join(closed, _SCAN_OF_RUN, "left"), "pending")
 
-    copied = _copy_again(source, target, pending.where("status IS NULL"), earlier, retry_wait)
+    left = pending.where("status IS NULL")
+    if route is None:
+        copied = _copy_again(source, target, left, earlier, retry_wait)
+    else:
+        copy_again_through_service(route, source, target, copying.rebatched(left), retry_wait)
+        copied = _newest_outcomes(target, left)
     untouched = pending.where("status IS NOT NULL").select(*_SCAN_OF_RUN, "status")
     return _report(target, copied.unionByName(untouched, allowMissingColumns=True), earlier, run_stamp)
 

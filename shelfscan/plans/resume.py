@@ -12,7 +12,7 @@ from shelfscan.operators.copying import COPY, work_for_requests
 from shelfscan.operators.joins import absent_from
 from shelfscan.operators.mappings import UPDATED_MAPPING
 from shelfscan.operators.requests import accepted_runs, requested_scans
-from shelfscan.plans.copy import copy_work
+from shelfscan.plans.remote_copy import ServiceRoute, copier_for
 from shelfscan.plans.result import JobResult, label_counts, logger
 from shelfscan.sources.csv_files import checked_run_stamp, csv_name, write_csv, write_run_mappings
 from shelfscan.sources.instance import Instance
@@ -28,13 +28,15 @@ def resume_runs(
     restart: bool = False,
     run_stamp: str | None = None,
     retry_wait: float = 0.0,
+    route: ServiceRoute | None = None,
 ) -> JobResult:
     """Copy the open batches of every run that left a checkpoint; with `restart`, all their batches.
 
     Scans of completed batches are `kept`, with the target that the checkpoint recorded, or `closed`. They have a
     ledger of their own, so that a later restart still copies them. A run whose checkpoint is unreadable starts
     afresh and is listed. Each run's mapping, kept and new pairs together, goes to `resumed_<run stamp>` in the
-    target's folder, and the run is then marked as finished.
+    target's folder, and the run is then marked as finished. With a `route`, the scans are copied through its
+    services, which issue their ids, and that folder keeps only the progress.
     """
     run_stamp = checked_run_stamp(run_stamp)
     folder = unused(source.spark, posixpath.join(target.location, f"resumed_{run_stamp}"))
@@ -54,7 +56,7 @@ def resume_runs(
     checkpointed.append_new(completed, COPY)
     # Copies that a stopped restart has begun are finished too.
     begun = completed.join(ledger.read(), list(COPY), "left_semi").select(*open_work.columns)
-    copy_work(source, target, materialize(open_work.union(begun), "open_work"), retry_wait)
+    copier_for(route)(source, target, materialize(open_work.union(begun), "open_work"), retry_wait)
 
     copied = ledger.read()
     outcomes = copied.unionByName(absent_from(checkpointed.read(), copied, COPY), allowMissingColumns=True)

@@ -62,7 +62,7 @@ TARGET_TABLES = TABLES | LEDGERS | {
     "service_calls": """
         run_id bigint, copy_mode string, store_id bigint, follow_up int, batch bigint, attempt int, stage string,
         item_id bigint, called_at timestamp, ok boolean, error string, answer string, target_service string,
-        new_id bigint, byte_count bigint, sha256 string,
+        source_service string, work_id bigint, new_id bigint, byte_count bigint, sha256 string,
         request struct<
             captured_at: bigint, source_file_ids: array<bigint>, upload_ids: array<bigint>,
             image_sha256: array<string>, payload_keys: array<string>, payload: string>""",

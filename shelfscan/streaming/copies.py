@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscan.operators.comparison import build_sides, judge_pairs, verdict_inputs
 from shelfscan.operators.mappings import current_mapping
 from shelfscan.plans.copy import copy_requests
+from shelfscan.plans.remote_copy import ServiceRoute, copier_for
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.schemas import TABLES
 from shelfscan.sources.scratch import materialize
@@ -27,11 +28,15 @@ def copy_on_request(
     progress: str,
     interval: str | None = None,
     retry_wait: float = 5.0,
+    route: ServiceRoute | None = None,
 ) -> StreamingQuery:
-    """Carry out a stream of copy requests. The target's ledger makes an increment that is replayed add nothing."""
+    """Carry out a stream of copy requests. The target's ledger makes an increment that is replayed add nothing.
+
+    With a `route`, the scans are copied through its services, and the target's folder keeps only ledger and calls.
+    """
 
     def handle(arrived: DataFrame, _: int) -> None:
-        copy_requests(arrived.dropDuplicates(["run_id"]), source.reopened(), target, retry_wait)
+        copy_requests(arrived.dropDuplicates(["run_id"]), source.reopened(), target, retry_wait, copier_for(route))
 
     return start(runs, handle, progress, interval)
 
