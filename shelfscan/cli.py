@@ -23,6 +23,7 @@ from shelfscan.operators.selection import ScanIds
 from shelfscan.plans import choose, compare, copy, export, follow_up, master_mapping, report, resume, snapshot, workflow
 from shelfscan.plans.download import download_images
 from shelfscan.plans.remote_copy import ServiceRoute, copy_through_service, follow_up_through_service
+from shelfscan.plans.remote_export import ServiceExport
 from shelfscan.plans.result import logger
 from shelfscan.plans.store_day import run_store_day
 from shelfscan.plans.sweep import sweep_images
@@ -55,6 +56,7 @@ def json_file(path: str) -> dict:
 _ARGUMENTS = {
     "source": {"help": "folder of the instance to read"},
     "target": {"help": "folder of the instance that holds or receives the copies"},
+    "copies": {"help": "folder of the instance that holds the copies, or the .json file of its database"},
     "output": {"help": "folder to write to"},
     "table": {"help": "folder of the stored table"},
     "run_folder": {"help": "the run_<stamp> folder that a workflow wrote"},
@@ -90,6 +92,9 @@ _ARGUMENTS = {
     "--captured-at": {"type": int, "help": "capture time of the copies in epoch seconds (default: now)"},
     "--run-id": {"type": int, "default": 0, "help": "a new id copies scans that were copied before"},
     "--services": {"type": json_file, "help": "JSON file with the source and target web service to copy through"},
+    "--service": {"type": json_file, "help": "JSON file of the web service that has the images (default: the source)"},
+    "--progress": {"help": "with --service, a folder that lets a further run fetch only what is left"},
+    "--target-database": {"type": json_file, "help": "with --services, JSON file of the database that gets the copies"},
     "--concurrency": {"type": int, "default": CONCURRENCY, "help": "the most downloads at a time"},
     "--retry-wait": {"type": float, "default": 5.0, "help": "seconds before the first retry of a batch"},
     "--restart": {"action": "store_true", "help": "ignore the checkpoints"},
@@ -141,6 +146,12 @@ def _route(settings: dict | None) -> ServiceRoute | None:
     return ServiceRoute(**settings | {side: WebService(**settings[side]) for side in ("source", "target")})
 
 
+def _saver(service: dict | None, concurrency: int, progress: str | None = None) -> export.Saver:
+    if service is None:
+        return export.save_images
+    return ServiceExport(WebService(**service), progress, concurrency).save_images
+
+
 def _captured_at(args: Namespace) -> int:
     return int(time.time()) if args.captured_at is None else args.captured_at
 
@@ -293,12 +304,12 @@ def _follow_up(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     *("source", "store", "day", "target", "target_store", "output"),
-    *("--mode", "--captured-at", "--retry-wait", "--run-stamp"),
+    *("--mode", "--captured-at", "--services", "--retry-wait", "--run-stamp"),
 )
 def _run_day(spark: SparkSession, args: Namespace) -> None:
     """Copy, export and report one store's scans of one day."""
     source, target = _open(spark, args.source), CopyTarget(spark, args.target)
-    settings = (_captured_at(args), args.output, args.mode, args.run_stamp, args.retry_wait)
+    settings = (_captured_at(args), args.output, args.mode, args.run_stamp, args.retry_wait, _route(args.services))
     run_store_day(source, args.store, args.day, target, args.target_store, *settings)
 
 
@@ -308,17 +319,21 @@ def _sweep(spark: SparkSession, args: Namespace) -> None:
     sweep_images(_open(spark, args.source), args.output, args.quarantine)
 
 
-@_command("source", "target", "output", "--no-analysis", "--retry-wait", "--run-stamp")
+@_command(
+    "source", "target", "output", "--no-analysis", "--services", "--target-database", "--retry-wait", "--run-stamp"
+)
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Check, copy and compare all requests in the source's copy_runs."""
     source, target, analyse = _open(spark, args.source), CopyTarget(spark, args.target), not args.no_analysis
-    workflow.copy_and_compare(source.copy_runs, source, target, args.output, analyse, args.run_stamp, args.retry_wait)
+    database = None if args.target_database is None else Database(**args.target_database)
+    settings = (analyse, args.run_stamp, args.retry_wait, _route(args.services), database)
+    workflow.copy_and_compare(source.copy_runs, source, target, args.output, *settings)
 
 
-@_command("source", "target", "run_folder", "--run-stamp")
+@_command("source", "copies", "run_folder", "--run-stamp")
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Compare the scans of an earlier workflow again, without copying."""
-    target = _open_target(spark, args.target)
+    target = Database(**json_file(args.copies)) if args.copies.endswith(".json") else _open_target(spark, args.copies)
     workflow.analyse_run_folder(_open(spark, args.source), target, args.run_folder, args.run_stamp)
 
 
@@ -329,10 +344,14 @@ def _merge_mappings(spark: SparkSession, args: Namespace) -> None:
     master_mapping.write_master_mapping(spark, args.table, args.output, args.run_stamp)
 
 
-@_command("source", "output", "--scan-ids", "--ids-from", "--batch-size", "--summary")
+@_command(
+    *("source", "output", "--scan-ids", "--ids-from", "--batch-size", "--summary"),
+    *("--service", "--progress", "--concurrency"),
+)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Save the images of scans under descriptive names."""
-    export.export_images(_open(spark, args.source), args.output, args.batch_size, _scan_ids(spark, args), args.summary)
+    source, saver = _open(spark, args.source), _saver(args.service, args.concurrency, args.progress)
+    export.export_images(source, args.output, args.batch_size, _scan_ids(spark, args), args.summary, saver)
 
 
 @_command("arrivals", "source", "target", "progress", "--interval", "--services", "--retry-wait")
@@ -343,11 +362,12 @@ def _stream_copies(spark: SparkSession, args: Namespace) -> None:
     copies.copy_on_request(runs, source, target, args.progress, *settings).awaitTermination()
 
 
-@_command("arrivals", "source", "output", "table", "progress", "--interval")
+@_command("arrivals", "source", "output", "table", "progress", "--interval", "--service", "--concurrency")
 def _stream_export(spark: SparkSession, args: Namespace) -> None:
     """Save images as scans arrive."""
     scans, source = read_stream(spark, args.arrivals, "scans"), _open(spark, args.source)
-    exports.export_on_arrival(scans, source, args.output, args.table, args.progress, args.interval).awaitTermination()
+    settings = (args.progress, args.interval, _saver(args.service, args.concurrency))
+    exports.export_on_arrival(scans, source, args.output, args.table, *settings).awaitTermination()
 
 
 @_command("arrivals", "source", "target", "table", "progress", "--interval")

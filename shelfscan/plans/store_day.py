@@ -12,6 +12,8 @@ from shelfscan.functions.payloads import MAPPED
 from shelfscan.plans.choose import choose_store_day
 from shelfscan.plans.copy import copy_scans
 from shelfscan.plans.export import export_images
+from shelfscan.plans.remote_copy import ServiceRoute, copy_through_service
+from shelfscan.plans.remote_export import ServiceExport
 from shelfscan.plans.report import write_detailed_report
 from shelfscan.plans.result import JobResult
 from shelfscan.session import run_together
@@ -31,24 +33,30 @@ def run_store_day(
     copy_mode: str = MAPPED,
     run_stamp: str | None = None,
     retry_wait: float = 0.0,
+    route: ServiceRoute | None = None,
 ) -> JobResult:
     """Write the day's initial mapping to `folder`, then copy, export and report exactly the scans that it lists.
 
     Each has a row with its copy's outcome, its images written and failed, and its lines in the detailed report.
-    Calling this again copies nothing twice.
+    Calling this again copies nothing twice. With a `route`, the copy and the export go through its services: the
+    source then needs no images, and the target's folder keeps only the progress of both.
     """
     run_stamp = checked_run_stamp(run_stamp)
     chosen = choose_store_day(source, store_id, day, folder, run_stamp)
     ids = read_source_ids(source.spark, chosen.outputs["mapping"])
     images, summary = posixpath.join(folder, "images"), csv_path(folder, "export_summary", run_stamp)
-    copied, exported, reported = run_together(
-        source.spark,
-        partial(
-            copy_scans, source, target, target_store_id, captured_at, copy_mode, ids, run_stamp, retry_wait=retry_wait
-        ),
-        partial(export_images, source, images, scan_ids=ids, summary_path=summary),
-        partial(write_detailed_report, source, folder, run_stamp, ids),
-    )
+    settings = (target, target_store_id, captured_at, copy_mode, ids, run_stamp)
+    export = partial(export_images, source, images, scan_ids=ids, summary_path=summary)
+    report = partial(write_detailed_report, source, folder, run_stamp, ids)
+    if route is None:
+        copy = partial(copy_scans, source, *settings, retry_wait=retry_wait)
+        copied, exported, reported = run_together(source.spark, copy, export, report)
+    else:
+        # Side by side, the copy and the export would make twice the calls that the route allows at once.
+        copied = copy_through_service(source, route, *settings, retry_wait=retry_wait)
+        limits = (route.concurrency, route.files_per_wave, route.files_per_save)
+        saver = ServiceExport(route.source, target.location, *limits).save_images
+        exported, reported = run_together(source.spark, partial(export, saver=saver), report)
 
     scan, written = F.col("scan_id").alias("source_scan_id"), F.col("status") == "written"
     files = exported.rows.groupBy(scan).agg(

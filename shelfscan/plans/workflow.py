@@ -13,12 +13,14 @@ from shelfscan.operators import requests
 from shelfscan.operators.mappings import INITIAL_MAPPING, UPDATED_MAPPING, initial_mapping
 from shelfscan.plans.compare import compare_scans
 from shelfscan.plans.copy import copy_requests
+from shelfscan.plans.remote_copy import ServiceRoute, copier_for
 from shelfscan.plans.result import JobResult
 from shelfscan.sources import csv_files
+from shelfscan.sources.database import Database
 from shelfscan.sources.instance import Instance
 from shelfscan.sources.paths import unused
 from shelfscan.sources.scratch import materialize
-from shelfscan.sources.target import CopyTarget
+from shelfscan.sources.target import CopyTarget, RouteError
 
 _COUNTS = ("initial_lines", "mapping_lines", "source_rows", "target_rows", "analysis_rows", "matched_rows")
 
@@ -36,12 +38,25 @@ def _mapping_folder(run_folder: str) -> str:
     return posixpath.join(run_folder, "mappings")
 
 
-def analyse_run_folder(source: Instance, target: Instance, run_folder: str, run_stamp: str | None = None) -> JobResult:
-    """Compare the scans in the mapping files of an earlier workflow, say once the target has reported on them."""
-    lines = csv_files.read_mapping_history(source.spark, _mapping_folder(run_folder))
+def _analyse(
+    source: Instance, target: Instance | Database, lines: DataFrame, run_folder: str, run_stamp: str | None
+) -> JobResult:
+    if isinstance(target, Database):
+        target = target.open(source.spark, lines.select("target_scan_id"))
     return compare_scans(source, target, lines, run_folder, run_stamp, details_by_run=True)
 
 
+def analyse_run_folder(
+    source: Instance, target: Instance | Database, run_folder: str, run_stamp: str | None = None
+) -> JobResult:
+    """Compare the scans in the mapping files of an earlier workflow, say once the target has reported on them.
+
+    A database is asked only for the copies that these files name, and for the rows that their reports need.
+    """
+    lines = csv_files.read_mapping_history(source.spark, _mapping_folder(run_folder))
+    return _analyse(source, target, lines, run_folder, run_stamp)
+
+
 def _report_lines(analysis: JobResult) -> list[DataFrame]:
     """One row per data line of the CSVs that an analysis wrote, marked with the counts to which it adds."""
     marks = {
@@ -60,11 +75,20 @@ def copy_and_compare(
     analyse: bool = True,
     run_stamp: str | None = None,
     retry_wait: float = 0.0,
+    route: ServiceRoute | None = None,
+    target_database: Database | None = None,
 ) -> JobResult:
     """Carry out every accepted request, with all outputs in `run_<run stamp>`. The rows count them per request.
 
     After a stop, call it again: the outputs are written anew, to a new folder, and nothing is copied twice.
+
+    With a `route`, the scans are copied through its services, and the target's folder keeps only the progress. The
+    copies are then compared as the `target_database` has them. One that it does not have yet is not `matched`.
     """
+    if target_database and not route:
+        raise RouteError("without services the copies get local ids, which name other scans in the target's database")
+    if analyse and route and not target_database:
+        raise RouteError("copies that go through a service can be compared only with the target's database")
     spark, run_stamp = source.spark, csv_files.checked_run_stamp(run_stamp)
     run_folder = unused(spark, posixpath.join(results_folder, f"run_{run_stamp}"))
     outputs = {"mappings": _mapping_folder(run_folder), "rejected requests": target.table("rejected_requests").path}
@@ -73,7 +97,7 @@ def copy_and_compare(
     accepted = requests.accepted_runs(runs)
     asked = initial_mapping(requests.id_tokens(accepted)).withColumn("file_name", F.lit(initial_name))
     csv_files.write_run_mappings(asked, outputs["mappings"], ["position"])
-    ledger = copy_requests(runs, source, target, retry_wait)
+    ledger = copy_requests(runs, source, target, retry_wait, copier_for(route))
     copied = ledger.where("status = 'created'").withColumn("file_name", F.lit(updated_name))
     csv_files.write_run_mappings(copied, outputs["mappings"], ["source_scan_id"])
 
@@ -87,7 +111,7 @@ def copy_and_compare(
         ),
     ]
     if analyse:
-        analysis = compare_scans(source, target.as_instance(), lines, run_folder, run_stamp, details_by_run=True)
+        analysis = _analyse(source, target_database or target.as_instance(), lines, run_folder, run_stamp)
         written += _report_lines(analysis)
         outputs |= analysis.outputs
     stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), written)
