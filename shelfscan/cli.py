@@ -22,6 +22,7 @@ from shelfscan.operators.ranking import BATCH_SIZE
 from shelfscan.operators.selection import ScanIds
 from shelfscan.plans import choose, compare, copy, export, follow_up, master_mapping, report, resume, snapshot, workflow
 from shelfscan.plans.download import download_images
+from shelfscan.plans.reconcile import reconcile_copies
 from shelfscan.plans.remote_copy import ServiceRoute, copy_through_service, follow_up_through_service
 from shelfscan.plans.remote_export import ServiceExport
 from shelfscan.plans.result import logger
@@ -129,6 +130,10 @@ def _open_target(spark: SparkSession, location: str) -> Instance:
     return CopyTarget(spark, location).as_instance()
 
 
+def _open_copies(spark: SparkSession, path: str) -> Instance | Database:
+    return Database(**json_file(path)) if path.endswith(".json") else _open_target(spark, path)
+
+
 def _mapping_lines(source: Instance, path: str | None) -> DataFrame:
     if path is None:
         return source.scan_mappings
@@ -278,6 +283,12 @@ def _progress(spark: SparkSession, args: Namespace) -> None:
     progress.orderBy(F.desc("last_call_at")).show(100, truncate=200)
 
 
+@_command("target", "copies", "--run-stamp")
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Find the scans that copies through a service created without an answer, or twice."""
+    reconcile_copies(CopyTarget(spark, args.target), _open_copies(spark, args.copies), args.run_stamp)
+
+
 @_command("source", "target", "--restart", "--services", "--retry-wait", "--run-stamp")
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish the copy runs that left a checkpoint."""
@@ -333,7 +344,7 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 @_command("source", "copies", "run_folder", "--run-stamp")
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Compare the scans of an earlier workflow again, without copying."""
-    target = Database(**json_file(args.copies)) if args.copies.endswith(".json") else _open_target(spark, args.copies)
+    target = _open_copies(spark, args.copies)
     workflow.analyse_run_folder(_open(spark, args.source), target, args.run_folder, args.run_stamp)
 
 

@@ -172,10 +172,15 @@ def _normal_token(token: Column) -> Column:
     return F.coalesce(F.when(token.rlike("^[-0-9]"), normal), token)
 
 
+def _normal_tokens(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(f"{STRING}|{NUMBER}|."), 0), _normal_token)
+
+
 def same_json(left: Column, right: Column) -> Column:
     """Whether two `exact_json` texts hold the same value, however they spell numbers; null if either is null."""
+    return (left == right) | (_normal_tokens(left) == _normal_tokens(right))
 
-    def tokens(text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(f"{STRING}|{NUMBER}|."), 0), _normal_token)
 
-    return (left == right) | (tokens(left) == tokens(right))
+def json_digest(text: Column) -> Column:
+    """A SHA-256 of an `exact_json` text on which those that are the `same_json` can be joined."""
+    return F.unhex(F.sha2(F.array_join(_normal_tokens(text), ""), 256))
