@@ -37,6 +37,10 @@ _NODES = "array<struct<digest: string, left: string, right: string>>"
 _STEPS = "array<struct<sibling: string, on_left: boolean>>"
 
 
+class DamagedManifest(ValueError):
+    """A stored manifest is not the whole tree under its root, so an audit could overlook rows."""
+
+
 def leaf_digest(fields: Sequence[str]) -> Column:
     """The SHA-256 of some columns in a row, each as `-` if it is null, and else as its byte count, `:` and text."""
     texts = (F.col(name).cast("string") for name in fields)
@@ -102,9 +106,15 @@ class Manifest:
     block_height: int
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Manifest:
-        """The manifest that `write_manifest` has finished in a folder."""
-        return cls(spark, folder, **spark.read.parquet(posixpath.join(folder, "head")).first().asDict())
+    def open(cls, spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+        """The manifest that `write_manifest` has finished in a folder.
+
+        Whoever can change the corpus may be able to write a new manifest too. Only a root kept elsewhere shows that.
+        """
+        manifest = cls(spark, folder, **spark.read.parquet(posixpath.join(folder, "head")).first().asDict())
+        if trusted_root not in (None, manifest.root):
+            raise DamagedManifest(f"{folder} has the root {manifest.root}, not {trusted_root}")
+        return manifest
 
     def leaves(self) -> DataFrame:
         """Per row of the corpus: `doc_id`, `leaf`, its `index` among all, its `tree` and its `position` there."""
@@ -126,6 +136,28 @@ class Manifest:
         levels = F.zip_with("levels", F.expr("slice(levels, 2, size(levels))"), of_level)
         return blocks.select(F.inline(F.flatten(F.array_compact(levels))))
 
+    def require_whole(self) -> None:
+        """Raise `DamagedManifest` unless each place at the bottom of each block has exactly one leaf or block under it.
+
+        Proofs show only that the stored leaves are in the tree. Leaves that are lost along with their rows, or that
+        have lost a block above them, would else just be missing from an audit in which all is verified.
+        """
+        levels = F.col("levels")
+        halves = F.forall(indexes(F.size(levels) - 1), lambda n: F.size(levels[n + 1]) == F.ceil(F.size(levels[n]) / 2))
+        places = F.transform(indexes(F.size(levels[0])), lambda n: F.shiftleft("block", self.block_height) + n)
+
+        # A place counts 1, and what lies in it -1. The root has its place in a tier above all others.
+        top = self.spark.range(int(self.root is not None)).select(F.lit(self.n_tiers), F.lit(_TOP_TREE), "id", F.lit(1))
+        counts = [top, self.leaves().select(F.lit(0), "tree", "position", F.lit(-1))]
+        for number, tier in enumerate(map(self._tier, range(self.n_tiers))):
+            counts.append(tier.where(halves).select(F.lit(number), "tree", F.explode(places), F.lit(1)))
+            counts.append(tier.select(F.lit(number + 1), "parent_tree", "parent_position", F.lit(-1)))
+        place = ("tier", "tree", "position")
+        sums = reduce(DataFrame.union, counts).toDF(*place, "count").groupBy(*place).agg(F.sum("count").alias("open"))
+        n_wrong, first = sums.where("open != 0").select(F.count("*"), F.min(F.struct(*place))).first()
+        if n_wrong:
+            raise DamagedManifest(f"{self.folder} lacks or repeats {n_wrong} of its nodes, from {first.asDict()} on")
+
     def _bundled(self, rows: DataFrame) -> DataFrame:
         """Rows at distinct nodes of one tier, with the `bundle` of those in one block, in which they then climb."""
         return rows.withColumn("bundle", F.xxhash64("tree", F.shiftright("position", self.block_height)))
@@ -212,8 +244,10 @@ class Manifest:
         has another row, has the root of its version with that `new_leaf` (the least, if there are several). A `removed`
         leaf has none. `verified` tells whether `folded_root` is the root. A row that replaces no leaf is listed once,
         as `added`. Equal rows cannot be told apart, so if some of them are gone, all of their leaves fail.
+        A manifest that has lost leaves or blocks raises `DamagedManifest`.
         """
         with sparing_disk(self.spark):
+            self.require_whole()
             replaced, added = self._changes(docs)
             status = F.expr("if(new_leaf IS NULL, 'removed', 'tampered')")
             leaves = lookup(self.leaves(), replaced.withColumn("status", status), "leaf")

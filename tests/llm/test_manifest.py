@@ -12,7 +12,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscan.llm.manifest import Manifest, folded, write_manifest
+from shelfscan.llm.manifest import DamagedManifest, Manifest, folded, write_manifest
 from tests.comparing import tuples
 from tests.llm.corpora import prose, table, with_clashing_columns
 
@@ -136,6 +136,40 @@ def test_a_row_whose_stored_leaf_was_forged_to_match_is_not_verified(spark, tmp_
     assert tuples(audit, "doc_id", "status", "folded_root", "verified") == expected
 
 
+# Each damage is made up for the test: a statement per stored table, whose result takes the table's place.
+LOST_LEAF = {"leaves": "SELECT * FROM {rows} WHERE tree != 0 OR position != 2"}
+DAMAGES = {
+    "a lost leaf": LOST_LEAF,
+    "a leaf in another's place": {"leaves": "SELECT * EXCEPT (position), position & -2 AS position FROM {rows}"},
+    "a lost block": {"tier_1": "SELECT * FROM {rows} WHERE block != 1"},
+    "a block lost with its leaves": {
+        "leaves": "SELECT * FROM {rows} WHERE position div 4 != 1",
+        "tier_0": "SELECT * FROM {rows} WHERE block != 1",
+    },
+    "a last leaf cut from its block too": LOST_LEAF
+    | {
+        "tier_0": """
+            SELECT * EXCEPT (levels), if(tree = 0, transform(levels, one -> slice(one, 1, 2)), levels) AS levels
+            FROM {rows}"""
+    },
+    "nothing but the root": dict.fromkeys(["leaves", *(f"tier_{n}" for n in range(6))], "SELECT * FROM {rows} LIMIT 0"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGES)
+def test_a_manifest_with_a_gap_vouches_for_nothing(spark, rows, manifest, tmp_path, damage):
+    folder = shutil.copytree(manifest.folder, tmp_path / "damaged", ignore=shutil.ignore_patterns(*DAMAGES[damage]))
+    for name, statement in DAMAGES[damage].items():
+        spark.sql(statement, rows=spark.read.parquet(f"{manifest.folder}/{name}")).write.parquet(str(folder / name))
+    with pytest.raises(DamagedManifest, match="lacks or repeats"):
+        Manifest.open(spark, str(folder), manifest.root).audit(corpus(spark, rows))
+
+
+def test_another_tree_is_not_taken_for_the_trusted_one(spark, rows, manifest):
+    with pytest.raises(DamagedManifest, match="has the root"):
+        Manifest.open(spark, manifest.folder, trusted_root=of_rows(rows[1:])[0])
+
+
 def test_a_lone_leaf_is_the_root(spark, tmp_path):
     old, new = (1, None, "a"), (1, None, "b")
     (row,) = write_manifest(corpus(spark, [old]), str(tmp_path), FIELDS, "lang").audit(corpus(spark, [new])).collect()
