@@ -1,9 +1,9 @@
 """Ranking all documents for each of many items by BM25, exactly.
 
-The items are taken in blocks of bounded size. For a block, one pass reduces each document to its length and its counts
-of the block's terms, and the corpus statistics are summed from these. Tasks then build trees over their own documents
-and walk them against the tree of the items (`dual_tree`). No text or posting is shuffled, only each task's best hits,
-so neither a frequent term nor a large group of copies can load one task more than another.
+One pass reduces each document to its length and its counts of the items' terms, and the corpus statistics are summed
+from these. The items are then taken in blocks of bounded size. Tasks build trees over their own documents and walk
+them against the tree of a block (`dual_tree`). No text or posting is shuffled, only each task's best hits, so neither
+a frequent term nor a large group of copies can load one task more than another.
 
 Scores are integers, so that they, their bounds and their ties do not depend on the order of any sum.
 """
@@ -11,7 +11,7 @@ Scores are integers, so that they, their bounds and their ties do not depend on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm.dual_tree import DualTreeSearch, MaxTree, SparseRows, bits_of_common_terms
 from shelfscan.llm.tables import shared_with_tasks, sparing_disk, text_or_empty
-from shelfscan.llm.words import Words, pack, portions, unpack
+from shelfscan.llm.words import Words, offsets_of, pack, portions, run_sums, unpack
 from shelfscan.operators.ranking import top_per_group
-from shelfscan.sources.scratch import materialize, materialize_result
+from shelfscan.sources.scratch import materialize, materialize_in_turn, materialize_result
 
 # The items of a block, which is collected and broadcast, take about so many bytes with the room for their hits.
 ITEM_BLOCK_BYTES = 8 * 2**20
 _HIT_BYTES = 24
 
+# Blocks share a pass over the texts as long as their distinct terms, which are broadcast, take so many bytes at most.
+VOCABULARY_BYTES = 8 * 2**20
+
 # A document tree has about so many entries in its leaves, which bounds a task's memory.
 TREE_ENTRIES = 2**20
 
@@ -68,12 +71,24 @@ class Bm25:
         return SparseRows(counts.terms, 10**9 * counts.values // (1000 * counts.values + damping), counts.offsets)
 
 
+@dataclass(frozen=True)
+class _CountedCorpus:
+    """The stored `vectors` of the documents over a vocabulary, and their statistics."""
+
+    vocabulary: pd.Index
+    vectors: DataFrame
+    frequencies: np.ndarray
+    n_documents: int
+    n_terms: int
+
+
 @dataclass(frozen=True)
 class _ItemBlock:
     """All that a task needs to score its documents for a block of items."""
 
     items: MaxTree
     item_numbers: np.ndarray
+    is_asked: np.ndarray
     term_bits: np.ndarray
     n_documents: int
     n_terms: int
@@ -122,7 +137,8 @@ def _best_of_task(
     search = DualTreeSearch(block.items, len(block.term_bits), k, floors)
     for rows in (batch[portion] for batch in batches for portion in portions(batch["terms"], 4 * TREE_ENTRIES)):
         (terms, offsets), (counts, _) = (unpack(rows[name], np.uint32) for name in ("terms", "counts"))
-        counts = SparseRows(terms.astype(np.int64), counts.astype(np.int64), offsets)
+        offsets = offsets_of(run_sums(asked := block.is_asked[terms], offsets))
+        counts = SparseRows(terms[asked].astype(np.int64), counts[asked].astype(np.int64), offsets)
         vectors = bm25.saturated(counts, rows["n_terms"].to_numpy(), block.n_documents, block.n_terms)
         ids, nameless = rows["doc_id"].fill_null(0).to_numpy(), rows["doc_id"].is_null().to_numpy(zero_copy_only=False)
         search.search(MaxTree.of(vectors, block.term_bits), ids, nameless)
@@ -134,19 +150,24 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_per_group(hits, ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
 
 
-def _search_block(docs: DataFrame, items: pa.Table, k: int, bm25: Bm25) -> DataFrame:
-    """The best `doc_id` and `score` of each `item` of a block, with their `position`."""
-    spark, words, numbers = docs.sparkSession, _terms(items["text"]), items["item"].to_numpy()
-    vocabulary = pd.Index(words.spellings().unique().to_pylist(), dtype=object)
-    vectors = docs.mapInArrow(partial(_vectors, vocabulary=shared_with_tasks(spark, vocabulary)), _VECTORS)
+def _counted(docs: DataFrame, terms: pa.Array) -> _CountedCorpus:
+    vocabulary = pd.Index(terms.to_pylist(), dtype=object)
+    vectors = docs.mapInArrow(partial(_vectors, vocabulary=shared_with_tasks(docs.sparkSession, vocabulary)), _VECTORS)
     vectors = materialize(vectors.where("n_terms > 0"), "term_counts")
-    n_documents, n_terms = vectors.select(F.count("*"), F.sum("n_terms")).first()
-    frequencies = _document_frequencies(vectors, len(vocabulary))
+    totals = vectors.select(F.count("*"), F.sum("n_terms")).first()
+    return _CountedCorpus(vocabulary, vectors, _document_frequencies(vectors, len(vocabulary)), *totals)
+
 
-    asked, bits = _term_counts(words, vocabulary), bits_of_common_terms(frequencies)
-    weights = asked.values * bm25.term_weights(frequencies, n_documents)[asked.terms]
+def _search_block(corpus: _CountedCorpus, items: pa.Table, k: int, bm25: Bm25) -> DataFrame:
+    """The best `doc_id` and `score` of each `item` of a block, with their `position`."""
+    vectors, numbers = corpus.vectors, items["item"].to_numpy()
+    asked = _term_counts(_terms(items["text"]), corpus.vocabulary)
+    is_asked = np.bincount(asked.terms, minlength=len(corpus.vocabulary)) > 0
+    bits = bits_of_common_terms(corpus.frequencies * is_asked)
+    weights = asked.values * bm25.term_weights(corpus.frequencies, corpus.n_documents)[asked.terms]
     item_tree = MaxTree.of(SparseRows(asked.terms, weights, asked.offsets), bits)
-    shared = shared_with_tasks(spark, _ItemBlock(item_tree, numbers, bits, n_documents, n_terms))
+    block = _ItemBlock(item_tree, numbers, is_asked, bits, corpus.n_documents, corpus.n_terms)
+    shared = shared_with_tasks(vectors.sparkSession, block)
 
     def hits_among(some: DataFrame, floors: np.ndarray) -> DataFrame:
         search = partial(_best_of_task, shared=shared, floors=floors, k=k, bm25=bm25)
@@ -159,6 +180,27 @@ def _search_block(docs: DataFrame, items: pa.Table, k: int, bm25: Bm25) -> DataF
     return _best(rest.unionByName(ahead.drop("position")), k)
 
 
+def _passes(blocks: Iterable[DataFrame]) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """The distinct terms of each pass over the texts, and the blocks that it serves. One block is held at a time."""
+    terms, served = pa.array([], pa.binary()), []
+    for block in blocks:
+        texts = block.select("text").toArrow()["text"]
+        if not len(texts) or not len(own := _terms(texts).spellings().unique()):
+            continue
+        joint = pa.concat_arrays([terms, own]).unique()
+        if served and joint.nbytes > VOCABULARY_BYTES:
+            yield terms, served
+            joint, served = own, []
+        terms, served = joint, [*served, block]
+    if served:
+        yield terms, served
+
+
+def _search_pass(docs: DataFrame, terms: pa.Array, blocks: list[DataFrame], k: int, bm25: Bm25) -> DataFrame:
+    corpus = _counted(docs, terms)
+    return materialize_in_turn((_search_block(corpus, block.toArrow(), k, bm25) for block in blocks), "hits")
+
+
 def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, bm25: Bm25 = Bm25()) -> DataFrame:
     """The `k` best documents with a score above 0 for each item (`item_id`, `text`): `rank` from 1, `doc_id`, `score`.
 
@@ -178,9 +220,8 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, bm25: Bm25 =
         n_bytes = items.select(F.sum(F.octet_length(text_or_empty()) + _HIT_BYTES * k)).first()[0] or 0
         n_blocks = math.ceil(n_bytes / ITEM_BLOCK_BYTES)
         found = [spark.createDataFrame([], "item bigint, doc_id bigint, score bigint, position bigint").limit(0)]
-        for number in range(n_blocks):
-            block = items.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == number).drop("item_id").toArrow()
-            if len(block):
-                found.append(materialize_result(spark, partial(_search_block, docs, block, k, bm25), "hits"))
+        block = F.pmod(F.xxhash64("item"), F.lit(n_blocks))
+        for terms, blocks in _passes(items.where(block == number).drop("item_id") for number in range(n_blocks)):
+            found.append(materialize_result(spark, partial(_search_pass, docs, terms, blocks, k, bm25), "hits"))
     hits = reduce(DataFrame.unionByName, found).join(items.drop("text"), "item")
     return hits.select("item_id", F.col("position").cast("int").alias("rank"), "doc_id", "score")

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -104,6 +105,17 @@ def test_rankings_are_those_of_scoring_all_pairs(spark, monkeypatch, tiny_parts)
     assert tuples(found) == ranked_by_all_pairs(docs, asked, k=4)
 
 
+@pytest.mark.parametrize(("vocabulary_bytes", "n_passes"), [(search.VOCABULARY_BYTES, 1), (0, 3)])
+def test_blocks_share_a_pass_over_the_texts_while_their_terms_fit(spark, monkeypatch, vocabulary_bytes, n_passes):
+    monkeypatch.setattr(search, "ITEM_BLOCK_BYTES", 3000)
+    monkeypatch.setattr(search, "VOCABULARY_BYTES", vocabulary_bytes)
+    monkeypatch.setattr(search, "_counted", counting := Mock(wraps=search._counted))
+    docs = [(key, f"w{key % 40} w{key % 7} " * (1 + key % 3)) for key in range(200)]
+    asked = [(key, f"w{key} w{key + 9}") for key in range(30)]
+    assert tuples(rank_documents(documents(spark, docs), items(spark, asked))) == ranked_by_all_pairs(docs, asked)
+    assert counting.call_count == n_passes
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, " ,_"), (None, "Tea, TEA"), (5, "tea tea"), (5, "tea tea"), (4, "tea-tea")]
     docs += [(6, "É x 4b_c"), (7, "é"), (8, f"{prose(1, 200_000)} tea needle"), (8, "needle")]
