@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,14 @@ class AppendTable:
             return empty_table(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema)
 
+    @cached_property
+    def _is_partitioned(self) -> bool:
+        """Asked once: it takes a listing of all files, which grows with every append, and no append changes it."""
+        return paths.is_partitioned(self.spark, self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null."""
-        if paths.is_partitioned(self.spark, self.path):
+        if self._is_partitioned:
             raise ValueError(f"cannot append to {self.path}: files beside its partition folders would never be read")
         lacking = {name: F.lit(None) for name in StructType.fromDDL(self.schema).names if name not in rows.columns}
         writer = parquet_writer(conformed(rows.withColumns(lacking), self.schema)).mode("append")
