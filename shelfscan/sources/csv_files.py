@@ -9,13 +9,14 @@ import posixpath
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscan.operators.ranking import with_ordinal
-from shelfscan.sources.paths import unused
+from shelfscan.sources import paths, small_files
 from shelfscan.sources.scratch import materialize
 
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -34,6 +35,14 @@ _DIALECT = {
 
 _MAPPING_PATH = r"/run_id=(-?[0-9]+)/(?:file_name=([^/]+)/[^/]+|([^/]+))$"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# The characters that are escaped in the name of a partition folder.
+_RESERVED = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+
+_HEADER_LINE = ",".join(MAPPING_HEADER.values())
+_MAPPING_SCHEMA = ", ".join(f"{title} bigint" for title in MAPPING_HEADER.values())
+# A mapping file with nothing but its header and lines of two bare cells.
+_PLAIN_MAPPING = rf"\A{_HEADER_LINE}(?:\r?\n(?:-?[0-9]{{1,19}})?+,(?:-?[0-9]{{1,19}})?+)*+(?:\r?\n)?\z"
+_FILE_FIELDS = ("file_path", "file_name", "file_block_start", "file_modification_time")
 
 
 def checked_run_stamp(run_stamp: str | None) -> str:
@@ -58,7 +67,7 @@ def csv_path(folder: str, name: str, run_stamp: str) -> str:
 
 def write_csv(rows: DataFrame, path: str) -> str:
     """Write rows in their order, null as an empty cell, and return the path. A name that is taken gets a number."""
-    path = unused(rows.sparkSession, path)
+    path = paths.unused(rows.sparkSession, path)
     rows.write.options(**_DIALECT).csv(path)
     return path
 
@@ -74,24 +83,63 @@ def write_mapping(pairs: DataFrame, path: str) -> str:
     return write_csv(pairs.select(*MAPPING_HEADER).withColumnsRenamed(MAPPING_HEADER), path)
 
 
+def _partition_folder(column: str) -> Column:
+    """`column=value`, as Spark names a partition's folder."""
+
+    def escaped(character: Column) -> Column:
+        return F.when(character.rlike(_RESERVED), F.format_string("%%%02X", F.ascii(character))).otherwise(character)
+
+    value = F.coalesce(F.nullif(F.col(column).cast("string"), F.lit("")), F.lit(_EMPTY_PARTITION_VALUE))
+    name = F.when(value.rlike(_RESERVED), F.array_join(F.transform(F.split(value, ""), escaped), "")).otherwise(value)
+    return F.concat(F.lit(f"{column}="), name)
+
+
 def write_run_mappings(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Add one mapping CSV per `run_id` and `file_name` to the run folders. A long one is split into ordered parts."""
-    place = ["run_id", "file_name"]
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Add one mapping CSV per `run_id` and `file_name` to the run folders. A long one is split into ordered parts.
+
+    The tasks publish their own parts, so a job that stops can have added some of them.
+    """
+    spark, place = lines.sparkSession, ["run_id", "file_name"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = lines.repartitionByRange(tasks, *place, *order).sortWithinPartitions(*place, *order)
-    cells = ordered.select(*place, *MAPPING_HEADER).withColumnsRenamed(MAPPING_HEADER)
-    cells.write.mode("append").partitionBy(*place).options(**_DIALECT).csv(folder)
+    paths.make_folder(spark, folder)
+    if not paths.is_arrow_folder(spark, folder):
+        cells = ordered.select(*place, *MAPPING_HEADER).withColumnsRenamed(MAPPING_HEADER)
+        cells.write.mode("append").partitionBy(*place).options(**_DIALECT).csv(folder)
+        return
+    subfolder = F.concat_ws("/", *map(_partition_folder, place)).alias("subfolder")
+    line = F.concat_ws(",", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in MAPPING_HEADER))
+    small_files.write_parts(ordered.select(subfolder, line.alias("line")), folder, _HEADER_LINE, ".csv")
+    paths.touch(spark, posixpath.join(folder, "_SUCCESS"))
 
 
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _mapping_cells(spark: SparkSession, path: str) -> DataFrame:
+def _mapping_cells(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The two ids of each line, and the `file` that it is in. A wrong header or a cell that is no id is an error."""
-    reader = spark.read.schema(", ".join(f"{title} bigint" for title in MAPPING_HEADER.values()))
+    reader = spark.read.schema(_MAPPING_SCHEMA)
     cells = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
-    return cells.select("*", "_metadata").toDF(*MAPPING_HEADER, "file")
+    return cells.select("*", F.struct(*(f"_metadata.{name}" for name in _FILE_FIELDS))).toDF(*MAPPING_HEADER, "file")
+
+
+def _cells_of_many_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`_mapping_cells` of a folder that tasks list. The driver learns only of the files that are long or not plain."""
+    if not paths.is_arrow_folder(spark, folder):
+        return _mapping_cells(spark, folder)
+    plain_text = F.when(F.col("text").rlike(_PLAIN_MAPPING), F.col("text"))
+    files = materialize(small_files.read_files(spark, folder).withColumn("text", plain_text), "mapping_files")
+    address = F.concat(F.lit(paths.qualified(spark, folder)), "path")
+    fields = address, F.substring_index("path", "/", -1), F.lit(0).cast("bigint"), F.col("modified_at")
+    file = F.struct(*(field.alias(name) for field, name in zip(fields, _FILE_FIELDS))).alias("file")
+    lines = files.select(file, "text").select("file", F.explode(F.regexp_extract_all("text", F.lit(r"\n(.+)"))))
+    ids = F.from_csv("col", _MAPPING_SCHEMA, {"mode": "FAILFAST"})
+    cells = lines.select(F.inline(F.array(ids)), "file").toDF(*MAPPING_HEADER, "file")
+    others = files.where("text IS NULL").select("path").collect()
+    if not others:
+        return cells
+    return cells.union(_mapping_cells(spark, [paths.literal(folder.rstrip("/") + unquote(row.path)) for row in others]))
 
 
 def _run_folder_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +152,7 @@ def _run_folder_cells(spark: SparkSession, folder: str) -> DataFrame:
     )
     stray = F.raise_error(F.concat(F.lit("not in a run folder: "), "file.file_path"))
     run = F.when(run_id == "", stray).otherwise(run_id.cast("bigint"))
-    return _mapping_cells(spark, folder).select(run.alias("run_id"), file_name.alias("file_name"), "*")
+    return _cells_of_many_files(spark, folder).select(run.alias("run_id"), file_name.alias("file_name"), "*")
 
 
 def _as_history(cells: DataFrame) -> DataFrame:

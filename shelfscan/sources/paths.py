@@ -8,7 +8,8 @@ from collections.abc import Iterator, Sequence
 from itertools import chain, count
 
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,26 @@ def for_arrow(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified(spark, path)))
 
 
+def is_arrow_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder that Python reaches too. Some file systems are known only to Spark."""
+    try:
+        file_system, root = for_arrow(spark, path)
+        return file_system.get_file_info(root).type == FileType.Directory
+    except (ArrowException, OSError):
+        return False
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they are there."""
+    file_system, located = resolve(spark, path)
+    file_system.mkdirs(located)
+
+
+def literal(path: str) -> str:
+    """The glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, unless there is one."""
     file_system, located = resolve(spark, path)
@@ -44,8 +65,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def _entries(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     """The entries of a folder whose name matches a glob, sorted by name; none if the folder is absent."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, located = resolve(spark, posixpath.join(literal, pattern))
+    file_system, located = resolve(spark, posixpath.join(literal(folder), pattern))
     return file_system.globStatus(located) or []
 
 
