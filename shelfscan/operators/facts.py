@@ -18,6 +18,9 @@ from shelfscan.sources.instance import Instance
 SHELF_COUNTS = {"ok_count": "correct", "wandering_count": "wandering", "oos_count": "missing", "hole_count": "empty"}
 _RATE_KEYS = {"osa_percentage": "osa", **SHELF_COUNTS}
 
+# The columns by which a report points to other tables.
+_REPORT_LINKS = ("realogram_id", "section_id", "store_planogram_id", "planogram_id", "scan_created_date")
+
 # Report column -> column of daily_compliance, before and after shelf work.
 DAILY_PERCENTAGES = {
     "pre_pog_percentage": "pre_compliance",
@@ -75,11 +78,20 @@ def scan_bay_reports(instance: Instance, rates: bool = False) -> DataFrame:
     bays = _as_active(instance.realogram_bays).withColumnRenamed("bay_id", "realogram_bay_id")
     with_bays = fan_out(_scans(instance), bays, ["active_realogram_id"])
     rows = fan_out(with_bays, _reports(instance, rates), ["realogram_id"])
-    if not rates:
-        return rows
+    return _zero_without_report(rows) if rates else rows
+
+
+def _zero_without_report(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"if(compliance_report_id IS NULL, 0, {name})") for name in _RATE_KEYS})
 
 
+def with_report_figures(rows: DataFrame, instance: Instance) -> DataFrame:
+    """Take each report's names and rates, unpacked as by `with_rates`, only now. No earlier join then carries them."""
+    figures = _reports(instance, rates=True).drop(*_REPORT_LINKS)
+    bare = rows.drop("compliance_rates", *figures.drop("compliance_report_id").columns)
+    return _zero_without_report(lookup(bare, figures, "compliance_report_id"))
+
+
 def with_rates(rows: DataFrame) -> DataFrame:
     """Unpack `compliance_rates` into `osa_percentage` and the shelf counts, and keep it as `compliance_rates_json`.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscan.operators.sizes import has_large_group, is_small
 from shelfscan.sources.scratch import materialize
@@ -23,6 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.coalesce(_ANY_PARTITION_COUNT), on if isinstance(on, str) else list(on), how)
 
 
+def lookup_with_nulls(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A `lookup` in which null is a value like any other in each column of the key."""
+    theirs = {name: f"_{name}" for name in key}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    renamed = table.withColumnsRenamed(theirs).coalesce(_ANY_PARTITION_COUNT)
+    return rows.join(renamed, same, "left").drop(*theirs.values())
+
+
 def fan_out(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left join to a table that has any number of rows per key.
 

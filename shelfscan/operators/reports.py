@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.operators import facts, logs
-from shelfscan.operators.joins import lookup, with_flag
+from shelfscan.operators.joins import lookup, lookup_with_nulls, with_flag
 from shelfscan.operators.sizes import fits_broadcast
 from shelfscan.session import run_together
 from shelfscan.sources.instance import Instance
@@ -38,32 +38,55 @@ DETAILED_COLUMNS = (
 )
 NARROW_DETAILED_COLUMNS = tuple(column for column in DETAILED_COLUMNS if column != "majority_data")
 
+_LAYOUT = ("store_planogram_id", "planogram_id")
+
 
 def _with_names(rows: DataFrame, instance: Instance) -> DataFrame:
     return facts.with_master_name(facts.with_master_name(rows, instance, "store"), instance, "category")
 
 
-def detailed_facts(instance: Instance) -> DataFrame:
-    """The columns of the detailed report, together with the ids of each row's realogram, bay and report.
-
-    The log document, by far the widest column, is left to `with_log_text`, so that no shuffle carries its copies.
-    """
+def unlabelled_facts(instance: Instance, rates: bool = True) -> DataFrame:
+    """The rows of the detailed report, without the columns of `layout_labels`."""
     rows, methods = run_together(
         instance.spark,
-        partial(facts.scan_bay_reports, instance, rates=True),
+        partial(facts.scan_bay_reports, instance, rates),
         partial(logs.newest_methods, instance.majority_logs),
     )
     return (
         rows.transform(facts.with_layout_counts, instance)
         .transform(facts.with_section_flag, instance)
-        .transform(facts.with_daily, instance)
-        .transform(facts.with_planogram, instance)
         .transform(logs.with_map_by, methods)
-        .transform(logs.with_latest_log, instance.majority_logs)
+        .transform(facts.with_daily, instance)
         .withColumn("scan_status", F.lit("processed"))
     )
 
 
+def _layouts(instance: Instance) -> DataFrame:
+    named = facts.with_planogram(instance.compliance_reports.select(*_LAYOUT).distinct(), instance)
+    return logs.with_latest_log(named, instance.majority_logs)
+
+
+def layout_labels(instance: Instance) -> DataFrame:
+    """Per store planogram and planogram that a report names together: the planogram's name, and the newest log.
+
+    These are gathered beforehand, so that the far more numerous report rows are moved once for all of them.
+    """
+    return lookup(_layouts(instance), logs.newest_log_texts(instance.majority_logs), "majority_v2_id")
+
+
+def as_detailed_report(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The detailed report, from `unlabelled_facts` and `layout_labels`."""
+    return lookup_with_nulls(rows, labels, _LAYOUT).select(*DETAILED_COLUMNS)
+
+
+def detailed_facts(instance: Instance) -> DataFrame:
+    """The columns of the detailed report, together with the ids of each row's realogram, bay and report.
+
+    The log document, by far the widest column, is left to `with_log_text`, so that no shuffle carries its copies.
+    """
+    return lookup_with_nulls(unlabelled_facts(instance), _layouts(instance), _LAYOUT)
+
+
 def with_log_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Put `majority_data` from `logs.log_texts` in its place among the columns of report rows."""
     columns = list(rows.columns)
@@ -91,14 +114,16 @@ def essential_report(instance: Instance) -> DataFrame:
 
 def detailed_report(instance: Instance) -> DataFrame:
     """The report with shelf counts, the additional-section flag and the newest majority log."""
-    rows = detailed_facts(instance).select(*NARROW_DETAILED_COLUMNS)
-    return with_log_text(rows, logs.newest_log_texts(instance.majority_logs))
+    return as_detailed_report(unlabelled_facts(instance), layout_labels(instance))
 
 
 def enriched_facts(instance: Instance) -> DataFrame:
     """All that is known about each report row. The store and planogram ids are null where they point to nothing."""
-    rows = _with_names(detailed_facts(instance), instance)
-    return with_log_text(rows, logs.newest_log_texts(instance.majority_logs)).selectExpr(
+    rows, labels = run_together(
+        instance.spark, partial(unlabelled_facts, instance, rates=False), partial(layout_labels, instance)
+    )
+    rows = facts.with_report_figures(_with_names(rows, instance), instance)
+    return lookup_with_nulls(rows, labels, _LAYOUT).selectExpr(
         "scan_id",
         "known_store_id AS store_id",
         "store_name",
