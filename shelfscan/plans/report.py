@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscan.operators import facts, logs, reports
+from shelfscan.operators import facts, reports
 from shelfscan.operators.selection import ScanIds, select_scans
+from shelfscan.operators.sizes import broadcast_size, fits_broadcast
 from shelfscan.plans.result import JobResult
 from shelfscan.session import run_together
 from shelfscan.sources.csv_files import checked_run_stamp, csv_path, write_csv
@@ -18,25 +21,29 @@ from shelfscan.sources.tables import KeyedTable
 
 _PREVIEW_ROWS = 5
 
+# The rows that one task sorts take about so many bytes.
+_RANGE_BYTES = 128 * 2**20
+
 _STORED_REPORT = """
     scan_id bigint, store_name string, category_id bigint, category_name string, store_planogram_id bigint,
     planogram_name string, section_id bigint, section_name string, pre_pog_percentage double,
     post_pog_percentage double, pre_osa_percentage double, post_osa_percentage double, refreshed boolean"""
 
 
-def _publish(report: DataFrame, path: str, majority_logs: DataFrame | None = None) -> JobResult:
-    """Write a report. With `majority_logs`, their documents are attached last, and are never stored per row."""
+def _in_order(stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort in ranges that fit in memory. Spark would size them as they are shuffled, where repeated texts shrink."""
+    ranges = math.ceil(broadcast_size(stored) / _RANGE_BYTES)
+    few = ranges <= stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartitionByRange(*([] if few else [ranges]), *order).sortWithinPartitions(*order)
 
-    def store_texts() -> DataFrame | None:
-        return None if majority_logs is None else logs.newest_log_texts(majority_logs)
 
+def _publish(report: DataFrame, path: str, complete: Callable[[DataFrame], DataFrame] | None = None) -> JobResult:
+    """Write a report. `complete` adds columns by a broadcast, so that they are neither stored nor shuffled per row."""
     # Stored first, because sorting samples its input and the totals read it again.
-    stored, texts = run_together(report.sparkSession, partial(materialize, report, "report"), store_texts)
-    order = ["scan_id", "section_id"]
-    rows, ordered, first = stored, stored.orderBy(*order), stored.orderBy(*order).limit(_PREVIEW_ROWS)
-    if texts is not None:
-        rows, first = (reports.with_log_text(some, texts) for some in (stored, first))
-        ordered = reports.ordered_with_log_text(stored, texts, order)
+    stored, order = materialize(report, "report"), ["scan_id", "section_id"]
+    rows, ordered, first = stored, _in_order(stored, order), stored.orderBy(*order).limit(_PREVIEW_ROWS)
+    if complete:
+        rows, ordered, first = complete(rows), complete(ordered).sortWithinPartitions(*order), complete(first)
     outputs, totals, preview = run_together(
         stored.sparkSession,
         lambda: {} if stored.isEmpty() else {"report": write_csv(ordered, path)},
@@ -59,8 +66,18 @@ def write_detailed_report(
 ) -> JobResult:
     """Write the 24-column report, in scan order, as `scan_details_<run stamp>`. No rows give no CSV."""
     path = csv_path(folder, "scan_details", checked_run_stamp(run_stamp))
-    report = reports.detailed_facts(select_scans(instance, scan_ids)).select(*reports.NARROW_DETAILED_COLUMNS)
-    return _publish(report, path, instance.majority_logs).logged("detailed report")
+    chosen = select_scans(instance, scan_ids)
+    rows, labels = run_together(
+        instance.spark,
+        partial(reports.unlabelled_facts, chosen),
+        lambda: materialize(reports.layout_labels(chosen), "labels"),
+    )
+    if not fits_broadcast(labels):
+        # The join leaves the rows of a log together, so its copies take little room in a table or a shuffle.
+        return _publish(reports.as_detailed_report(rows, labels.hint("merge")), path).logged("detailed report")
+    narrow = rows.select("planogram_id", *(name for name in rows.columns if name in reports.DETAILED_COLUMNS))
+    complete = partial(reports.as_detailed_report, labels=F.broadcast(labels))
+    return _publish(narrow, path, complete).logged("detailed report")
 
 
 def stored_report(spark: SparkSession, path: str) -> KeyedTable:
