@@ -31,29 +31,25 @@ def write_parts(lines: DataFrame, folder: str, header: str, extension: str) -> N
     """Write each `line` to a new part in its `subfolder`. Within a task, the rows of a subfolder must lie together.
 
     Each part starts with the header, and the parts are in the order of their tasks by name. A part gets its name only
-    once it is whole, and a repeated task replaces its own parts.
+    once it is whole, and a repeated task replaces its own parts. A killed task can leave a draft, which readers skip.
     """
     file_system, root = paths.for_arrow(lines.sparkSession, folder)
     job = uuid.uuid4().hex
-    staging = f"{root}/_staging-{job}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        file_system.create_dir(drafts := f"{staging}/{task.taskAttemptId()}", recursive=False)
+        draft, part = f"_draft-{task.taskAttemptId()}-{job}", f"part-{task.partitionId():05d}-{job}{extension}"
         rows = (row for batch in batches for row in zip(batch["subfolder"].to_pylist(), batch["line"].to_pylist()))
         for subfolder, own in groupby(rows, itemgetter(0)):
-            with file_system.open_output_stream(f"{drafts}/draft", compression=None, buffer_size=2**16) as stream:
+            # A mounted file system moves one file at a time between folders, whichever task asks, but not within one.
+            file_system.create_dir(place := f"{root}/{subfolder}")
+            with file_system.open_output_stream(f"{place}/{draft}", compression=None, buffer_size=2**16) as stream:
                 stream.write(f"{header}\n".encode())
                 stream.writelines(f"{line}\n".encode() for _, line in own)
-            file_system.create_dir(f"{root}/{subfolder}")
-            file_system.move(f"{drafts}/draft", f"{root}/{subfolder}/part-{task.partitionId():05d}-{job}{extension}")
+            file_system.move(f"{place}/{draft}", f"{place}/{part}")
         yield from ()
 
-    file_system.create_dir(staging)
-    try:
-        lines.select("subfolder", "line").mapInArrow(write, "nothing boolean").collect()
-    finally:
-        file_system.delete_dir(staging)
+    lines.select("subfolder", "line").mapInArrow(write, "nothing boolean").collect()
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from shelfscan.sources import csv_files, paths, small_files
 from tests.comparing import csv_lines, tuples
@@ -60,3 +61,24 @@ def test_a_spoilt_file_in_a_run_folder_is_named(spark, tmp_path, text):
     (tmp_path / "run_id=1" / "mapping.csv").write_text(text)
     with pytest.raises(Exception, match="mapping.csv"):
         csv_files.read_mapping_history(spark, str(tmp_path))
+
+
+class MovesWithinFolders(LocalFileSystem):
+    """A file system that refuses what would make tasks wait for each other."""
+
+    def __reduce__(self):
+        return type(self), ()
+
+    def move(self, draft: str, path: str) -> None:
+        assert Path(draft).parent == Path(path).parent and Path(draft).name.startswith("_")
+        super().move(draft, path)
+
+
+def test_a_part_is_drafted_under_a_hidden_name_in_its_own_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(paths, "for_arrow", lambda _, folder: (MovesWithinFolders(), folder))
+    lines = spark.range(6, numPartitions=1).selectExpr("concat('run/', id div 2) AS subfolder", "string(id) AS line")
+
+    small_files.write_parts(lines, str(tmp_path), "id", ".csv")
+
+    written = {file.parent.name: file.read_text() for file in tmp_path.rglob("*") if file.is_file()}
+    assert written == {"0": "id\n0\n1\n", "1": "id\n2\n3\n", "2": "id\n4\n5\n"}
